@@ -7,6 +7,8 @@ taken in order of their names. Large files are read in parallel splits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -106,25 +108,31 @@ def _delivery_name() -> Column:
     )
 
 
-def restore_files(archive: DataFrame, path: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def restore_files(
+    archive: DataFrame,
+    path: str,
+    group_by: Sequence[str] = (),
+    lines_per_piece: int = LINES_PER_PIECE,
+) -> None:
     """Write a table of ``file_name, line_no, raw_line`` back out as CSV deliveries under ``path``.
 
     No task writes more than ``lines_per_piece`` lines of one delivery into a file, however large
-    the delivery is.
+    the delivery is. ``group_by`` names columns, constant within a delivery, that become parent folders.
     """
+    folders = [*group_by, "file_name", "piece"]
     lines = archive.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))
     repeated_headers = (
-        lines.groupBy("file_name", "piece")
+        lines.groupBy(*folders)
         .agg(F.min("line_no").alias("first_no"))
         .join(file_headers(archive), "file_name")
         .where("first_no > header_no")
-        .selectExpr("file_name", "header_no AS line_no", "header AS raw_line", "piece")
+        .selectExpr(*folders, "header_no AS line_no", "header AS raw_line")
     )
     (
         lines.unionByName(repeated_headers)
-        .repartition("file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "line_no")
+        .repartition(*folders)
+        .sortWithinPartitions(*folders, "line_no")
         .drop("line_no")
-        .write.partitionBy("file_name", "piece")
+        .write.partitionBy(*folders)
         .text(str(path))
     )
