@@ -7,24 +7,34 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnmart.functions.text import strip
+from churnmart.functions.text import matches_stripped, strip
 
 # A decimal number with an optional exponent, or an infinity. Spark's own cast would also accept
 # Java literals such as ``12d`` and ``0x1p3``, and ``nan``.
-NUMBER_PATTERN = r"(?i)\A[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)\z"
+NUMBER_PATTERN = r"[+-]?(?:(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|inf|infinity)"
 
 HALF_A_CENT = 0.005
 
 
+def is_number(text: Column) -> Column:
+    """True if the stripped text is a number; null for null."""
+    return matches_stripped(text, NUMBER_PATTERN)
+
+
 def coerce_numeric(text: Column) -> Column:
-    """Parse text, ignoring padding, as a double; anything that is not a number gives null."""
-    stripped = strip(text)
-    return F.when(stripped.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    """Parse text as a double; anything that is not a number gives null."""
+    return F.when(is_number(text), strip(text).try_cast("double"))
+
 
+def coerce_whole(text: Column) -> Column:
+    """Parse text as an int; ``2.0`` will do, but a fraction or too large a number gives null.
 
-def whole_number(number: Column) -> Column:
-    """Return a double as an int, or null if it has a fraction or does not fit."""
-    return F.when(number % 1 == 0, number.try_cast("int"))
+    Nearly all values are a few plain digits, and these skip the tenfold cost of the general case.
+    """
+    number = coerce_numeric(text)
+    return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.cast("int")).when(
+        number % 1 == 0, number.try_cast("int")
+    )
 
 
 def impute_product(value: Column, left: Column, right: Column) -> Column:

@@ -32,6 +32,7 @@ MISSING_TOKENS = (
 
 # Unicode white space, which ends at U+3000, and the separators U+001C to U+001F.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+PADDING_PATTERN = r"[\s\x1c-\x1f\x85\p{Z}]*+"
 
 
 def is_missing(column: str) -> Column:
@@ -55,10 +56,14 @@ def blank_to_null(text: Column) -> Column:
     return F.when(~stripped.isin("", "nan"), stripped)
 
 
+def matches_stripped(text: Column, pattern: str) -> Column:
+    """True if the stripped text matches ``pattern`` whole, ignoring the case of ASCII letters."""
+    return text.rlike(rf"(?i)\A{PADDING_PATTERN}(?:{pattern}){PADDING_PATTERN}\z")
+
+
 def spells(text: Column, *words: str) -> Column:
-    """True if the stripped text is one of the ASCII ``words`` in any case; false for null."""
-    pattern = rf"(?i)\A(?:{'|'.join(map(re.escape, words))})\z"
-    return F.coalesce(strip(text).rlike(pattern), F.lit(False))
+    """True if the stripped text is one of ``words`` in any case; false for null."""
+    return F.coalesce(matches_stripped(text, "|".join(map(re.escape, words))), F.lit(False))
 
 
 def encode_label(text: Column, positive: str = "yes") -> Column:

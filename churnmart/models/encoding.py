@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
-from churnmart.operators.columns import melt
+from churnmart.operators.columns import literal_array, melt
 from churnmart.operators.labels import label_counts
 from churnmart.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from churnmart.session import run_together
@@ -18,11 +17,6 @@ from churnmart.session import run_together
 MAX_CATEGORIES = 1_000_000
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
-    """A constant array, sent to Spark as one literal instead of one for each element."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
-
-
 @dataclass(frozen=True)
 class Encoding:
     """What the training rows looked like: label counts, numeric scales and category lists."""

@@ -31,16 +31,22 @@ CALIBRATION = Table(
 
 _LEAST_PROBABILITY = 1e-15
 
+# With more, the generated method is too long for the JVM to compile, and runs ten times slower.
+_CARDS_PER_SCAN = 3
+
 
 def score_histogram(rows: DataFrame, cards: Sequence[Scorecard], by: Sequence[str] = ()) -> DataFrame:
-    """The histogram of the labelled rows under every card, from one scan."""
+    """The histogram of the labelled rows under every card."""
     scores = [
         F.struct(F.lit(card.version).cast("string").alias("model_version"), card.points().alias("points"))
         for card in cards
     ]
+    scans = (
+        labelled(rows).select(*by, "churn", F.inline(F.array(*scores[start : start + _CARDS_PER_SCAN])))
+        for start in range(0, len(scores), _CARDS_PER_SCAN)
+    )
     return (
-        labelled(rows)
-        .select(*by, "churn", F.inline(F.array(*scores)))
+        union_all(scans)
         .where("model_version IS NOT NULL")
         .groupBy("model_version", *by, "points")
         .agg(*label_counts("labelled"))

@@ -9,19 +9,19 @@ and Spark explains a customer by looking their patterns up.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import logistic
 from churnmart.models.boosting import LOG_ODDS_PER_MARGIN, BoostedModel
-from churnmart.models.encoding import literal_array
 from churnmart.operators.columns import add_up
-from churnmart.schema import FEATURES, Table
+from churnmart.schema import FEATURES, Table, ddl
 from churnmart.session import checkpoint
 
 # A tree of this depth has up to 15 splits, hence 32,768 patterns.
@@ -52,33 +52,35 @@ class Tree:
         splits = sorted(key for key, node in nodes.items() if node.leftChild >= 0)
         self._bits = {key: 1 << index for index, key in enumerate(splits)}
         self._patterns = np.arange(1 << len(splits))
-        self.features = sorted({self._feature(key) for key in splits})
+        self._features = sorted({self._feature(key) for key in splits})
 
-    def pattern(self) -> Column:
-        """A row's pattern, from columns ``<feature>_code`` that hold its encoded features."""
-        terms = [f"IF({self._goes_left(key)}, {bit}, 0)" for key, bit in self._bits.items()]
-        return F.expr(" + ".join(terms) or "0")
+    def splits(self) -> list[tuple[str, bool, list[float]]]:
+        """Per bit: the feature, whether it is numeric, and its threshold or left-going codes."""
+        splits = (self._nodes[key].split for key in self._bits)
+        return [
+            (FEATURES[split.featureIndex], split.numCategories < 0, split.leftCategoriesOrThreshold)
+            for split in splits
+        ]
 
     def mean(self) -> float:
         """The tree's log odds when nothing is known about the customer."""
         return float(self._worth(frozenset())[0])
 
-    def shapley_values(self) -> dict[str, np.ndarray]:
-        """For each feature that the tree uses, its Shapley value under every pattern."""
-        count = len(self.features)
+    def shapley_values(self) -> np.ndarray:
+        """A table with one row per pattern and one column per feature."""
+        count = len(self._features)
         worth = {
             frozenset(known): self._worth(frozenset(known))
             for size in range(count + 1)
-            for known in combinations(self.features, size)
-        }
-        return {
-            feature: sum(
-                (worth[known | {feature}] - worth[known]) / (count * comb(count - 1, len(known)))
-                for known in worth
-                if feature not in known
-            )
-            for feature in self.features
+            for known in combinations(self._features, size)
         }
+        table = np.zeros((len(self._patterns), len(FEATURES)))
+        for known in worth:
+            for feature in self._features:
+                if feature not in known:
+                    gain = worth[known | {feature}] - worth[known]
+                    table[:, FEATURES.index(feature)] += gain / (count * comb(count - 1, len(known)))
+        return table
 
     def _worth(self, known: frozenset[str], key: int = 0) -> np.ndarray:
         node = self._nodes[key]
@@ -94,13 +96,6 @@ class Tree:
     def _feature(self, key: int) -> str:
         return FEATURES[self._nodes[key].split.featureIndex]
 
-    def _goes_left(self, key: int) -> str:
-        split = self._nodes[key].split
-        bounds = split.leftCategoriesOrThreshold
-        if split.numCategories < 0:
-            return f"{self._feature(key)}_code <= {bounds[0]!r}D"
-        return f"{self._feature(key)}_code IN ({', '.join(str(int(code)) for code in bounds)})"
-
 
 def read_trees(spark: SparkSession, model: BoostedModel) -> list[Tree]:
     """The model's trees, from the node table that MLlib saved."""
@@ -121,8 +116,9 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """
     trees = read_trees(rows.sparkSession, model)
     base = sum(tree.mean() for tree in trees)
-    attributed = checkpoint(_with_shapley_values(rows, model, trees))
-    values = {name: F.col(f"{name}_shapley") for name in FEATURES}
+    codes = F.struct(*(model.encoding.code(name).alias(name) for name in FEATURES))
+    attributed = checkpoint(rows.withColumn("shapley", _attribution(trees)(codes)))
+    values = {name: F.col(f"shapley.{name}") for name in FEATURES}
 
     means = attributed.agg(*(F.avg(F.abs(value)) for value in values.values())).first()
     importance = {name: mean or 0.0 for name, mean in zip(FEATURES, means)}
@@ -137,19 +133,27 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
         )
         for rank, name in enumerate(ranking, start=1)
     ]
-    return attributed.withColumn("risk", logistic(base + add_up(values.values()))).select(
-        "customer_id", "as_of_date", "risk", F.lit(base).alias("base_log_odds"), F.inline(F.array(*entries))
-    )
-
-
-def _with_shapley_values(rows: DataFrame, model: BoostedModel, trees: list[Tree]) -> DataFrame:
-    shares = {name: [F.lit(0.0)] for name in FEATURES}
-    for index, tree in enumerate(trees):
-        for name, by_pattern in tree.shapley_values().items():
-            table = literal_array(by_pattern.tolist(), "double")
-            shares[name].append(F.get(table, f"pattern_{index}"))
-    return (
-        rows.withColumns({f"{name}_code": model.encoding.code(name) for name in FEATURES})
-        .withColumns({f"pattern_{index}": tree.pattern() for index, tree in enumerate(trees)})
-        .select(*rows.columns, *(add_up(shares[name]).alias(f"{name}_shapley") for name in FEATURES))
-    )
+    return attributed.withColumns(
+        {"risk": logistic(base + add_up(values.values())), "base_log_odds": F.lit(base)}
+    ).select("customer_id", "as_of_date", "risk", "base_log_odds", F.inline(F.array(*entries)))
+
+
+def _attribution(trees: Sequence[Tree]) -> Callable[[Column], Column]:
+    """A function from the struct of encoded features to the struct of their Shapley values.
+
+    As built-in expressions, the few hundred lookups would be too much code for the JVM to compile.
+    """
+    lookups = [(tree.splits(), tree.shapley_values()) for tree in trees]
+
+    @F.pandas_udf(ddl(dict.fromkeys(FEATURES, "double")))
+    def attribute(codes: pd.DataFrame) -> pd.DataFrame:
+        totals = np.zeros(codes.shape)
+        for splits, table in lookups:
+            pattern = np.zeros(len(codes), dtype=np.int64)
+            for bit, (feature, is_numeric, left) in enumerate(splits):
+                code = codes[feature].to_numpy()
+                pattern += (code <= left[0] if is_numeric else np.isin(code, left)) * (1 << bit)
+            totals += table[pattern]
+        return pd.DataFrame(totals, columns=codes.columns)
+
+    return attribute

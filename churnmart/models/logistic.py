@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import logistic
-from churnmart.models.encoding import Encoding, literal_array
+from churnmart.models.encoding import Encoding
 from churnmart.models.newton import NewtonSearch
-from churnmart.operators.columns import add_up
+from churnmart.operators.columns import add_up, literal_array
 from churnmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, Table
 from churnmart.session import cached, local_frame, spread
 from churnmart.sources.files import Folder

@@ -107,25 +107,30 @@ def choose_actions(
     scored = card.score(paying_customers(snapshot))
     charge = F.col("monthly_charges")
 
-    def outcome(action: str, risk: Column, net_charge: Column) -> Column:
-        revenue = net_charge * _expected_months(risk, months)
+    def terms(offer: Offer) -> Column:
+        is_open, plan_points = F.lit(True), F.lit(0).cast("bigint")
+        if offer.feature:
+            is_open = F.col(offer.feature).isin(*offer.open_to)
+            plan_points = card.points_change(offer.feature, F.lit(offer.value))
         return F.struct(
-            revenue.alias("revenue"),
-            F.lit(action == NO_ACTION).alias("wins_ties"),
-            F.lit(action).alias("action"),
-            risk.alias("risk"),
+            F.lit(offer.name).alias("name"),
+            is_open.alias("is_open"),
+            plan_points.alias("plan_points"),
+            (charge * (1 - offer.discount)).alias("price"),
+            F.lit(float(offer.monthly_cost)).alias("cost"),
         )
 
-    def taking(offer: Offer) -> Column:
-        price = charge * (1 - offer.discount)
-        new_values = {"monthly_charges": price}
-        is_open = F.lit(True)
-        if offer.feature:
-            new_values[offer.feature] = F.lit(offer.value)
-            is_open = F.col(offer.feature).isin(*offer.open_to)
-        risk = risk_of(F.col("points") + card.points_change(new_values))
-        return F.when(is_open, outcome(offer.name, risk, price - offer.monthly_cost))
+    def outcome(offer: Column) -> Column:
+        price_points = card.points_change("monthly_charges", offer["price"])
+        risk = risk_of(F.col("points") + offer["plan_points"] + price_points)
+        return F.struct(
+            ((offer["price"] - offer["cost"]) * _expected_months(risk, months)).alias("revenue"),
+            (offer["name"] == NO_ACTION.name).alias("wins_ties"),
+            offer["name"].alias("action"),
+            risk.alias("risk"),
+        )
 
+    choices = F.filter(F.array(*map(terms, [NO_ACTION, *offers])), lambda offer: offer["is_open"])
     # Capped by the maximum, so that summing equal risks cannot lift their mean above all of them.
     average_risk = scored.agg(F.least(F.avg("risk"), F.max("risk"))).scalar()
     return (

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+import math
+import sys
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.functions.numbers import finite, logistic
-from churnmart.operators.columns import add_up
+from churnmart.functions.numbers import logistic
+from churnmart.operators.columns import add_up, literal_array
 from churnmart.schema import CUSTOMER_TYPES, FEATURES, Table
 
 POINTS_PER_LOG_ODDS = 100
@@ -35,13 +38,10 @@ class Rule:
     high_bound: float | None
     points: int
 
-    def matches(self, value: Column) -> Column:
-        """Whether the rule applies. A null bound is open, and an unknown value matches nothing."""
-        if CUSTOMER_TYPES[self.feature] == "string":
-            return value == F.lit(self.category)
-        number = finite(value)
-        inside = number.isNotNull() if self.low_bound is None else number >= self.low_bound
-        return inside if self.high_bound is None else inside & (number < self.high_bound)
+    def covers(self, number: float) -> bool:
+        """Whether the number lies in the band. A null bound is open."""
+        above = self.low_bound is None or number >= self.low_bound
+        return above and (self.high_bound is None or number < self.high_bound)
 
 
 @dataclass(frozen=True)
@@ -63,23 +63,19 @@ class Scorecard:
     def feature_points(self, feature: str, value: Column | None = None) -> Column:
         """The points for a row's feature, or those that it would get for another ``value``."""
         value = F.col(feature) if value is None else value
-        nothing = F.lit(0).cast("bigint")
-        return add_up(
-            F.when(rule.matches(value), rule.points).otherwise(nothing)
-            for rule in self.rules
-            if rule.feature == feature
-        )
+        rules = [rule for rule in self.rules if rule.feature == feature]
+        if not rules:
+            return _points(0)
+        is_text = CUSTOMER_TYPES[feature] == "string"
+        return _category_points(rules, value) if is_text else _band_points(rules, value)
 
     def points(self) -> Column:
         base = sum(rule.points for rule in self.rules if rule.feature == "base")
-        return add_up([F.lit(base).cast("bigint"), *map(self.feature_points, self.features)])
+        return add_up([_points(base), *map(self.feature_points, self.features)])
 
-    def points_change(self, new_values: Mapping[str, Column]) -> Column:
-        """By how much a row's points would move if some features took new values."""
-        return add_up(
-            self.feature_points(feature, value) - self.feature_points(feature)
-            for feature, value in new_values.items()
-        )
+    def points_change(self, feature: str, value: Column) -> Column:
+        """By how much a row's points would move if the feature took another value."""
+        return self.feature_points(feature, value) - self.feature_points(feature)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``model_version``, ``points`` and ``risk``. A card without rules scores no rows."""
@@ -91,6 +87,30 @@ class Scorecard:
         )
 
 
+def _points(number: int) -> Column:
+    return F.expr(f"{number}L")
+
+
+def _category_points(rules: Iterable[Rule], text: Column) -> Column:
+    """A lookup in one table of each category's summed points."""
+    table = Counter()
+    for rule in rules:
+        if rule.category is not None:
+            table[rule.category] += rule.points
+    lookup = F.map_from_arrays(literal_array(table, "string"), literal_array(table.values(), "bigint"))
+    return F.coalesce(lookup[text], _points(0))
+
+
+def _band_points(rules: Sequence[Rule], number: Column) -> Column:
+    """The step function that overlapping bands add up to. Null, NaN and infinities get nothing."""
+    bounds = {bound for rule in rules for bound in (rule.low_bound, rule.high_bound)} - {None}
+    edges = sorted({-sys.float_info.max, *filter(math.isfinite, bounds), math.inf})
+    steps = F.when(number < edges[0], _points(0))
+    for start, end in pairwise(edges):
+        steps = steps.when(number < end, _points(sum(r.points for r in rules if r.covers(start))))
+    return steps.otherwise(_points(0))
+
+
 def load_scorecards(rules: DataFrame) -> list[Scorecard]:
     """All versions in a rules table, in text order. An empty table gives one card without rules.
 
@@ -121,7 +141,7 @@ def reason_codes(rows: DataFrame, card: Scorecard, reasons: int = 3) -> DataFram
     """
     features = card.features or FEATURES
     points = rows.select(
-        "customer_id", *(card.feature_points(name).cast("bigint").alias(name) for name in features)
+        "customer_id", *(card.feature_points(name).alias(name) for name in features)
     )
     count, *totals = points.agg(F.count("*"), *map(F.sum, features)).first()
     # Subtracting before dividing keeps the arithmetic in whole numbers, so true ties stay ties.

@@ -126,8 +126,10 @@ def _next_centres(clusters: Sequence[_Cluster], wanted: int) -> list[np.ndarray]
 
 def _nearest(centres: Sequence[np.ndarray]) -> Column:
     """The number, from 1, of the nearest centre; null for an incomplete point."""
+    # The squared distance, less the point's own squared length, which is the same for all centres.
     distances = ", ".join(
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_AXES, centre.tolist()))
+        f"{centre @ centre:.17e}D"
+        + "".join(f" {-2 * value:+.17e}D * {axis}" for axis, value in zip(_AXES, centre))
         for centre in centres
     )
     array = f"CAST(array({distances}) AS ARRAY<DOUBLE>)"

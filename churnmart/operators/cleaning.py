@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.functions.numbers import coerce_numeric, impute_product, whole_number
+from churnmart.functions.numbers import coerce_numeric, coerce_whole, impute_product, is_number
 from churnmart.functions.text import encode_label, is_missing, missing_to_null
 from churnmart.operators.columns import any_of, override_where, rename_if_present, require_columns
 from churnmart.schema import CSV_HEADER_NAMES, CUSTOMER_COLUMNS, RAW_COLUMN_NAMES, REQUIRED_COLUMNS
@@ -25,7 +25,6 @@ FAULT_REASONS = {
     "monthly_charges": "not_number",
 }
 
-_PLAIN_NUMBERS = (*WHOLE_NUMBER_COLUMNS, "monthly_charges")
 _WAREHOUSE_NAMES = RAW_COLUMN_NAMES | {
     spelling: name for name, spellings in CSV_HEADER_NAMES.items() for spelling in spellings
 }
@@ -46,10 +45,9 @@ def is_faulty(column: str) -> Column:
     """True if the raw column has the fault listed for it in ``FAULT_REASONS``; never null."""
     if column in REQUIRED_COLUMNS:
         return is_missing(column)
-    value = coerce_numeric(F.col(column))
-    if column in WHOLE_NUMBER_COLUMNS:
-        value = whole_number(value)
-    return value.isNull() & ~is_missing(column)
+    text = F.col(column)
+    is_unfit = coerce_whole(text).isNull() if column in WHOLE_NUMBER_COLUMNS else ~is_number(text)
+    return is_unfit & ~is_missing(column)
 
 
 def is_sound() -> Column:
@@ -67,11 +65,10 @@ def parse_fields(raw: DataFrame) -> DataFrame:
 
     Text that is not a fitting number gives null. The total and the label stay text.
     """
-    numbers = {name: coerce_numeric(F.col(name)) for name in _PLAIN_NUMBERS}
+    numbers = {name: coerce_whole(F.col(name)) for name in WHOLE_NUMBER_COLUMNS}
+    numbers["monthly_charges"] = coerce_numeric(F.col("monthly_charges"))
     texts = {name: missing_to_null(name) for name in CUSTOMER_COLUMNS if name not in numbers}
-    return raw.withColumns(texts | numbers).withColumns(
-        {name: whole_number(F.col(name)) for name in WHOLE_NUMBER_COLUMNS}
-    )
+    return raw.withColumns(texts | numbers)
 
 
 def clean(raw: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -41,6 +42,11 @@ def override_where(frame: DataFrame, column: str, condition: Column, value: obje
     return frame.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
 
 
+def literal_array(values: Iterable, element_type: str) -> Column:
+    """A constant array, sent to Spark as one literal instead of one for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR."""
     return reduce(operator.or_, conditions, F.lit(False))

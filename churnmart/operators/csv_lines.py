@@ -70,23 +70,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The raw columns are null on lines that are not records.
     """
-    # Exploding a one-element array pins the split in place. As a plain column it would be inlined
-    # into every later condition on a field, and the line would be split once for each.
-    split = lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line")))))
     fits = F.array_size("_fields").eqNullSafe(F.col("layout.width"))
     is_data = ~F.col("is_header") & (F.col("raw_line") != "")
-    judged = split.withColumns(
-        {
-            "is_data": is_data,
-            "is_malformed": is_data & ~fits,
-            "is_record": is_data & fits & F.col("layout.usable"),
-        }
-    )
-    fields = [
-        f"IF(is_record, get(_fields, layout.positions[{index}]), NULL) AS {name}"
+    record = ", ".join(
+        f"get(fields, layout.positions[{index}]) AS {name}"
         for index, name in enumerate(CUSTOMER_COLUMNS)
-    ]
-    return judged.selectExpr("*", *fields).drop("_fields")
+    )
+    # Generators over one-element arrays pin these two steps in place. Plain columns would be inlined
+    # into every later condition on a field, and the line would be split again for each of them.
+    return (
+        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+        .withColumns(
+            {
+                "is_data": is_data,
+                "is_malformed": is_data & ~fits,
+                "is_record": is_data & fits & F.col("layout.usable"),
+            }
+        )
+        .selectExpr(
+            "*",
+            f"inline_outer(transform(IF(is_record, array(_fields), NULL), fields -> struct({record})))",
+        )
+        .drop("_fields")
+    )
 
 
 def extract_from_lines(lines: DataFrame) -> DataFrame:
