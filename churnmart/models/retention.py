@@ -30,8 +30,6 @@ CALL_LIST = Table(
     },
 )
 
-NO_ACTION = "no_action"
-
 
 @dataclass(frozen=True)
 class Offer:
@@ -52,6 +50,8 @@ class Offer:
     monthly_cost: float = 0.0
 
 
+NO_ACTION = Offer("no_action")
+
 # A starting catalogue. Its prices are assumptions, to be replaced by a provider's own.
 DEFAULT_OFFERS = (
     Offer("one_year_contract", "contract", "One year", ("Month-to-month",), discount=0.05),
@@ -135,8 +135,8 @@ def choose_actions(
     average_risk = scored.agg(F.least(F.avg("risk"), F.max("risk"))).scalar()
     return (
         scored.where(F.col("risk") >= average_risk)
-        .withColumn("as_is", outcome(NO_ACTION, F.col("risk"), charge))
-        .withColumn("best", F.array_max(F.array("as_is", *map(taking, offers))))
+        .withColumn("outcomes", F.transform(choices, outcome))
+        .withColumns({"as_is": F.col("outcomes")[0], "best": F.array_max("outcomes")})
         .selectExpr(
             "customer_id",
             "as_of_date",
