@@ -39,7 +39,7 @@ def cube(wide_rows: DataFrame) -> DataFrame:
 
 
 def rates_by_feature(snapshots: DataFrame) -> DataFrame:
-    """The churn rate of every categorical value on every date, and its lift over the date's rate."""
+    """The churn rate of every categorical value on every date, and its lift over the date's."""
     rows = labelled(snapshots)
     values = {name: F.col(name).cast("string") for name in CATEGORICAL_FEATURES}
     overall = rows.groupBy("as_of_date").agg(F.avg("churn").alias("overall_rate"))
@@ -71,10 +71,10 @@ def survival_curve(snapshots: DataFrame) -> DataFrame:
 
 
 def service_sets(snapshots: DataFrame, min_percent: int = 2) -> DataFrame:
-    """The sets of services that at least ``min_percent`` of labelled rows hold, with their churn rate.
+    """The service sets that at least ``min_percent`` of labelled rows hold, with their churn rate.
 
-    A row's services are one of 256 bit masks, so a single count by mask replaces the repeated passes
-    of a general item-set miner. All later steps work on at most 256 masks and their subsets.
+    A row's services are one of 256 bit masks, so a single count by mask replaces the repeated
+    passes of a general item-set miner. All later steps work on at most 256 masks and their subsets.
     """
     bits = {name: 1 << index for index, name in enumerate(sorted(SERVICE_FLAGS))}
     held = add_up(F.when(F.col(name) == "Yes", bit).otherwise(0) for name, bit in bits.items())
@@ -90,7 +90,8 @@ def service_sets(snapshots: DataFrame, min_percent: int = 2) -> DataFrame:
     )
     all_rows = F.lit(labelled(snapshots).count())
     names = [F.when(subset.bitwiseAND(bit) > 0, name) for name, bit in bits.items()]
-    return sets.where((subset > 0) & (holders * 100 >= all_rows.cast("bigint") * min_percent)).select(
+    is_frequent = holders * 100 >= all_rows.cast("bigint") * min_percent
+    return sets.where((subset > 0) & is_frequent).select(
         F.concat_ws(",", *names).alias("services"),
         F.bit_count("subset").alias("set_size"),
         "holders",

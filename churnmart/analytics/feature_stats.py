@@ -56,15 +56,15 @@ def divergence(counts: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """Per group: its ``bins`` and the sum of (p - q) ln(p / q) over them.
 
     ``counts`` has one row per bin with ``p_rows`` and ``q_rows``. Half a row is added to every bin
-    on both sides, so that an empty one does not make the sum infinite.
+    on both sides, so that an empty one does not make the sum infinite. The shares p and q each add
+    up to 1, so the totals cancel inside the logarithm and one aggregation suffices.
     """
-    p_rows, q_rows = F.col("p_rows") + _SMOOTHING, F.col("q_rows") + _SMOOTHING
-    totals = counts.groupBy(*by).agg(F.sum(p_rows).alias("p_all"), F.sum(q_rows).alias("q_all"))
-    p, q = p_rows / F.col("p_all"), q_rows / F.col("q_all")
-    return (
-        counts.join(totals, list(by))
-        .groupBy(*by)
-        .agg(F.count("*").alias("bins"), F.sum((p - q) * F.ln(p / q)).alias(name))
+    p, q = F.col("p_rows") + _SMOOTHING, F.col("q_rows") + _SMOOTHING
+    log_ratio = F.ln(p / q)
+    total = F.sum(p * log_ratio) / F.sum(p) - F.sum(q * log_ratio) / F.sum(q)
+    differs = (F.min(log_ratio) < F.max(log_ratio)) & (total > 0)
+    return counts.groupBy(*by).agg(
+        F.count("*").alias("bins"), F.when(differs, total).otherwise(0.0).alias(name)
     )
 
 
@@ -92,7 +92,7 @@ def _correlation(a: str, b: str) -> list[Column]:
 
 
 def _binned(rows: DataFrame, keep: str) -> DataFrame:
-    """One row per row and feature, with the ``bin`` of its value. Unknown values share a null bin."""
+    """One row per row and feature, with the ``bin`` of its value; null for an unknown value."""
     return melt(rows, [keep], {name: _bin(name) for name in FEATURES}, "feature", "bin")
 
 

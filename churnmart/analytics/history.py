@@ -26,7 +26,7 @@ PLAN_HISTORY = Table(
 
 
 def plan_versions(snapshots: DataFrame) -> DataFrame:
-    """A slowly changing dimension: one row per run of snapshots in which a customer's plan is equal.
+    """A slowly changing dimension: one row per run of a customer's snapshots with the same plan.
 
     ``valid_to`` is exclusive, and null for the current version. An absence does not end a run. The
     rows are shuffled once, by customer; the aggregation and both windows share that partitioning.
@@ -61,7 +61,8 @@ def features_before_events(snapshots: DataFrame, lead_days: int) -> DataFrame:
         .orderBy(F.unix_date("as_of_date"))
         .rangeBetween(Window.unboundedPreceding, -lead_days)
     )
-    known = F.last(F.struct(F.col("as_of_date").alias("feature_date"), *FEATURES)).over(early_enough)
+    features = F.struct(F.col("as_of_date").alias("feature_date"), *FEATURES)
+    known = F.last(features).over(early_enough)
     return (
         snapshots.withColumn("known", known)
         .where(has_churned())

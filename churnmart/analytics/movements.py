@@ -21,7 +21,7 @@ def revenue_movements(snapshots: DataFrame) -> DataFrame:
     history = customer_history()
     charge, before, nothing = F.col("charge"), F.col("before"), F.lit(0.0)
     steps = (
-        snapshots.select("customer_id", "as_of_date", finite_or_zero("monthly_charges").alias("charge"))
+        snapshots.withColumn("charge", finite_or_zero("monthly_charges"))
         .withColumns(
             {
                 "last_seen": F.lag("as_of_date").over(history),
@@ -60,7 +60,10 @@ def revenue_movements(snapshots: DataFrame) -> DataFrame:
 
 def _movement(day: Column, movement: Column, before: Column, after: Column) -> Column:
     return F.struct(
-        day.alias("as_of_date"), movement.alias("movement"), before.alias("before"), after.alias("after")
+        day.alias("as_of_date"),
+        movement.alias("movement"),
+        before.alias("before"),
+        after.alias("after"),
     )
 
 
@@ -73,7 +76,8 @@ def cohorts(snapshots: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("present"), F.count_if(~has_churned()).alias("retained"))
     )
     # A cohort's counts by date are at most as many as the dates, so they fit in one map.
-    by_date = F.map_from_entries(F.collect_list(F.struct("as_of_date", F.struct("present", "retained"))))
+    entry = F.struct("as_of_date", F.struct("present", "retained"))
+    by_date = F.map_from_entries(F.collect_list(entry))
     from_start = F.array_prepend(Timeline.of(snapshots).after("cohort_date"), F.col("cohort_date"))
 
     def count(name: str, day: str) -> Column:

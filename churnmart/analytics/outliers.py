@@ -17,7 +17,7 @@ _FENCE_SLACK = 0.001
 
 
 def charge_outliers(fact: DataFrame, min_peers: int = 8, fence: float = 1.5) -> DataFrame:
-    """The fact rows whose monthly charge is over ``fence`` interquartile ranges outside the quartiles."""
+    """The fact rows charged over ``fence`` interquartile ranges outside their peers' quartiles."""
     charge = F.col("monthly_charges")
     priced = fact.where(finite(charge).isNotNull())
     quartiles = _quartiles(priced).derive(lambda groups: groups.where(F.col("peers") >= min_peers))

@@ -14,7 +14,7 @@ from churnmart.sources.publishing import new_table
 
 
 def customer_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense the snapshots into a stored history of each customer's plan, with validity intervals."""
+    """Condense the snapshots into a stored history of each customer's plans and their validity."""
     versions = history.plan_versions(Dataset(spark, data_dir).snapshots())
     return new_table(spark, history.PLAN_HISTORY).write(versions)
 
@@ -65,7 +65,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the change in monthly revenue by new, returned, lost, raised and lowered customers."""
+    """Explain the change in revenue by new, returned, lost, raised and lowered customers."""
     return movements.revenue_movements(Dataset(spark, data_dir).snapshots())
 
 
@@ -85,7 +85,7 @@ def monthly_charge_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch per month, and estimate distinct customers per month, quarter and overall."""
+    """Store a sketch per month, and estimate distinct customers per month, quarter and overall."""
     monthly = sketches.sketch_months(Dataset(spark, data_dir).feed())
     return sketches.distinct_customers(new_table(spark, sketches.MONTH_SKETCHES).write(monthly))
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
-from churnmart.functions.text import MISSING_TOKENS, is_missing
+from churnmart.functions.text import is_missing
 from churnmart.operators.columns import melt
 from churnmart.operators.joins import lookup
 from churnmart.operators.sizing import measure_all
@@ -18,6 +20,8 @@ SKETCH_LOG_SIZE = 14
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
+_FREQUENCY_ERROR = 0.1
+
 MONTH_SKETCHES = Table(
     "monthly_customer_sketches", {"month": "date", "row_count": "bigint", "sketch": "binary"}
 )
@@ -105,21 +109,21 @@ def feature_quantiles(snapshots: DataFrame, rank_error: float = 0.0005) -> DataF
 def frequent_values(feed: DataFrame, min_percent: float = 1) -> DataFrame:
     """The non-missing values that fill at least ``min_percent`` of a raw column's rows.
 
-    A first pass keeps a fixed number of counters per column (Misra-Gries), which cannot miss a
-    frequent value but may keep rare ones. A second pass counts only those candidates. Memory and
-    shuffle stay bounded however many distinct ids and totals there are.
+    One pass keeps a fixed number of counters per column, so memory and shuffle stay bounded however
+    many distinct ids and totals there are. An estimate is off by at most a tenth of the threshold.
+    No frequent value is missed, and values just below the threshold may be listed too.
     """
-    survivors = feed.freqItems(list(CUSTOMER_COLUMNS), support=min_percent / 100).first()
-    candidates = {}
-    for name, values in zip(CUSTOMER_COLUMNS, survivors):
-        wanted = set(values) - {None, *MISSING_TOKENS}
-        candidates[name] = F.when(F.col(name).isin(sorted(wanted)), F.col(name))
-    total_rows = feed.count()
+    least_share = (1 - _FREQUENCY_ERROR) * min_percent / 100
+    # Null takes one of the places. The sketch's error is under 3.5 / counters of all rows.
+    places = math.ceil(1 / least_share) + 1
+    counters = math.ceil(3.5 / (_FREQUENCY_ERROR * min_percent / 100))
+    summary = feed.selectExpr(
+        "count(*) AS total_rows",
+        *(f"approx_top_k({name}, {places}, {counters}) AS {name}" for name in CUSTOMER_COLUMNS),
+    )
     return (
-        melt(feed, [], candidates, "column_name", "raw_value")
-        .where("raw_value IS NOT NULL")
-        .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") * 100 >= total_rows * min_percent)
-        .withColumn("total_rows", F.lit(total_rows).cast("bigint"))
+        summary.unpivot("total_rows", None, "column_name", "top")
+        .select("column_name", F.inline("top").alias("raw_value", "estimated_rows"), "total_rows")
+        .where(~is_missing("raw_value"))
+        .where(F.col("estimated_rows") >= least_share * F.col("total_rows"))
     )

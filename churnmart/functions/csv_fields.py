@@ -15,13 +15,18 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 _NEXT_FIELD = rf"\G({_FIELD}),"
 _ONLY_FIELDS = rf"\A(?:(?:{_FIELD}),)*+\z"
 
+# Exporters that quote every field seldom have a comma or a quote inside one.
+_ONLY_NEEDLESS_QUOTES = r'\A(?:"[^",]*+",|[^",]*+,)*+\z'
+
 
 def split_fields(line: Column) -> Column:
     """Return the line's fields without their quoting, or null if the quoting is broken."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(_ONLY_FIELDS),
-        F.transform(F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD)), _unquote),
+    quoted_fields = F.regexp_extract_all(terminated, F.lit(_NEXT_FIELD))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(terminated.rlike(_ONLY_NEEDLESS_QUOTES), F.split(F.replace(line, F.lit('"')), ","))
+        .when(terminated.rlike(_ONLY_FIELDS), F.transform(quoted_fields, _unquote))
     )
 
 

@@ -21,19 +21,24 @@ def is_number(text: Column) -> Column:
     return matches_stripped(text, NUMBER_PATTERN)
 
 
+def to_double(number: Column) -> Column:
+    """Parse text that is known to be a number. Only unusual padding needs the costly stripping."""
+    return F.coalesce(number.try_cast("double"), strip(number).try_cast("double"))
+
+
 def coerce_numeric(text: Column) -> Column:
     """Parse text as a double; anything that is not a number gives null."""
-    return F.when(is_number(text), strip(text).try_cast("double"))
+    return F.when(is_number(text), to_double(text))
 
 
 def coerce_whole(text: Column) -> Column:
     """Parse text as an int; ``2.0`` will do, but a fraction or too large a number gives null.
 
-    Nearly all values are a few plain digits, and these skip the tenfold cost of the general case.
+    Nearly all values are a few plain digits, and these skip the cost of the general case.
     """
-    number = coerce_numeric(text)
+    number = strip(text).try_cast("double")
     return F.when(text.rlike(r"\A[0-9]{1,9}\z"), text.cast("int")).when(
-        number % 1 == 0, number.try_cast("int")
+        is_number(text) & (number % 1 == 0), number.try_cast("int")
     )
 
 

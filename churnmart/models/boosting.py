@@ -17,7 +17,7 @@ from churnmart.models.evaluation import quality_metrics
 from churnmart.models.scorecard import POINTS_PER_LOG_ODDS
 from churnmart.operators.labels import label_counts, labelled
 from churnmart.schema import FEATURES
-from churnmart.session import run_together, shared_folder, spread
+from churnmart.session import cached, run_together, shared_folder, spread
 from churnmart.sources.files import Folder
 
 # MLlib's trees add up to half the log odds.
@@ -28,7 +28,7 @@ _CARD_FILE = "card.json"
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``learning_rate`` is the share of a Newton step that a tree takes at the average churn rate."""
+    """``learning_rate`` is the share of a Newton step that a tree takes at the mean churn rate."""
 
     trees: int = 20
     depth: int = 3
@@ -60,7 +60,10 @@ class BoostedModel:
 
 
 def train_boosted_model(
-    training: DataFrame, held_out: DataFrame, path: str, settings: BoostingSettings = BoostingSettings()
+    training: DataFrame,
+    held_out: DataFrame,
+    path: str,
+    settings: BoostingSettings = BoostingSettings(),
 ) -> BoostedModel | None:
     """Learn ``churn`` from the labelled ``training`` rows, save the model, and return it reloaded.
 
@@ -77,7 +80,7 @@ def train_boosted_model(
     # MLlib scales the plain gradient by its step size. With a rare label the loss is flat, and the
     # usual 0.1 would need hundreds of trees, so the step is divided by the loss's curvature.
     curvature = 8 * encoding.churn_rate * (1 - encoding.churn_rate)
-    ensemble = GBTClassifier(
+    learner = GBTClassifier(
         labelCol="churn",
         maxIter=settings.trees,
         maxDepth=settings.depth,
@@ -85,7 +88,10 @@ def train_boosted_model(
         minWeightFractionPerNode=settings.min_leaf_share,
         stepSize=min(settings.learning_rate / curvature, 1.0),
         seed=settings.seed,
-    ).fit(_with_vectors(spread(training.select("churn", *FEATURES)), encoding))
+    )
+    examples = _with_vectors(spread(training, "customer_id"), encoding).select("churn", "features")
+    with cached(examples):
+        ensemble = learner.fit(examples)
 
     metrics, _ = run_together(
         spark,
@@ -104,12 +110,16 @@ def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
         for name, values in encoding.categories.items()
     }
     columns = [
-        encoding.code(name).alias(code, metadata=attributes.get(name)) for code, name in codes.items()
+        encoding.code(name).alias(code, metadata=attributes.get(name))
+        for code, name in codes.items()
     ]
-    return VectorAssembler(inputCols=[*codes], outputCol="features").transform(rows.select("*", *columns))
+    assembler = VectorAssembler(inputCols=[*codes], outputCol="features")
+    return assembler.transform(rows.select("*", *columns))
 
 
-def _with_log_odds(rows: DataFrame, encoding: Encoding, ensemble: GBTClassificationModel) -> DataFrame:
+def _with_log_odds(
+    rows: DataFrame, encoding: Encoding, ensemble: GBTClassificationModel
+) -> DataFrame:
     margin = vector_to_array(F.col("rawPrediction"))[1]
     predicted = ensemble.transform(_with_vectors(rows, encoding))
     return predicted.withColumn("log_odds", LOG_ODDS_PER_MARGIN * margin)

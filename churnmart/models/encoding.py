@@ -38,7 +38,7 @@ class Encoding:
         moments = training.agg(
             *label_counts("rows"),
             F.array(*(F.coalesce(F.avg(x), F.lit(0.0)) for x in numbers)),
-            F.array(*(F.when(F.min(x) < F.max(x), F.stddev_pop(x)).otherwise(0.0) for x in numbers)),
+            F.array(*map(_deviation, numbers)),
         )
         listed = _category_values(training, commonest).limit(MAX_CATEGORIES + 1)
         (rows, churned, means, deviations), values = run_together(
@@ -63,8 +63,8 @@ class Encoding:
     def code(self, feature: str) -> Column:
         """A feature as a number.
 
-        A numeric one is standardised, and 0 if unknown or constant. A categorical one is its place in
-        the category list counted from 1, and 0 if null or not listed.
+        A numeric one is standardised, and 0 if unknown or constant. A categorical one is its place
+        in the category list counted from 1, and 0 if null or not listed.
         """
         if feature in self.categories:
             listed = literal_array(self.categories[feature], "string")
@@ -74,9 +74,15 @@ class Encoding:
         return F.coalesce(F.try_divide(centred, F.lit(self.deviations[feature])), F.lit(0.0))
 
 
+def _deviation(number: Column) -> Column:
+    """Aggregate: the population standard deviation; exactly 0 unless the values differ."""
+    return F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(0.0)
+
+
 def _category_values(training: DataFrame, commonest: int | None) -> DataFrame:
     values = {name: F.col(name).cast("string") for name in CATEGORICAL_FEATURES}
-    counts = melt(training, [], values, "feature", "value").dropna().groupBy("feature", "value").count()
+    known = melt(training, [], values, "feature", "value").dropna()
+    counts = known.groupBy("feature", "value").count()
     if commonest is not None:
         by_frequency = Window.partitionBy("feature").orderBy(F.desc("count"), "value")
         counts = counts.withColumn("rank", F.row_number().over(by_frequency))

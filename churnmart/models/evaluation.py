@@ -17,7 +17,7 @@ from churnmart.models.scorecard import Scorecard, risk_of
 from churnmart.operators.columns import union_all
 from churnmart.operators.labels import label_counts, labelled
 from churnmart.schema import Table
-from churnmart.session import checkpoint
+from churnmart.session import checkpoint, local_frame
 
 CALIBRATION = Table(
     "risk_calibration",
@@ -36,14 +36,20 @@ _LEAST_PROBABILITY = 1e-15
 _CARDS_PER_SCAN = 3
 
 
-def score_histogram(rows: DataFrame, cards: Sequence[Scorecard], by: Sequence[str] = ()) -> DataFrame:
+def score_histogram(
+    rows: DataFrame, cards: Sequence[Scorecard], by: Sequence[str] = ()
+) -> DataFrame:
     """The histogram of the labelled rows under every card."""
     scores = [
-        F.struct(F.lit(card.version).cast("string").alias("model_version"), card.points().alias("points"))
+        F.struct(
+            F.lit(card.version).cast("string").alias("model_version"), card.points().alias("points")
+        )
         for card in cards
     ]
     scans = (
-        labelled(rows).select(*by, "churn", F.inline(F.array(*scores[start : start + _CARDS_PER_SCAN])))
+        labelled(rows).select(
+            *by, "churn", F.inline(F.array(*scores[start : start + _CARDS_PER_SCAN]))
+        )
         for start in range(0, len(scores), _CARDS_PER_SCAN)
     )
     return (
@@ -82,7 +88,7 @@ def quality_metrics(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def threshold_curve(histogram: DataFrame) -> DataFrame:
-    """Per model and cut-off: the rows with at least that many points, and the churners among them."""
+    """Per model and cut-off: the rows with at least that many points, and their churners."""
     model = Window.partitionBy("model_version")
     from_the_top = model.orderBy(F.desc("points"))
     curve = histogram.select(
@@ -111,7 +117,7 @@ def recalibrate(histogram: DataFrame) -> DataFrame:
         )
     )
     if rates.isEmpty():
-        return rates.withColumn("calibrated_risk", F.col("observed_rate")).select(*CALIBRATION.columns)
+        return local_frame(rates.sparkSession, [], CALIBRATION.ddl)
     isotonic = IsotonicRegression(
         featuresCol="score",
         labelCol="observed_rate",

@@ -79,7 +79,8 @@ class Tree:
             for feature in self._features:
                 if feature not in known:
                     gain = worth[known | {feature}] - worth[known]
-                    table[:, FEATURES.index(feature)] += gain / (count * comb(count - 1, len(known)))
+                    orderings = count * comb(count - 1, len(known))
+                    table[:, FEATURES.index(feature)] += gain / orderings
         return table
 
     def _worth(self, known: frozenset[str], key: int = 0) -> np.ndarray:
@@ -105,7 +106,7 @@ def read_trees(spark: SparkSession, model: BoostedModel) -> list[Tree]:
     for row in spark.read.parquet(f"{model.path}/ensemble/data").collect():
         nodes[row.treeID][row.nodeData.id] = row.nodeData
     weights = model.ensemble.treeWeights
-    return [Tree(nodes[index], LOG_ODDS_PER_MARGIN * weight) for index, weight in enumerate(weights)]
+    return [Tree(nodes[tree], LOG_ODDS_PER_MARGIN * weight) for tree, weight in enumerate(weights)]
 
 
 def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:

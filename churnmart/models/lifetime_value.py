@@ -27,8 +27,8 @@ def plan_values(snapshots: DataFrame, discount: float = 0.99) -> DataFrame:
 
     The customers' histories are reduced to counts of moves between plans, and the equations are
     solved on those by Jacobi iteration. Staying on a plan, by far the commonest move, is solved for
-    exactly, which cuts thousands of iterations to dozens. The iteration runs in memory if the counts
-    are measured to be small, and as joins otherwise.
+    exactly, which cuts thousands of iterations to dozens. The iteration runs in memory if the
+    counts are measured to be small, and as joins otherwise.
     """
     if not 0 <= discount < 1:
         raise ValueError("the discount factor must be at least 0 and below 1")
@@ -64,7 +64,8 @@ def plan_values(snapshots: DataFrame, discount: float = 0.99) -> DataFrame:
         (F.col("observations") - discount * F.coalesce("stays", F.lit(0))).alias("outflow"),
         (F.col("mean_charge") * F.col("observations") / F.col("outflow")).alias("own_value"),
     )
-    switches = moves.frame.where("plan != successor").withColumn("weight", discount * F.col("count"))
+    weighted = moves.frame.withColumn("weight", discount * F.col("count"))
+    switches = weighted.where("plan != successor")
     solve = _solve_in_memory if plans.is_small and moves.is_small else _solve_by_joins
     return plans.frame.join(solve(balance, switches), "plan").drop("plan")
 

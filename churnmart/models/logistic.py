@@ -45,7 +45,8 @@ _PLAIN_TERMS = ("intercept", *NUMERIC_FEATURES)
 
 def model_terms(encoding: Encoding) -> list[tuple[str, str]]:
     """The ``(feature, value)`` of every weight. The value is empty except for indicators."""
-    indicators = [(name, value) for name in CATEGORICAL_FEATURES for value in encoding.categories[name]]
+    listed = encoding.categories
+    indicators = [(name, value) for name in CATEGORICAL_FEATURES for value in listed[name]]
     return [(name, "") for name in _PLAIN_TERMS] + indicators
 
 
@@ -94,16 +95,16 @@ def fit_logistic(
     """One model per penalty, or none unless the labelled ``training`` rows have both labels.
 
     Each minimises the mean log loss plus ``penalty / 2`` times the sum of squared weights, the
-    intercept's excluded. The indicators of a feature add up to nearly 1, which makes the problem ill
-    conditioned: L-BFGS needs hundreds of passes per penalty, Newton's method under ten for all
+    intercept's excluded. The indicators of a feature add up to nearly 1, which makes the problem
+    ill conditioned: L-BFGS needs hundreds of passes per penalty, Newton's method under ten for all
     penalties together. L-BFGS takes over only when there are too many terms for a Hessian.
     """
     encoding = Encoding.fit(training)
     if not encoding.has_both_labels:
         return []
     solve = _newton if len(model_terms(encoding)) <= max_newton_terms else _quasi_newton
-    coded = training.select("churn", *(encoding.code(name).alias(name) for name in FEATURES))
-    with cached(spread(coded)) as design:
+    coded = training.withColumns({name: encoding.code(name) for name in FEATURES})
+    with cached(spread(coded, "customer_id").select("churn", *FEATURES)) as design:
         solutions = solve(design, encoding, penalties)
     return [LogisticModel(encoding, *fit) for fit in zip(penalties, solutions)]
 
@@ -113,8 +114,8 @@ def tune_penalty(
 ) -> tuple[DataFrame, LogisticModel | None]:
     """Try each penalty, and return the ``TRIALS`` and the model with the lowest validation loss.
 
-    Ties go to the greater penalty. There are no trials without both training labels and at least one
-    validation row.
+    Ties go to the greater penalty. There are no trials without both training labels and at least
+    one validation row.
     """
     validation_rows = validation.count()
     models = fit_logistic(training, penalties) if validation_rows else []
@@ -194,7 +195,8 @@ def _quasi_newton(
     for name, size in listed.items():
         indexed = indexed.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": size + 1}})
     indicators = [f"{name}_indicators" for name in listed]
-    encoded = OneHotEncoder(inputCols=[*listed], outputCols=indicators).fit(indexed).transform(indexed)
+    encoder = OneHotEncoder(inputCols=[*listed], outputCols=indicators)
+    encoded = encoder.fit(indexed).transform(indexed)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, *indicators], outputCol="features")
     vectors = assembler.transform(encoded)
     learner = LogisticRegression(labelCol="churn", standardization=False, tol=1e-12, maxIter=2000)

@@ -12,7 +12,8 @@ MAX_EVALUATIONS = 200
 
 # The last step is still taken, and convergence is quadratic, so the error left is about its square.
 _STEP_TOLERANCE = 1e-4
-_GAIN_TOLERANCE = 1e-9
+_NEGLIGIBLE = 1e-9
+_QUADRATIC_SHRINKAGE = 0.01
 _SUMMATION_NOISE = 1e-12
 
 
@@ -29,6 +30,7 @@ class NewtonSearch:
         self._ridge = ridge
         self._best_weights = start
         self._best_objective = np.inf
+        self._last_gain = 0.0
         self._evaluations = 0
 
     def advance(self, loss: float, gradient: np.ndarray, hessian: np.ndarray) -> None:
@@ -38,11 +40,20 @@ class NewtonSearch:
             raise ArithmeticError(f"no convergence after {MAX_EVALUATIONS} evaluations")
         objective = loss + self._ridge @ self.weights**2 / 2
         scale = max(abs(objective), 1.0)
-        if not np.isfinite(objective) or objective > self._best_objective + _SUMMATION_NOISE * scale:
+        is_worse = objective > self._best_objective + _SUMMATION_NOISE * scale
+        if is_worse or not np.isfinite(objective):
             self.weights = (self.weights + self._best_weights) / 2
             return
         self._best_weights, self._best_objective = self.weights, objective
         gradient = gradient + self._ridge * self.weights
         step = np.linalg.solve(hessian + np.diag(self._ridge), gradient)
         self.weights = self.weights - step
-        self.done = np.abs(step).max() < _STEP_TOLERANCE and gradient @ step < _GAIN_TOLERANCE * scale
+        gain = gradient @ step
+        is_short = np.abs(step).max() < _STEP_TOLERANCE and gain < _NEGLIGIBLE * scale
+        # An extreme value makes steps short far from the minimum too, but they then shrink slowly.
+        is_closing_in = (
+            gain <= _QUADRATIC_SHRINKAGE * self._last_gain
+            or np.abs(gradient).max() < _NEGLIGIBLE * scale
+            or np.all(np.abs(step) <= _NEGLIGIBLE * np.abs(self.weights))
+        )
+        self.done, self._last_gain = is_short and is_closing_in, gain

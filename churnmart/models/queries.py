@@ -25,7 +25,7 @@ from churnmart.sources.publishing import PublishedTable, new_table
 
 
 def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every snapshot with the current scorecard into a table that is replaced date by date."""
+    """Score every snapshot with the current scorecard into a table partitioned by date."""
     data = Dataset(spark, data_dir)
     scored = current_scorecard(data.scorecard_rules()).score(data.snapshots())
     return new_table(spark, SCORES, by_date="as_of_date").write(scored)
@@ -34,7 +34,8 @@ def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each customer's latest score by the three features that raise it most."""
     data = Dataset(spark, data_dir)
-    return reason_codes(latest_snapshot(data.snapshots()), current_scorecard(data.scorecard_rules()))
+    card = current_scorecard(data.scorecard_rules())
+    return reason_codes(latest_snapshot(data.snapshots()), card)
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def churn_logistic_fit(spark: SparkSession, data_dir: str, penalty: float = 0.00
 
 
 def churn_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the logistic model's penalty on the newest snapshots; keep the trials and the winner."""
+    """Choose the logistic model's penalty on the newest snapshots; keep the trials and winner."""
     older, newest = training.split_by_time(Dataset(spark, data_dir).snapshots())
     trials, chosen = tune_penalty(labelled(older), labelled(newest))
     root = new_workspace(spark, "churn_model_tuning")
@@ -118,7 +119,7 @@ def churn_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_hazard_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how price, age, contract and services multiply the chance of leaving at equal tenure."""
+    """Estimate how price, age, contract and services multiply the monthly chance of leaving."""
     ratios = hazard_ratios(Dataset(spark, data_dir).snapshots())
     return local_frame(spark, ratios.items(), "term string, hazard_ratio double")
 
@@ -129,7 +130,7 @@ def plan_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers into six segments by tenure and spending, and store each segment's profile."""
+    """Group customers into six segments by tenure and spending, and store their profiles."""
     segmented = assign_segments(Dataset(spark, data_dir).table(FACT))
     new_table(spark, SEGMENT_PROFILES).write(segment_profiles(segmented))
     return segmented.select("customer_id", "segment")

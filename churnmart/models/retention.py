@@ -55,8 +55,16 @@ NO_ACTION = Offer("no_action")
 # A starting catalogue. Its prices are assumptions, to be replaced by a provider's own.
 DEFAULT_OFFERS = (
     Offer("one_year_contract", "contract", "One year", ("Month-to-month",), discount=0.05),
-    Offer("two_year_contract", "contract", "Two year", ("Month-to-month", "One year"), discount=0.15),
-    Offer("card_autopay", "payment_method", "Credit card", ("Electronic check", "Mailed check"), 0.02),
+    Offer(
+        "two_year_contract", "contract", "Two year", ("Month-to-month", "One year"), discount=0.15
+    ),
+    Offer(
+        "card_autopay",
+        "payment_method",
+        "Credit card",
+        ("Electronic check", "Mailed check"),
+        discount=0.02,
+    ),
     Offer("free_tech_support", "tech_support", "Yes", ("No",), monthly_cost=3.0),
     Offer("free_online_security", "online_security", "Yes", ("No",), monthly_cost=2.0),
     Offer("loyalty_discount", discount=0.10),

@@ -48,8 +48,8 @@ class Rule:
 class Scorecard:
     """One model version. Its rules become one expression, so scoring needs no join and no shuffle.
 
-    Rules on ``base`` match every row, overlapping rules all count, and rules on anything that is not
-    a feature are ignored.
+    Rules on ``base`` match every row, overlapping rules all count, and rules on anything that is
+    not a feature are ignored.
     """
 
     version: str | None
@@ -97,7 +97,8 @@ def _category_points(rules: Iterable[Rule], text: Column) -> Column:
     for rule in rules:
         if rule.category is not None:
             table[rule.category] += rule.points
-    lookup = F.map_from_arrays(literal_array(table, "string"), literal_array(table.values(), "bigint"))
+    categories, points = literal_array(table, "string"), literal_array(table.values(), "bigint")
+    lookup = F.map_from_arrays(categories, points)
     return F.coalesce(lookup[text], _points(0))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
-from churnmart.operators.columns import has_null
+from churnmart.operators.columns import has_null, pinned
 from churnmart.operators.labels import is_labelled
 from churnmart.schema import NUMERIC_FEATURES, Table
 
@@ -73,7 +73,7 @@ def assign_segments(customers: DataFrame, segments: int = 6, settled: float = 0.
         is_complete = len(centres) == len(clusters) == len(updated)
         moved, size = sum(c.moved for c in updated), sum(c.size for c in updated)
         if is_complete and assignment is not quadrant and moved <= (1 - settled) * size:
-            return standardised.withColumn("segment", assignment).drop(*_AXES)
+            return standardised.withColumn("segment", pinned(assignment)).drop(*_AXES)
         assignment, clusters = nearest, updated
     raise ArithmeticError(f"the segments did not settle in {_MAX_STEPS} steps")
 
@@ -96,12 +96,12 @@ def _standardise(customers: DataFrame) -> DataFrame:
     for everyone in _summarise(known.where(~has_null(_AXES)), F.lit(0), F.lit(0)):
         deviations = np.where(everyone.extent > 0, np.sqrt(everyone.variance), np.inf)
         scales = zip(_AXES, everyone.mean.tolist(), deviations.tolist())
-        known = known.withColumns({axis: (F.col(axis) - mean) / unit for axis, mean, unit in scales})
+        known = known.withColumns({x: (F.col(x) - mean) / unit for x, mean, unit in scales})
     return known
 
 
 def _summarise(points: DataFrame, assignment: Column, previous: Column) -> list[_Cluster]:
-    """The non-empty clusters of an assignment, in order, with how many points it moved into each."""
+    """An assignment's non-empty clusters, in order, with how many points it moved into each."""
     statistics = ("avg({0})", "var_pop({0})", "max({0}) - min({0})")
     arrays = [F.expr(f"array({', '.join(map(each.format, _AXES))})") for each in statistics]
     rows = (

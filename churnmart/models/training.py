@@ -1,4 +1,4 @@
-"""Training on older snapshots and predicting the newest, so that nothing is learned from the future."""
+"""Training on older snapshots and predicting the newest, so nothing is learned from the future."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ def split_by_time(rows: DataFrame, timeline: Timeline | None = None) -> tuple[Da
     """The rows before the timeline's last ``HELD_OUT_DATES`` dates, and the rows on those dates."""
     held_out = Timeline((timeline or Timeline.of(rows)).dates[-HELD_OUT_DATES:])
     day = F.col("as_of_date")
-    return rows.where(day < held_out.earliest), rows.where(day.between(held_out.earliest, held_out.latest))
+    return rows.where(day < held_out.earliest), rows.where(held_out.includes("as_of_date"))
 
 
 def train_and_score(snapshots: DataFrame, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def forecast_next_date(snapshots: DataFrame, root: str) -> DataFrame:
 
 
 def _predict_held_out(training: DataFrame, held_out: DataFrame, root: str) -> DataFrame:
-    """Save a model under ``root`` and its dated scores beside it; no scores if none can be learned."""
+    """Save a model under ``root`` and its dated scores beside it; none if it cannot be learned."""
     model = train_boosted_model(training, held_out, f"{root}/model")
     scores = PublishedTable(training.sparkSession, f"{root}/scores", PREDICTIONS, "as_of_date")
     return scores.write(model.score(held_out)) if model else scores.read(parts=[])

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import amounts_differ
+from churnmart.operators.columns import pinned
 from churnmart.schema import AMOUNTS, FEATURES
 
 _COMPARED = tuple(sorted(("churn", *FEATURES)))
@@ -29,9 +30,21 @@ def compare_versions(
     in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
     differing = F.concat_ws(",", *(F.when(_differs(name), name) for name in _COMPARED))
     change_type = F.when(in_both, "changed").when(F.isnull("old"), "added").otherwise("removed")
-    return paired.withColumns(
-        {"change_type": change_type, "changed_columns": F.when(in_both, differing)}
-    ).where(~F.col("changed_columns").eqNullSafe(""))
+    return (
+        paired.withColumn("change_type", change_type)
+        .withColumn("changed_columns", pinned(F.when(in_both, differing)))
+        .where(~F.col("changed_columns").eqNullSafe(""))
+    )
+
+
+def count_changes(compared: DataFrame) -> DataFrame:
+    """Sum up :func:`compare_versions`: ``customers`` added, removed, and changed in each column."""
+    column = F.explode_outer(F.split("changed_columns", ",")).alias("column_name")
+    return (
+        compared.select("change_type", column)
+        .groupBy("change_type", "column_name")
+        .agg(F.count("*").alias("customers"))
+    )
 
 
 def _packed(frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -8,12 +8,20 @@ and the label are never a reason to refuse a row, because both are repaired.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.functions.numbers import coerce_numeric, coerce_whole, impute_product, is_number
+from churnmart.functions.numbers import (
+    coerce_numeric,
+    coerce_whole,
+    impute_product,
+    is_number,
+    to_double,
+)
 from churnmart.functions.text import encode_label, is_missing, missing_to_null
-from churnmart.operators.columns import any_of, override_where, rename_if_present, require_columns
+from churnmart.operators.columns import all_of, override_where, rename_if_present, require_columns
 from churnmart.schema import CSV_HEADER_NAMES, CUSTOMER_COLUMNS, RAW_COLUMN_NAMES, REQUIRED_COLUMNS
 
 WHOLE_NUMBER_COLUMNS = ("senior_citizen", "tenure")
@@ -41,6 +49,7 @@ def normalize_columns(extract: DataFrame) -> DataFrame:
     return raw
 
 
+@cache
 def is_faulty(column: str) -> Column:
     """True if the raw column has the fault listed for it in ``FAULT_REASONS``; never null."""
     if column in REQUIRED_COLUMNS:
@@ -50,11 +59,13 @@ def is_faulty(column: str) -> Column:
     return is_unfit & ~is_missing(column)
 
 
+@cache
 def is_sound() -> Column:
     """True for a raw row without a faulty field; never null."""
-    return ~any_of(map(is_faulty, FAULT_REASONS))
+    return all_of(~is_faulty(name) for name in FAULT_REASONS)
 
 
+@cache
 def faulty_columns() -> Column:
     """The names of a raw row's faulty columns, joined by commas."""
     return F.concat_ws(",", *(F.when(is_faulty(name), name) for name in FAULT_REASONS))
@@ -65,10 +76,7 @@ def parse_fields(raw: DataFrame) -> DataFrame:
 
     Text that is not a fitting number gives null. The total and the label stay text.
     """
-    numbers = {name: coerce_whole(F.col(name)) for name in WHOLE_NUMBER_COLUMNS}
-    numbers["monthly_charges"] = coerce_numeric(F.col("monthly_charges"))
-    texts = {name: missing_to_null(name) for name in CUSTOMER_COLUMNS if name not in numbers}
-    return raw.withColumns(texts | numbers)
+    return raw.withColumns(_checked_fields())
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -78,17 +86,52 @@ def clean(raw: DataFrame) -> DataFrame:
     times the tenure. The added column ``total_source`` says which applied: ``zeroed``, ``parsed``,
     ``imputed`` or ``unknown``. Categories keep their case and padding, and nothing is rounded.
     """
-    tenure, monthly, total = F.col("tenure"), F.col("monthly_charges"), F.col("total_charges")
-    parsed = parse_fields(raw).withColumns(
-        {"total_charges": coerce_numeric(total), "churn": encode_label(F.col("churn"))}
-    )
     source = (
-        F.when(tenure == 0, "zeroed")
-        .when(total.isNotNull(), "parsed")
-        .when(monthly.isNotNull() & tenure.isNotNull(), "imputed")
+        F.when(F.col("tenure") == 0, "zeroed")
+        .when(F.isnotnull("total_charges"), "parsed")
+        .when(F.isnotnull("monthly_charges") & F.isnotnull("tenure"), "imputed")
         .otherwise("unknown")
     )
-    filled = parsed.withColumns(
-        {"total_source": source, "total_charges": impute_product(total, monthly, tenure)}
-    )
+    parsed = raw.withColumns(_checked_fields() | _lenient_fields())
+    return _repair_total(parsed.withColumn("total_source", source))
+
+
+def clean_sound(sound: DataFrame) -> DataFrame:
+    """The values of :func:`clean` for rows known to be sound, without checking them again."""
+    return _repair_total(sound.withColumns(_trusted_fields() | _lenient_fields()))
+
+
+def _repair_total(parsed: DataFrame) -> DataFrame:
+    tenure = F.col("tenure")
+    total = impute_product(F.col("total_charges"), F.col("monthly_charges"), tenure)
+    filled = parsed.withColumn("total_charges", total)
     return override_where(filled, "total_charges", tenure == 0, 0.0)
+
+
+@cache
+def _checked_fields() -> dict[str, Column]:
+    return {
+        **{name: missing_to_null(name) for name in CUSTOMER_COLUMNS},
+        **{name: coerce_whole(F.col(name)) for name in WHOLE_NUMBER_COLUMNS},
+        "monthly_charges": coerce_numeric(F.col("monthly_charges")),
+    }
+
+
+@cache
+def _trusted_fields() -> dict[str, Column]:
+    def number(name: str) -> Column:
+        return F.when(~is_missing(name), to_double(F.col(name)))
+
+    return {
+        **{name: missing_to_null(name) for name in CUSTOMER_COLUMNS if name not in FAULT_REASONS},
+        **{name: number(name).cast("int") for name in WHOLE_NUMBER_COLUMNS},
+        "monthly_charges": number("monthly_charges"),
+    }
+
+
+@cache
+def _lenient_fields() -> dict[str, Column]:
+    return {
+        "total_charges": coerce_numeric(F.col("total_charges")),
+        "churn": encode_label(F.col("churn")),
+    }

@@ -10,10 +10,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.errors import RefusedInputError
 from churnmart.schema import Table
 
 
-class MissingColumnsError(ValueError):
+class MissingColumnsError(RefusedInputError):
     """An input lacks columns that a job needs."""
 
 
@@ -47,6 +48,21 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def pinned(value: Column) -> Column:
+    """``value``, computed once and where it is written.
+
+    Catalyst copies a plain column's expression into every later condition on it. For a costly one
+    that repeats the work, and for one over many renamed columns it makes planning take exponential
+    time. A generator over a one-element array is never copied.
+    """
+    return F.explode(F.array(value))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -6,20 +6,24 @@ that jobs pass before publishing: it only counts, and covers any number of table
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.errors import RefusedInputError
 from churnmart.operators.columns import has_null, melt, union_all
 from churnmart.operators.joins import lookup
 from churnmart.operators.sizing import Measured
 from churnmart.schema import Table
+from churnmart.session import local_frame
 
 _ANY_NUMBER = 2**62
 
 
-class ConstraintError(ValueError):
+class ConstraintError(RefusedInputError):
     """Rows break constraints. ``violations`` maps each broken one to a count."""
 
     def __init__(self, violations: Mapping[str, int]):
@@ -77,57 +81,78 @@ def check_domain(frame: DataFrame, column: str, values: Iterable) -> DataFrame:
 
 
 def count_violations(tables: Sequence[Table], frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows that break each declared constraint: ``table_name, rule, violations``.
+    """One row per declared constraint: ``table_name, rule, violations``.
 
     Every constraint is a limit on how many rows may *claim* a value. A unique value allows one
-    claim. A foreign key value allows none, unless a parent row lifts the limit. A null in a required
-    column, or a value outside its domain, is a claim that nothing allows. So a single aggregation by
-    constraint and value finds all excess claims, and hot values collapse before the shuffle.
-
-    Constraints that no row touches are not listed.
+    claim. A foreign key value allows none, unless a parent row lifts the limit. A null in a
+    required column, or a value outside its domain, is a claim that nothing allows. So a single
+    aggregation by constraint and value finds all excess claims, and hot values collapse before the
+    shuffle.
     """
-    marks = {table.name: [] for table in tables}
-    for table in tables:
-        for holder, mark in _marks(table):
-            marks[holder].append(mark)
-    all_marks = union_all(
-        frames[name].select(F.explode(F.array(*columns)).alias("mark"))
-        for name, columns in marks.items()
-    )
-    return (
-        all_marks.where("mark IS NOT NULL")
-        .groupBy("mark.table_name", "mark.rule", "mark.value")
-        .agg((F.sum("mark.claims") - F.max("mark.allowed")).alias("excess"))
-        .groupBy("table_name", "rule")
-        .agg(F.sum(F.greatest("excess", F.lit(0))).alias("violations"))
-    )
+    rules = [rule for table in tables for rule in _rules(table)]
+    listed = [(number, rule.table, rule.name) for number, rule in enumerate(rules)]
+    excess = _excess_claims(rules, frames)
+    names = local_frame(excess.sparkSession, listed, "number int, table_name string, rule string")
+    return names.join(excess, "number", "left").drop("number").fillna(0)
 
 
 def enforce(tables: Sequence[Table], frames: Mapping[str, DataFrame]) -> None:
     """Raise :class:`ConstraintError` unless the frames meet all constraints of their tables."""
-    broken = count_violations(tables, frames).where("violations > 0").collect()
+    rules = [rule for table in tables for rule in _rules(table)]
+    broken = _excess_claims(rules, frames).collect()
     if broken:
-        raise ConstraintError({f"{table} {rule}": count for table, rule, count in broken})
+        raise ConstraintError({f"{rules[n].table} {rules[n].name}": count for n, count in broken})
+
+
+@dataclass(frozen=True)
+class _Rule:
+    """Of the rows that meet the SQL condition ``claimant``, ``allowed`` may share a value."""
 
+    table: str
+    kind: str
+    columns: Sequence[str]
+    claimant: str
+    allowed: int = 0
+    parent: str | None = None
 
-def _marks(table: Table) -> Iterator[tuple[str, Column]]:
-    """Yield the claims and allowances of a table's constraints, each with the table that makes it."""
+    @property
+    def name(self) -> str:
+        return f"{self.kind} ({', '.join(self.columns)})"
 
-    def mark(kind: str, columns: Sequence[str], where: Column, claims: int, allowed: int) -> Column:
-        value = ", ".join(f"CAST({name} AS STRING)" for name in columns)
-        fields = (
-            f"'{table.name}' AS table_name, '{kind} ({', '.join(columns)})' AS rule,"
-            f" array({value}) AS value, {claims}L AS claims, {allowed}L AS allowed"
-        )
-        return F.when(where, F.expr(f"struct({fields})"))
+    def mark(self, number: int, claims: int, allowed: int) -> str:
+        value = ", ".join(f"CAST({name} AS STRING)" for name in self.columns)
+        return f"IF({self.claimant}, struct({number}, array({value}), {claims}, {allowed}L), NULL)"
 
+
+def _rules(table: Table) -> Iterator[_Rule]:
     for name in (*table.primary_key, *table.not_null):
-        yield table.name, mark("not null", [name], F.isnull(name), claims=1, allowed=0)
+        yield _Rule(table.name, "not null", [name], f"{name} IS NULL")
     for name, values in table.domains.items():
-        yield table.name, mark("domain", [name], ~F.col(name).isin(*values), claims=1, allowed=0)
+        yield _Rule(table.name, "domain", [name], f"{name} NOT IN ({', '.join(map(repr, values))})")
     for kind, columns in (("primary key", table.primary_key), ("unique", table.unique)):
         if columns:
-            yield table.name, mark(kind, columns, ~has_null(columns), claims=1, allowed=1)
+            filled = " AND ".join(f"{name} IS NOT NULL" for name in columns)
+            yield _Rule(table.name, kind, columns, filled, allowed=1)
     for name, parent in table.foreign_keys.items():
-        yield table.name, mark("foreign key", [name], F.isnotnull(name), claims=1, allowed=0)
-        yield parent, mark("foreign key", [name], F.isnotnull(name), claims=0, allowed=_ANY_NUMBER)
+        yield _Rule(table.name, "foreign key", [name], f"{name} IS NOT NULL", parent=parent)
+
+
+def _excess_claims(rules: Sequence[_Rule], frames: Mapping[str, DataFrame]) -> DataFrame:
+    """``number, violations`` for each of the rules that is broken."""
+    marks = defaultdict(list)
+    for number, rule in enumerate(rules):
+        marks[rule.table].append(rule.mark(number, claims=1, allowed=rule.allowed))
+        if rule.parent:
+            marks[rule.parent].append(rule.mark(number, claims=0, allowed=_ANY_NUMBER))
+    all_marks = union_all(
+        frames[name].selectExpr(f"inline(array({', '.join(own)})) (number, value, claims, allowed)")
+        for name, own in marks.items()
+    )
+    return (
+        all_marks.where("number IS NOT NULL")
+        .groupBy("number", "value")
+        .agg((F.sum("claims") - F.max("allowed")).alias("excess"))
+        .where("excess > 0")
+        .groupBy("number")
+        .agg(F.sum("excess").alias("violations"))
+    )

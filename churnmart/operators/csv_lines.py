@@ -4,9 +4,9 @@ Spark's CSV source applies one header to all files, so deliveries whose columns
 order are misaligned. Here every line carries ``layout``, the reading of its own file's header, and
 ``is_header``.
 
-A file is *usable* if its header names each of the 21 customer columns exactly once. A non-empty line
-after the header is *malformed* if its quoting is broken or it has another number of fields than the
-header. The remaining lines of usable files are *records*.
+A file is *usable* if its header names each of the 21 customer columns exactly once. A non-empty
+line after the header is *malformed* if its quoting is broken or it has another number of fields
+than the header. The remaining lines of usable files are *records*.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.csv_fields import split_fields
+from churnmart.operators.columns import pinned
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import running_total_by_slice
 from churnmart.operators.sizing import checkpoint_measured
@@ -57,7 +58,7 @@ def file_headers(archive: DataFrame) -> DataFrame:
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """Add ``layout`` and ``is_header`` to a table of ``file_name, line_no, raw_line``."""
-    layouts = checkpoint_measured(file_headers(archive)).derive(with_layout)
+    layouts = checkpoint_measured(with_layout(file_headers(archive)))
     return (
         lookup(archive, layouts, ["file_name"], spread_by="line_no")
         .withColumn("is_header", F.col("line_no") == F.col("header_no"))
@@ -72,14 +73,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fits = F.array_size("_fields").eqNullSafe(F.col("layout.width"))
     is_data = ~F.col("is_header") & (F.col("raw_line") != "")
-    record = ", ".join(
+    fields = ", ".join(
         f"get(fields, layout.positions[{index}]) AS {name}"
         for index, name in enumerate(CUSTOMER_COLUMNS)
     )
-    # Generators over one-element arrays pin these two steps in place. Plain columns would be inlined
-    # into every later condition on a field, and the line would be split again for each of them.
+    record = f"transform(IF(is_record, array(_fields), NULL), fields -> struct({fields}))"
     return (
-        lines.withColumn("_fields", F.explode(F.array(split_fields(F.col("raw_line")))))
+        lines.withColumn("_fields", pinned(split_fields(F.col("raw_line"))))
         .withColumns(
             {
                 "is_data": is_data,
@@ -87,10 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 "is_record": is_data & fits & F.col("layout.usable"),
             }
         )
-        .selectExpr(
-            "*",
-            f"inline_outer(transform(IF(is_record, array(_fields), NULL), fields -> struct({record})))",
-        )
+        .selectExpr("*", f"inline_outer({record})")
         .drop("_fields")
     )
 

@@ -1,40 +1,24 @@
-"""One row per key, chosen by an explicit order.
+"""One row per key, chosen by an explicit order, where ``dropDuplicates`` keeps an arbitrary one.
 
-``dropDuplicates`` keeps an arbitrary row. These are aggregations instead: every task reduces its
-own rows first, so a key that holds a third of the table sends one row per task into the shuffle.
-List the key with the most distinct values first, which makes the aggregation's sort cheapest.
+Spark plans "rank 1 of a window" as a group limit that every task applies to its own rows before the
+shuffle. A key that holds a third of the table thus sends one row per task, as in an aggregation,
+and wide rows are about a third cheaper this way than with ``min_by``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_key(order: Sequence[str]) -> Column:
-    """One value that compares like the ``order`` columns taken in turn."""
-    return F.col(order[0]) if len(order) == 1 else F.struct(*order)
-
-
-def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def keep_first(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep each key's whole first row. Null keys form a group like any other."""
-    return _keep(frame, keys, order, F.min_by)
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's whole last row. Null keys form a group like any other."""
-    return _keep(frame, keys, order, F.max_by)
-
-
-def _keep(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    columns = frame.columns
-    others = F.struct(*(name for name in columns if name not in keys))
-    chosen = frame.groupBy(*keys).agg(choose(others, sort_key(order)).alias("_row"))
-    return chosen.select(*(name if name in keys else f"_row.{name}" for name in columns))
+    return keep_first(frame, keys, [F.desc(name) for name in order])

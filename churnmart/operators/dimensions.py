@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.errors import RefusedInputError
 from churnmart.operators.columns import filter_any_null, has_null, melt, union_all
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import number_rows
@@ -24,7 +25,7 @@ Star = Mapping[str, DataFrame]
 """Warehouse tables by name."""
 
 
-class UnmappedRowsError(ValueError):
+class UnmappedRowsError(RefusedInputError):
     """Rows found no member in a dimension. ``rows`` holds them and ``count`` is their number."""
 
     def __init__(self, rows: DataFrame, count: int):
@@ -36,7 +37,7 @@ class UnmappedRowsError(ValueError):
 def distinct_members(
     rows: DataFrame, attributes: Sequence[str], position: str, *details: Column
 ) -> DataFrame:
-    """The observed combinations of ``attributes``, with ``first_seen``, their lowest ``position``."""
+    """The observed combinations of ``attributes``; ``first_seen`` is their lowest ``position``."""
     return rows.groupBy(*attributes).agg(F.min(position).alias("first_seen"), *details)
 
 
@@ -90,7 +91,7 @@ def member_text() -> Column:
 
 
 def list_members(star: Star, previous: Star) -> DataFrame:
-    """``dimension, sk, member_text, previous_sk``; the last is null if ``previous`` lacks the member."""
+    """``dimension, sk, member_text, previous_sk``, which is null for a member that is new."""
     member = ["dimension", "member"]
     earlier = stored_members(previous).groupBy(member).agg(F.min("sk").alias("previous_sk"))
     compared = stored_members(star).join(earlier, member, "left")

@@ -9,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.operators.cleaning import clean, faulty_columns, is_sound
-from churnmart.operators.dedup import keep_last
+from churnmart.operators.cleaning import clean_sound, faulty_columns, is_sound
+from churnmart.operators.columns import pinned
+from churnmart.operators.dedup import keep_first, keep_last
 
 ARRIVAL_ORDER = ("received_at", "message_id")
 CUSTOMER_MONTH = ("customer_id", "extract_date")
 GRACE_DAYS = 7
 
 
+def one_copy(rows: DataFrame) -> DataFrame:
+    """One row per ``message_id``. Copies are equal, so it does not matter which."""
+    return keep_first(rows, ["message_id"], order=["message_id"])
+
+
 def messages(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """Return ``message_id`` and ``columns`` once per message. Nothing else is shuffled."""
-    return feed.select("message_id", *columns).distinct()
+    return one_copy(feed.select("message_id", *columns))
 
 
 def received_day() -> Column:
@@ -44,14 +50,14 @@ def arrival_position() -> Column:
 
 def sound_rows(feed: DataFrame) -> DataFrame:
     """The cleaned values of the rows that the warehouse can take, copies included."""
-    return clean(feed.where(is_sound())).drop("total_source")
+    return clean_sound(feed.where(is_sound()))
 
 
-def unsound_messages(feed: DataFrame) -> DataFrame:
-    """The messages that the warehouse cannot take, unchanged, with their ``faulty_columns``."""
-    return feed.where(~is_sound()).distinct().withColumn("faulty_columns", faulty_columns())
+def unsound_rows(feed: DataFrame) -> DataFrame:
+    """The rows that the warehouse cannot take, unchanged, with their ``faulty_columns``."""
+    return feed.withColumn("faulty_columns", pinned(faulty_columns())).where("faulty_columns != ''")
 
 
 def standing_messages(feed: DataFrame) -> DataFrame:
     """The cleaned standing message of every customer and month."""
-    return keep_last(sound_rows(feed), CUSTOMER_MONTH, ARRIVAL_ORDER)
+    return clean_sound(keep_last(feed.where(is_sound()), CUSTOMER_MONTH, ARRIVAL_ORDER))

@@ -39,7 +39,7 @@ def running_total(
 def running_total_by_slice(
     frame: DataFrame, by: Sequence[str], slice_no: Column, order: Order, weight: Column, name: str
 ) -> DataFrame:
-    """Like :func:`running_total`, for a caller who knows a slice number that grows with the order."""
+    """Like :func:`running_total`, given a slice number that grows with the order."""
     sliced = frame.withColumn("_slice", F.struct(*by, slice_no.alias("_no")))
     groups = [f"_slice.{column}" for column in by]
     offsets = (

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from churnmart.operators.columns import add_up, union_all
+from churnmart.operators.columns import union_all
 from churnmart.session import checkpoint
 
 SMALL_TABLE_SETTING = "spark.churnmart.smallTableBytes"
@@ -60,13 +60,9 @@ def checkpoint_measured(frame: DataFrame) -> Measured:
 
 
 def _row_bytes(frame: DataFrame) -> Column:
-    fields = frame.schema.fields
-    nested = [field.name for field in fields if not isinstance(field.dataType, AtomicType)]
-    if nested:
-        raise TypeError(f"cannot measure nested columns: {', '.join(nested)}")
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in fields
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    return add_up([F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(fields)), *lengths])
+    """A fixed size per row and field, plus the length of text and of nested values as text."""
+    terms = [f"{_BYTES_PER_ROW + _BYTES_PER_FIELD * len(frame.columns)}L"]
+    for field in frame.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            terms.append(f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)")
+    return F.expr(" + ".join(terms))

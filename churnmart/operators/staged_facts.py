@@ -18,7 +18,9 @@ def screen_staged_facts(staged: DataFrame, star: Star) -> DataFrame:
     """
     rows = _with_own_fault(staged, star)
     first_valid = (
-        rows.where("fault IS NULL").groupBy("customer_id").agg(F.min("staging_id").alias("first_id"))
+        rows.where("fault IS NULL")
+        .groupBy("customer_id")
+        .agg(F.min("staging_id").alias("first_id"))
     )
     loaded = star[FACT.name].select("customer_id", F.lit(True).alias("loaded"))
     known_customers = (

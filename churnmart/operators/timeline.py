@@ -29,6 +29,10 @@ class Timeline:
         """The last date as a literal; null if there is none."""
         return F.array_max(self._array)
 
+    def includes(self, column: str) -> Column:
+        """A filter for these dates that reaches the scan."""
+        return F.expr(f"`{column}` IN ({self._literals})") if self.dates else F.lit(False)
+
     def following(self, column: str) -> Column:
         """The date after the one in ``column``; null after the latest."""
         return F.get(self._array, self._number(column))
@@ -42,14 +46,17 @@ class Timeline:
 
     @property
     def _array(self) -> Column:
-        literals = ", ".join(f"DATE '{day}'" for day in self.dates)
-        return F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)")
+        return F.expr(f"CAST(array({self._literals}) AS ARRAY<DATE>)")
+
+    @property
+    def _literals(self) -> str:
+        return ", ".join(f"DATE '{day}'" for day in self.dates)
 
 
 def customer_history(date_column: str = "as_of_date") -> WindowSpec:
     """A customer's rows in date order.
 
-    Use it on tables with one row per customer and date, where no history is longer than the timeline.
+    Use it on tables with one row per customer and date, where the timeline bounds every history.
     """
     return Window.partitionBy("customer_id").orderBy(date_column)
 

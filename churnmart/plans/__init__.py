@@ -1 +1 @@
-"""The batch jobs that load the warehouse, maintain the feature store and exchange data with databases."""
+"""The batch jobs that load the warehouse, fill the feature store and talk to databases."""

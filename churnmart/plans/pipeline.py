@@ -43,8 +43,8 @@ def run_pipeline(
 ) -> RunReport:
     """Reload the warehouse under ``root``, then store its snapshot for ``as_of``.
 
-    The two steps publish separately. If the load fails, no snapshot is built; if the snapshot fails,
-    the load stands. A stopped run needs no clean-up and is simply started again.
+    The two steps publish separately. If the load fails, no snapshot is built; if the snapshot
+    fails, the load stands. A stopped run needs no clean-up and is simply started again.
 
     Args:
         source: a path to CSV files, or an extract that is already split into fields.

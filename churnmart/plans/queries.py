@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from churnmart.functions.dates import resolve_as_of
 from churnmart.functions.numbers import sum_amounts
 from churnmart.functions.text import missing_to_null
-from churnmart.operators.changes import compare_versions
-from churnmart.operators.cleaning import clean, is_sound, parse_fields
+from churnmart.operators.changes import compare_versions, count_changes
+from churnmart.operators.cleaning import clean, clean_sound, is_sound, parse_fields
 from churnmart.operators.columns import union_all
 from churnmart.operators.csv_lines import number_records
 from churnmart.operators.dedup import keep_first
@@ -33,7 +33,7 @@ from churnmart.operators.dimensions import (
 )
 from churnmart.operators.feed import ARRIVAL_ORDER, arrival_position, is_late, messages, sound_rows
 from churnmart.operators.screening import Inspection, first_sound_rows
-from churnmart.operators.timeline import Timeline
+from churnmart.operators.timeline import Timeline, latest_snapshot
 from churnmart.plans import database as exchange
 from churnmart.plans import load, snapshots
 from churnmart.plans.pipeline import open_stores, run_pipeline
@@ -74,7 +74,7 @@ def extract_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_dimension_first_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the customer dimension from a feed that repeats customers, from each one's first row."""
+    """Build the customer dimension from the feed, keeping each customer's first row."""
     columns = ("customer_id", "message_id", *DEMOGRAPHICS)
     rows = clean(Dataset(spark, data_dir).feed()).select(*columns, "received_at")
     return keep_first(rows, ["customer_id"], ARRIVAL_ORDER).select(*columns)
@@ -123,7 +123,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the extract all or nothing, retry with its loadable rows, and count the tables twice."""
+    """Offer the extract all or nothing, retry with its loadable rows, and count the tables."""
     data = Dataset(spark, data_dir)
     warehouse = _copy_of_warehouse(data, "warehouse_load_strict")
     extract = data.extract()
@@ -165,7 +165,9 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _copy_of_warehouse(data, "warehouse_upsert")
     stored = warehouse.table(FACT).selectExpr("customer_id", "true AS stored")
     merged = load.upsert(warehouse, data.extract()).accepted
-    action = F.when(F.isnull("merged"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
+    action = (
+        F.when(F.isnull("merged"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
+    )
     return (
         warehouse.table(FACT)
         .join(stored, "customer_id", "left")
@@ -198,7 +200,7 @@ def fact_append_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a reload: the customers that the extract would add, remove or change."""
     data = Dataset(spark, data_dir)
-    incoming = clean(first_sound_rows(data.extract())).select(*CUSTOMER_COLUMNS)
+    incoming = clean_sound(first_sound_rows(data.extract())).select(*CUSTOMER_COLUMNS)
     return compare_versions(star_join(data.star()), incoming, ["customer_id"]).drop("old", "new")
 
 
@@ -221,6 +223,16 @@ def feature_snapshot_build(
     return store.read([day])
 
 
+def snapshot_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the next snapshot: how many customers it would add, remove or change per column.
+
+    A column that changes for nearly everybody points to a fault upstream.
+    """
+    data = Dataset(spark, data_dir)
+    latest, upcoming = latest_snapshot(data.snapshots()), star_join(data.star())
+    return count_changes(compare_versions(latest, upcoming, ["customer_id"]))
+
+
 def snapshot_replace_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the store's latest date twice over, clear its earliest, and return the store."""
     data = Dataset(spark, data_dir)
@@ -264,8 +276,10 @@ class DrillStop(Exception):
     """The deliberate interruption of a recovery drill."""
 
 
-def run_restart_after_stop(spark: SparkSession, data_dir: str, as_of: str = "2024-12-31") -> DataFrame:
-    """A recovery drill: stop the pipeline twice in mid-write, let it finish, and show what readers saw."""
+def run_restart_after_stop(
+    spark: SparkSession, data_dir: str, as_of: str = "2024-12-31"
+) -> DataFrame:
+    """A recovery drill: stop the run twice in mid-write, finish it, and show what readers saw."""
     data = Dataset(spark, data_dir)
     root = new_workspace(spark, "run_restart_after_stop")
     warehouse, store = open_stores(spark, root)

@@ -1,10 +1,11 @@
-"""Filling the feature store: from the warehouse, from an archived feed, and with late corrections."""
+"""Filling the feature store from the warehouse, from an archived feed and with late corrections."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +14,11 @@ from churnmart.functions.dates import resolve_as_of
 from churnmart.operators.changes import compare_versions
 from churnmart.operators.columns import conform
 from churnmart.operators.dimensions import Star, star_join
-from churnmart.operators.feed import standing_messages, unsound_messages
+from churnmart.operators.feed import one_copy, standing_messages, unsound_rows
 from churnmart.operators.timeline import Timeline
 from churnmart.progress import StepListener, log_step
 from churnmart.schema import FEED_QUARANTINE, SNAPSHOT
-from churnmart.session import checkpoint
+from churnmart.session import checkpoint, run_together
 from churnmart.sources.feature_store import FeatureStore
 from churnmart.sources.publishing import PublishedTable
 
@@ -70,8 +71,8 @@ def backfill(
     """Replace the snapshot of every extract date in ``feed``, and return the dates now finished.
 
     Dates are published a few at a time, together with a note of the progress made under
-    ``backfill_id``. After a failure, or after ``max_steps`` steps, a call with the same id carries on
-    with the first unfinished date. A new id redoes all dates.
+    ``backfill_id``. After a failure, or after ``max_steps`` steps, a call with the same id carries
+    on with the first unfinished date. A new id redoes all dates.
     """
     note = f"backfill {backfill_id}"
     finished = {date.fromisoformat(day) for day in store.notes.get(note, [])}
@@ -80,11 +81,16 @@ def backfill(
     for start in range(0, len(pending), dates_per_step)[:max_steps]:
         dates = pending[start : start + dates_per_step]
         rows = feed.where(F.col("extract_date").isin(dates))
+        staged, _ = run_together(
+            store.spark,
+            [
+                partial(store.stage_checked, snapshots_from_feed(rows)),
+                partial(quarantine.write, one_copy(unsound_rows(rows)), clear=dates),
+            ],
+        )
         finished.update(dates)
-        quarantine.write(unsound_messages(rows), clear=dates)
-        progress = {note: sorted(map(str, finished))}
-        count = store.replace_dates(snapshots_from_feed(rows), clear=dates, notes=progress)
-        logger.info("backfilled %d rows from %s to %s", count, dates[0], dates[-1])
+        store.replace(staged, clear=dates, notes={note: sorted(map(str, finished))})
+        logger.info("backfilled %d rows from %s to %s", staged.rows, dates[0], dates[-1])
     return sorted(finished)
 
 
@@ -98,7 +104,8 @@ def restate(store: FeatureStore, late_feed: DataFrame) -> DataFrame:
     published = store.read(Timeline.of(updates).dates)
     untouched = published.join(updates, _SNAPSHOT_KEY, "anti")
     store.replace_dates(untouched.unionByName(conform(updates, SNAPSHOT)))
-    return compare_versions(published, updates, _SNAPSHOT_KEY, removals=False).select(
+    superseded = published.join(updates, _SNAPSHOT_KEY, "semi")
+    return compare_versions(superseded, updates, _SNAPSHOT_KEY, removals=False).select(
         "as_of_date",
         "customer_id",
         "change_type",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import coerce_numeric, sum_amounts
@@ -16,7 +16,7 @@ from churnmart.schema import CUSTOMER_COLUMNS, REQUIRED_CATEGORIES
 
 
 def repair_audit(feed: DataFrame) -> DataFrame:
-    """Per month and ``total_source``: the messages, the junk totals, and the money before and after.
+    """Per month and ``total_source``: the messages, junk totals, and the money before and after.
 
     A total is junk if something was written there that is neither a number nor a way to say "none".
     """
@@ -69,31 +69,34 @@ def column_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.when(is_filled, 0).otherwise(F.col("messages"))).alias("missing_values"),
         F.count("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
-        _commonest_value().alias("top_value"),
+        F.min(_by_frequency())["value"].alias("top_value"),
         F.max(F.when(is_filled, F.col("messages")).otherwise(0)).alias("top_count"),
     )
 
 
 def category_variants(feed: DataFrame) -> DataFrame:
-    """The spellings of a category that differ only in case or padding, with the usual one."""
-    group = ["column_name", "folded"]
-    spellings = (
+    """The spellings of a category that differ only in case or padding, with the usual one.
+
+    The window runs over the distinct spellings of one word, not over the rows that use them.
+    """
+    same_word = Window.partitionBy("column_name", "word")
+    return (
         _value_counts(feed, [], REQUIRED_CATEGORIES)
-        .where("value IS NOT NULL")
-        .withColumn("folded", F.lower(strip(F.col("value"))))
-    )
-    contested = (
-        spellings.groupBy(group)
-        .agg(F.count("*").alias("spellings"), _commonest_value().alias("usual_spelling"))
+        .withColumn("word", F.lower(strip(F.col("value"))))
+        .select(
+            "column_name",
+            F.col("value").alias("spelling"),
+            F.min(_by_frequency()).over(same_word)["value"].alias("usual_spelling"),
+            "messages",
+            F.count("value").over(same_word).alias("spellings"),
+        )
         .where("spellings > 1")
-    )
-    return spellings.join(contested, group).select(
-        "column_name", F.col("value").alias("spelling"), "usual_spelling", "messages"
+        .drop("spellings")
     )
 
 
 def load_reconciliation(feed: DataFrame) -> DataFrame:
-    """Per month: every delivered row as a copy, a reject, a superseded version or a loaded customer."""
+    """Per month: each delivered row as a copy, a reject, a superseded version or a loaded row."""
     rows = feed.select(
         *ARRIVAL_ORDER,
         "extract_date",
@@ -135,7 +138,6 @@ def _value_counts(feed: DataFrame, by: Sequence[str], columns: Sequence[str]) ->
     )
 
 
-def _commonest_value() -> Column:
-    """Aggregate: the non-null ``value`` with the most messages; ties go to the first in order."""
-    rank = F.struct((-F.col("messages")).alias("rarity"), "value")
-    return F.min(F.when(F.isnotnull("value"), rank))["value"]
+def _by_frequency() -> Column:
+    """Is least for the non-null ``value`` with the most messages; ties go to the first in order."""
+    return F.when(F.isnotnull("value"), F.struct((-F.col("messages")).alias("rarity"), "value"))

@@ -36,6 +36,9 @@ def gate_files(lines: DataFrame) -> DataFrame:
         flagged.groupBy(*file, "customer_id")
         .agg(*(F.count_if(name).alias(name) for name in counts))
         .groupBy(*file)
-        .agg(*(F.sum(name).alias(name) for name in counts), F.count_if(is_repeated).alias("repeated_ids"))
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_if(is_repeated).alias("repeated_ids"),
+        )
         .withColumn("accepted", F.col("usable") & (faults == 0))
     )

@@ -9,6 +9,8 @@ from churnmart.functions.numbers import finite
 from churnmart.operators.columns import melt
 from churnmart.operators.timeline import Timeline, customer_history
 
+FINDINGS = ("gap", "tenure_fell", "total_fell", "back_after_churn")
+
 
 def history_findings(snapshots: DataFrame) -> DataFrame:
     """Compare each row with the customer's previous one; one row per finding.
@@ -29,7 +31,7 @@ def history_findings(snapshots: DataFrame) -> DataFrame:
         (total < previous(total)).alias("total_fell"),
         (previous("churn") == 1).alias("back_after_churn"),
     ).withColumn("gap", Timeline.of(snapshots).following("previous_date") < F.col("as_of_date"))
-    findings = {name: F.col(name) for name in ("gap", "tenure_fell", "total_fell", "back_after_churn")}
+    findings = {name: F.col(name) for name in FINDINGS}
     return (
         melt(steps, ["customer_id", "as_of_date", "previous_date"], findings, "finding", "found")
         .where("found")

@@ -10,7 +10,13 @@ from churnmart.operators import constraints
 from churnmart.operators.cleaning import parse_fields
 from churnmart.operators.columns import union_all
 from churnmart.operators.csv_lines import archived_lines
-from churnmart.operators.dimensions import measure_dimensions, member_text, members_of, stored_members
+from churnmart.operators.dimensions import (
+    key_usage,
+    measure_dimensions,
+    member_text,
+    members_of,
+    stored_members,
+)
 from churnmart.operators.screening import faulty_fields, screen
 from churnmart.quality import feed_audits
 from churnmart.quality.file_gate import gate_files
@@ -23,6 +29,7 @@ from churnmart.schema import (
     REQUIRED_CATEGORIES,
     REQUIRED_COLUMNS,
     SNAPSHOT,
+    STAR_TABLES,
 )
 from churnmart.session import new_workspace
 from churnmart.sources.dataset import EXTRACT_TABLE, Dataset
@@ -41,7 +48,7 @@ def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_charges_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per month how many totals were parsed, zeroed, imputed or left unknown, and their sums."""
+    """Show per month how many totals were parsed, zeroed, imputed or left unknown, with sums."""
     return feed_audits.repair_audit(Dataset(spark, data_dir).feed())
 
 
@@ -70,6 +77,24 @@ def snapshot_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_findings(Dataset(spark, data_dir).snapshots())
 
 
+def dimension_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the customers of every dimension member, exposing unused and misspelt members."""
+    star = Dataset(spark, data_dir).star()
+    used = stored_members(star).join(key_usage(star), ["dimension", "sk"], "left")
+    return used.select("dimension", "sk", member_text(), "customers").fillna(0, "customers")
+
+
+def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what would break each declared constraint if the staged rows entered the fact."""
+    data = Dataset(spark, data_dir)
+    tables = {
+        **data.star(),
+        FACT.name: union_all([data.table(FACT), data.staged_facts()]),
+        SNAPSHOT.name: data.snapshots(),
+    }
+    return constraints.count_violations([*STAR_TABLES, SNAPSHOT], tables)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the nulls in every column that the warehouse and the feature store require."""
     data = Dataset(spark, data_dir)
@@ -102,7 +127,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find null and repeated keys among the rows bound for the fact and for the feature store."""
     data = Dataset(spark, data_dir)
-    dated = data.feed().select(F.col("extract_date").alias("as_of_date"), missing_to_null("customer_id"))
+    as_of = F.col("extract_date").alias("as_of_date")
+    dated = data.feed().select(as_of, missing_to_null("customer_id"))
     targets = {
         "snapshot": (dated, SNAPSHOT.primary_key),
         "fact": (union_all([data.table(FACT), data.staged_facts()]), FACT.primary_key),

@@ -80,7 +80,7 @@ class Table:
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension whose members, the observed combinations of ``attributes``, get surrogate keys."""
+    """A dimension with a surrogate key per *member*, an observed combination of ``attributes``."""
 
     name: str
     attributes: tuple[str, ...]
@@ -107,6 +107,7 @@ DIMENSIONS = (
     Dimension("internet_service", ("internet_service",)),
     SERVICE_BUNDLE,
 )
+DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 SURROGATE_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 
 DIM_CUSTOMER = Table(
@@ -132,7 +133,7 @@ FACT = Table(
     domains={"churn": LABELS},
 )
 
-STAR_TABLES = (DIM_CUSTOMER, *(dimension.table for dimension in DIMENSIONS), FACT)
+STAR_TABLES = (DIM_CUSTOMER, *DIMENSION_TABLES, FACT)
 
 SNAPSHOT = Table(
     "customer_features_snapshot",

@@ -25,6 +25,7 @@ def build_session(app_name: str = "churnmart") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -68,10 +69,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a frame that many passes will read. A large one is left alone."""
+def spread(frame: DataFrame, by: str) -> DataFrame:
+    """Give every core a share of a table stored in few splits. A large one is left alone.
+
+    ``by`` is a column in which no value is common.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, by) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -50,6 +50,17 @@ def bootstrap(spark: SparkSession, root: str, frames: Mapping[str, DataFrame]) -
     )
 
 
+def query_scan(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Use the result of a query as a table. The ``tables`` are views only while it is resolved."""
+    for name, frame in tables.items():
+        frame.createOrReplaceTempView(name)
+    try:
+        return spark.sql(query)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+
+
 def describe_tables(spark: SparkSession) -> DataFrame:
     """One row per column of the seven tables as the catalog has them, with row and null counts."""
     return union_all(_describe(spark.table(name), name) for name in CATALOG_TABLES)

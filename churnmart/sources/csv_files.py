@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from churnmart.operators.cleaning import normalize_columns
 from churnmart.operators.csv_lines import extract_from_lines, file_headers, with_layout
 from churnmart.operators.joins import lookup
-from churnmart.operators.ranking import running_total
+from churnmart.operators.ranking import number_rows, running_total
 from churnmart.operators.sizing import Measured, checkpoint_measured
+from churnmart.schema import CUSTOMER_COLUMNS
 from churnmart.session import checkpoint
 
 LINES_PER_PIECE = 200_000
@@ -37,6 +39,21 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return extract_from_lines(locate_lines(read_text(spark.read, path)))
 
 
+def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose quoted fields contain line breaks: ``src_pos`` and the raw columns.
+
+    Such a file cannot be split, so one task reads it, and a broken quote cannot be confined to a
+    line. The read therefore fails on a malformed record, or if the files' headers differ.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST")
+    records = reader.csv(str(path), header=True, multiLine=True, escape='"').withColumns(
+        {"_path": F.col("_metadata.file_path"), "_serial": F.monotonically_increasing_id()}
+    )
+    # All columns are checkpointed, because Spark does not count the fields of a pruned read.
+    counted = checkpoint(normalize_columns(records)).select("_path", "_serial", *CUSTOMER_COLUMNS)
+    return number_rows(counted, [], ["_path", "_serial"], "src_pos").drop("_path", "_serial")
+
+
 def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Read lines, in batch or as a stream, with the file and split that each came from."""
     text = reader.option("recursiveFileLookup", True).text(str(path))
@@ -56,15 +73,16 @@ def locate_lines(text: DataFrame) -> DataFrame:
     tasks, which is why they are checkpointed before they are used twice.
     """
     counted = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
+    opens_file = F.col("split_start") == 0
     splits = _place_splits(
         counted.groupBy(*_SPLIT).agg(
             F.min("serial").alias("first_serial"),
             F.max("serial").alias("last_serial"),
-            F.min_by(F.when(F.col("split_start") == 0, F.col("raw_line")), "serial").alias("header"),
+            F.min_by(F.when(opens_file, F.col("raw_line")), "serial").alias("header"),
         )
     )
     lines_after = F.col("last_serial") - F.col("serial")
-    is_header = (F.col("split_start") == 0) & (F.col("serial") == F.col("first_serial"))
+    is_header = opens_file & (F.col("serial") == F.col("first_serial"))
     return lookup(counted, splits, _SPLIT, spread_by="serial").select(
         (F.col("last_src_pos") - lines_after).alias("src_pos"),
         "file_name",
@@ -90,7 +108,7 @@ def _place_splits(splits: DataFrame) -> Measured:
         )
     )
     numbered = running_total(placed, [], ["file_name", *_SPLIT_ORDER], lines, "last_src_pos")
-    return Measured(with_layout(numbered), placed.size_bytes)
+    return checkpoint_measured(with_layout(numbered))
 
 
 def _delivery_name() -> Column:
@@ -117,7 +135,8 @@ def restore_files(
     """Write a table of ``file_name, line_no, raw_line`` back out as CSV deliveries under ``path``.
 
     No task writes more than ``lines_per_piece`` lines of one delivery into a file, however large
-    the delivery is. ``group_by`` names columns, constant within a delivery, that become parent folders.
+    the delivery is. ``group_by`` names columns, constant within a delivery, that become parent
+    folders.
     """
     folders = [*group_by, "file_name", "piece"]
     lines = archive.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))

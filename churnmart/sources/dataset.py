@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnmart.operators.cleaning import normalize_columns
 from churnmart.operators.dimensions import Star
 from churnmart.schema import (
-    DIMENSIONS,
+    DIMENSION_TABLES,
     FACT_STAGING,
     FEED,
     LINE_ARCHIVE,
@@ -51,7 +51,7 @@ class Dataset:
 
     def dimensions(self) -> Star:
         """Only the four surrogate-key dimensions."""
-        return {dimension.table.name: self.table(dimension.table) for dimension in DIMENSIONS}
+        return {table.name: self.table(table) for table in DIMENSION_TABLES}
 
     def staged_facts(self) -> DataFrame:
         """Keyed rows that wait, unchecked, to enter the fact."""

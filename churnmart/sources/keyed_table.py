@@ -49,8 +49,10 @@ class KeyedTable:
             self._stored.replace(self._stored.stage(self.read(due)))
         return list(staged.folders)
 
-    def read(self, parts: Iterable[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """One row per key: of all parts or some, and optionally only for keys found in ``matching``.
+    def read(
+        self, parts: Iterable[str] | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """One row per key, of all parts or some, and optionally only for the ``matching`` keys.
 
         The columns of ``matching`` must be among the key columns.
         """

@@ -15,6 +15,8 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import cached_property
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,7 @@ class ManifestLog:
     """The numbered manifests under a root. The highest number is in force."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.root = str(root)
         self._folder = Folder(spark, f"{root}/_manifests")
         names = self._folder.names()
         self._latest = max((int(n.removesuffix(".json")) for n in names if ".json" in n), default=0)
@@ -50,7 +53,9 @@ class ManifestLog:
         while self._folder.exists(_manifest_name(version + 1)):
             version += 1
         self._latest = version
-        return Manifest(**self._folder.read_json(_manifest_name(version))) if version else Manifest()
+        if version == 0:
+            return Manifest()
+        return Manifest(**self._folder.read_json(_manifest_name(version)))
 
     def publish(
         self, base: Manifest, parts: Mapping[str, Sequence[str]], notes: Mapping | None = None
@@ -73,10 +78,14 @@ def _manifest_name(version: int) -> str:
 class Staged:
     """Rows that are written but not published, and the folder of each partition they fill."""
 
-    frame: DataFrame
+    files: TableFiles
     rows: int
     folders: Mapping[str, str]
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        return self.files.read(self.folders.values())
+
 
 class TableFiles:
     """The write-once Parquet folders of one table, optionally partitioned by a date column."""
@@ -93,20 +102,32 @@ class TableFiles:
         counter = Observation()
         writer = conform(frame, self.table).observe(counter, F.count("*").alias("rows")).write
         writer.parquet(f"{self.folder.path}/{name}", partitionBy=self.by_date)
-        folders = {WHOLE_TABLE: name}
-        if self.by_date:
-            prefix = f"{self.by_date}="
-            written = [entry for entry in self.folder.names(name) if entry.startswith(prefix)]
-            folders = {entry.removeprefix(prefix): f"{name}/{entry}" for entry in written}
-        return Staged(self.read(folders.values()), counter.get["rows"], folders)
+        return Staged(self, counter.get["rows"], self._parts_of(name))
 
     def read(self, folders: Iterable[str], with_folder: bool = False) -> DataFrame:
         """Read folders as one table. ``with_folder`` adds ``folder``, the write a row came from."""
         paths = [f"{self.folder.path}/{name}" for name in folders]
-        reader = self.spark.read.schema(f"{self.table.ddl}, write_id string")
-        rows = reader.option("basePath", self.folder.path).parquet(*paths) if paths else self._none()
-        origin = [F.concat(F.lit("write_id="), "write_id").alias("folder")] if with_folder else []
-        return rows.select(*self.table.columns, *origin)
+        reader = self.spark.read.option("basePath", self.folder.path)
+        reader = reader.schema(f"{self.table.ddl}, write_id string")
+        rows = reader.parquet(*paths) if paths else self._none()
+        origin = ["'write_id=' || write_id AS folder"] if with_folder else []
+        return rows.selectExpr(*self.table.columns, *origin)
+
+    def leftovers(self, in_force: Iterable[str]) -> list[str]:
+        """The paths of all other folders: superseded, left by a stopped run, or being written."""
+        in_force = set(in_force)
+        used = {name.partition("/")[0] for name in in_force}
+        names = [write for write in self.folder.names() if write not in used]
+        for write in used:
+            names += set(self._parts_of(write).values()) - in_force
+        return [f"{self.folder.path}/{name}" for name in sorted(names)]
+
+    def _parts_of(self, write: str) -> dict[str, str]:
+        if not self.by_date:
+            return {WHOLE_TABLE: write}
+        prefix = f"{self.by_date}="
+        dated = [entry for entry in self.folder.names(write) if entry.startswith(prefix)]
+        return {entry.removeprefix(prefix): f"{write}/{entry}" for entry in dated}
 
     def _none(self) -> DataFrame:
         types = {**self.table.types, "write_id": "string"}
@@ -140,6 +161,10 @@ class PublishedTable:
         wanted = in_force if parts is None else dict.fromkeys(map(str, parts))
         return self.files.read(folder for part in wanted for folder in in_force.get(part, ()))
 
+    def leftovers(self) -> list[str]:
+        """The data folders that are not in force. See :meth:`TableFiles.leftovers`."""
+        return self.files.leftovers(chain.from_iterable(self.log.current().parts.values()))
+
     def stage(self, frame: DataFrame) -> Staged:
         return self.files.stage(frame)
 

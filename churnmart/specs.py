@@ -1,8 +1,8 @@
 """SQL that states what a query returns, for running in DuckDB against the same tables.
 
 Each package keeps the statements for its queries in ``sql/<query>.sql``. They favour plainness over
-speed and share no code with the Spark jobs, so agreement between the two is a real test. A statement
-may use another one as a subquery by writing ``${its_name}``.
+speed and share no code with the Spark jobs, so agreement between the two is a real test. A
+statement may use another one as a subquery by writing ``${its_name}``.
 """
 
 from __future__ import annotations

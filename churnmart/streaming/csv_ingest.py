@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from churnmart.operators.cleaning import clean
+from churnmart.operators.cleaning import clean_sound
 from churnmart.operators.csv_lines import extract_from_lines
 from churnmart.operators.screening import mark_unsound
 from churnmart.schema import CUSTOMER_TYPES, LINE_ARCHIVE, Table
@@ -36,11 +37,12 @@ class CsvIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         lines = mark_unsound(extract_from_lines(locate_lines(batch)))
-        sound, rejected = lines.where("reject_reason IS NULL"), lines.where("reject_reason IS NOT NULL")
+        is_rejected = F.isnotnull("reject_reason")
+        sound, rejected = lines.where(~is_rejected), lines.where(is_rejected)
         run_together(
             self.spark,
             [
-                partial(append_once, self.records, clean(sound), batch_id),
+                partial(append_once, self.records, clean_sound(sound), batch_id),
                 partial(append_once, self.quarantine, rejected, batch_id),
             ],
         )

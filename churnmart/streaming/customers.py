@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import sum_amounts
 from churnmart.models.scorecard import SCORE_TYPES, Scorecard
-from churnmart.operators.feed import ARRIVAL_ORDER, CUSTOMER_MONTH, sound_rows, unsound_messages
+from churnmart.operators.feed import ARRIVAL_ORDER, CUSTOMER_MONTH, sound_rows, unsound_rows
 from churnmart.operators.labels import label_counts
 from churnmart.operators.timeline import customer_history
 from churnmart.schema import CUSTOMER_TYPES, FEED, FEED_QUARANTINE, Table
 from churnmart.session import cached, run_together
 from churnmart.sources.keyed_table import KeyedTable
 from churnmart.sources.publishing import PublishedTable
-from churnmart.streaming.job import StreamJob, append_unseen
+from churnmart.streaming.job import StreamJob
+from churnmart.streaming.message_log import MessageLog
 
 WATCHED_COLUMNS = ("contract", "payment_method", "internet_service")
 
 _ENVELOPE = {name: FEED.types[name] for name in ("extract_date", *ARRIVAL_ORDER)}
 
-CURRENT_CUSTOMERS = Table("current_customers", _ENVELOPE | CUSTOMER_TYPES, primary_key=("customer_id",))
+CURRENT_CUSTOMERS = Table(
+    "current_customers", _ENVELOPE | CUSTOMER_TYPES, primary_key=("customer_id",)
+)
 CHURN_TOTALS = Table(
     "churn_totals",
     {
@@ -60,15 +63,15 @@ class CustomerUpsert(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.customers = KeyedTable(spark, f"{root}/customers", CURRENT_CUSTOMERS, [*_ENVELOPE])
-        self.quarantine = PublishedTable(spark, f"{root}/quarantine", FEED_QUARANTINE, "extract_date")
+        self.quarantine = MessageLog(spark, f"{root}/quarantine", FEED_QUARANTINE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(unsound_messages(batch)) as unsound:
+        with cached(unsound_rows(batch)) as unsound:
             run_together(
                 self.spark,
                 [
                     partial(self.customers.upsert, sound_rows(batch)),
-                    partial(append_unseen, self.quarantine, unsound),
+                    partial(self.quarantine.append_unseen, unsound),
                 ],
             )
 
@@ -77,7 +80,7 @@ class CustomerUpsert(StreamJob):
 
 
 class _StandingMessagesJob(StreamJob):
-    """A job whose output derives from some columns of each customer's standing message per month."""
+    """A job whose output derives from some ``columns`` of the standing messages."""
 
     columns: tuple[str, ...]
 
@@ -85,7 +88,9 @@ class _StandingMessagesJob(StreamJob):
         super().__init__(spark, root)
         types = _ENVELOPE | {name: CUSTOMER_TYPES[name] for name in ("customer_id", *self.columns)}
         self._layout = Table("standing_messages", types, primary_key=CUSTOMER_MONTH)
-        self.standing = KeyedTable(spark, f"{root}/standing", self._layout, ARRIVAL_ORDER, "extract_date")
+        self.standing = KeyedTable(
+            spark, f"{root}/standing", self._layout, ARRIVAL_ORDER, by_date="extract_date"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return sound_rows(stream).select(*self._layout.columns)
@@ -106,10 +111,11 @@ class ChurnTotals(_StandingMessagesJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if months := self.standing.upsert(batch):
+            revenue = sum_amounts("monthly_charges").alias("monthly_revenue")
             self.totals.write(
                 self.standing.read(months)
                 .groupBy("extract_date", "contract")
-                .agg(*label_counts("customers"), sum_amounts("monthly_charges").alias("monthly_revenue"))
+                .agg(*label_counts("customers"), revenue)
                 .withColumn("churn_rate", F.col("churned") / F.col("customers"))
             )
 
@@ -120,8 +126,8 @@ class ChurnTotals(_StandingMessagesJob):
 class PlanChanges(_StandingMessagesJob):
     """Keeps one alert for every switch of contract, payment method or internet service.
 
-    The alerts of the customers in a batch are derived again from their months, so a late message or a
-    correction can add, alter or withdraw them. Other customers' alerts are carried over.
+    The alerts of the customers in a batch are derived again from their months, so a late message or
+    a correction can add, alter or withdraw them. Other customers' alerts are carried over.
     """
 
     columns = WATCHED_COLUMNS
@@ -143,7 +149,7 @@ class PlanChanges(_StandingMessagesJob):
 
 
 def plan_switches(months: DataFrame) -> DataFrame:
-    """``PLAN_ALERTS`` rows from a frame with one row per customer and month, across absent months."""
+    """``PLAN_ALERTS`` rows from one row per customer and month, across absent months."""
     month = F.struct("extract_date", *WATCHED_COLUMNS)
     changes = [
         F.struct(
@@ -167,14 +173,14 @@ class RiskScoring(StreamJob):
     def __init__(self, spark: SparkSession, root: str, card: Scorecard):
         super().__init__(spark, root)
         self.card = card
-        self.scores = PublishedTable(spark, f"{root}/scores", MESSAGE_SCORES, "extract_date")
+        self.scores = MessageLog(spark, f"{root}/scores", MESSAGE_SCORES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.card.score(sound_rows(stream)).select(*MESSAGE_SCORES.columns)
+        return sound_rows(stream).select(*_ENVELOPE, "customer_id", *self.card.features)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            append_unseen(self.scores, batch)
+        with cached(self.card.score(batch).drop(*self.card.features)) as scored:
+            self.scores.append_unseen(scored)
 
     def result(self) -> DataFrame:
         return self.scores.read()

@@ -5,29 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnmart.functions.numbers import coerce_numeric
+from churnmart.functions.numbers import is_number
 from churnmart.operators.cleaning import is_sound
 from churnmart.operators.columns import union_all
 from churnmart.operators.feed import is_late, received_day
-from churnmart.operators.timeline import Timeline
 from churnmart.schema import Table
 from churnmart.session import cached
 from churnmart.sources.publishing import PublishedTable
-from churnmart.streaming.job import StreamJob, has_applied, unseen_messages
+from churnmart.streaming.job import StreamJob, has_applied
+from churnmart.streaming.message_log import MessageLog
 
 _SYMPTOMS = ("unsound", "late", "unparsed_totals")
 _COUNTS = ("delivered", "messages", *_SYMPTOMS)
 
 DAILY_COUNTS = Table("feed_health", {"received_day": "date", **dict.fromkeys(_COUNTS, "bigint")})
-SEEN_MESSAGES = Table(
-    "seen_messages",
-    {
-        "received_month": "date",
-        "received_day": "date",
-        "message_id": "bigint",
-        **dict.fromkeys(_SYMPTOMS, "int"),
-    },
-)
+SEEN_MESSAGES = Table("seen_messages", {"message_id": "bigint", **dict.fromkeys(_SYMPTOMS, "int")})
 
 
 class QualityWindows(StreamJob):
@@ -39,36 +31,29 @@ class QualityWindows(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.counts = PublishedTable(spark, f"{root}/counts", DAILY_COUNTS)
-        self.seen = PublishedTable(spark, f"{root}/seen", SEEN_MESSAGES, "received_month")
+        self.seen = MessageLog(spark, f"{root}/seen", SEEN_MESSAGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        symptoms = (~is_sound(), is_late(), coerce_numeric(F.col("total_charges")).isNull())
-        return stream.select(
-            F.trunc(received_day(), "month").alias("received_month"),
-            received_day().alias("received_day"),
-            "message_id",
-            *(symptom.cast("int").alias(name) for name, symptom in zip(_SYMPTOMS, symptoms)),
-        )
+        symptoms = (~is_sound(), is_late(), ~is_number(F.col("total_charges")).eqNullSafe(True))
+        flags = [symptom.cast("int").alias(name) for name, symptom in zip(_SYMPTOMS, symptoms)]
+        return stream.select("message_id", "received_at", *flags)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            days = Timeline.of(batch, "received_day").dates
-            earlier = self.seen.read(day.replace(day=1) for day in days)
-            same_days = earlier.where(F.col("received_day").isin(*days))
-            fresh = self.seen.stage(unseen_messages(batch, same_days))
-            # Counts go first. If the run stops in between, the replay finds the same fresh messages,
-            # skips the counts by the batch id, and remembers the messages then.
+            fresh = self.seen.stage_unseen(batch)
+            # Counts go first. If the run stops in between, the replay finds the same fresh
+            # messages, skips the counts by the batch id, and remembers the messages then.
             if not has_applied(self.counts, batch_id):
                 updated = self.counts.stage(self._counts_after(batch, fresh.frame))
                 self.counts.replace(updated, notes={"batch_id": batch_id})
-            self.seen.append(fresh)
+            self.seen.publish(fresh)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
     def _counts_after(self, batch: DataFrame, fresh: DataFrame) -> DataFrame:
         increments = [
-            batch.selectExpr("received_day", "1 AS delivered"),
+            batch.select(received_day().alias("received_day"), F.lit(1).alias("delivered")),
             fresh.selectExpr("received_day", "1 AS messages", *_SYMPTOMS),
         ]
         totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]

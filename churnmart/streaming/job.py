@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from churnmart.operators.cleaning import normalize_columns
-from churnmart.operators.timeline import Timeline
 from churnmart.schema import FEED
 from churnmart.sources.publishing import PublishedTable
 
@@ -29,7 +28,7 @@ class StreamJob(ABC):
     def start(
         self, landing: str, every: str | None = None, max_files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Start or resume. With ``every``, such as ``"5 minutes"``, keep running; else stop when idle.
+        """Start or resume. The job stops when idle, unless ``every`` says how often to look again.
 
         A backlog is worked off in batches of ``max_files_per_batch`` files or, by default,
         ``MAX_BYTES_PER_BATCH`` bytes.
@@ -39,7 +38,9 @@ class StreamJob(ABC):
             limit = {"maxFilesPerTrigger": max_files_per_batch}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # By default Spark would skip a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+        reader = self.spark.readStream.options(
+            recursiveFileLookup=True, maxFileAge="36500d", **limit
+        )
         return (
             self.prepare(self.open(reader, str(landing)))
             .writeStream.foreachBatch(self.apply)
@@ -74,17 +75,3 @@ def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless that has been done. Rows and batch id are published together."""
     if not has_applied(table, batch_id):
         table.append(table.stage(rows), notes={"batch_id": batch_id})
-
-
-def unseen_messages(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row for each ``message_id`` that ``stored`` lacks."""
-    return rows.distinct().join(stored, "message_id", "anti")
-
-
-def append_unseen(table: PublishedTable, rows: DataFrame) -> None:
-    """Append the messages that a table, partitioned by extract date, does not hold yet.
-
-    Copies have the same date, so only the dates in ``rows`` are searched.
-    """
-    if dates := Timeline.of(rows, "extract_date").dates:
-        table.append(table.stage(unseen_messages(rows, table.read(dates))))

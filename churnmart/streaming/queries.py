@@ -1,7 +1,7 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
-Each replays a table through its job in several deliveries, with a stop and a restart after each, and
-returns the table that the job has stored by the end.
+Each replays a table through its job in several deliveries, with a stop and a restart after each,
+and returns the table that the job has stored by the end.
 """
 
 from __future__ import annotations

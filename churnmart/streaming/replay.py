@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.operators.feed import received_day
+from churnmart.session import spread
 from churnmart.sources.csv_files import restore_files
 from churnmart.sources.files import Folder
 from churnmart.streaming.job import StreamJob
@@ -14,11 +17,12 @@ DELIVERIES = 3
 
 
 def replay_feed(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deliver archived feed rows in equal spans of their arrival days, and return the job's result."""
+    """Deliver archived feed rows in equal spans of arrival days, and return the job's result."""
     day = F.unix_date(received_day())
     first, last = (bound or 0 for bound in archive.agg(F.min(day), F.max(day)).first())
     delivery = F.floor((day - first) * deliveries / (last - first + 1))
-    archive.withColumn("delivery", delivery).write.parquet(f"{job.root}/pending", partitionBy="delivery")
+    grouped = spread(archive, "message_id").withColumn("delivery", delivery)
+    grouped.write.parquet(f"{job.root}/pending", partitionBy="delivery")
     return _deliver(job)
 
 
@@ -30,10 +34,24 @@ def replay_files(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIE
 
 
 def _deliver(job: StreamJob) -> DataFrame:
-    """Land one delivery at a time. The job stops after each and resumes from its saved progress."""
+    """The job is stopped after the first delivery, and resumes from its saved progress."""
     folder = Folder(job.spark, job.root)
-    for name in folder.names("pending"):
-        if name.startswith("delivery="):
-            folder.move(f"pending/{name}", f"landing/{name}")
-            job.start(f"{job.root}/landing").awaitTermination()
+    pending = [name for name in folder.names("pending") if name.startswith("delivery=")]
+    for sitting in (pending[:1], pending[1:]):
+        if sitting:
+            _run_through(job, folder, sitting)
     return job.result()
+
+
+def _run_through(job: StreamJob, folder: Folder, deliveries: Sequence[str]) -> None:
+    """Run the job while landing one delivery at a time, so that each is a batch of its own."""
+    first, *others = deliveries
+    folder.move(f"pending/{first}", f"landing/{first}")
+    query = job.start(f"{job.root}/landing", every="0 seconds")
+    try:
+        query.processAllAvailable()
+        for name in others:
+            folder.move(f"pending/{name}", f"landing/{name}")
+            query.processAllAvailable()
+    finally:
+        query.stop()
