@@ -64,7 +64,7 @@ def _sometimes(rng: random.Random, chance: float, odd: list, usual):
 
 
 def _raw_row(rng: random.Random) -> dict:
-    row = {name: _sometimes(rng, 0.02, ODD_TEXT, rng.choice(usual)) for name, usual in USUAL.items()}
+    row = {name: _sometimes(rng, 0.02, ODD_TEXT, rng.choice(USUAL[name])) for name in USUAL}
     numbers = {
         "senior_citizen": row["senior_citizen"],
         "tenure": str(rng.randrange(5)),
@@ -74,7 +74,7 @@ def _raw_row(rng: random.Random) -> dict:
     row |= {name: _sometimes(rng, 0.15, ODD_NUMBERS, text) for name, text in numbers.items()}
     row["customer_id"] = _sometimes(rng, 1 / 3, [HOT_ID], rng.choice(IDS))
     row["churn"] = rng.choice(LABELS)
-    return {name: _sometimes(rng, 0.015, [None, *MISSING_TOKENS], text) for name, text in row.items()}
+    return {name: _sometimes(rng, 0.015, [None, *MISSING_TOKENS], row[name]) for name in row}
 
 
 def _line_archive(rng: random.Random) -> list[dict]:
@@ -83,7 +83,8 @@ def _line_archive(rng: random.Random) -> list[dict]:
 
     shuffled = dict(rng.sample([*HEADER.items(), ("notes", "AgentNotes")], len(HEADER) + 1))
     header, plain = csv_lines([dict.fromkeys(HEADER, "1")])
-    damaged = ["", " ", plain + ",", plain[2:], '"' + plain, '"1"x' + plain[1:], plain + '"', header]
+    misquoted = ['"' + plain, '"1"x' + plain[1:], plain + '"']
+    damaged = ["", " ", plain + ",", plain[2:], *misquoted, header]
     files = {
         "a.csv": csv_lines(rows(90)) + damaged + ['5" disk' + plain[1:], 'a""b' + plain[1:]],
         "B 50%+x=1.csv": csv_lines(rows(40), shuffled) + ['"a""' + plain[1:]],
@@ -132,11 +133,15 @@ def _star(rng: random.Random) -> dict[str, list[dict]]:
         seen = {tuple(rng.choice(USUAL[name]) for name in dimension.attributes) for _ in range(20)}
         keys = rng.sample(range(-3, 60), len(seen))
         star[dimension.table.name] = [
-            dict(zip(dimension.table.columns, (key, *member))) for key, member in zip(keys, sorted(seen))
+            dict(zip(dimension.table.columns, (key, *member)))
+            for key, member in zip(keys, sorted(seen))
         ]
     star[schema.DIM_CUSTOMER.name] = [
         {"customer_id": customer, "senior_citizen": rng.choice([0, 1, None])}
-        | {name: rng.choice([None, "", "É ", *USUAL[name]]) for name in ("gender", "partner", "dependents")}
+        | {
+            name: rng.choice([None, "", "É ", *USUAL[name]])
+            for name in ("gender", "partner", "dependents")
+        }
         for customer in [*IDS[2:], HOT_ID, ""]
     ]
     star[schema.FACT.name] = [
@@ -157,7 +162,9 @@ def _staged_facts(rng: random.Random, star: dict) -> list[dict]:
     return [
         {
             "staging_id": 7 * number,
-            "customer_id": _sometimes(rng, 0.4, [HOT_ID, HOT_ID, None, "stranger"], rng.choice(IDS)),
+            "customer_id": _sometimes(
+                rng, 0.4, [HOT_ID, HOT_ID, None, "stranger"], rng.choice(IDS)
+            ),
             **_keys(rng, star, 0.08, [None, -99, 999]),
             **_measures(rng),
             "churn": rng.choice([0, 0, 0, 1, None, 2, -1]),
@@ -175,9 +182,11 @@ def _snapshots(rng: random.Random) -> list[dict]:
             plan[changed] = _sometimes(rng, 0.2, [None, "", *ODD_TEXT], rng.choice(USUAL[changed]))
             plan["senior_citizen"] = rng.choice([0, 0, 1, None, -2])
             if rng.random() < 0.8:
-                snapshots.append({"as_of_date": day, "customer_id": customer, **plan, **_measures(rng)})
+                key = {"as_of_date": day, "customer_id": customer}
+                snapshots.append(key | plan | _measures(rng))
     # On one date nobody churns, so that rates, lifts and correlations have nothing to divide by.
-    return [row | {"churn": 0} if row["as_of_date"] == SNAPSHOT_DATES[1] else row for row in snapshots]
+    calm_day = SNAPSHOT_DATES[1]
+    return [row | {"churn": 0} if row["as_of_date"] == calm_day else row for row in snapshots]
 
 
 def _rules() -> list[dict]:

@@ -7,6 +7,7 @@ import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart import schema
+from churnmart.progress import Step, StepListener
 from churnmart.session import local_frame
 from churnmart.sources.dataset import EXTRACT_TABLE
 from churnmart.specs import spec_sql
@@ -72,6 +74,17 @@ def with_raw_names(row: Mapping) -> dict:
     return {**row, **{raw: row[name] for raw, name in schema.RAW_COLUMN_NAMES.items()}}
 
 
+def feed_row(message_id: int, customer_id: str, month: int, days_late: int = 1, **changes) -> dict:
+    """A feed row about the 28th of a month of 2025, received some days later."""
+    described = datetime(2025, month, 28)
+    envelope = {
+        "message_id": message_id,
+        "extract_date": described.date(),
+        "received_at": described + timedelta(days_late),
+    }
+    return with_raw_names(raw_customer(customer_id, **changes)) | envelope
+
+
 def csv_line(fields: Iterable[str | None], quoting: int = csv.QUOTE_MINIMAL) -> str:
     line = io.StringIO()
     csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
@@ -90,12 +103,13 @@ def write_csv(path: Path, lines: Iterable[str], line_break: str = "\n") -> str:
 
 
 def frame(spark: SparkSession, table: schema.Table, rows: Iterable[Mapping]) -> DataFrame:
-    return local_frame(spark, [[row.get(name) for name in table.columns] for row in rows], table.ddl)
+    values = [[row.get(name) for name in table.columns] for row in rows]
+    return local_frame(spark, values, table.ddl)
 
 
 def extract_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     """Raw rows as a full extract, in the given order."""
-    numbered = [with_raw_names({"src_pos": place, **row}) for place, row in enumerate(rows, start=1)]
+    numbered = [with_raw_names({"src_pos": n, **row}) for n, row in enumerate(rows, start=1)]
     return frame(spark, EXTRACT, numbered)
 
 
@@ -112,6 +126,15 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     return str(folder)
 
 
+def stored_rows(data_dir: str, table: schema.Table) -> list[dict]:
+    """An input table's rows, with None for the amounts that are not finite."""
+    rows = pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+    return [
+        row | {name: None for name in schema.AMOUNTS if not math.isfinite(row.get(name) or 0)}
+        for row in rows
+    ]
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples."""
     return sorted(map(tuple, result.select(*columns or "*").collect()), key=_sort_key)
@@ -123,6 +146,18 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+class Stop(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def stop_at(stop: Step) -> StepListener:
+    def listen(step: Step) -> None:
+        if step is stop:
+            raise Stop(step.value)
+
+    return listen
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for a block."""
@@ -153,7 +188,11 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     expected = connection.sql(spec_sql(name))
     types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+    try:
+        assert_same_rows(result.collect(), expected.fetchall())
+    except AssertionError as mismatch:
+        mismatch.add_note(f"in {name} on {data_dir}")
+        raise
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
