@@ -86,7 +86,7 @@ def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge each CSV file without loading anything."""
-    _deliver(gate_files(csv_files.locate_lines(csv_files.read_text(spark.read, args.csv))), args)
+    _deliver(gate_files(csv_files.parse_text(csv_files.read_text(spark.read, args.csv))), args)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:

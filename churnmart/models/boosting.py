@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import logistic
-from churnmart.models.encoding import Encoding
+from churnmart.models.encoding import CODES, Encoding
 from churnmart.models.evaluation import quality_metrics
 from churnmart.models.scorecard import POINTS_PER_LOG_ODDS
 from churnmart.operators.labels import label_counts, labelled
-from churnmart.schema import FEATURES
 from churnmart.session import cached, run_together, shared_folder, spread
 from churnmart.sources.files import Folder
 
@@ -28,13 +27,17 @@ _CARD_FILE = "card.json"
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """``learning_rate`` is the share of a Newton step that a tree takes at the mean churn rate."""
+    """``learning_rate`` is the share of a Newton step that a tree takes at the mean churn rate.
 
-    trees: int = 20
-    depth: int = 3
+    Every level of every tree is a pass over the training rows. Churn is rare, so deep trees and
+    small leaves mostly learn noise.
+    """
+
+    trees: int = 16
+    depth: int = 2
     learning_rate: float = 0.3
     bins: int = 32
-    min_leaf_share: float = 0.01
+    min_leaf_share: float = 0.03
     seed: int = 7
 
 
@@ -89,7 +92,7 @@ def train_boosted_model(
         stepSize=min(settings.learning_rate / curvature, 1.0),
         seed=settings.seed,
     )
-    examples = _with_vectors(spread(training, "customer_id"), encoding).select("churn", "features")
+    examples = spread(_with_vectors(training, encoding).select("churn", "features"))
     with cached(examples):
         ensemble = learner.fit(examples)
 
@@ -104,17 +107,13 @@ def train_boosted_model(
 
 def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Add ``features``, marking the categorical entries so that trees split them as sets."""
-    codes = {f"{name}_code": name for name in FEATURES}
-    attributes = {
+    nominal = {
         name: {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
         for name, values in encoding.categories.items()
     }
-    columns = [
-        encoding.code(name).alias(code, metadata=attributes.get(name))
-        for code, name in codes.items()
-    ]
-    assembler = VectorAssembler(inputCols=[*codes], outputCol="features")
-    return assembler.transform(rows.select("*", *columns))
+    marked = [F.col(code).alias(code, metadata=nominal.get(name)) for name, code in CODES.items()]
+    assembler = VectorAssembler(inputCols=[*CODES.values()], outputCol="features")
+    return assembler.transform(encoding.encode(rows).select(*rows.columns, *marked))
 
 
 def _with_log_odds(

@@ -5,17 +5,23 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
 from churnmart.operators.columns import literal_array, melt
 from churnmart.operators.labels import label_counts
-from churnmart.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from churnmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from churnmart.session import run_together
 
+CODES = {name: f"{name}_code" for name in FEATURES}
+
 MAX_CATEGORIES = 1_000_000
 
+# A list of categories up to this long is searched from its start, which stays in generated code.
+_MAX_SEARCHED_VALUES = 64
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -60,18 +66,28 @@ class Encoding:
     def churn_rate(self) -> float:
         return self.churned / self.rows
 
-    def code(self, feature: str) -> Column:
-        """A feature as a number.
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add every feature as a number, under its name in ``CODES``.
 
         A numeric one is standardised, and 0 if unknown or constant. A categorical one is its place
         in the category list counted from 1, and 0 if null or not listed.
         """
-        if feature in self.categories:
-            listed = literal_array(self.categories[feature], "string")
-            place = F.array_position(listed, F.col(feature).cast("string"))
-            return F.coalesce(place.cast("int"), F.lit(0))
+        codes = {name: self._standardised(name) for name in NUMERIC_FEATURES}
+        for name, values in self.categories.items():
+            if len(values) <= _MAX_SEARCHED_VALUES:
+                listed = literal_array(values, "string")
+                place = F.zeroifnull(F.array_position(listed, F.col(name).cast("string")))
+            else:
+                # The indexer hashes. It counts from 0, and puts what is not listed after the last.
+                indexer = StringIndexerModel.from_labels(list(values), name, CODES[name], "keep")
+                rows = indexer.transform(rows)
+                place = (F.col(CODES[name]) + 1) % (len(values) + 1)
+            codes[name] = place.cast("int")
+        return rows.withColumns({CODES[name]: code for name, code in codes.items()})
+
+    def _standardised(self, feature: str) -> Column:
         centred = finite(feature) - self.means[feature]
-        return F.coalesce(F.try_divide(centred, F.lit(self.deviations[feature])), F.lit(0.0))
+        return F.zeroifnull(F.try_divide(centred, F.lit(self.deviations[feature])))
 
 
 def _deviation(number: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import logistic
 from churnmart.models.boosting import LOG_ODDS_PER_MARGIN, BoostedModel
+from churnmart.models.encoding import CODES
 from churnmart.operators.columns import add_up
 from churnmart.schema import FEATURES, Table, ddl
 from churnmart.session import checkpoint
@@ -117,8 +118,9 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
     """
     trees = read_trees(rows.sparkSession, model)
     base = sum(tree.mean() for tree in trees)
-    codes = F.struct(*(model.encoding.code(name).alias(name) for name in FEATURES))
-    attributed = checkpoint(rows.withColumn("shapley", _attribution(trees)(codes)))
+    codes = F.struct(*(F.col(code).alias(name) for name, code in CODES.items()))
+    shapley = _attribution(trees)(codes).alias("shapley")
+    attributed = checkpoint(model.encoding.encode(rows).select(*rows.columns, shapley))
     values = {name: F.col(f"shapley.{name}") for name in FEATURES}
 
     means = attributed.agg(*(F.avg(F.abs(value)) for value in values.values())).first()

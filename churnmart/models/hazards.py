@@ -13,7 +13,7 @@ from churnmart.models.newton import NewtonSearch
 from churnmart.operators.joins import lookup
 from churnmart.operators.labels import label_counts, labelled
 from churnmart.operators.sizing import checkpoint_measured
-from churnmart.session import cached
+from churnmart.session import checkpoint
 
 CHARGE_UNIT = 10
 
@@ -36,9 +36,9 @@ def hazard_ratios(snapshots: DataFrame, ridge: float = 1.0) -> dict[str, float]:
     weights maximise the partial log likelihood less ``ridge / 2`` times their sum of squares.
     """
     search = NewtonSearch(np.zeros(len(TERMS)), np.full(len(TERMS), ridge))
-    with cached(_cells(snapshots)) as cells:
-        while not search.done:
-            search.advance(*_derivatives(cells, search.weights.tolist()))
+    cells = checkpoint(_cells(snapshots))
+    while not search.done:
+        search.advance(*_derivatives(cells, search.weights.tolist()))
     return {term: math.exp(weight) for term, weight in zip(TERMS, search.weights)}
 
 

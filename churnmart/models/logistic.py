@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import logistic
-from churnmart.models.encoding import Encoding
+from churnmart.models.encoding import CODES, Encoding
 from churnmart.models.newton import NewtonSearch
-from churnmart.operators.columns import add_up, literal_array
+from churnmart.operators.columns import literal_array
 from churnmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, Table
 from churnmart.session import cached, local_frame, spread
 from churnmart.sources.files import Folder
@@ -58,24 +58,11 @@ class LogisticModel:
     penalty: float
     weights: Sequence[float]
 
-    def log_odds(self) -> Column:
-        """The prediction for a row. Null and unseen categories set no indicator."""
-        by_feature = {name: [] for name in ("intercept", *FEATURES)}
-        for (name, _), weight in zip(model_terms(self.encoding), self.weights):
-            by_feature[name].append(weight)
-        code = self.encoding.code
-        return add_up(
-            [F.lit(by_feature["intercept"][0])]
-            + [code(name) * by_feature[name][0] for name in NUMERIC_FEATURES]
-            + [
-                F.get(literal_array([0.0, *by_feature[name]], "double"), code(name))
-                for name in CATEGORICAL_FEATURES
-            ]
-        )
-
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``risk``, the predicted probability of churn."""
-        return rows.withColumn("risk", logistic(self.log_odds()))
+        """Add ``risk``, the predicted probability. Null and unseen categories set no indicator."""
+        weights = literal_array(self.weights, "double")
+        weighted = self.encoding.encode(rows).withColumn("weights", weights)
+        return weighted.select(*rows.columns, logistic(_log_odds(self.encoding)).alias("risk"))
 
     def odds_ratios(self) -> list[tuple[str, str, float]]:
         return [(*term, math.exp(w)) for term, w in zip(model_terms(self.encoding), self.weights)]
@@ -103,8 +90,8 @@ def fit_logistic(
     if not encoding.has_both_labels:
         return []
     solve = _newton if len(model_terms(encoding)) <= max_newton_terms else _quasi_newton
-    coded = training.withColumns({name: encoding.code(name) for name in FEATURES})
-    with cached(spread(coded, "customer_id").select("churn", *FEATURES)) as design:
+    coded = encoding.encode(training).select("churn", *CODES.values()).toDF("churn", *FEATURES)
+    with cached(spread(coded)) as design:
         solutions = solve(design, encoding, penalties)
     return [LogisticModel(encoding, *fit) for fit in zip(penalties, solutions)]
 
@@ -121,7 +108,7 @@ def tune_penalty(
     models = fit_logistic(training, penalties) if validation_rows else []
     if not models:
         return local_frame(training.sparkSession, [], TRIALS.ddl), None
-    losses = validation.agg(*(F.avg(_log_loss(model.log_odds())) for model in models)).first()
+    losses = _mean_losses(validation, models)
     _, best = min(zip(losses, models), key=lambda trial: (trial[0], -trial[1].penalty))
     trials = [
         (number, model.penalty, model.encoding.rows, validation_rows, loss, model is best)
@@ -130,10 +117,36 @@ def tune_penalty(
     return local_frame(training.sparkSession, trials, TRIALS.ddl), best
 
 
-def _log_loss(log_odds: Column) -> Column:
-    """ln(1 + exp(x)) for the log odds x against the true label, without overflow."""
-    against = log_odds * (1 - 2 * F.col("churn"))
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+def _indicator_offsets(encoding: Encoding) -> list[int]:
+    """Per categorical feature: what to add to a code to get the index of its weight."""
+    sizes = [len(encoding.categories[name]) for name in CATEGORICAL_FEATURES]
+    return list(accumulate(sizes[:-1], initial=len(_PLAIN_TERMS) - 1))
+
+
+def _log_odds(encoding: Encoding) -> Column:
+    """The prediction for an encoded row, by the array in its column ``weights``."""
+    terms = ["weights[0]"]
+    for index, name in enumerate(NUMERIC_FEATURES, start=1):
+        terms.append(f"weights[{index}] * {CODES[name]}")
+    for offset, name in zip(_indicator_offsets(encoding), CATEGORICAL_FEATURES):
+        terms.append(f"IF({CODES[name]} = 0, 0, weights[{offset} + {CODES[name]}])")
+    return F.expr(" + ".join(terms))
+
+
+def _mean_losses(rows: DataFrame, models: Sequence[LogisticModel]) -> list[float]:
+    """The mean log loss of models that share an encoding, from one pass over labelled rows."""
+    encoding = models[0].encoding
+    weights = literal_array((model.weights for model in models), "array<double>")
+    # ln(1 + exp(x)) for the log odds x against the true label, without overflow.
+    loss = F.expr("greatest(against, 0) + log1p(exp(-abs(against)))")
+    means = (
+        encoding.encode(rows)
+        .select("churn", *CODES.values(), F.posexplode(weights).alias("model", "weights"))
+        .withColumn("against", _log_odds(encoding) * (1 - 2 * F.col("churn")))
+        .groupBy("model")
+        .agg(F.avg(loss))
+    )
+    return [mean for _, mean in sorted(means.collect())]
 
 
 def _newton(design: DataFrame, encoding: Encoding, penalties: Sequence[float]) -> list[list[float]]:
@@ -157,8 +170,7 @@ def _derivative_sums(design: DataFrame, encoding: Encoding, weights: np.ndarray)
     """
     fits, width = weights.shape
     plain = len(_PLAIN_TERMS)
-    sizes = [len(encoding.categories[name]) for name in CATEGORICAL_FEATURES]
-    offsets = list(accumulate(sizes, initial=plain - 1))
+    offsets = _indicator_offsets(encoding)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((fits, 1 + width + width * width))

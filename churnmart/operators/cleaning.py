@@ -8,8 +8,6 @@ and the label are never a reason to refuse a row, because both are repaired.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from churnmart.functions.numbers import (
 from churnmart.functions.text import encode_label, is_missing, missing_to_null
 from churnmart.operators.columns import all_of, override_where, rename_if_present, require_columns
 from churnmart.schema import CSV_HEADER_NAMES, CUSTOMER_COLUMNS, RAW_COLUMN_NAMES, REQUIRED_COLUMNS
+from churnmart.session import built_once
 
 WHOLE_NUMBER_COLUMNS = ("senior_citizen", "tenure")
 
@@ -49,7 +48,7 @@ def normalize_columns(extract: DataFrame) -> DataFrame:
     return raw
 
 
-@cache
+@built_once
 def is_faulty(column: str) -> Column:
     """True if the raw column has the fault listed for it in ``FAULT_REASONS``; never null."""
     if column in REQUIRED_COLUMNS:
@@ -59,13 +58,13 @@ def is_faulty(column: str) -> Column:
     return is_unfit & ~is_missing(column)
 
 
-@cache
+@built_once
 def is_sound() -> Column:
     """True for a raw row without a faulty field; never null."""
     return all_of(~is_faulty(name) for name in FAULT_REASONS)
 
 
-@cache
+@built_once
 def faulty_columns() -> Column:
     """The names of a raw row's faulty columns, joined by commas."""
     return F.concat_ws(",", *(F.when(is_faulty(name), name) for name in FAULT_REASONS))
@@ -108,7 +107,7 @@ def _repair_total(parsed: DataFrame) -> DataFrame:
     return override_where(filled, "total_charges", tenure == 0, 0.0)
 
 
-@cache
+@built_once
 def _checked_fields() -> dict[str, Column]:
     return {
         **{name: missing_to_null(name) for name in CUSTOMER_COLUMNS},
@@ -117,7 +116,7 @@ def _checked_fields() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _trusted_fields() -> dict[str, Column]:
     def number(name: str) -> Column:
         return F.when(~is_missing(name), to_double(F.col(name)))
@@ -129,7 +128,7 @@ def _trusted_fields() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _lenient_fields() -> dict[str, Column]:
     return {
         "total_charges": coerce_numeric(F.col("total_charges")),

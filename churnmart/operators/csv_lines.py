@@ -1,17 +1,18 @@
 """Turning CSV lines into raw customer rows, each file by its own header.
 
 Spark's CSV source applies one header to all files, so deliveries whose columns come in another
-order are misaligned. Here every line carries ``layout``, the reading of its own file's header, and
-``is_header``.
+order are misaligned. Here every line is split by ``layout``, the reading of its own file's header.
 
-A file is *usable* if its header names each of the 21 customer columns exactly once. A non-empty
-line after the header is *malformed* if its quoting is broken or it has another number of fields
-than the header. The remaining lines of usable files are *records*.
+A file is *usable* if its header names each of the 21 customer columns exactly once. The non-empty
+lines after the header are *data lines*. One is *malformed* if its quoting is broken or it has
+another number of fields than the header. The remaining data lines of usable files are *records*.
+
+*Parsed lines* have ``file_name``, ``line_no``, ``is_header`` and what :func:`parse_lines` adds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.csv_fields import split_fields
@@ -56,55 +57,58 @@ def file_headers(archive: DataFrame) -> DataFrame:
     )
 
 
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """Add ``layout`` and ``is_header`` to a table of ``file_name, line_no, raw_line``."""
+def parse_archive(archive: DataFrame) -> DataFrame:
+    """The parsed lines of a table of ``file_name, line_no, raw_line``."""
     layouts = checkpoint_measured(with_layout(file_headers(archive)))
     return (
-        lookup(archive, layouts, ["file_name"], spread_by="line_no")
+        parse_lines(lookup(archive, layouts, ["file_name"], spread_by="line_no"))
         .withColumn("is_header", F.col("line_no") == F.col("header_no"))
         .drop("header_no")
     )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_data``, ``is_malformed``, ``is_record`` and the 21 raw columns to every line.
+    """Replace ``layout`` by ``usable``, ``absent_columns``, ``is_malformed`` and the raw columns.
 
-    The raw columns are null on lines that are not records.
+    A line keeps its ``raw_line`` only if it cannot fill the raw columns, which are then null.
     """
-    fits = F.array_size("_fields").eqNullSafe(F.col("layout.width"))
-    is_data = ~F.col("is_header") & (F.col("raw_line") != "")
     fields = ", ".join(
         f"get(fields, layout.positions[{index}]) AS {name}"
         for index, name in enumerate(CUSTOMER_COLUMNS)
     )
-    record = f"transform(IF(is_record, array(_fields), NULL), fields -> struct({fields}))"
+    fits = "usable AND NOT is_malformed"
+    record = f"transform(IF({fits}, array(_fields), NULL), fields -> struct({fields}))"
     return (
         lines.withColumn("_fields", pinned(split_fields(F.col("raw_line"))))
-        .withColumns(
-            {
-                "is_data": is_data,
-                "is_malformed": is_data & ~fits,
-                "is_record": is_data & fits & F.col("layout.usable"),
-            }
+        .selectExpr(
+            "*",
+            "layout.usable",
+            "layout.absent AS absent_columns",
+            "array_size(_fields) IS DISTINCT FROM layout.width AS is_malformed",
         )
         .selectExpr("*", f"inline_outer({record})")
-        .drop("_fields")
+        .withColumn("raw_line", F.expr(f"IF({fits}, NULL, raw_line)"))
+        .drop("_fields", "layout")
     )
 
 
-def extract_from_lines(lines: DataFrame) -> DataFrame:
+def is_data_line() -> Column:
+    """True for a parsed line that is neither a header nor empty."""
+    return F.expr("NOT is_header AND raw_line IS DISTINCT FROM ''")
+
+
+def extract_from_lines(parsed: DataFrame) -> DataFrame:
     """The records, with a null ``defect``, and the lines that should have been records.
 
     ``defect`` is ``malformed_line`` or ``unusable_file``. An unusable file's header is listed too,
     since it is the line to mend. Empty lines and good headers give no row.
     """
-    usable = F.col("layout.usable")
+    usable = F.col("usable")
     defect = F.when(~usable, "unusable_file").when(F.col("is_malformed"), "malformed_line")
-    kept = lines.drop("layout", "is_header").columns
     return (
-        parse_lines(lines)
-        .where(F.col("is_data") | (F.col("is_header") & ~usable))
-        .select(*kept, defect.alias("defect"), *CUSTOMER_COLUMNS)
+        parsed.where(is_data_line() | (F.col("is_header") & ~usable))
+        .withColumn("defect", defect)
+        .drop("usable", "absent_columns", "is_header", "is_malformed")
     )
 
 

@@ -61,9 +61,8 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV files with differing headers into one typed table, numbered in file order."""
     root = new_workspace(spark, "csv_scan")
     extract = read_extract(spark, _restored_files(spark, data_dir, root))
-    records = split_off_rejects(
-        extract.withColumnRenamed("defect", "reject_reason"), f"{root}/lines", ["raw_line"]
-    ).accepted
+    screened = extract.withColumnRenamed("defect", "reject_reason")
+    records = split_off_rejects(screened, f"{root}/lines").accepted
     return number_records(parse_fields(records)).select("file_name", "record_no", *CUSTOMER_COLUMNS)
 
 

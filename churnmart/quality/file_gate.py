@@ -7,27 +7,26 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.text import missing_to_null
 from churnmart.operators.cleaning import is_sound
-from churnmart.operators.csv_lines import parse_lines
+from churnmart.operators.csv_lines import is_data_line
 
 
-def gate_files(lines: DataFrame) -> DataFrame:
+def gate_files(parsed: DataFrame) -> DataFrame:
     """One row per file: whether a strict load would accept it, and what stands in the way.
 
-    ``lines`` come from :func:`churnmart.sources.csv_files.locate_lines` or
-    :func:`churnmart.operators.csv_lines.archived_lines`. They are parsed once: counting by file and
+    The ``parsed`` lines come from :func:`churnmart.sources.csv_files.parse_text` or
+    :func:`churnmart.operators.csv_lines.parse_archive`. They are read once: counting by file and
     customer first yields the repeated ids on the way to the file totals.
     """
     file = ["file_name", "usable", "absent_columns"]
+    is_record = is_data_line() & F.col("usable") & ~F.col("is_malformed")
     counts = {
-        "data_lines": F.col("is_data"),
-        "malformed_lines": F.col("is_malformed"),
-        "unsound_records": F.col("is_record") & ~is_sound(),
+        "data_lines": is_data_line(),
+        "malformed_lines": is_data_line() & F.col("is_malformed"),
+        "unsound_records": is_record & ~is_sound(),
     }
-    flagged = parse_lines(lines).select(
-        "file_name",
-        "layout.usable",
-        F.col("layout.absent").alias("absent_columns"),
-        missing_to_null("customer_id"),
+    flagged = parsed.select(
+        *file,
+        F.when(is_record, missing_to_null("customer_id")).alias("customer_id"),
         *(flag.alias(name) for name, flag in counts.items()),
     )
     is_repeated = F.isnotnull("customer_id") & (F.col("data_lines") > 1)

@@ -9,7 +9,7 @@ from churnmart.functions.text import missing_to_null
 from churnmart.operators import constraints
 from churnmart.operators.cleaning import parse_fields
 from churnmart.operators.columns import union_all
-from churnmart.operators.csv_lines import archived_lines
+from churnmart.operators.csv_lines import parse_archive
 from churnmart.operators.dimensions import (
     key_usage,
     measure_dimensions,
@@ -38,7 +38,7 @@ from churnmart.sources.quarantine import split_off_rejects
 
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each delivered CSV file whether a strict load would accept it."""
-    return gate_files(archived_lines(Dataset(spark, data_dir).line_archive()))
+    return gate_files(parse_archive(Dataset(spark, data_dir).line_archive()))
 
 
 def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

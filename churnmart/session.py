@@ -2,33 +2,59 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache, wraps
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these, so the library also runs in a session that lacks them.
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile a longer method, so such a stage is faster in separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Micro-batches and restarted streams run the same plans again, and can reuse their code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "churnmart") -> SparkSession:
-    """Return a session for the command line. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """Return a session in UTC. Master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Remember the expressions that ``build`` returns, for as long as their Spark context lives.
+
+    An expression over all 21 columns takes a thousand calls into the JVM to put together.
+    """
+    remembered = cache(lambda context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return recall
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +76,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, label: str) -> str:
     """Return an unused path in the shared folder, for a run that was given no output root."""
-    return f"{shared_folder(spark)}/churnmart/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/churnmart/{label}-{uuid.uuid4().hex}"
+    logger.info("working in %s", path)
+    return path
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -69,13 +97,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame, by: str) -> DataFrame:
-    """Give every core a share of a table stored in few splits. A large one is left alone.
-
-    ``by`` is a column in which no value is common.
-    """
+def spread(frame: DataFrame) -> DataFrame:
+    """Give every core a share of a table stored in few splits. A large one is left alone."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, by) if frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from churnmart.operators.cleaning import normalize_columns
-from churnmart.operators.csv_lines import extract_from_lines, file_headers, with_layout
+from churnmart.operators.csv_lines import extract_from_lines, file_headers, parse_lines, with_layout
+from churnmart.operators.dedup import keep_first
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import number_rows, running_total
 from churnmart.operators.sizing import Measured, checkpoint_measured
@@ -36,7 +37,7 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     Returns ``src_pos, file_name, line_no, raw_line, defect`` and the 21 raw columns. See
     :func:`churnmart.operators.csv_lines.extract_from_lines`.
     """
-    return extract_from_lines(locate_lines(read_text(spark.read, path)))
+    return extract_from_lines(parse_text(read_text(spark.read, path)))
 
 
 def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -64,51 +65,44 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
     )
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give the lines of :func:`read_text` their place and their file's header layout.
+def parse_text(text: DataFrame) -> DataFrame:
+    """Parse the lines of :func:`read_text`, each by its file's header, and add their ``src_pos``.
 
-    Returns ``src_pos, file_name, line_no, raw_line, is_header, layout``. The scan counts lines
-    within each split; a summary with one row per split turns those counts into positions, so the
-    lines themselves are not sorted. The counts depend on how Spark happened to pack splits into
-    tasks, which is why they are checkpointed before they are used twice.
+    The scan counts lines within each split; a summary with one row per split turns those counts
+    into positions, so the lines are not shuffled. The counts depend on how Spark happened to pack
+    splits into tasks. They are therefore checkpointed, which also has each line parsed only once.
     """
-    counted = checkpoint(text.withColumn("serial", F.monotonically_increasing_id()))
+    counted = text.withColumn("serial", F.monotonically_increasing_id())
     opens_file = F.col("split_start") == 0
-    splits = _place_splits(
-        counted.groupBy(*_SPLIT).agg(
-            F.min("serial").alias("first_serial"),
-            F.max("serial").alias("last_serial"),
-            F.min_by(F.when(opens_file, F.col("raw_line")), "serial").alias("header"),
-        )
-    )
+    headers = keep_first(counted.where(opens_file), ["path"], ["serial"])
+    layouts = checkpoint_measured(with_layout(headers.selectExpr("path", "raw_line AS header")))
+    parsed = checkpoint(parse_lines(lookup(counted, layouts, ["path"], spread_by="split_start")))
+
     lines_after = F.col("last_serial") - F.col("serial")
     is_header = opens_file & (F.col("serial") == F.col("first_serial"))
-    return lookup(counted, splits, _SPLIT, spread_by="serial").select(
+    return lookup(parsed, _place_splits(parsed), _SPLIT, spread_by="split_start").select(
         (F.col("last_src_pos") - lines_after).alias("src_pos"),
         "file_name",
         F.when(is_header, 1).otherwise(F.col("last_line_no") - lines_after).alias("line_no"),
-        "raw_line",
         is_header.alias("is_header"),
-        "layout",
+        *parsed.drop(*_SPLIT, "serial").columns,
     )
 
 
-def _place_splits(splits: DataFrame) -> Measured:
-    """Add each split's delivery name, header layout, and the positions of its last line."""
+def _place_splits(counted: DataFrame) -> Measured:
+    """Per split: its delivery's name, its first and last count, and its last line's positions."""
     lines = F.col("last_serial") - F.col("first_serial") + 1
     data_lines = lines - (F.col("split_start") == 0).cast("int")
     so_far = Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER)
     piece = F.regexp_extract("path", r"/piece=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
-    placed = checkpoint_measured(
-        splits.withColumns({"file_name": _delivery_name(), "piece": piece}).withColumns(
-            {
-                "header": F.last("header", ignorenulls=True).over(so_far),
-                "last_line_no": F.sum(data_lines).over(so_far) + 1,
-            }
-        )
+    splits = checkpoint_measured(
+        counted.groupBy(*_SPLIT)
+        .agg(F.min("serial").alias("first_serial"), F.max("serial").alias("last_serial"))
+        .withColumns({"file_name": _delivery_name(), "piece": piece})
+        .withColumn("last_line_no", F.sum(data_lines).over(so_far) + 1)
     )
-    numbered = running_total(placed, [], ["file_name", *_SPLIT_ORDER], lines, "last_src_pos")
-    return checkpoint_measured(with_layout(numbered))
+    placed = running_total(splits, [], ["file_name", *_SPLIT_ORDER], lines, "last_src_pos")
+    return Measured(placed, splits.size_bytes)
 
 
 def _delivery_name() -> Column:

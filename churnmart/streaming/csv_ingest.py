@@ -11,14 +11,17 @@ from pyspark.sql.streaming import DataStreamReader
 from churnmart.operators.cleaning import clean_sound
 from churnmart.operators.csv_lines import extract_from_lines
 from churnmart.operators.screening import mark_unsound
-from churnmart.schema import CUSTOMER_TYPES, LINE_ARCHIVE, Table
+from churnmart.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES, LINE_ARCHIVE, Table
 from churnmart.session import run_together
-from churnmart.sources.csv_files import locate_lines, read_text
+from churnmart.sources.csv_files import parse_text, read_text
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.job import StreamJob, append_once
 
 RECORDS = Table("ingested_records", {"file_name": "string", **CUSTOMER_TYPES})
-REJECTED_LINES = Table("rejected_lines", {**LINE_ARCHIVE.types, "reject_reason": "string"})
+REJECTED_LINES = Table(
+    "rejected_lines",
+    {**LINE_ARCHIVE.types, **dict.fromkeys(CUSTOMER_COLUMNS, "string"), "reject_reason": "string"},
+)
 
 
 class CsvIngest(StreamJob):
@@ -36,7 +39,7 @@ class CsvIngest(StreamJob):
         return read_text(reader, landing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = mark_unsound(extract_from_lines(locate_lines(batch)))
+        lines = mark_unsound(extract_from_lines(parse_text(batch)))
         is_rejected = F.isnotnull("reject_reason")
         sound, rejected = lines.where(~is_rejected), lines.where(is_rejected)
         run_together(

@@ -11,8 +11,6 @@ from churnmart.operators.cleaning import normalize_columns
 from churnmart.schema import FEED
 from churnmart.sources.publishing import PublishedTable
 
-MAX_BYTES_PER_BATCH = 64 * 1024**3
-
 
 class StreamJob(ABC):
     """Follows a landing folder and maintains tables under ``root``, where its progress is kept too.
@@ -30,12 +28,10 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. The job stops when idle, unless ``every`` says how often to look again.
 
-        A backlog is worked off in batches of ``max_files_per_batch`` files or, by default,
-        ``MAX_BYTES_PER_BATCH`` bytes.
+        A batch takes all waiting files unless ``max_files_per_batch`` limits it. Prefer large
+        batches for the jobs that consult stored messages, since each batch scans those once.
         """
-        limit = {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-        if max_files_per_batch:
-            limit = {"maxFilesPerTrigger": max_files_per_batch}
+        limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # By default Spark would skip a file that is a week older than the newest one it has seen.
         reader = self.spark.readStream.options(

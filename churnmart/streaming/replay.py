@@ -21,7 +21,7 @@ def replay_feed(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES
     day = F.unix_date(received_day())
     first, last = (bound or 0 for bound in archive.agg(F.min(day), F.max(day)).first())
     delivery = F.floor((day - first) * deliveries / (last - first + 1))
-    grouped = spread(archive, "message_id").withColumn("delivery", delivery)
+    grouped = spread(archive).withColumn("delivery", delivery)
     grouped.write.parquet(f"{job.root}/pending", partitionBy="delivery")
     return _deliver(job)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnmart.models import queries
 from churnmart.models.boosting import BoostingSettings, train_boosted_model
+from churnmart.models.encoding import CODES
 from churnmart.models.explanations import explain
 from churnmart.models.training import split_by_time
 from churnmart.operators.timeline import latest_snapshot
@@ -26,7 +27,8 @@ KEY = ["as_of_date", "customer_id"]
 @pytest.fixture(scope="module")
 def model(awkward, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("boosting") / "model")
-    return train_boosted_model(*split_by_time(awkward.snapshots()), path, BoostingSettings(trees=4))
+    settings = BoostingSettings(trees=4, depth=3, min_leaf_share=0.01)
+    return train_boosted_model(*split_by_time(awkward.snapshots()), path, settings)
 
 
 @pytest.fixture(scope="module")
@@ -110,7 +112,7 @@ def test_shapley_values_are_the_mean_gain_over_all_orders_of_the_features(awkwar
         trees[row["treeID"]][row["nodeData"]["id"]] = row["nodeData"]
     rows = latest_snapshot(awkward.snapshots()).orderBy("customer_id").limit(3)
     expected = defaultdict(float)
-    coded = rows.select("customer_id", *map(model.encoding.code, FEATURES))
+    coded = model.encoding.encode(rows).select("customer_id", *CODES.values())
     for customer, *codes in coded.collect():
         for number, weight in enumerate(model.ensemble.treeWeights):
             nodes = trees[number]

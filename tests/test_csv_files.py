@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnmart.schema import LINE_ARCHIVE
 from churnmart.session import local_frame
@@ -57,8 +58,8 @@ def test_a_large_delivery_is_restored_in_pieces_and_read_as_one(spark, tmp_path)
     lines = [("big 100%.csv", n, line) for n, line in enumerate(csv_lines(customers("c", 60)), 1)]
     restore_files(local_frame(spark, lines, LINE_ARCHIVE.ddl), tmp_path / "csv", lines_per_piece=5)
     assert len(list(tmp_path.glob("csv/*/piece=*"))) == 13
-    extract = read_extract(spark, tmp_path / "csv")
-    assert rows_of(extract, "file_name", "line_no", "raw_line") == lines[1:]
+    extract = read_extract(spark, tmp_path / "csv").withColumn("line", F.concat_ws(",", *HEADER))
+    assert rows_of(extract, "file_name", "line_no", "line") == lines[1:]
 
 
 def test_quoted_line_breaks_are_read_on_request(spark, tmp_path):

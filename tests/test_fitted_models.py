@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from churnmart.models import queries
+from churnmart.models.encoding import CODES, Encoding
 from churnmart.models.hazards import INDICATORS, TERMS, hazard_ratios
 from churnmart.models.lifetime_value import plan_values
 from churnmart.models.logistic import PENALTIES, LogisticModel, fit_logistic
@@ -22,7 +23,7 @@ from churnmart.schema import (
     REQUIRED_CATEGORIES,
     SNAPSHOT,
 )
-from tests.support import assert_same_rows, frame, rows_of, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, stored_rows, wide_row
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -71,6 +72,15 @@ def test_the_solver_for_many_terms_finds_the_same_weights(awkward):
     assert many.weights == pytest.approx(few.weights, abs=1e-5)
 
 
+def test_a_feature_with_very_many_values_is_encoded_like_any_other(spark):
+    rows = [wide_row(f"{n:03}", contract=f"plan {n:03}", senior_citizen=n) for n in range(100, 300)]
+    encoding = Encoding.fit(frame(spark, SNAPSHOT, rows))
+    strangers = [wide_row(None, contract=None, senior_citizen=None), wide_row("", contract="new")]
+    coded = encoding.encode(frame(spark, SNAPSHOT, rows + strangers))
+    codes = rows_of(coded, "customer_id", CODES["contract"], CODES["senior_citizen"])
+    assert [row[1:] for row in codes] == [(place, place) for place in (0, *range(201))]
+
+
 def test_a_saved_logistic_model_scores_as_it_was_fitted(spark, awkward, tmp_path):
     training = labelled(awkward.snapshots())
     (model,) = fit_logistic(training, [0.01])
