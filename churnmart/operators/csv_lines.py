@@ -50,16 +50,12 @@ def with_layout(headers: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(archive: DataFrame) -> DataFrame:
-    """``file_name, header_no, header``: each file's first line in a table of archived lines."""
-    return archive.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"), F.min_by("raw_line", "line_no").alias("header")
-    )
-
-
 def parse_archive(archive: DataFrame) -> DataFrame:
     """The parsed lines of a table of ``file_name, line_no, raw_line``."""
-    layouts = checkpoint_measured(with_layout(file_headers(archive)))
+    headers = archive.groupBy("file_name").agg(
+        F.min("line_no").alias("header_no"), F.min_by("raw_line", "line_no").alias("header")
+    )
+    layouts = checkpoint_measured(with_layout(headers))
     return (
         parse_lines(lookup(archive, layouts, ["file_name"], spread_by="line_no"))
         .withColumn("is_header", F.col("line_no") == F.col("header_no"))

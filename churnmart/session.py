@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -97,10 +97,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a table stored in few splits. A large one is left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+def spread(frame: DataFrame, *by: Column, waves: int = 1) -> DataFrame:
+    """Deal a scan's rows out evenly, unless it has ``waves`` tasks for every core already."""
+    cores, tasks = frame.sparkSession.sparkContext.defaultParallelism, frame.rdd.getNumPartitions()
+    return frame.repartition(max(cores, tasks), *by) if tasks < waves * cores else frame
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

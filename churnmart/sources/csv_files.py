@@ -1,7 +1,7 @@
 """Reading CSV deliveries in file order, and restoring archived lines to files.
 
-A delivery is either a plain file or, when it is too large for one task to write, a folder
-``file_name=<name>/piece=<n>/`` of complete CSV files that each repeat the header. Deliveries are
+A delivery is either a plain file or, so that no task has to write a huge one alone, a folder
+``file_name=<name>/`` whose numbered ``part-`` files are its consecutive pieces. Deliveries are
 taken in order of their names. Large files are read in parallel splits.
 """
 
@@ -9,23 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from churnmart.operators.cleaning import normalize_columns
-from churnmart.operators.csv_lines import extract_from_lines, file_headers, parse_lines, with_layout
+from churnmart.operators.csv_lines import extract_from_lines, parse_lines, with_layout
 from churnmart.operators.dedup import keep_first
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import number_rows, running_total
 from churnmart.operators.sizing import Measured, checkpoint_measured
 from churnmart.schema import CUSTOMER_COLUMNS
-from churnmart.session import checkpoint
-
-LINES_PER_PIECE = 200_000
+from churnmart.session import checkpoint, spread
 
+_LINES_PER_RUN = 1000
 _SPLIT = ("path", "split_start")
-_SPLIT_ORDER = ("piece", *_SPLIT)
+_PIECE_PATH = r"(/file_name=([^/]+))/part-([0-9]+)[^/]*\z"
 
 # What Spark calls the partition folder of an empty value.
 _NAMELESS_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -69,42 +68,70 @@ def parse_text(text: DataFrame) -> DataFrame:
     """Parse the lines of :func:`read_text`, each by its file's header, and add their ``src_pos``.
 
     The scan counts lines within each split; a summary with one row per split turns those counts
-    into positions, so the lines are not shuffled. The counts depend on how Spark happened to pack
+    into positions, so the lines are never sorted. The counts depend on how Spark happened to pack
     splits into tasks. They are therefore checkpointed, which also has each line parsed only once.
     """
     counted = text.withColumn("serial", F.monotonically_increasing_id())
-    opens_file = F.col("split_start") == 0
-    headers = keep_first(counted.where(opens_file), ["path"], ["serial"])
-    layouts = checkpoint_measured(with_layout(headers.selectExpr("path", "raw_line AS header")))
-    parsed = checkpoint(parse_lines(lookup(counted, layouts, ["path"], spread_by="split_start")))
-
+    # Spark packs the largest files together. Only many waves of tasks would even that out.
+    lines = spread(counted, F.expr(f"serial DIV {_LINES_PER_RUN}"), waves=3)
+    parsed = checkpoint(parse_lines(lookup(lines, _layouts(counted), ["path"], "split_start")))
     lines_after = F.col("last_serial") - F.col("serial")
-    is_header = opens_file & (F.col("serial") == F.col("first_serial"))
-    return lookup(parsed, _place_splits(parsed), _SPLIT, spread_by="split_start").select(
+    line_no = F.col("last_line_no") - lines_after
+    return lookup(parsed, _place_splits(parsed), _SPLIT, spread_by="serial").select(
         (F.col("last_src_pos") - lines_after).alias("src_pos"),
         "file_name",
-        F.when(is_header, 1).otherwise(F.col("last_line_no") - lines_after).alias("line_no"),
-        is_header.alias("is_header"),
+        line_no.alias("line_no"),
+        (line_no == 1).alias("is_header"),
         *parsed.drop(*_SPLIT, "serial").columns,
     )
 
 
+def restore_files(archive: DataFrame, path: str, group_by: Sequence[str] = ()) -> None:
+    """Write a table of ``file_name, line_no, raw_line`` back out as CSV deliveries under ``path``.
+
+    Every task writes an equal range of the lines, however unequal the deliveries are. ``group_by``
+    names columns, constant within a delivery, that become parent folders.
+    """
+    folders = [*group_by, "file_name"]
+    (
+        archive.repartitionByRange(*folders, "line_no")
+        .sortWithinPartitions(*folders, "line_no")
+        .drop("line_no")
+        .write.partitionBy(*folders)
+        .text(str(path))
+    )
+
+
+def _layouts(counted: DataFrame) -> Measured:
+    """Per ``path``: the ``layout`` of its delivery's first line."""
+    first_lines = keep_first(counted.where("split_start = 0"), ["path"], ["serial"])
+    header = F.first("raw_line").over(_through_delivery()).alias("header")
+    return checkpoint_measured(with_layout(first_lines.select("path", header)))
+
+
 def _place_splits(counted: DataFrame) -> Measured:
-    """Per split: its delivery's name, its first and last count, and its last line's positions."""
-    lines = F.col("last_serial") - F.col("first_serial") + 1
-    data_lines = lines - (F.col("split_start") == 0).cast("int")
-    so_far = Window.partitionBy("file_name").orderBy(*_SPLIT_ORDER)
-    piece = F.regexp_extract("path", r"/piece=(-?[0-9]+)/[^/]*$", 1).try_cast("bigint")
+    """Per split: its delivery's name, and the count and positions of its last line."""
     splits = checkpoint_measured(
         counted.groupBy(*_SPLIT)
-        .agg(F.min("serial").alias("first_serial"), F.max("serial").alias("last_serial"))
-        .withColumns({"file_name": _delivery_name(), "piece": piece})
-        .withColumn("last_line_no", F.sum(data_lines).over(so_far) + 1)
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .withColumns({"file_name": _delivery_name(), "piece": _piece()})
+        .withColumn("last_line_no", F.sum("lines").over(_through_delivery()))
     )
-    placed = running_total(splits, [], ["file_name", *_SPLIT_ORDER], lines, "last_src_pos")
+    order = ["file_name", "piece", *_SPLIT]
+    placed = running_total(splits, [], order, F.col("lines"), "last_src_pos")
     return Measured(placed, splits.size_bytes)
 
 
+def _through_delivery() -> WindowSpec:
+    """A delivery's splits, in order."""
+    delivery = F.regexp_replace("path", _PIECE_PATH, "$1")
+    return Window.partitionBy(delivery).orderBy(_piece(), *_SPLIT)
+
+
+def _piece() -> Column:
+    return F.regexp_extract("path", _PIECE_PATH, 3).try_cast("bigint")
+
+
 def _delivery_name() -> Column:
     """The name in a ``file_name=`` folder, or else the file's own name."""
 
@@ -112,40 +139,9 @@ def _delivery_name() -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescape(F.col("path"))
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/piece=[^/]+/[^/]*\z", 1)
+    folder = F.regexp_extract(path, _PIECE_PATH, 2)
     return (
         F.when(folder == "", F.substring_index(path, "/", -1))
         .when(folder == _NAMELESS_FOLDER, "")
         .otherwise(unescape(folder))
     )
-
-
-def restore_files(
-    archive: DataFrame,
-    path: str,
-    group_by: Sequence[str] = (),
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> None:
-    """Write a table of ``file_name, line_no, raw_line`` back out as CSV deliveries under ``path``.
-
-    No task writes more than ``lines_per_piece`` lines of one delivery into a file, however large
-    the delivery is. ``group_by`` names columns, constant within a delivery, that become parent
-    folders.
-    """
-    folders = [*group_by, "file_name", "piece"]
-    lines = archive.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece}"))
-    repeated_headers = (
-        lines.groupBy(*folders)
-        .agg(F.min("line_no").alias("first_no"))
-        .join(file_headers(archive), "file_name")
-        .where("first_no > header_no")
-        .selectExpr(*folders, "header_no AS line_no", "header AS raw_line")
-    )
-    (
-        lines.unionByName(repeated_headers)
-        .repartition(*folders)
-        .sortWithinPartitions(*folders, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*folders)
-        .text(str(path))
-    )

@@ -27,7 +27,8 @@ REJECTED_LINES = Table(
 class CsvIngest(StreamJob):
     """Appends every sound record, cleaned, exactly once; bad lines and files go to a quarantine.
 
-    Files must appear in the landing folder whole. Each is read by its own header.
+    Files must appear in the landing folder whole. Each is read by its own header. Do not limit the
+    files per batch if deliveries come in pieces, since only the first piece has the header.
     """
 
     def __init__(self, spark: SparkSession, root: str):

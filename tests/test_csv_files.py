@@ -33,6 +33,14 @@ def test_file_order_survives_many_splits(spark, tmp_path):
     assert [row[1:] for row in read] == expected
 
 
+def test_files_of_one_name_in_two_folders_each_have_their_own_header(spark, tmp_path):
+    write_csv(tmp_path / "north" / "x.csv", csv_lines([raw_customer("n")]))
+    reordered = dict(reversed(HEADER.items()))
+    write_csv(tmp_path / "south" / "x.csv", csv_lines([raw_customer("s")], reordered))
+    read = rows_of(read_extract(spark, tmp_path), "src_pos", "line_no", "customer_id")
+    assert read == [(2, 2, "n"), (4, 2, "s")]
+
+
 def test_windows_exports_and_compressed_files_are_read(spark, tmp_path):
     header, line = csv_lines([raw_customer("007", streaming_movies="last")])
     write_csv(tmp_path / "windows.csv", ["﻿" + header, line], line_break="\r\n")
@@ -56,8 +64,11 @@ def test_a_damaged_line_or_file_spoils_nothing_else(spark, tmp_path):
 
 def test_a_large_delivery_is_restored_in_pieces_and_read_as_one(spark, tmp_path):
     lines = [("big 100%.csv", n, line) for n, line in enumerate(csv_lines(customers("c", 60)), 1)]
-    restore_files(local_frame(spark, lines, LINE_ARCHIVE.ddl), tmp_path / "csv", lines_per_piece=5)
-    assert len(list(tmp_path.glob("csv/*/piece=*"))) == 13
+    sparse = [(name, 2**line_no, line) for name, line_no, line in reversed(lines)]
+    many_tasks = {"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_tasks):
+        restore_files(local_frame(spark, sparse, LINE_ARCHIVE.ddl), tmp_path / "csv")
+    assert len(list(tmp_path.glob("csv/*/part-*"))) == 13
     extract = read_extract(spark, tmp_path / "csv").withColumn("line", F.concat_ws(",", *HEADER))
     assert rows_of(extract, "file_name", "line_no", "line") == lines[1:]
 
