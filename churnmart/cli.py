@@ -51,12 +51,16 @@ _ARGUMENTS = {
     "landing": {"help": "the folder in which deliveries appear"},
     "output": {"help": "the folder for what the job stores"},
     "job": {"choices": STREAM_JOBS},
-    "statement": {"help": "a query that names the seven tables without a namespace"},
+    "statement": {"help": "a query over the seven tables and quarantine, without namespaces"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "tables": {"help": "a folder with one <table>.parquet for each input table"},
     "url": {"help": "a JDBC URL; the login comes from JDBC_USER and JDBC_PASSWORD"},
     "--as-of": {"help": "YYYY-MM-DD; by default AS_OF_DATE, or else today"},
-    "--strict": {"action": "store_true", "help": "refuse the whole extract for one bad row"},
+    "--tolerance": {
+        "type": float,
+        "default": 0.1,
+        "help": "the share of rows that may be quarantined, %(default)s by default; 0 is strict",
+    },
     "--multi-line": {"action": "store_true", "help": "quoted fields may contain line breaks"},
     "--merge": {"action": "store_true", "help": "keep other customers and all surrogate keys"},
     "--run-id": {"help": "a restart under the same name skips the steps that were finished"},
@@ -68,14 +72,14 @@ _ARGUMENTS = {
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into the warehouse, then store its feature snapshot."""
     as_of = _as_of(spark, args)
-    run_pipeline(spark, _extract(spark, args), args.root, as_of, args.strict, args.run_id)
+    run_pipeline(spark, _extract(spark, args), args.root, as_of, args.tolerance, args.run_id)
 
 
 def load_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into the warehouse."""
     warehouse, _ = open_stores(spark, args.root)
     job = load.upsert if args.merge else load.full_reload
-    job(warehouse, _extract(spark, args), args.strict)
+    job(warehouse, _extract(spark, args), args.tolerance)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,7 +142,7 @@ def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer a SQL query from the warehouse and the feature store as now published."""
     warehouse, store = open_stores(spark, args.root)
-    tables = {**warehouse.read(), SNAPSHOT.name: store.read()}
+    tables = {**warehouse.read(), SNAPSHOT.name: store.read(), "quarantine": warehouse.quarantine()}
     _deliver(query_scan(spark, args.statement, tables), args)
 
 
@@ -155,8 +159,8 @@ def leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "run": (run, "csv root --as-of --strict --multi-line --run-id"),
-    "load": (load_extract, "csv root --strict --multi-line --merge"),
+    "run": (run, "csv root --as-of --tolerance --multi-line --run-id"),
+    "load": (load_extract, "csv root --tolerance --multi-line --merge"),
     "snapshot": (snapshot, "root --as-of"),
     "gate": (gate, "csv --save"),
     "backfill": (backfill, "feed root --run-id"),

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.functions.dates import resolve_as_of
-from churnmart.plans.load import full_reload
+from churnmart.plans.load import LENIENT, full_reload
 from churnmart.plans.snapshots import build_snapshot
 from churnmart.progress import StepListener, log_step
 from churnmart.schema import FACT
@@ -37,7 +37,7 @@ def run_pipeline(
     source: str | DataFrame,
     root: str,
     as_of: str | date | None = None,
-    strict: bool = False,
+    tolerance: float = LENIENT,
     run_id: str | None = None,
     on_step: StepListener = log_step,
 ) -> RunReport:
@@ -48,7 +48,7 @@ def run_pipeline(
 
     Args:
         source: a path to CSV files, or an extract that is already split into fields.
-        strict: refuse the whole extract for one bad row, instead of quarantining that row.
+        tolerance: the share of the rows that may be quarantined before the extract is refused.
         run_id: names the run across restarts. A restart skips the load if the warehouse in force is
             the one that this run published.
     """
@@ -59,7 +59,7 @@ def run_pipeline(
         loaded_rows = warehouse.table(FACT).count()
     else:
         extract = source if isinstance(source, DataFrame) else read_extract(spark, source)
-        loaded = full_reload(warehouse, extract, strict, {"run_id": run_id}, on_step)
+        loaded = full_reload(warehouse, extract, tolerance, {"run_id": run_id}, on_step)
         loaded_rows = loaded.accepted_rows
     snapshot = build_snapshot(warehouse.read(), store, day, on_step)
     return RunReport(day, loaded_rows, snapshot.rows)

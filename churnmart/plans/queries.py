@@ -129,7 +129,7 @@ def warehouse_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for attempt, offer in enumerate([extract, checkpoint(first_sound_rows(extract))], start=1):
         try:
-            loaded = load.full_reload(warehouse, offer, strict=True)
+            loaded = load.full_reload(warehouse, offer, load.STRICT)
             found = Inspection(loaded.accepted_rows, 0, 0, {})
         except load.ExtractRefusedError as refusal:
             found = refusal.inspection

@@ -7,22 +7,26 @@ import pytest
 from pyspark.sql import SparkSession
 
 from churnmart.operators.sizing import SMALL_TABLE_SETTING
+from churnmart.session import RECOMMENDED_SETTINGS
 from churnmart.sources.dataset import Dataset
 from tests.awkward_data import awkward_tables
 from tests.support import settings, write_tables
 
+# Test jobs are too short to repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("churnmart-tests")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -9,7 +9,7 @@ import pytest
 from churnmart.cli import main
 from churnmart.models.scorecard import SCORES
 from churnmart.plans.pipeline import open_stores
-from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT
+from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT, STAR_TABLES
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.customers import ChurnTotals
 from tests.support import csv_lines, feed_row, raw_customer, rows_of, write_csv, write_parquet
@@ -29,7 +29,7 @@ def delivery(folder, *customers: str, **changes: str) -> str:
 def test_two_months_of_operation(spark, tmp_path, monkeypatch, capsys):
     root = tmp_path / "root"
     monkeypatch.setenv("AS_OF_DATE", "2025-01-31")
-    assert cli("run", delivery(tmp_path, "a", "b"), root, "--strict") == 0
+    assert cli("run", delivery(tmp_path, "a", "b"), root, "--tolerance", 0) == 0
     assert cli("load", delivery(tmp_path, "b", "c", churn="Yes"), root, "--merge") == 0
     assert cli("snapshot", root, "--as-of", "2025-02-28") == 0
 
@@ -39,15 +39,26 @@ def test_two_months_of_operation(spark, tmp_path, monkeypatch, capsys):
     assert rows_of(saved) == [(date(2025, 1, 31), 2, 0), (date(2025, 2, 28), 3, 2)]
 
     assert cli("leftovers", root) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 6
+    leftovers = capsys.readouterr().out.splitlines()
+    assert len(leftovers) == len(STAR_TABLES) + 2
+    warehouse, store = open_stores(spark, root)
+    in_use = [path for t in (*warehouse.read().values(), store.read()) for path in t.inputFiles()]
+    assert not any(folder in path for folder in leftovers for path in in_use)
 
 
 def test_a_refused_load_ends_with_an_error_and_no_snapshot(tmp_path, caplog):
-    assert cli("run", delivery(tmp_path, "a", "a"), tmp_path / "root", "--strict") == 1
+    assert cli("run", delivery(tmp_path, "a", "a"), tmp_path / "root", "--tolerance", 0) == 1
     assert "primary key (customer_id)" in caplog.text
     assert not (tmp_path / "root").exists()
 
 
+def test_a_delivery_of_unusable_files_does_not_empty_the_warehouse(spark, tmp_path, caplog):
+    lines = [line.replace("TotalCharges", "Total") for line in csv_lines([raw_customer("a")])]
+    assert cli("run", write_csv(tmp_path / "renamed.csv", lines), tmp_path / "root") == 1
+    assert "2 of 2 rows cannot be loaded" in caplog.text
+    assert all(store.log.current().version == 0 for store in open_stores(spark, tmp_path / "root"))
+
+
 def test_a_malformed_date_fails_before_anything_changes(tmp_path):
     assert cli("run", delivery(tmp_path, "a"), tmp_path / "root", "--as-of", "tomorrow") == 1
     assert not (tmp_path / "root").exists()
