@@ -106,12 +106,19 @@ def train_boosted_model(
 
 
 def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    """Add ``features``, marking the categorical entries so that trees split them as sets."""
+    """Add ``features``, marking the categorical entries so that trees split them as sets.
+
+    MLlib heeds the mark only on doubles, and refuses more categories than it has training rows.
+    """
     nominal = {
-        name: {"ml_attr": {"type": "nominal", "num_vals": max(len(values) + 1, 2)}}
+        name: {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
         for name, values in encoding.categories.items()
+        if 0 < len(values) < encoding.rows
     }
-    marked = [F.col(code).alias(code, metadata=nominal.get(name)) for name, code in CODES.items()]
+    marked = [
+        F.col(code).cast("double").alias(code, metadata=nominal.get(name))
+        for name, code in CODES.items()
+    ]
     assembler = VectorAssembler(inputCols=[*CODES.values()], outputCol="features")
     return assembler.transform(encoding.encode(rows).select(*rows.columns, *marked))
 

@@ -81,6 +81,19 @@ def test_risk_depends_on_the_features_alone(spark, model):
     assert all(0 < risk < 1 for risk in risks.values())
 
 
+def test_one_split_can_single_out_any_set_of_categories(spark, tmp_path):
+    plans = [wide_row(f"{n}", contract=f"plan {n % 4}", churn=n % 2) for n in range(8)]
+    rows = frame(spark, SNAPSHOT, plans)
+    stump = train_boosted_model(rows, rows, str(tmp_path), BoostingSettings(trees=1, depth=1))
+    assert stump.card["held_out_metrics"]["auc"] == 1
+
+
+def test_two_rows_are_enough_to_train(spark, tmp_path):
+    rows = frame(spark, SNAPSHOT, [wide_row("a"), wide_row("b", contract="One year", churn=1)])
+    stump = train_boosted_model(rows, rows, str(tmp_path), BoostingSettings(trees=1, depth=1))
+    assert stump.card["held_out_metrics"]["auc"] == 1
+
+
 def test_the_saved_card_has_settings_and_held_out_metrics(model):
     assert model.card["settings"]["trees"] == 4
     assert 0 <= model.card["held_out_metrics"]["auc"] <= 1
