@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite_or_zero
@@ -110,9 +110,5 @@ def transitions(snapshots: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("transitions"))
     )
-    totals = counts.groupBy(F.col("from_contract").alias("origin")).agg(
-        F.sum("transitions").alias("leaving")
-    )
-    return counts.join(totals, F.col("from_contract").eqNullSafe(F.col("origin"))).select(
-        *counts.columns, (F.col("transitions") / F.col("leaving")).alias("share")
-    )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_contract"))
+    return counts.withColumn("share", F.col("transitions") / leaving)

@@ -22,6 +22,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 _FREQUENCY_ERROR = 0.1
 
+# Merging frequency counters is slow, so the tasks' sketches first meet in this many groups.
+_MERGERS = 128
+
 MONTH_SKETCHES = Table(
     "monthly_customer_sketches", {"month": "date", "row_count": "bigint", "sketch": "binary"}
 )
@@ -117,12 +120,18 @@ def frequent_values(feed: DataFrame, min_percent: float = 1) -> DataFrame:
     # Null takes one of the places. The sketch's error is under 3.5 / counters of all rows.
     places = math.ceil(1 / least_share) + 1
     counters = math.ceil(3.5 / (_FREQUENCY_ERROR * min_percent / 100))
-    summary = feed.selectExpr(
-        "count(*) AS total_rows",
-        *(f"approx_top_k({name}, {places}, {counters}) AS {name}" for name in CUSTOMER_COLUMNS),
-    )
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}")
+        for name in CUSTOMER_COLUMNS
+    ]
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {places})")
     return (
-        summary.unpivot("total_rows", None, "column_name", "top")
+        feed.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", CUSTOMER_COLUMNS, "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), top.alias("top"))
         .select("column_name", F.inline("top").alias("raw_value", "estimated_rows"), "total_rows")
         .where(~is_missing("raw_value"))
         .where(F.col("estimated_rows") >= least_share * F.col("total_rows"))

@@ -97,8 +97,11 @@ def backfill(
 def restate(store: FeatureStore, late_feed: DataFrame) -> DataFrame:
     """Merge messages that arrived after their snapshots were published, and report the effect.
 
-    Only dates with a sound late message are rewritten. Returns one row per date and customer that
-    was added or changed, with the winning ``message_id`` and the label and charge before and after.
+    Only dates with a sound late message are rewritten. Snapshots do not record arrival times, so
+    ``late_feed`` must not leave out messages newer than its own that were merged before.
+
+    Returns one row per date and customer that was added or changed, with the winning
+    ``message_id`` and the label and charge before and after.
     """
     updates = checkpoint(snapshots_from_feed(late_feed))
     published = store.read(Timeline.of(updates).dates)

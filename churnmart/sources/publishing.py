@@ -28,6 +28,7 @@ from churnmart.session import new_workspace
 from churnmart.sources.files import Folder
 
 WHOLE_TABLE = "all"
+MAX_FOLDERS_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -182,6 +183,15 @@ class PublishedTable:
         grown = {part: [*base.parts.get(part, ()), new] for part, new in staged.folders.items()}
         self.log.publish(base, grown, notes)
 
+    def compact(self, max_folders: int = MAX_FOLDERS_PER_PART) -> None:
+        """Where appends have given a part too many folders, rewrite the smaller half as one."""
+        for part, folders in self.log.current().parts.items():
+            if len(folders) > max_folders:
+                by_size = sorted(folders, key=self.files.folder.size, reverse=True)
+                large, small = by_size[: max_folders // 2], by_size[max_folders // 2 :]
+                merged = self.stage(self.files.read(small).hint("rebalance"))
+                self.log.publish(self.log.current(), {part: [*large, *merged.folders.values()]})
+
     def write(self, frame: DataFrame, clear: Iterable[date | str] = ()) -> DataFrame:
         """Stage and replace in one step, and return the written rows as read back."""
         staged = self.stage(frame)

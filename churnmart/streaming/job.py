@@ -71,3 +71,4 @@ def append_once(table: PublishedTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch's rows unless that has been done. Rows and batch id are published together."""
     if not has_applied(table, batch_id):
         table.append(table.stage(rows), notes={"batch_id": batch_id})
+        table.compact()

@@ -46,3 +46,4 @@ class MessageLog:
     def publish(self, staged: Staged) -> None:
         if staged.rows:
             self._stored.append(staged)
+            self._stored.compact()

@@ -25,13 +25,16 @@ USUAL = {name: ["Yes", "No"] for name in schema.CATEGORICAL_FEATURES} | {
     "internet_service": ["DSL", "Fiber optic"],
     **{name: ["No"] for name in schema.SERVICE_FLAGS[:4]},
 }
-ODD_TEXT = ["YES", " Yes", "yes ", "Yes​", " NA", "a|b", "it's", "back\\", '"', "É", "é", " "]
+ODD_TEXT = [
+    *("YES", " Yes", "yes\u00a0", "Yes\u200b", " NA"),
+    *("a|b", "it's", "back\\", '"', "É", "é", " "),
+]
 ODD_NUMBERS = [
-    *("0", "-0", "2.0", "+3.", ".5", "1e1", "1.2E+3", " 7\t", " 8\x1f", "-4", "2147483647"),
+    *("0", "-0", "2.0", "+3.", ".5", "1e1", "1.2E+3", " 7\t", "\u20038\x1f", "-4", "2147483647"),
     *("2147483648", "-2147483648", "inf", "-Infinity", "1e999", "NAN", " nan ", "12d", "0x1p3"),
-    *("1,234.5", "１２", "1_0", "1e", ".", "+", " ", " "),
+    *("1,234.5", "１２", "1_0", "1e", ".", "+", " ", "\u00a0"),
 ]
-LABELS = ["Yes", "No", "No", "No", " yes\t", "YES", " No", "1", "true", "Yes​", "yeſ"]
+LABELS = ["Yes", "No", "No", "No", " yes\t", "YES", "\u00a0No", "1", "true", "Yes\u200b", "yeſ"]
 ODD_AMOUNTS = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, -12.5, 900.0]
 SNAPSHOT_DATES = [date(2024, month, day) for month, day in ((1, 31), (3, 1), (4, 30), (5, 30))] + [
     date(2024, 9, 15),

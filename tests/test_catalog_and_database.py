@@ -23,6 +23,12 @@ def database(spark):
         yield embedded
 
 
+@pytest.mark.parametrize("table", catalog.CATALOG_TABLES.values(), ids=catalog.CATALOG_TABLES)
+def test_declared_layouts_are_those_of_the_stored_tables(spark, sample_dir, table):
+    stored = spark.read.parquet(f"{sample_dir}/{table.name}.parquet")
+    assert stored.dtypes == list(table.types.items())
+
+
 def test_bootstrapping_recreates_and_fills_the_seven_tables(spark, awkward_dir, empty_dir):
     for data_dir in (awkward_dir, empty_dir):
         connection, expected = duck(data_dir), []

@@ -43,7 +43,7 @@ def test_files_of_one_name_in_two_folders_each_have_their_own_header(spark, tmp_
 
 def test_windows_exports_and_compressed_files_are_read(spark, tmp_path):
     header, line = csv_lines([raw_customer("007", streaming_movies="last")])
-    write_csv(tmp_path / "windows.csv", ["﻿" + header, line], line_break="\r\n")
+    write_csv(tmp_path / "windows.csv", ["\ufeff" + header, line], line_break="\r\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"{header}\n{line}".encode()))
     read = rows_of(read_extract(spark, tmp_path), "defect", "customer_id", "streaming_movies")
     assert read == [(None, "007", "last")] * 2

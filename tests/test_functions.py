@@ -68,7 +68,7 @@ def test_numbers_are_parsed_as_python_parses_them(spark, texts):
 
 
 @few_batches
-@given(batches_of("yes", "YeS", "nan", "é", "​", "\x00", *WHITE_SPACE[::4]))
+@given(batches_of("yes", "YeS", "nan", "é", "\u200b", "\x00", *WHITE_SPACE[::4]))
 @example(LABELS + [f"{space}yes{space}" for space in WHITE_SPACE])
 def test_text_is_stripped_as_python_strips_it(spark, texts):
     stripped = [text.strip() for text in texts]

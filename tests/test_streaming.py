@@ -14,10 +14,11 @@ from churnmart.models.scorecard import current_scorecard
 from churnmart.schema import FEED, Table
 from churnmart.session import local_frame
 from churnmart.sources.keyed_table import KeyedTable
-from churnmart.sources.publishing import ManifestLog
+from churnmart.sources.publishing import ManifestLog, PublishedTable
 from churnmart.streaming.csv_ingest import CsvIngest
 from churnmart.streaming.customers import ChurnTotals, CustomerUpsert, PlanChanges, RiskScoring
 from churnmart.streaming.feed_health import QualityWindows
+from churnmart.streaming.job import append_once
 from tests.support import (
     Stop,
     assert_matches_sql,
@@ -116,6 +117,19 @@ def test_an_unsound_message_is_quarantined_once_and_displaces_nothing(spark, tmp
     assert faults == [(2, "contract,monthly_charges")]
 
 
+def test_compaction_keeps_the_rows_the_large_folders_and_the_progress(spark, tmp_path):
+    table = PublishedTable(spark, tmp_path, Table("numbers", {"id": "bigint"}))
+    append_once(table, spark.range(5, 20_000), batch_id=0)
+    large_files = set(table.read().inputFiles())
+    for number in range(5):
+        append_once(table, spark.range(number, number + 1), batch_id=number + 1)
+    table.compact(max_folders=3)
+    append_once(table, spark.range(4, 5), batch_id=5)
+    assert len(set(table.read().inputFiles()) - large_files) == 1
+    assert large_files < set(table.read().inputFiles())
+    assert rows_of(table.read()) == [(number,) for number in range(20_000)]
+
+
 def test_a_small_upsert_does_not_rewrite_a_large_table(spark, tmp_path):
     layout = Table("versions", {"id": "bigint", "version": "int"}, primary_key=("id",))
     table = KeyedTable(spark, tmp_path, layout, order=["version"])
