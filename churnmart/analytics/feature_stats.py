@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
-from churnmart.operators.columns import melt
+from churnmart.operators.columns import literal_array, melt
 from churnmart.operators.labels import has_churned, labelled
 from churnmart.operators.timeline import Timeline
 from churnmart.schema import FEATURES
@@ -75,20 +75,29 @@ def correlations(snapshots: DataFrame) -> DataFrame:
     """
     known = snapshots.select("as_of_date", *(finite(c).alias(c) for c in CORRELATED_COLUMNS))
     column_pairs = list(combinations(CORRELATED_COLUMNS, 2))
-    results = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), *_correlation(a, b))
-        for a, b in column_pairs
-    ]
-    per_date = known.groupBy("as_of_date").agg(F.array(*results).alias("results"))
-    return per_date.select("as_of_date", F.inline("results"))
+    points = ", ".join(
+        f"{number}, nvl2({b}, {a}, NULL), nvl2({a}, {b}, NULL)"
+        for number, (a, b) in enumerate(column_pairs)
+    )
+    names = literal_array(column_pairs, "array<string>")[F.col("pair")]
+    return (
+        known.selectExpr("as_of_date", f"stack({len(column_pairs)}, {points}) AS (pair, x, y)")
+        .groupBy("as_of_date", "pair")
+        .agg(
+            names[0].alias("column_a"),
+            names[1].alias("column_b"),
+            F.count("x").alias("pairs"),
+            _correlation("x", "y").alias("correlation"),
+        )
+        .drop("pair")
+    )
 
 
-def _correlation(a: str, b: str) -> list[Column]:
-    x, y = F.when(F.isnotnull(b), F.col(a)), F.when(F.isnotnull(a), F.col(b))
+def _correlation(x: str, y: str) -> Column:
+    """Aggregate: Pearson's r. Spark's own ``corr`` divides by zero if a column is constant."""
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    clamped = F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-    return [F.count(x).alias("pairs"), F.when(both_vary, clamped).alias("correlation")]
+    return F.when(both_vary, F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
 def _binned(rows: DataFrame, keep: str) -> DataFrame:

@@ -29,17 +29,25 @@ def plan_versions(snapshots: DataFrame) -> DataFrame:
     """A slowly changing dimension: one row per run of a customer's snapshots with the same plan.
 
     ``valid_to`` is exclusive, and null for the current version. An absence does not end a run. The
-    rows are shuffled once, by customer; the aggregation and both windows share that partitioning.
+    rows are shuffled once, by customer, and only the first row of each run is kept.
     """
     history = customer_history()
-    plan = F.struct(*PLAN_COLUMNS)
-    return (
-        snapshots.withColumn("is_change", ~plan.eqNullSafe(F.lag(plan).over(history)))
-        .withColumn("version_no", F.count_if("is_change").over(history).cast("int"))
-        .groupBy("customer_id", "version_no", *PLAN_COLUMNS)
-        .agg(F.min("as_of_date").alias("valid_from"), F.count("*").alias("snapshots"))
-        .withColumn("valid_to", F.lead("valid_from").over(customer_history("valid_from")))
-        .select(*PLAN_HISTORY.columns)
+    whole_history = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    plans = snapshots.select("customer_id", "as_of_date", F.struct(*PLAN_COLUMNS).alias("plan"))
+    run_starts = plans.select(
+        "*",
+        F.row_number().over(history).alias("place"),
+        F.count("*").over(whole_history).alias("places"),
+        F.lag("plan").over(history).alias("previous_plan"),
+    ).where("plan IS DISTINCT FROM previous_plan")
+    run_end = F.coalesce(F.lead("place").over(history), F.col("places") + 1)
+    return run_starts.select(
+        "customer_id",
+        F.row_number().over(history).alias("version_no"),
+        F.col("as_of_date").alias("valid_from"),
+        F.lead("as_of_date").over(history).alias("valid_to"),
+        "plan.*",
+        (run_end - F.col("place")).alias("snapshots"),
     )
 
 

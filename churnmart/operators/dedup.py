@@ -2,7 +2,7 @@
 
 Spark plans "rank 1 of a window" as a group limit that every task applies to its own rows before the
 shuffle. A key that holds a third of the table thus sends one row per task, as in an aggregation,
-and wide rows are about a third cheaper this way than with ``min_by``.
+and wide rows are cheaper this way than with ``min_by``.
 """
 
 from __future__ import annotations
