@@ -72,7 +72,8 @@ _ARGUMENTS = {
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into the warehouse, then store its feature snapshot."""
     as_of = _as_of(spark, args)
-    run_pipeline(spark, _extract(spark, args), args.root, as_of, args.tolerance, args.run_id)
+    source = _extract(spark, args) if args.multi_line else args.csv
+    run_pipeline(spark, source, args.root, as_of, args.tolerance, args.run_id)
 
 
 def load_extract(spark: SparkSession, args: argparse.Namespace) -> None:

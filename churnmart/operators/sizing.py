@@ -18,7 +18,7 @@ from churnmart.operators.columns import union_all
 from churnmart.session import checkpoint
 
 SMALL_TABLE_SETTING = "spark.churnmart.smallTableBytes"
-DEFAULT_SMALL_TABLE_BYTES = 32 * 1024 * 1024
+DEFAULT_SMALL_TABLE_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_ROW = 16
 _BYTES_PER_FIELD = 8

@@ -23,7 +23,7 @@ from churnmart.schema import CUSTOMER_COLUMNS
 from churnmart.session import checkpoint, spread
 
 _LINES_PER_RUN = 1000
-_SPLIT = ("path", "split_start")
+_SPLIT = ("file_no", "split_start")
 _PIECE_PATH = r"(/file_name=([^/]+))/part-([0-9]+)[^/]*\z"
 
 # What Spark calls the partition folder of an empty value.
@@ -72,16 +72,15 @@ def parse_text(text: DataFrame) -> DataFrame:
     splits into tasks. They are therefore checkpointed, which also has each line parsed only once.
     """
     counted = text.withColumn("serial", F.monotonically_increasing_id())
+    files = _list_files(counted)
     # Spark packs the largest files together. Only many waves of tasks would even that out.
     lines = spread(counted, F.expr(f"serial DIV {_LINES_PER_RUN}"), waves=3)
-    parsed = checkpoint(parse_lines(lookup(lines, _layouts(counted), ["path"], "split_start")))
-    lines_after = F.col("last_serial") - F.col("serial")
-    line_no = F.col("last_line_no") - lines_after
-    return lookup(parsed, _place_splits(parsed), _SPLIT, spread_by="serial").select(
-        (F.col("last_src_pos") - lines_after).alias("src_pos"),
-        "file_name",
-        line_no.alias("line_no"),
-        (line_no == 1).alias("is_header"),
+    described = lookup(lines, files, ["path"], spread_by="split_start").drop("path")
+    parsed = checkpoint(parse_lines(described))
+    return lookup(parsed, _split_offsets(parsed, files), _SPLIT, spread_by="serial").selectExpr(
+        "serial + to_src_pos AS src_pos",
+        "serial + to_line_no AS line_no",
+        "serial + to_line_no = 1 AS is_header",
         *parsed.drop(*_SPLIT, "serial").columns,
     )
 
@@ -102,30 +101,38 @@ def restore_files(archive: DataFrame, path: str, group_by: Sequence[str] = ()) -
     )
 
 
-def _layouts(counted: DataFrame) -> Measured:
-    """Per ``path``: the ``layout`` of its delivery's first line."""
-    first_lines = keep_first(counted.where("split_start = 0"), ["path"], ["serial"])
-    header = F.first("raw_line").over(_through_delivery()).alias("header")
-    return checkpoint_measured(with_layout(first_lines.select("path", header)))
+def _list_files(counted: DataFrame) -> Measured:
+    """Per ``path``: a ``file_no``, and its delivery's ``file_name`` and header ``layout``."""
+    files = keep_first(counted.where("split_start = 0"), ["path"], ["serial"]).select(
+        "path",
+        _delivery_name().alias("file_name"),
+        F.first("raw_line").over(_through_delivery()).alias("header"),
+    )
+    numbered = with_layout(files).withColumn("file_no", F.monotonically_increasing_id())
+    return checkpoint_measured(numbered)
+
 
+def _split_offsets(counted: DataFrame, files: Measured) -> Measured:
+    """Per split: what to add to a line's ``serial`` to get its ``line_no`` and its ``src_pos``.
 
-def _place_splits(counted: DataFrame) -> Measured:
-    """Per split: its delivery's name, and the count and positions of its last line."""
+    These are four numbers, so that a million splits can still be broadcast.
+    """
+    sizes = counted.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
     splits = checkpoint_measured(
-        counted.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-        .withColumns({"file_name": _delivery_name(), "piece": _piece()})
-        .withColumn("last_line_no", F.sum("lines").over(_through_delivery()))
+        sizes.join(files.frame.drop("layout"), "file_no")
+        .withColumn("piece", _piece())
+        .withColumn("to_line_no", F.sum("lines").over(_through_delivery()) - F.col("last"))
     )
-    order = ["file_name", "piece", *_SPLIT]
-    placed = running_total(splits, [], order, F.col("lines"), "last_src_pos")
-    return Measured(placed, splits.size_bytes)
+    order = ["file_name", "piece", "path", "split_start"]
+    placed = running_total(splits, [], order, F.col("lines"), "through")
+    offsets = placed.selectExpr(*_SPLIT, "to_line_no", "through - last AS to_src_pos")
+    return Measured(offsets, splits.size_bytes) if splits.is_small else checkpoint_measured(offsets)
 
 
 def _through_delivery() -> WindowSpec:
     """A delivery's splits, in order."""
     delivery = F.regexp_replace("path", _PIECE_PATH, "$1")
-    return Window.partitionBy(delivery).orderBy(_piece(), *_SPLIT)
+    return Window.partitionBy(delivery).orderBy(_piece(), "path", "split_start")
 
 
 def _piece() -> Column:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from churnmart.cli import main
 from churnmart.models.scorecard import SCORES
 from churnmart.plans.pipeline import open_stores
+from churnmart.registry import QUERIES
 from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT, STAR_TABLES
 from churnmart.sources.publishing import PublishedTable
-from churnmart.streaming.customers import ChurnTotals
+from churnmart.streaming.customers import MESSAGE_SCORES, ChurnTotals
+from churnmart.streaming.message_log import MessageLog
 from tests.support import csv_lines, feed_row, raw_customer, rows_of, write_csv, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -72,7 +76,7 @@ def test_the_gate_judges_files_on_disk(spark, tmp_path):
     assert rows_of(verdicts, "file_name", "accepted") == [("a-a.csv", False), ("b.csv", True)]
 
 
-def test_a_feed_is_backfilled_scored_and_streamed(spark, tmp_path):
+def test_a_feed_is_backfilled_scored_streamed_and_restated(spark, tmp_path):
     feed, rules, root = tmp_path / "feed", tmp_path / "rules.parquet", tmp_path / "root"
     write_parquet(feed / "1.parquet", FEED, [feed_row(1, "a", 4), feed_row(2, "a", 5)])
     write_parquet(rules, SCORECARD_RULES, [{"model_version": "v1", "feature": "base", "points": 0}])
@@ -86,6 +90,20 @@ def test_a_feed_is_backfilled_scored_and_streamed(spark, tmp_path):
     assert cli("stream", "totals", feed, tmp_path / "totals") == 0
     assert rows_of(ChurnTotals(spark, tmp_path / "totals").result(), "customers") == [(1,), (1,)]
 
+    assert cli("stream-scores", rules, feed, tmp_path / "live") == 0
+    live = MessageLog(spark, tmp_path / "live" / "scores", MESSAGE_SCORES).read()
+    assert rows_of(live, "message_id", "risk") == [(1, 0.5), (2, 0.5)]
+
+    write_parquet(feed / "2.parquet", FEED, [feed_row(3, "a", 4, days_late=40, churn="Yes")])
+    assert cli("restate", feed, root, "--save", tmp_path / "restated") == 0
+    restated = spark.read.parquet(str(tmp_path / "restated"))
+    assert rows_of(restated, "message_id", "old_churn", "new_churn") == [(3, 0, 1)]
+
+
+def test_every_ready_made_query_is_documented():
+    page = (Path(__file__).parents[1] / "QUERIES.md").read_text().partition("\n## ")[2]
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(QUERIES)
+
 
 def test_a_ready_made_query_is_shown(awkward_dir, capsys):
     assert cli("query", "check_domain", awkward_dir) == 0
