@@ -25,7 +25,7 @@ from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT
 from churnmart.session import build_session
 from churnmart.sources import csv_files
 from churnmart.sources.catalog import query_scan
-from churnmart.sources.jdbc import Database
+from churnmart.sources.jdbc import open_database
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.csv_ingest import CsvIngest
 from churnmart.streaming.customers import ChurnTotals, CustomerUpsert, PlanChanges, RiskScoring
@@ -112,7 +112,7 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     variables = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
     as_of = _as_of(spark, args)
-    export_snapshot(Database(spark, args.url, login), store.read([as_of]), as_of)
+    export_snapshot(open_database(spark, args.url, **login), store.read([as_of]), as_of)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:

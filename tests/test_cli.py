@@ -10,13 +10,24 @@ import pytest
 
 from churnmart.cli import main
 from churnmart.models.scorecard import SCORES
+from churnmart.models.training import PREDICTIONS
+from churnmart.plans.database import read_snapshots
 from churnmart.plans.pipeline import open_stores
 from churnmart.registry import QUERIES
 from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT, STAR_TABLES
+from churnmart.sources.jdbc import embedded_database
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.customers import MESSAGE_SCORES, ChurnTotals
 from churnmart.streaming.message_log import MessageLog
-from tests.support import csv_lines, feed_row, raw_customer, rows_of, write_csv, write_parquet
+from tests.support import (
+    assert_same_rows,
+    csv_lines,
+    feed_row,
+    raw_customer,
+    rows_of,
+    write_csv,
+    write_parquet,
+)
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -100,6 +111,18 @@ def test_a_feed_is_backfilled_scored_streamed_and_restated(spark, tmp_path):
     assert rows_of(restated, "message_id", "old_churn", "new_churn") == [(3, 0, 1)]
 
 
+def test_stored_snapshots_are_exported_and_learned_from(spark, awkward, tmp_path):
+    _, store = open_stores(spark, tmp_path / "root")
+    latest = store.import_snapshots(awkward.snapshots()).dates()[-1]
+    with embedded_database(spark) as database:
+        assert cli("export", tmp_path / "root", database.url, "--as-of", latest) == 0
+        assert_same_rows(read_snapshots(database).collect(), store.read([latest]).collect())
+
+    assert cli("train", tmp_path / "root", tmp_path / "out") == 0
+    scores = PublishedTable(spark, tmp_path / "out" / "scores", PREDICTIONS, "as_of_date")
+    assert scores.dates() == store.dates()[-3:]
+
+
 def test_every_ready_made_query_is_documented():
     page = (Path(__file__).parents[1] / "QUERIES.md").read_text().partition("\n## ")[2]
     assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(QUERIES)
