@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import operator
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -98,3 +99,8 @@ def melt(
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def private_name(label: str) -> str:
+    """A name for a working column that no input has."""
+    return f"{label}_{uuid.uuid4().int % 10**12}"

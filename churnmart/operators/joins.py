@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnmart.operators.columns import private_name
 from churnmart.operators.sizing import Measured
+from churnmart.session import local_frame
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 _SALTS_PER_PARTITION = 4
+_MIN_ROWS_PER_SALT = 32
 
 
 def lookup(
@@ -21,6 +24,7 @@ def lookup(
     on: Sequence[str],
     spread_by: str,
     how: JoinType = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row per key.
 
@@ -31,19 +35,48 @@ def lookup(
         if side.is_small:
             return rows.join(F.broadcast(side.frame), list(on), how)
         side = side.frame
-    return salted_join(rows, side, on, spread_by, how)
+    return salted_join(rows, side, on, spread_by, how, keys_from)
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, on: Sequence[str], spread_by: str, how: JoinType = "left"
+    rows: DataFrame,
+    side: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: JoinType = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join in which the rows of one key are spread over all tasks.
+    """A shuffle join in which the rows of a hot key are spread over many tasks.
+
+    A job of its own first counts the keys, in ``keys_from`` if that is cheaper to read than
+    ``rows``. Only the side rows of hot keys are copied, and the join reads each input once. The
+    salt is a hash, hence the same when a task reruns.
+    """
+    hot = _hot_keys(rows if keys_from is None else keys_from, on)
+    if not hot:
+        return rows.join(side, list(on), how)
+    hot_key, salts, salt = map(private_name, ("hot_key", "salts", "salt"))
+    hot_table = local_frame(rows.sparkSession, hot.items(), f"{hot_key} long, {salts} long")
+    n_salts = F.coalesce(salts, F.lit(1))
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+
+    def with_salt(frame: DataFrame, value: Column) -> DataFrame:
+        marked = frame.join(F.broadcast(hot_table), key == F.col(hot_key), "left")
+        return marked.withColumn(salt, value).drop(hot_key, salts)
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    copies = with_salt(side, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copies, [*on, salt], how).drop(salt)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the keys that need several salts, with the number of salts.
 
-    A side row is copied only for the salts that its key really has, so a hot key is copied many
-    times and a key with a single row once. The salt is a hash, hence the same when a task reruns.
+    A salt stands for a fixed share of all rows, so there are only a few such keys per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(_SALTS_PER_PARTITION * partitions))
-    salted = rows.withColumn("_salt", salt)
-    copies = salted.select(*on, "_salt").distinct().join(side, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    shares = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    largest = counts.where(F.col("count") > _MIN_ROWS_PER_SALT).orderBy(F.desc("count"))
+    found = dict(largest.limit(shares + 1).collect())
+    per_salt = max(found.pop(None, 0) // shares, _MIN_ROWS_PER_SALT)
+    return {key: -(-count // per_salt) for key, count in found.items() if count > per_salt}
