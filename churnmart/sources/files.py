@@ -17,6 +17,16 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def create(self) -> Folder:
+        """Make the folder if it is missing."""
+        self._fs.mkdirs(self._hadoop_path(self.path))
+        return self
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
@@ -45,7 +55,10 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, content: Any) -> None:
-        """Create a JSON file that appears complete or not at all.
+        self.write_bytes(name, json.dumps(content, indent=1).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file that appears complete or not at all.
 
         Raises:
             FileExistsError: the name is taken.
@@ -53,7 +66,7 @@ class Folder:
         draft = f"_drafts/{uuid.uuid4().hex}"
         stream = self._fs.create(self._resolve(draft), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
