@@ -111,21 +111,30 @@ def measure_dimensions(star: Star) -> dict[Dimension, Measured]:
     return {dimension: sizes[dimension.name] for dimension in DIMENSIONS}
 
 
-def key_lookup(rows: DataFrame, dimension: Dimension, table: Measured, spread_by: str) -> DataFrame:
+def key_lookup(
+    rows: DataFrame,
+    dimension: Dimension,
+    table: Measured,
+    spread_by: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """Add the dimension's key to every row: null if no member has the row's values.
 
     Null matches null. A member stored twice gives its lowest key, so rows are never multiplied.
     """
     member = _member(dimension)
     keys = table.derive(lambda t: t.groupBy(member).agg(F.min(dimension.key).alias(dimension.key)))
-    return lookup(rows.withColumn("_member", member), keys, ["_member"], spread_by).drop("_member")
+    members = (rows if keys_from is None else keys_from).select(member)
+    keyed = lookup(rows.select("*", member), keys, ["_member"], spread_by, keys_from=members)
+    return keyed.drop("_member")
 
 
 def attach_keys(rows: DataFrame, star: Star, spread_by: str) -> DataFrame:
     """Add all four surrogate keys. The lookups are independent of each other."""
+    keyed = rows
     for dimension, table in measure_dimensions(star).items():
-        rows = key_lookup(rows, dimension, table, spread_by)
-    return rows
+        keyed = key_lookup(keyed, dimension, table, spread_by, keys_from=rows)
+    return keyed
 
 
 def require_mapped(keyed: DataFrame) -> None:
@@ -142,9 +151,10 @@ def star_join(star: Star) -> DataFrame:
     The customer dimension is as large as the fact, so that join comes first, while the rows that it
     may have to shuffle are still narrow.
     """
-    wide = star[FACT.name].join(star[DIM_CUSTOMER.name], "customer_id")
+    fact = star[FACT.name]
+    wide = fact.join(star[DIM_CUSTOMER.name], "customer_id")
     for dimension, table in measure_dimensions(star).items():
-        wide = lookup(wide, table, [dimension.key], spread_by="customer_id", how="inner")
+        wide = lookup(wide, table, [dimension.key], "customer_id", "inner", keys_from=fact)
     return wide.select(*CUSTOMER_COLUMNS)
 
 

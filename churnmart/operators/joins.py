@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.operators.columns import private_name
+from churnmart.operators.columns import literal_array, private_name
 from churnmart.operators.sizing import Measured
-from churnmart.session import local_frame
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -55,22 +54,16 @@ def salted_join(
     hot = _hot_keys(rows if keys_from is None else keys_from, on)
     if not hot:
         return rows.join(side, list(on), how)
-    hot_key, salts, salt = map(private_name, ("hot_key", "salts", "salt"))
-    hot_table = local_frame(rows.sparkSession, hot.items(), f"{hot_key} long, {salts} long")
-    n_salts = F.coalesce(salts, F.lit(1))
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-
-    def with_salt(frame: DataFrame, value: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(hot_table), key == F.col(hot_key), "left")
-        return marked.withColumn(salt, value).drop(hot_key, salts)
-
-    salted = with_salt(rows, F.pmod(F.xxhash64(spread_by), n_salts))
-    copies = with_salt(side, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    salts_of = F.map_from_arrays(literal_array(hot, "bigint"), literal_array(hot.values(), "int"))
+    n_salts, salt = F.when(key.isin(*hot), salts_of[key]).otherwise(1), private_name("salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), n_salts))
+    copies = side.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that need several salts, with the number of salts.
+    """The hashes of the keys that need several salts, hottest first, with the number of salts.
 
     A salt stands for a fixed share of all rows, so there are only a few such keys per partition.
     """

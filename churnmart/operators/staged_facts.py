@@ -35,9 +35,8 @@ def screen_staged_facts(staged: DataFrame, star: Star) -> DataFrame:
         .when(F.isnull("first_id"), "foreign key (customer_id)")
         .when(is_repeat, "primary key (customer_id)")
     )
-    return salted_join(rows, known_customers, ["customer_id"], spread_by="staging_id").select(
-        *staged.columns, reason.alias("reject_reason")
-    )
+    judged = salted_join(rows, known_customers, ["customer_id"], "staging_id", keys_from=staged)
+    return judged.select(*staged.columns, reason.alias("reject_reason"))
 
 
 def _with_own_fault(staged: DataFrame, star: Star) -> DataFrame:
@@ -48,6 +47,6 @@ def _with_own_fault(staged: DataFrame, star: Star) -> DataFrame:
     for dimension, table in measure_dimensions(star).items():
         key, found = dimension.key, f"{dimension.key}_found"
         keys = table.derive(lambda t, key=key, found=found: t.selectExpr(key, f"true AS {found}"))
-        rows = lookup(rows, keys, [key], spread_by="staging_id")
+        rows = lookup(rows, keys, [key], spread_by="staging_id", keys_from=staged)
         faults.append(F.when(F.isnull(found), f"foreign key ({key})"))
     return rows.select(*staged.columns, F.coalesce(*faults).alias("fault"))

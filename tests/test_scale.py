@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnmart.operators.dedup import keep_last
-from churnmart.operators.dimensions import star_join
+from churnmart.operators.dimensions import attach_keys, star_join
 from churnmart.operators.feed import messages, sound_rows, standing_messages, unsound_rows
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import number_rows
@@ -64,6 +64,13 @@ def test_a_hot_key_is_spread_when_the_other_side_is_large(spark, skewed, nothing
     assert rows_of(joined.agg(F.count("*"), F.count("negated"))) == [(ROWS, ROWS - 1)]
 
 
+def test_salted_lookups_scan_each_table_once(sample, nothing_is_small):
+    star = sample.star()
+    assert plan_of(star_join(star)).count("FileScan") == len(star)
+    keyed = attach_keys(sample.extract(), star, spread_by="src_pos")
+    assert plan_of(keyed).count("FileScan") == 1 + len(sample.dimensions())
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed, nothing_is_small):
     numbered = number_rows(skewed, ["key"], [F.desc("id")], "place")
     expected = F.when(F.col("key") == 0, (ROWS - F.col("id")) / 2).otherwise(1)
