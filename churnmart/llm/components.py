@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import scramble
-from churnmart.llm.runtime import ship_library, store
+from churnmart.llm.runtime import ship_library
 from churnmart.operators.joins import salted_join
+from churnmart.session import store
 
 EDGES_PER_TASK = 500_000
 

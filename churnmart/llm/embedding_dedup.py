@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import Ragged, ranges, row_numbers
 from churnmart.llm.components import connected_components, local_roots, smallest_ids
-from churnmart.llm.runtime import ship_library, store
+from churnmart.llm.runtime import ship_library
 from churnmart.operators.joins import salted_join
+from churnmart.session import store
 
 # Pivots that nearly coincide would split the signatures of the near copies around them.
 _MAX_PIVOT_COSINE = 0.8

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.llm.components import connected_components, smallest_ids
-from churnmart.llm.runtime import row_key, store
+from churnmart.llm.runtime import row_key
 from churnmart.llm.shingle_orders import SHINGLES_PER_SHARD, Similarity, order_sets
 from churnmart.operators.columns import private_name
 from churnmart.operators.joins import salted_join
+from churnmart.session import store
 
 _HOLDERS_PER_SALT = 256
 
@@ -55,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = linked.union(classes.where("root IS NULL").select(*row_key())).toDF(*key)
 
     rank = private_name("rank")
-    others = F.xxhash64(F.struct(*(docs[n] for n in range(len(docs.columns)))).cast("string"))
+    others = F.xxhash64(F.struct(docs["*"]).cast("string"))
     return (
         docs.withColumns(key)
         .join(kept, list(key), "left_semi")

@@ -23,9 +23,10 @@ from churnmart.llm.line_index import (
     build_line_index,
     line_hashes,
 )
-from churnmart.llm.runtime import attach, id_or_last, row_key, store, with_fields
+from churnmart.llm.runtime import attach, id_or_last, row_key, with_fields
 from churnmart.llm.text import let, or_empty
 from churnmart.operators.columns import private_name
+from churnmart.session import store
 
 
 def drop_repeated_lines(

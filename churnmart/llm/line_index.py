@@ -22,9 +22,9 @@ from xxhash import xxh3_128_digest
 
 from churnmart.llm.arrays import Ragged, list_offsets, run_offsets, text_slices
 from churnmart.llm.perfect_hash import PerfectHash
-from churnmart.llm.runtime import SharedFile, named, row_key, ship_library, store
+from churnmart.llm.runtime import SharedFile, named, row_key, ship_library
 from churnmart.llm.text import SPACES, or_empty
-from churnmart.session import new_workspace
+from churnmart.session import new_workspace, store
 from churnmart.sources.files import Folder
 
 LINES_PER_SHARD = 250_000

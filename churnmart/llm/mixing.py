@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.llm.runtime import attach, store
+from churnmart.llm.runtime import attach
 from churnmart.operators.columns import private_name
 from churnmart.operators.ranking import number_rows, running_total_by_slice
 from churnmart.operators.sizing import checkpoint_measured
+from churnmart.session import store
 
 _SLICE_BITS = 14
 

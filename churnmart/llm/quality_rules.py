@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm import quality_signals as signals
-from churnmart.llm.runtime import store
 from churnmart.llm.text import or_empty, word_count
+from churnmart.session import store
 
 logger = logging.getLogger(__name__)
 

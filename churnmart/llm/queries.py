@@ -9,14 +9,13 @@ from churnmart.llm import mixing, quality_rules, sentence_pieces
 from churnmart.llm.embedding_dedup import near_duplicate_vectors
 from churnmart.llm.jaccard_join import similarity_classes
 from churnmart.llm.line_dedup import drop_repeated_lines
-from churnmart.llm.runtime import store
 from churnmart.llm.substring_dedup import remove_repeats
 from churnmart.llm.text import or_empty, word_count
 from churnmart.llm.token_counts import count_tokens, line_sections
 from churnmart.llm.token_files import read_token_files, write_token_files
 from churnmart.llm.url_filter import UrlRule, filter_urls, label_by_host_words, train_url_classifier
 from churnmart.llm.word_cache import tokenizer_file
-from churnmart.session import new_workspace
+from churnmart.session import new_workspace, store
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"

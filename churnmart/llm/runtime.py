@@ -20,8 +20,6 @@ from churnmart.operators.sizing import Measured
 from churnmart.session import built_once, new_workspace
 from churnmart.sources.files import Folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 @built_once
 def ship_library() -> None:
@@ -39,22 +37,6 @@ def ship_library() -> None:
     spark.sparkContext.addPyFile(f"{folder.uri}/{name}")
 
 
-def store(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once into a Parquet table in the shared folder, and return that table.
-
-    Nothing can need the shuffle files of the computation afterwards, so they are released at once.
-    """
-    spark = frame.sparkSession
-    path = new_workspace(spark, label)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        frame.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def row_key() -> dict[str, Column]:
     """Columns that tell documents apart even if ids are null or repeated. They are never null."""
     return {"row_id": id_or_last(), "text_hash": F.xxhash64("text")}

@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import SLICE_BYTES, Ragged, bounded_slices, list_offsets, text_slices
 from churnmart.llm.piece_lattice import piece_lattice
-from churnmart.llm.runtime import attach, named, row_key, store, with_fields
+from churnmart.llm.runtime import attach, named, row_key, with_fields
 from churnmart.llm.text import valid_text
 from churnmart.llm.word_cache import broadcast_vocabulary
+from churnmart.session import store
 
 CHUNK_CHARS = 32_768
 

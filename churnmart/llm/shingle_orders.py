@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from churnmart.llm.arrays import Ragged, changes, run_offsets, scramble, text_slices
-from churnmart.llm.runtime import named, row_key, ship_library, store
+from churnmart.llm.runtime import named, row_key, ship_library
 from churnmart.llm.shingles import set_digests, shingle_sets
+from churnmart.session import store
 
 SHINGLES_PER_SHARD = 1_500_000
 

@@ -31,10 +31,10 @@ from xxhash import xxh3_64_intdigest
 from churnmart.llm.anchors import cut_segments
 from churnmart.llm.arrays import Ragged, offsets_of, ranges, run_offsets, text_slices
 from churnmart.llm.collection_bwt import build_transform, longest_repeats
-from churnmart.llm.runtime import attach, named, row_key, ship_library, store
+from churnmart.llm.runtime import attach, named, row_key, ship_library
 from churnmart.llm.text import let, or_empty
 from churnmart.operators.joins import salted_join
-from churnmart.session import new_workspace
+from churnmart.session import new_workspace, store
 from churnmart.sources.files import Folder
 
 WINDOW_BYTES = 400

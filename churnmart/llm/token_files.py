@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import Ragged, bounded_slices, text_slices
 from churnmart.llm.byte_bpe import byte_level_encoder
-from churnmart.llm.runtime import SharedFile, ship_library, store
+from churnmart.llm.runtime import SharedFile, ship_library
 from churnmart.llm.text import valid_text
 from churnmart.llm.word_cache import broadcast_vocabulary
+from churnmart.session import store
 from churnmart.sources.files import Folder
 
 _SHARD = "shard long, name string, id_bytes long, n_documents long, n_tokens long"

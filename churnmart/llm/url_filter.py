@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm import url_features
-from churnmart.llm.runtime import attach, store, with_fields
+from churnmart.llm.runtime import attach, with_fields
 from churnmart.operators.columns import private_name
 from churnmart.operators.sizing import Measured, checkpoint_measured
-from churnmart.session import cached
+from churnmart.session import cached, store
 
 MAX_TRAINING_ROWS = 200_000
 
