@@ -6,29 +6,26 @@ on one date later; a customer who is gone by then is worth nothing.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite_or_zero
-from churnmart.operators.joins import lookup
+from churnmart.models.linear_system import ROWS_PER_BLOCK, solve_values
+from churnmart.operators.joins import lookup, salted_join
 from churnmart.operators.sizing import checkpoint_measured
 from churnmart.operators.timeline import Timeline, on_next_date
 from churnmart.schema import REQUIRED_CATEGORIES
 from churnmart.session import checkpoint
 
-# Iteration stops once no value moves by more than this share of itself, or of one currency unit.
-_TOLERANCE = 1e-12
 
-
-def plan_values(snapshots: DataFrame, discount: float = 0.99) -> DataFrame:
+def plan_values(
+    snapshots: DataFrame, discount: float = 0.99, rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
     """One row per plan seen before the latest date: ``observations, mean_charge, lifetime_value``.
 
-    The customers' histories are reduced to counts of moves between plans, and the equations are
-    solved on those by Jacobi iteration. Staying on a plan, by far the commonest move, is solved for
-    exactly, which cuts thousands of iterations to dozens. The iteration runs in memory if the
-    counts are measured to be small, and as joins otherwise.
+    The customers' histories are reduced to counts of moves between plans. Staying on a plan, by far
+    the commonest move, is solved for exactly, and the switches are left to
+    :mod:`churnmart.models.linear_system`, whose tasks ``rows_per_block`` sizes.
     """
     if not 0 <= discount < 1:
         raise ValueError("the discount factor must be at least 0 and below 1")
@@ -51,56 +48,23 @@ def plan_values(snapshots: DataFrame, discount: float = 0.99) -> DataFrame:
         spread_by="customer_id",
         how="inner",
     )
-    moves = checkpoint_measured(
+    moves = checkpoint(
         numbered.select("plan", on_next_date("plan", timeline).alias("successor"))
         .dropna()
         .groupBy("plan", "successor")
         .count()
     )
 
-    stays = moves.frame.where("plan = successor").selectExpr("plan", "count AS stays")
+    stays = moves.where("plan = successor").selectExpr("plan", "count AS stays")
     balance = plans.frame.join(stays, "plan", "left").select(
-        "plan",
+        F.col("plan").alias("node"),
         (F.col("observations") - discount * F.coalesce("stays", F.lit(0))).alias("outflow"),
-        (F.col("mean_charge") * F.col("observations") / F.col("outflow")).alias("own_value"),
+        (F.col("mean_charge") * F.col("observations") / F.col("outflow")).alias("own"),
     )
-    weighted = moves.frame.withColumn("weight", discount * F.col("count"))
-    switches = weighted.where("plan != successor")
-    solve = _solve_in_memory if plans.is_small and moves.is_small else _solve_by_joins
-    return plans.frame.join(solve(balance, switches), "plan").drop("plan")
-
-
-def _solve_in_memory(balance: DataFrame, switches: DataFrame) -> DataFrame:
-    """Solve ``value = own_value + sum(weight * successor's value) / outflow`` with NumPy."""
-    nodes, edges = balance.toArrow().sort_by("plan"), switches.toArrow()
-    plans, outflow, own = (nodes[name].to_numpy() for name in ("plan", "outflow", "own_value"))
-    origin, target = (np.searchsorted(plans, edges[n].to_numpy()) for n in ("plan", "successor"))
-    weight = edges["weight"].to_numpy()
-    value, has_moved = own, True
-    while has_moved:
-        updated = own + np.bincount(origin, weight * value[target], len(plans)) / outflow
-        has_moved = (np.abs(updated - value) > _TOLERANCE * (np.abs(updated) + 1)).any()
-        value = updated
-    return balance.sparkSession.createDataFrame(pa.table({"plan": plans, "lifetime_value": value}))
-
-
-def _solve_by_joins(balance: DataFrame, switches: DataFrame) -> DataFrame:
-    """Solve the same equations with one join and one aggregation per iteration."""
-    value = F.col("lifetime_value")
-    values, has_moved = checkpoint(balance.withColumn("lifetime_value", F.col("own_value"))), True
-    while has_moved:
-        inflows = (
-            switches.join(values.select(F.col("plan").alias("successor"), value), "successor")
-            .groupBy("plan")
-            .agg(F.sum(F.col("weight") * value).alias("inflow"))
-        )
-        updated = F.col("own_value") + F.coalesce("inflow", F.lit(0.0)) / F.col("outflow")
-        moved = F.count_if(F.abs(updated - value) > _TOLERANCE * (F.abs(updated) + 1))
-        progress = Observation()
-        values = checkpoint(
-            values.join(inflows, "plan", "left")
-            .observe(progress, moved.alias("moved"))
-            .select("plan", "outflow", "own_value", updated.alias("lifetime_value"))
-        )
-        has_moved = progress.get["moved"] > 0
-    return values.select("plan", value)
+    balance = checkpoint(balance)
+    switches = moves.where("plan != successor").withColumnRenamed("plan", "node")
+    switches = salted_join(switches, balance, ["node"], spread_by="successor").select(
+        "node", "successor", (discount * F.col("count") / F.col("outflow")).alias("weight")
+    )
+    values = solve_values(balance, checkpoint(switches), discount, rows_per_block)
+    return plans.frame.join(values.toDF("plan", "lifetime_value"), "plan").drop("plan")

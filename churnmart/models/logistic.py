@@ -158,13 +158,15 @@ def _newton(design: DataFrame, encoding: Encoding, penalties: Sequence[float]) -
     while unfinished := [search for search in searches if not search.done]:
         weights = np.stack([search.weights for search in unfinished])
         for search, sums in zip(unfinished, _derivative_sums(design, encoding, weights)):
-            loss, gradient, hessian = np.split(sums / encoding.rows, [1, 1 + width])
-            search.advance(loss[0], gradient, hessian.reshape(width, width))
+            loss, gradient, triangle = np.split(sums / encoding.rows, [1, 1 + width])
+            hessian = np.empty((width, width))
+            hessian[np.triu_indices(width)] = hessian.T[np.triu_indices(width)] = triangle
+            search.advance(loss[0], gradient, hessian)
     return [search.weights.tolist() for search in searches]
 
 
 def _derivative_sums(design: DataFrame, encoding: Encoding, weights: np.ndarray) -> np.ndarray:
-    """For each row of ``weights``: the summed loss, gradient and Hessian, laid end to end.
+    """For each row of ``weights``: the summed loss, gradient and upper half of the Hessian.
 
     Tasks sum their own rows with matrix products, and Spark adds up the tasks cell by cell.
     """
@@ -173,7 +175,8 @@ def _derivative_sums(design: DataFrame, encoding: Encoding, weights: np.ndarray)
     offsets = _indicator_offsets(encoding)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((fits, 1 + width + width * width))
+        upper = np.triu_indices(width)
+        sums = np.zeros((fits, 1 + width + len(upper[0])))
         for batch in batches:
             columns = [column.to_numpy() for column in batch.columns]
             label = columns[0]
@@ -188,7 +191,7 @@ def _derivative_sums(design: DataFrame, encoding: Encoding, weights: np.ndarray)
                 scaled = x * np.sqrt(risk * (1 - risk))[:, None]
                 sums[fit, 0] += (normaliser - label * log_odds).sum()
                 sums[fit, 1 : 1 + width] += (risk - label) @ x
-                sums[fit, 1 + width :] += (scaled.T @ scaled).ravel()
+                sums[fit, 1 + width :] += (scaled.T @ scaled)[upper]
         yield pa.record_batch({"cell": np.arange(sums.size), "total": sums.ravel()})
 
     partial_sums = design.mapInArrow(sum_partition, "cell bigint, total double")
