@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,13 +16,15 @@ from churnmart.models.encoding import CODES, Encoding
 from churnmart.models.evaluation import quality_metrics
 from churnmart.models.scorecard import POINTS_PER_LOG_ODDS
 from churnmart.operators.labels import label_counts, labelled
-from churnmart.session import cached, run_together, shared_folder, spread
+from churnmart.session import cached, shared_folder, spread
 from churnmart.sources.files import Folder
 
 # MLlib's trees add up to half the log odds.
 LOG_ODDS_PER_MARGIN = 2
 
 _CARD_FILE = "card.json"
+_METRICS_FILE = "metrics.json"
+_LEAST_PROBABILITY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -52,26 +54,37 @@ class BoostedModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedModel:
-        card = Folder(spark, path).read_json(_CARD_FILE)
+        folder = Folder(spark, path)
+        card = folder.read_json(_CARD_FILE)
+        if folder.exists(_METRICS_FILE):
+            card["held_out_metrics"] = folder.read_json(_METRICS_FILE)
         ensemble = GBTClassificationModel.load(f"{path}/ensemble")
         return cls(str(path), Encoding(**card["encoding"]), ensemble, card)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, the predicted probability. It depends on the 19 features alone."""
-        predicted = _with_log_odds(rows, self.encoding, self.ensemble)
-        return predicted.select(*rows.columns, logistic(F.col("log_odds")).alias("risk"))
+        predicted = self.ensemble.transform(_with_vectors(rows, self.encoding))
+        log_odds = LOG_ODDS_PER_MARGIN * vector_to_array(F.col("rawPrediction"))[1]
+        return predicted.select(*rows.columns, logistic(log_odds).alias("risk"))
+
+    def with_metrics(self, scored: DataFrame) -> BoostedModel:
+        """Save with the model how well it did on held-out rows that it has scored."""
+        metrics = _metrics(scored)
+        Folder(scored.sparkSession, self.path).write_json(_METRICS_FILE, metrics)
+        return replace(self, card=self.card | {"held_out_metrics": metrics})
 
 
 def train_boosted_model(
     training: DataFrame,
-    held_out: DataFrame,
+    held_out: DataFrame | None,
     path: str,
     settings: BoostingSettings = BoostingSettings(),
 ) -> BoostedModel | None:
     """Learn ``churn`` from the labelled ``training`` rows, save the model, and return it reloaded.
 
-    ``held_out`` rows only supply the metrics on the model's card. The card is written last, so a
-    folder that has one holds a whole model. Returns None unless training has both labels.
+    ``held_out`` rows only supply the model's metrics. A caller that stores their scores anyway passes
+    None, and those scores to :meth:`BoostedModel.with_metrics`. The card is written after the trees,
+    so a folder that has one holds a whole model. Returns None unless training has both labels.
     """
     spark = training.sparkSession
     training = labelled(training)
@@ -87,7 +100,7 @@ def train_boosted_model(
         labelCol="churn",
         maxIter=settings.trees,
         maxDepth=settings.depth,
-        maxBins=settings.bins,
+        maxBins=max(settings.bins, *map(encoding.n_codes, encoding.categories)),
         minWeightFractionPerNode=settings.min_leaf_share,
         stepSize=min(settings.learning_rate / curvature, 1.0),
         seed=settings.seed,
@@ -96,13 +109,11 @@ def train_boosted_model(
     with cached(examples):
         ensemble = learner.fit(examples)
 
-    metrics, _ = run_together(
-        spark,
-        [lambda: _metrics(held_out, encoding, ensemble), lambda: ensemble.save(f"{path}/ensemble")],
-    )
-    card = {"settings": asdict(settings), "held_out_metrics": metrics, "encoding": asdict(encoding)}
+    ensemble.save(f"{path}/ensemble")
+    card = {"settings": asdict(settings), "encoding": asdict(encoding)}
     Folder(spark, path).write_json(_CARD_FILE, card)
-    return BoostedModel.load(spark, path)
+    model = BoostedModel.load(spark, path)
+    return model if held_out is None else model.with_metrics(model.score(held_out))
 
 
 def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
@@ -111,9 +122,9 @@ def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
     MLlib heeds the mark only on doubles, and refuses more categories than it has training rows.
     """
     nominal = {
-        name: {"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-        for name, values in encoding.categories.items()
-        if 0 < len(values) < encoding.rows
+        name: {"ml_attr": {"type": "nominal", "num_vals": encoding.n_codes(name)}}
+        for name in encoding.categories
+        if 1 < encoding.n_codes(name) <= encoding.rows
     }
     marked = [
         F.col(code).cast("double").alias(code, metadata=nominal.get(name))
@@ -123,17 +134,12 @@ def _with_vectors(rows: DataFrame, encoding: Encoding) -> DataFrame:
     return assembler.transform(encoding.encode(rows).select(*rows.columns, *marked))
 
 
-def _with_log_odds(
-    rows: DataFrame, encoding: Encoding, ensemble: GBTClassificationModel
-) -> DataFrame:
-    margin = vector_to_array(F.col("rawPrediction"))[1]
-    predicted = ensemble.transform(_with_vectors(rows, encoding))
-    return predicted.withColumn("log_odds", LOG_ODDS_PER_MARGIN * margin)
-
-
-def _metrics(rows: DataFrame, encoding: Encoding, ensemble: GBTClassificationModel) -> dict:
+def _metrics(scored: DataFrame) -> dict:
     """The scorecard metrics, with the log odds expressed in whole points."""
-    points = F.round(F.col("log_odds") * POINTS_PER_LOG_ODDS).alias("points")
-    predicted = _with_log_odds(labelled(rows), encoding, ensemble)
-    histogram = predicted.groupBy(points).agg(*label_counts("labelled"))
+    churns, stays = (
+        F.ln(F.greatest(chance, F.lit(_LEAST_PROBABILITY)))
+        for chance in (F.col("risk"), 1 - F.col("risk"))
+    )
+    points = F.round((churns - stays) * POINTS_PER_LOG_ODDS).alias("points")
+    histogram = labelled(scored).groupBy(points).agg(*label_counts("labelled"))
     return quality_metrics(histogram, by=[]).first().asDict()

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, Window
@@ -22,20 +23,34 @@ MAX_CATEGORIES = 1_000_000
 # A list of categories up to this long is searched from its start, which stays in generated code.
 _MAX_SEARCHED_VALUES = 64
 
+# Values that are not listed are hashed into slots, and a slot is graded by how far its log odds lie
+# from the overall ones. Imagined rows of each label keep a single row from moving its grade.
+_SLOTS = 16_384
+_MAX_GRADE = 8
+_LOG_ODDS_PER_GRADE = 0.4
+_IMAGINED_ROWS = 10
+
 
 @dataclass(frozen=True)
 class Encoding:
-    """What the training rows looked like: label counts, numeric scales and category lists."""
+    """What the training rows looked like: label counts, numeric scales and category lists.
+
+    A feature that has more values than are listed also has ``slot_codes`` for the others.
+    """
 
     rows: int
     churned: int
     means: Mapping[str, float]
     deviations: Mapping[str, float]
     categories: Mapping[str, Sequence[str]]
+    slot_codes: Mapping[str, Sequence[int]] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, training: DataFrame, commonest: int | None = None) -> Encoding:
-        """Learn from labelled rows. ``commonest`` pools all but that many values of each feature.
+        """Learn from labelled rows.
+
+        With ``commonest``, only that many values of a feature get a code of their own. The others
+        share a few codes by their churn rate, so any number of values fits a model of fixed size.
 
         Raises:
             ValueError: there are more than ``MAX_CATEGORIES`` values, too many to hold in a model.
@@ -56,7 +71,9 @@ class Encoding:
         for feature, value in sorted(values):
             categories[feature].append(value)
         scales = (dict(zip(NUMERIC_FEATURES, numbers)) for numbers in (means, deviations))
-        return cls(rows, churned, *scales, categories)
+        encoding = cls(rows, churned, *scales, categories)
+        full = [name for name, values in categories.items() if len(values) == commonest]
+        return replace(encoding, slot_codes=encoding._grade_slots(training, full))
 
     @property
     def has_both_labels(self) -> bool:
@@ -66,11 +83,15 @@ class Encoding:
     def churn_rate(self) -> float:
         return self.churned / self.rows
 
+    def n_codes(self, feature: str) -> int:
+        """How many codes a categorical feature has, 0 included."""
+        return max([len(self.categories[feature]), *self.slot_codes.get(feature, ())]) + 1
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add every feature as a number, under its name in ``CODES``.
 
         A numeric one is standardised, and 0 if unknown or constant. A categorical one is its place
-        in the category list counted from 1, and 0 if null or not listed.
+        in the category list counted from 1, else the code of its slot, and 0 if null or unknown.
         """
         codes = {name: self._standardised(name) for name in NUMERIC_FEATURES}
         for name, values in self.categories.items():
@@ -82,14 +103,43 @@ class Encoding:
                 indexer = StringIndexerModel.from_labels(list(values), name, CODES[name], "keep")
                 rows = indexer.transform(rows)
                 place = (F.col(CODES[name]) + 1) % (len(values) + 1)
+            if name in self.slot_codes:
+                by_slot = literal_array(self.slot_codes[name], "int")[_slot(name)]
+                place = F.when((place == 0) & F.isnotnull(name), by_slot).otherwise(place)
             codes[name] = place.cast("int")
         return rows.withColumns({CODES[name]: code for name, code in codes.items()})
 
+    def _grade_slots(self, training: DataFrame, features: Sequence[str]) -> dict[str, list[int]]:
+        """The code of every slot, for those of the features that have unlisted values."""
+        if not features:
+            return {}
+        slots = {
+            name: F.when(~F.col(name).cast("string").isin(*self.categories[name]), _slot(name))
+            for name in features
+        }
+        unlisted = melt(training, ["churn"], slots, "feature", "slot").dropna()
+        counts = unlisted.groupBy("feature", "slot").agg(*label_counts("rows")).collect()
+        codes = {name: [0] * _SLOTS for name in {row.feature for row in counts}}
+        for name, slot, rows, churned in counts:
+            expected = rows * self.churn_rate
+            lean = _log_ratio(churned, expected) - _log_ratio(rows - churned, rows - expected)
+            grade = max(-_MAX_GRADE, min(round(lean / _LOG_ODDS_PER_GRADE), _MAX_GRADE))
+            codes[name][slot] = len(self.categories[name]) + 1 + _MAX_GRADE + grade
+        return codes
+
     def _standardised(self, feature: str) -> Column:
         centred = finite(feature) - self.means[feature]
         return F.zeroifnull(F.try_divide(centred, F.lit(self.deviations[feature])))
 
 
+def _slot(feature: str) -> Column:
+    return F.pmod(F.hash(F.col(feature).cast("string")), F.lit(_SLOTS))
+
+
+def _log_ratio(found: float, expected: float) -> float:
+    return math.log((found + _IMAGINED_ROWS) / (expected + _IMAGINED_ROWS))
+
+
 def _deviation(number: Column) -> Column:
     """Aggregate: the population standard deviation; exactly 0 unless the values differ."""
     return F.when(F.min(number) < F.max(number), F.stddev_pop(number)).otherwise(0.0)

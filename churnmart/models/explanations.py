@@ -1,17 +1,17 @@
 """Exact Shapley values of a boosted-tree model's log odds.
 
 A coalition of features is worth the tree's mean prediction when splits on those features follow the
-customer and all other splits follow the training rows. A shallow tree treats a customer only by how
-they answer its few splits, so its Shapley values are worked out once for each pattern of answers,
-and Spark explains a customer by looking their patterns up.
+customer and all other splits follow the training rows. That worth is a sum over the leaves, and each
+leaf's part is a product with one factor for each feature on its path. So leaves are explained one by
+one, at a cost that grows with the square of the depth.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from itertools import combinations
-from math import comb
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from math import prod
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,6 @@ from churnmart.operators.columns import add_up
 from churnmart.schema import FEATURES, Table, ddl
 from churnmart.session import checkpoint
 
-# A tree of this depth has up to 15 splits, hence 32,768 patterns.
-MAX_DEPTH = 4
-
 EXPLANATIONS = Table(
     "churn_explanations",
     {
@@ -44,70 +41,48 @@ EXPLANATIONS = Table(
 )
 
 
-class Tree:
-    """One tree of a saved MLlib ensemble. Bit ``i`` of a *pattern* means "left at split ``i``"."""
-
-    def __init__(self, nodes: Mapping[int, Row], weight: float):
-        self._nodes = nodes
-        self._weight = weight
-        splits = sorted(key for key, node in nodes.items() if node.leftChild >= 0)
-        self._bits = {key: 1 << index for index, key in enumerate(splits)}
-        self._patterns = np.arange(1 << len(splits))
-        self._features = sorted({self._feature(key) for key in splits})
-
-    def splits(self) -> list[tuple[str, bool, list[float]]]:
-        """Per bit: the feature, whether it is numeric, and its threshold or left-going codes."""
-        splits = (self._nodes[key].split for key in self._bits)
-        return [
-            (FEATURES[split.featureIndex], split.numCategories < 0, split.leftCategoriesOrThreshold)
-            for split in splits
-        ]
-
-    def mean(self) -> float:
-        """The tree's log odds when nothing is known about the customer."""
-        return float(self._worth(frozenset())[0])
-
-    def shapley_values(self) -> np.ndarray:
-        """A table with one row per pattern and one column per feature."""
-        count = len(self._features)
-        worth = {
-            frozenset(known): self._worth(frozenset(known))
-            for size in range(count + 1)
-            for known in combinations(self._features, size)
-        }
-        table = np.zeros((len(self._patterns), len(FEATURES)))
-        for known in worth:
-            for feature in self._features:
-                if feature not in known:
-                    gain = worth[known | {feature}] - worth[known]
-                    orderings = count * comb(count - 1, len(known))
-                    table[:, FEATURES.index(feature)] += gain / orderings
-        return table
-
-    def _worth(self, known: frozenset[str], key: int = 0) -> np.ndarray:
-        node = self._nodes[key]
-        if key not in self._bits:
-            return np.full(len(self._patterns), self._weight * node.prediction)
-        if self._feature(key) in known:
-            left_share = (self._patterns & self._bits[key] > 0).astype(float)
-        else:
-            left_share = self._nodes[node.leftChild].rawCount / node.rawCount
-        left, right = self._worth(known, node.leftChild), self._worth(known, node.rightChild)
-        return left_share * left + (1 - left_share) * right
-
-    def _feature(self, key: int) -> str:
-        return FEATURES[self._nodes[key].split.featureIndex]
-
-
-def read_trees(spark: SparkSession, model: BoostedModel) -> list[Tree]:
-    """The model's trees, from the node table that MLlib saved."""
-    if model.ensemble.getMaxDepth() > MAX_DEPTH:
-        raise ValueError(f"only trees of depth {MAX_DEPTH} or less can be explained")
+class Turn(NamedTuple):
+    """One split on the way to a leaf, and the ``share`` of the training rows that went that way.
+
+    ``left`` is the threshold of a numeric feature, or else the codes that go left.
+    """
+
+    feature: int
+    is_numeric: bool
+    left: Sequence[float]
+    goes_left: bool
+    share: float
+
+
+class Leaf(NamedTuple):
+    log_odds: float
+    path: tuple[Turn, ...]
+
+
+def read_leaves(spark: SparkSession, model: BoostedModel) -> list[Leaf]:
+    """The leaves of all trees, from the node table that MLlib saved."""
     nodes = defaultdict(dict)
     for row in spark.read.parquet(f"{model.path}/ensemble/data").collect():
         nodes[row.treeID][row.nodeData.id] = row.nodeData
-    weights = model.ensemble.treeWeights
-    return [Tree(nodes[tree], LOG_ODDS_PER_MARGIN * weight) for tree, weight in enumerate(weights)]
+    return [
+        leaf
+        for tree, weight in enumerate(model.ensemble.treeWeights)
+        for leaf in _leaves(nodes[tree], LOG_ODDS_PER_MARGIN * weight)
+    ]
+
+
+def _leaves(
+    nodes: Mapping[int, Row], weight: float, key: int = 0, path: tuple[Turn, ...] = ()
+) -> Iterator[Leaf]:
+    node = nodes[key]
+    if node.leftChild < 0:
+        yield Leaf(weight * node.prediction, path)
+        return
+    split = node.split
+    question = split.featureIndex, split.numCategories < 0, split.leftCategoriesOrThreshold
+    for child in (node.leftChild, node.rightChild):
+        turn = Turn(*question, child == node.leftChild, nodes[child].rawCount / node.rawCount)
+        yield from _leaves(nodes, weight, child, (*path, turn))
 
 
 def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
@@ -116,10 +91,10 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
     ``base_log_odds`` plus a customer's 19 ``shapley_value``s is the log odds of their ``risk``.
     ``feature_rank`` orders the features by ``mean_abs_shapley`` over all explained rows.
     """
-    trees = read_trees(rows.sparkSession, model)
-    base = sum(tree.mean() for tree in trees)
+    leaves = read_leaves(rows.sparkSession, model)
+    base = sum(leaf.log_odds * prod(turn.share for turn in leaf.path) for leaf in leaves)
     codes = F.struct(*(F.col(code).alias(name) for name, code in CODES.items()))
-    shapley = _attribution(trees)(codes).alias("shapley")
+    shapley = _attribution(leaves)(codes).alias("shapley")
     attributed = checkpoint(model.encoding.encode(rows).select(*rows.columns, shapley))
     values = {name: F.col(f"shapley.{name}") for name in FEATURES}
 
@@ -141,22 +116,32 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
     ).select("customer_id", "as_of_date", "risk", "base_log_odds", F.inline(F.array(*entries)))
 
 
-def _attribution(trees: Sequence[Tree]) -> Callable[[Column], Column]:
+def _attribution(leaves: Sequence[Leaf]) -> Callable[[Column], Column]:
     """A function from the struct of encoded features to the struct of their Shapley values.
 
-    As built-in expressions, the few hundred lookups would be too much code for the JVM to compile.
+    A feature's factor is the training share if it is unknown, and 1 or 0 if it is known. Its Shapley
+    value is the mean gain from knowing it while each other feature is known with a chance that runs
+    from 0 to 1. That is a polynomial in the chance, which Gaussian quadrature averages exactly.
     """
-    lookups = [(tree.splits(), tree.shapley_values()) for tree in trees]
+    # Plain tuples, so that the executors need not import this library.
+    paths = [(leaf.log_odds, list(map(tuple, leaf.path))) for leaf in leaves if leaf.path]
 
     @F.pandas_udf(ddl(dict.fromkeys(FEATURES, "double")))
     def attribute(codes: pd.DataFrame) -> pd.DataFrame:
-        totals = np.zeros(codes.shape)
-        for splits, table in lookups:
-            pattern = np.zeros(len(codes), dtype=np.int64)
-            for bit, (feature, is_numeric, left) in enumerate(splits):
-                code = codes[feature].to_numpy()
-                pattern += (code <= left[0] if is_numeric else np.isin(code, left)) * (1 << bit)
-            totals += table[pattern]
-        return pd.DataFrame(totals, columns=codes.columns)
+        columns = np.ascontiguousarray(codes.to_numpy(float).T)
+        totals = np.zeros(columns.shape)
+        for log_odds, path in paths:
+            features = sorted({turn[0] for turn in path})
+            unknown, known = np.ones((len(features), 1)), np.ones((len(features), len(codes)))
+            for feature, is_numeric, left, goes_left, share in path:
+                code = columns[feature]
+                is_left = code <= left[0] if is_numeric else np.isin(code, left)
+                known[features.index(feature)] *= is_left == goes_left
+                unknown[features.index(feature)] *= share
+            for point, weight in zip(*np.polynomial.legendre.leggauss((len(features) + 1) // 2)):
+                factors = unknown + (point + 1) / 2 * (known - unknown)
+                others = factors.prod(axis=0) / factors
+                totals[features] += log_odds * weight / 2 * (known - unknown) * others
+        return pd.DataFrame(totals.T, columns=codes.columns)
 
     return attribute

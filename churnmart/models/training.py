@@ -50,6 +50,10 @@ def forecast_next_date(snapshots: DataFrame, root: str) -> DataFrame:
 
 def _predict_held_out(training: DataFrame, held_out: DataFrame, root: str) -> DataFrame:
     """Save a model under ``root`` and its dated scores beside it; none if it cannot be learned."""
-    model = train_boosted_model(training, held_out, f"{root}/model")
+    model = train_boosted_model(training, None, f"{root}/model")
     scores = PublishedTable(training.sparkSession, f"{root}/scores", PREDICTIONS, "as_of_date")
-    return scores.write(model.score(held_out)) if model else scores.read(parts=[])
+    if model is None:
+        return scores.read(parts=[])
+    stored = scores.write(model.score(held_out))
+    model.with_metrics(stored)
+    return stored
