@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnmart.models.scorecard import Scorecard, risk_of
-from churnmart.operators.columns import union_all
+from churnmart.operators.columns import private_name, union_all
 from churnmart.operators.labels import label_counts, labelled
 from churnmart.schema import Table
 from churnmart.session import checkpoint, local_frame
@@ -40,18 +40,18 @@ def score_histogram(
     rows: DataFrame, cards: Sequence[Scorecard], by: Sequence[str] = ()
 ) -> DataFrame:
     """The histogram of the labelled rows under every card."""
-    scores = [
-        F.struct(
-            F.lit(card.version).cast("string").alias("model_version"), card.points().alias("points")
-        )
-        for card in cards
-    ]
-    scans = (
-        labelled(rows).select(
-            *by, "churn", F.inline(F.array(*scores[start : start + _CARDS_PER_SCAN]))
-        )
-        for start in range(0, len(scores), _CARDS_PER_SCAN)
-    )
+
+    def scan(some_cards: Sequence[Scorecard]) -> DataFrame:
+        scored, scores = labelled(rows), []
+        for card in some_cards:
+            points = private_name("points")
+            scored = card.with_points(scored, points)
+            version = F.lit(card.version).cast("string").alias("model_version")
+            scores.append(F.struct(version, F.col(points).alias("points")))
+        return scored.select(*by, "churn", F.inline(F.array(*scores)))
+
+    starts = range(0, len(cards), _CARDS_PER_SCAN)
+    scans = (scan(cards[start : start + _CARDS_PER_SCAN]) for start in starts)
     return (
         union_all(scans)
         .where("model_version IS NOT NULL")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.numbers import finite
 from churnmart.models.scorecard import Scorecard, risk_of
+from churnmart.operators.columns import private_name
 from churnmart.operators.joins import lookup
 from churnmart.operators.labels import has_churned
 from churnmart.operators.ranking import number_rows
@@ -114,25 +115,31 @@ def choose_actions(
     """
     scored = card.score(paying_customers(snapshot))
     charge = F.col("monthly_charges")
+    asked: dict[str, tuple[str, Column]] = {}
+
+    def points_change(feature: str, value: Column) -> Column:
+        before, after = f"_{feature}_points", private_name("points")
+        asked.update({before: (feature, F.col(feature)), after: (feature, value)})
+        return F.col(after) - F.col(before)
 
     def terms(offer: Offer) -> Column:
-        is_open, plan_points = F.lit(True), F.lit(0).cast("bigint")
+        is_open, points, price = F.lit(True), F.col("points"), charge * (1 - offer.discount)
         if offer.feature:
             is_open = F.col(offer.feature).isin(*offer.open_to)
-            plan_points = card.points_change(offer.feature, F.lit(offer.value))
+            points += points_change(offer.feature, F.lit(offer.value))
+        if offer.discount:
+            points += points_change("monthly_charges", price)
         return F.struct(
             F.lit(offer.name).alias("name"),
             is_open.alias("is_open"),
-            plan_points.alias("plan_points"),
-            (charge * (1 - offer.discount)).alias("price"),
-            F.lit(float(offer.monthly_cost)).alias("cost"),
+            points.alias("points"),
+            (price - offer.monthly_cost).alias("margin"),
         )
 
     def outcome(offer: Column) -> Column:
-        price_points = card.points_change("monthly_charges", offer["price"])
-        risk = risk_of(F.col("points") + offer["plan_points"] + price_points)
+        risk = risk_of(offer["points"])
         return F.struct(
-            ((offer["price"] - offer["cost"]) * _expected_months(risk, months)).alias("revenue"),
+            (offer["margin"] * _expected_months(risk, months)).alias("revenue"),
             (offer["name"] == NO_ACTION.name).alias("wins_ties"),
             offer["name"].alias("action"),
             risk.alias("risk"),
@@ -142,7 +149,8 @@ def choose_actions(
     # Capped by the maximum, so that summing equal risks cannot lift their mean above all of them.
     average_risk = scored.agg(F.least(F.avg("risk"), F.max("risk"))).scalar()
     return (
-        scored.where(F.col("risk") >= average_risk)
+        card.with_feature_points(scored, asked)
+        .where(F.col("risk") >= average_risk)
         .withColumn("outcomes", F.transform(choices, outcome))
         .withColumns({"as_is": F.col("outcomes")[0], "best": F.array_max("outcomes")})
         .selectExpr(

@@ -4,20 +4,25 @@ from __future__ import annotations
 
 import math
 import sys
+from abc import ABC, abstractmethod
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnmart.functions.numbers import logistic
-from churnmart.operators.columns import add_up, literal_array
+from churnmart.functions.numbers import finite, logistic
+from churnmart.operators.columns import add_up, literal_array, private_name, union_all
+from churnmart.operators.joins import salted_join
+from churnmart.operators.ranking import running_total
 from churnmart.schema import CUSTOMER_TYPES, FEATURES, Table
 
 POINTS_PER_LOG_ODDS = 100
-MAX_RULES = 10_000
+
+# A version with more rules would be too long an expression, and is scored by joins.
+MAX_COMPILED_RULES = 500
 
 SCORE_TYPES = {"model_version": "string", "points": "bigint", "risk": "double"}
 SCORES = Table("risk_scores", {"as_of_date": "date", "customer_id": "string", **SCORE_TYPES})
@@ -44,47 +49,95 @@ class Rule:
         return above and (self.high_bound is None or number < self.high_bound)
 
 
+Asked = Mapping[str, tuple[str, Column]]
+"""For each new column: a feature, and the value of it whose points the column is to hold."""
+
+
 @dataclass(frozen=True)
-class Scorecard:
-    """One model version. Its rules become one expression, so scoring needs no join and no shuffle.
+class Scorecard(ABC):
+    """One model version: the points that every row gets, and the features that have rules.
 
-    Rules on ``base`` match every row, overlapping rules all count, and rules on anything that is
-    not a feature are ignored.
+    Overlapping rules all count, and rules on anything that is not a feature are ignored.
     """
 
     version: str | None
-    rules: tuple[Rule, ...]
+    base_points: int
+    features: Sequence[str]
+
+    @abstractmethod
+    def with_feature_points(self, rows: DataFrame, asked: Asked) -> DataFrame:
+        """Add the columns that are asked for to rows that have a ``customer_id``."""
+
+    def with_points(self, rows: DataFrame, name: str = "points") -> DataFrame:
+        """Add each row's total."""
+        asked = {private_name(feature): (feature, F.col(feature)) for feature in self.features}
+        total = add_up([_points(self.base_points), *map(F.col, asked)])
+        return self.with_feature_points(rows, asked).withColumn(name, total).drop(*asked)
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``model_version``, ``points`` and ``risk``. A card without rules scores no rows."""
+        version = F.lit(self.version).cast("string")
+        rows = rows.where(version.isNotNull()).withColumn("model_version", version)
+        return self.with_points(rows).withColumn("risk", risk_of(F.col("points")))
+
+
+@dataclass(frozen=True)
+class _CompiledScorecard(Scorecard):
+    """Its rules become expressions, so scoring needs no join and no shuffle."""
 
-    @property
-    def features(self) -> list[str]:
-        """The features that have rules, in alphabetical order."""
-        return sorted({rule.feature for rule in self.rules} & set(FEATURES))
+    rules: Sequence[Rule]
 
-    def feature_points(self, feature: str, value: Column | None = None) -> Column:
-        """The points for a row's feature, or those that it would get for another ``value``."""
-        value = F.col(feature) if value is None else value
+    def with_feature_points(self, rows: DataFrame, asked: Asked) -> DataFrame:
+        return rows.select("*", *(self._points_of(*asked[name]).alias(name) for name in asked))
+
+    def _points_of(self, feature: str, value: Column) -> Column:
         rules = [rule for rule in self.rules if rule.feature == feature]
         if not rules:
             return _points(0)
-        is_text = CUSTOMER_TYPES[feature] == "string"
-        return _category_points(rules, value) if is_text else _band_points(rules, value)
-
-    def points(self) -> Column:
-        base = sum(rule.points for rule in self.rules if rule.feature == "base")
-        return add_up([_points(base), *map(self.feature_points, self.features)])
+        return _category_points(rules, value) if _is_text(feature) else _band_points(rules, value)
 
-    def points_change(self, feature: str, value: Column) -> Column:
-        """By how much a row's points would move if the feature took another value."""
-        return self.feature_points(feature, value) - self.feature_points(feature)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``model_version``, ``points`` and ``risk``. A card without rules scores no rows."""
-        version = F.lit(self.version).cast("string")
-        return (
-            rows.where(F.lit(bool(self.rules)))
-            .withColumns({"model_version": version, "points": self.points()})
-            .withColumn("risk", risk_of(F.col("points")))
-        )
+@dataclass(frozen=True)
+class _JoinedScorecard(Scorecard):
+    """Its rules stay a table, of any size, that is joined once for each feature."""
+
+    rules: DataFrame
+
+    def with_feature_points(self, rows: DataFrame, asked: Asked) -> DataFrame:
+        scored, key = rows, private_name("value")
+        for name, (feature, value) in asked.items():
+            rules = self.rules.where(F.col("feature") == feature)
+            value = (value if _is_text(feature) else finite(value)).alias(key)
+            if _is_text(feature):
+                table = rules.groupBy("category").sum("points")
+            else:
+                table = _points_by_number(rules, rows.select(value.alias("number")))
+            scored = salted_join(
+                scored.select("*", value),
+                table.toDF(key, name),
+                [key],
+                spread_by="customer_id",
+                keys_from=rows.select(value),
+            )
+            scored = scored.drop(key).fillna(0, name)
+        return scored
+
+
+def _points_by_number(bands: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Each distinct ``number`` with its points: a running total of the bands opened and closed."""
+    low, high = F.coalesce("low_bound", F.lit(-math.inf)), F.coalesce("high_bound", F.lit(math.inf))
+    bands = bands.where((low < high) & ~F.isnan(high))
+    changes = [
+        numbers.dropna(),
+        bands.select(low.alias("number"), F.col("points").cast("bigint").alias("change")),
+        bands.select(high.alias("number"), (-F.col("points").cast("bigint")).alias("change")),
+    ]
+    steps = union_all(changes).groupBy("number").agg(F.zeroifnull(F.sum("change")).alias("change"))
+    return running_total(steps, [], ["number"], F.col("change"), "points").select("number", "points")
+
+
+def _is_text(feature: str) -> bool:
+    return CUSTOMER_TYPES[feature] == "string"
 
 
 def _points(number: int) -> Column:
@@ -112,26 +165,35 @@ def _band_points(rules: Sequence[Rule], number: Column) -> Column:
     return steps.otherwise(_points(0))
 
 
-def load_scorecards(rules: DataFrame) -> list[Scorecard]:
+def load_scorecards(rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> list[Scorecard]:
     """All versions in a rules table, in text order. An empty table gives one card without rules.
 
-    Raises:
-        ValueError: the table has more than ``MAX_RULES`` rows, so it is not a hand-set model.
+    Only the rules of versions with at most ``max_compiled`` of them leave the executors.
     """
-    columns = [field.name for field in fields(Rule)]
-    rows = rules.select("model_version", *columns).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rules table may hold at most {MAX_RULES} rules")
-    versions = defaultdict(list)
-    for version, *values in rows:
-        versions[version].append(Rule(*values))
-    cards = [Scorecard(version, tuple(versions[version])) for version in sorted(versions)]
-    return cards or [Scorecard(None, ())]
-
-
-def current_scorecard(rules: DataFrame) -> Scorecard:
-    """The version that is greatest as text."""
-    return load_scorecards(rules)[-1]
+    version, feature = F.col("model_version"), F.col("feature")
+    summary = rules.groupBy(version).agg(
+        F.zeroifnull(F.sum(F.when(feature == "base", F.col("points")))),
+        F.sort_array(F.collect_set(F.when(feature.isin(*FEATURES), feature))),
+        (F.count("*") > max_compiled).alias("is_large"),
+    )
+    versions = sorted(summary.collect())
+    small = rules.where(~version.isin([row.model_version for row in versions if row.is_large]))
+    listed = defaultdict(list)
+    for name, *values in small.select(version, *(field.name for field in fields(Rule))).collect():
+        listed[name].append(Rule(*values))
+    cards = [
+        _JoinedScorecard(name, base, features, rules.where(version == name))
+        if is_large
+        else _CompiledScorecard(name, base, features, listed[name])
+        for name, base, features, is_large in versions
+    ]
+    return cards or [_CompiledScorecard(None, 0, [], [])]
+
+
+def current_scorecard(rules: DataFrame, max_compiled: int = MAX_COMPILED_RULES) -> Scorecard:
+    """The version that is greatest as text. No other is read."""
+    (current,) = rules.agg(F.max("model_version")).first()
+    return load_scorecards(rules.where(F.col("model_version") == current), max_compiled)[0]
 
 
 def reason_codes(rows: DataFrame, card: Scorecard, reasons: int = 3) -> DataFrame:
@@ -141,9 +203,9 @@ def reason_codes(rows: DataFrame, card: Scorecard, reasons: int = 3) -> DataFram
     aggregation for the means, every customer is ranked within their own row, without a shuffle.
     """
     features = card.features or FEATURES
-    points = rows.select(
-        "customer_id", *(card.feature_points(name).alias(name) for name in features)
-    )
+    asked = {private_name(name): (name, F.col(name)) for name in features}
+    points = card.with_feature_points(rows, asked).select("customer_id", *asked)
+    points = points.toDF("customer_id", *features)
     count, *totals = points.agg(F.count("*"), *map(F.sum, features)).first()
     # Subtracting before dividing keeps the arithmetic in whole numbers, so true ties stay ties.
     entries = ", ".join(
