@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from churnmart.functions.dates import resolve_as_of
 from churnmart.operators.changes import compare_versions
-from churnmart.operators.columns import conform
 from churnmart.operators.dimensions import Star, star_join
-from churnmart.operators.feed import one_copy, standing_messages, unsound_rows
+from churnmart.operators.feed import ARRIVAL_ORDER, one_copy, standing_messages, unsound_rows
 from churnmart.operators.timeline import Timeline
 from churnmart.progress import StepListener, log_step
 from churnmart.schema import FEED_QUARANTINE, SNAPSHOT
@@ -51,9 +50,9 @@ def build_snapshot(
 
 
 def snapshots_from_feed(feed: DataFrame) -> DataFrame:
-    """One snapshot per extract date, made of the standing messages, with their ``message_id``."""
+    """One snapshot per extract date, made of the standing messages, with their arrival order."""
     standing = standing_messages(feed).withColumnRenamed("extract_date", "as_of_date")
-    return standing.select(*SNAPSHOT.columns, "message_id")
+    return standing.select(*SNAPSHOT.columns, *ARRIVAL_ORDER)
 
 
 def backfill_quarantine(store: FeatureStore) -> PublishedTable:
@@ -97,16 +96,23 @@ def backfill(
 def restate(store: FeatureStore, late_feed: DataFrame) -> DataFrame:
     """Merge messages that arrived after their snapshots were published, and report the effect.
 
-    Only dates with a sound late message are rewritten. Snapshots do not record arrival times, so
-    ``late_feed`` must not leave out messages newer than its own that were merged before.
+    A message that arrived before the stored row's own is ignored, so late feeds may be merged in any
+    order, and again. Only dates with a sound and newer message are rewritten.
 
     Returns one row per date and customer that was added or changed, with the winning
     ``message_id`` and the label and charge before and after.
     """
-    updates = checkpoint(snapshots_from_feed(late_feed))
-    published = store.read(Timeline.of(updates).dates)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    offered = checkpoint(snapshots_from_feed(late_feed))
+    stored = store.read(Timeline.of(offered).dates, with_arrival=True)
+    updates = checkpoint(
+        offered.join(stored.select(*_SNAPSHOT_KEY, arrival.alias("stored")), _SNAPSHOT_KEY, "left")
+        .where(F.isnull("stored") | (arrival > F.col("stored")))
+        .drop("stored")
+    )
+    published = stored.where(Timeline.of(updates).includes("as_of_date"))
     untouched = published.join(updates, _SNAPSHOT_KEY, "anti")
-    store.replace_dates(untouched.unionByName(conform(updates, SNAPSHOT)))
+    store.replace_dates(untouched.unionByName(updates))
     superseded = published.join(updates, _SNAPSHOT_KEY, "semi")
     return compare_versions(superseded, updates, _SNAPSHOT_KEY, removals=False).select(
         "as_of_date",
