@@ -77,6 +77,10 @@ class Table:
     def ddl(self) -> str:
         return ddl(self.types)
 
+    def array_of(self, *columns: str) -> str:
+        """The type of an array whose elements have these columns."""
+        return f"array<struct<{ddl({name: self.types[name] for name in columns})}>>"
+
 
 @dataclass(frozen=True)
 class Dimension:

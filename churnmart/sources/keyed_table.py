@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from churnmart.operators.dedup import keep_last
 from churnmart.schema import Table
@@ -12,6 +14,22 @@ from churnmart.sources.publishing import PublishedTable
 
 MERGE_AT_SHARE = 0.25
 MAX_PENDING_WRITES = 32
+BUCKETS = 1024
+
+
+@dataclass(frozen=True)
+class Touched:
+    """Where an upsert fell: its parts, its buckets, and its rows as they were stored."""
+
+    parts: Sequence[str]
+    buckets: Sequence[int]
+    rows: DataFrame
+
+    @property
+    def in_buckets(self) -> str:
+        """A SQL filter for the buckets, which reaches the scan."""
+        listed = ", ".join(map(str, self.buckets))
+        return f"bucket IN ({listed})" if len(self.buckets) < BUCKETS else "true"
 
 
 class KeyedTable:
@@ -21,9 +39,12 @@ class KeyedTable:
     replayed micro-batch is harmless.
 
     Rewriting a large table for every small batch would cost far more than the batch. Changes are
-    therefore merged into the stored rows once they amount to ``MERGE_AT_SHARE`` of them, or to
-    ``MAX_PENDING_WRITES`` batches. Until then they lie beside those rows and :meth:`read` applies
-    them. In a table partitioned by date, which must be part of the key, this holds for each date.
+    therefore merged into the stored rows once they amount to ``MERGE_AT_SHARE`` of them, and with
+    each other after ``MAX_PENDING_WRITES`` batches. Until then they lie beside those rows, and reads
+    apply them. In a table partitioned by date, which must be part of the key, this holds per date.
+
+    Files are sorted by ``bucket``, a hash of the first key column, so that Parquet's statistics let a
+    read of a few buckets skip the rest.
     """
 
     def __init__(
@@ -34,38 +55,59 @@ class KeyedTable:
         order: Sequence[str],
         by_date: str | None = None,
     ):
-        self._stored = PublishedTable(spark, root, table, by_date)
+        bucketed = replace(table, types={**table.types, "bucket": "int"})
+        self._stored = PublishedTable(spark, root, bucketed, by_date)
         self._table = table
         self._order = order
+        self._file_order = [by_date, "bucket"] if by_date else ["bucket"]
 
-    def upsert(self, changes: DataFrame) -> list[str]:
-        """Apply ``changes`` atomically, and return the parts that they touched."""
-        staged = self._stored.stage(self._latest(changes.select(*self._table.columns)))
+    def upsert(self, changes: DataFrame) -> Touched | None:
+        """Apply ``changes`` atomically. Returns None if there were none."""
+        buckets = Observation()
+        rows = self._in_buckets(self._latest(changes.select(*self._table.columns)))
+        staged = self._stored.stage(rows.observe(buckets, F.collect_set("bucket").alias("all")))
         if not staged.rows:
-            return []
+            return None
         self._stored.append(staged)
         in_force = self._stored.log.current().parts
         if due := [part for part in staged.folders if self._is_due(in_force[part])]:
-            self._stored.replace(self._stored.stage(self.read(due)))
-        return list(staged.folders)
+            merged = self._in_buckets(self._latest(self._stored.read(due)))
+            self._stored.replace(self._stored.stage(merged))
+        self._stored.compact(MAX_PENDING_WRITES)
+        return Touched(list(staged.folders), sorted(buckets.get["all"]), staged.frame)
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        rows, is_merged = self._versions()
+        return (rows if is_merged else self._latest(rows)).drop("bucket")
 
-    def read(
-        self, parts: Iterable[str] | None = None, matching: DataFrame | None = None
-    ) -> DataFrame:
-        """One row per key, of all parts or some, and optionally only for the ``matching`` keys.
+    def read_buckets(self, touched: Touched) -> DataFrame:
+        """One row per key, with its ``bucket``, in the parts and buckets that an upsert touched."""
+        rows, is_merged = self._versions(touched.parts)
+        rows = rows.where(touched.in_buckets)
+        return rows if is_merged else self._latest(rows)
 
-        The columns of ``matching`` must be among the key columns.
-        """
+    def read_related(self, touched: Touched) -> DataFrame:
+        """One row per key, from all parts, whose first key column an upsert touched."""
+        rows, is_merged = self._versions()
+        first = self._table.primary_key[0]
+        rows = rows.where(touched.in_buckets).join(touched.rows.select(first), first, "semi")
+        return rows if is_merged else self._latest(rows)
+
+    def _versions(self, parts: Sequence[str] | None = None) -> tuple[DataFrame, bool]:
+        """The stored rows of all parts or some, and whether no changes are pending among them."""
         in_force = self._stored.log.current().parts
-        writes = [in_force.get(part, ()) for part in (in_force if parts is None else parts)]
+        writes = [in_force[part] for part in parts or in_force]
         rows = self._stored.files.read(folder for folders in writes for folder in folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "semi").select(*self._table.columns)
-        return self._latest(rows) if any(len(folders) > 1 for folders in writes) else rows
+        return rows, all(len(folders) == 1 for folders in writes)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self._table.primary_key, self._order)
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(self._table.primary_key[0]), F.lit(BUCKETS)).cast("int")
+        return rows.withColumn("bucket", bucket).sortWithinPartitions(*self._file_order)
+
     def _is_due(self, folders: Sequence[str]) -> bool:
         merged, *pending = map(self._stored.files.folder.size, folders)
-        return len(pending) >= MAX_PENDING_WRITES or sum(pending) >= MERGE_AT_SHARE * merged
+        return sum(pending) >= MERGE_AT_SHARE * merged

@@ -2,5 +2,5 @@
 
 A message may be months late and must still count, so no watermark could ever expire state. The jobs
 therefore keep nothing in Spark's state store. What they must remember is in Parquet tables, of
-which a micro-batch reads only the dates that it touches.
+which a micro-batch reads only the dates or the buckets of customers that it touches.
 """

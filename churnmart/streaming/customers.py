@@ -15,7 +15,6 @@ from churnmart.operators.timeline import customer_history
 from churnmart.schema import CUSTOMER_TYPES, FEED, FEED_QUARANTINE, Table
 from churnmart.session import cached, run_together
 from churnmart.sources.keyed_table import KeyedTable
-from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.job import StreamJob
 from churnmart.streaming.message_log import MessageLog
 
@@ -53,6 +52,27 @@ MESSAGE_SCORES = Table(
     {"message_id": "bigint", "extract_date": "date", "customer_id": "string", **SCORE_TYPES},
 )
 
+_SUMS = ("customers", "churned", "monthly_revenue")
+_SUBTOTALS = Table(
+    "churn_subtotals",
+    {
+        "extract_date": "date",
+        "customer_bucket": "int",
+        "contracts": CHURN_TOTALS.array_of("contract", *_SUMS),
+        "batch_id": "bigint",
+    },
+    primary_key=("extract_date", "customer_bucket"),
+)
+_CUSTOMER_ALERTS = Table(
+    "customer_alerts",
+    {
+        "customer_id": "string",
+        "alerts": PLAN_ALERTS.array_of(*PLAN_ALERTS.columns[1:]),
+        "batch_id": "bigint",
+    },
+    primary_key=("customer_id",),
+)
+
 
 class CustomerUpsert(StreamJob):
     """Keeps each customer's features from their newest month; unsound messages are quarantined.
@@ -99,60 +119,69 @@ class _StandingMessagesJob(StreamJob):
 class ChurnTotals(_StandingMessagesJob):
     """Keeps customers, churn and revenue per month and contract.
 
-    The months that a batch touches are added up again from their standing messages. A correction
-    thus takes back exactly what it supersedes, and sums do not drift as they would by subtraction.
+    Subtotals are kept for every month and bucket of customers. A batch adds up again, from their
+    standing messages, only those that it touches. A correction thus takes back exactly what it
+    supersedes, and sums do not drift as they would by subtraction.
     """
 
     columns = ("contract", "churn", "monthly_charges")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.totals = PublishedTable(spark, f"{root}/totals", CHURN_TOTALS, "extract_date")
+        self.subtotals = KeyedTable(spark, f"{root}/totals", _SUBTOTALS, order=["batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if months := self.standing.upsert(batch):
+        if touched := self.standing.upsert(batch):
             revenue = sum_amounts("monthly_charges").alias("monthly_revenue")
-            self.totals.write(
-                self.standing.read(months)
-                .groupBy("extract_date", "contract")
+            self.subtotals.upsert(
+                self.standing.read_buckets(touched)
+                .groupBy("extract_date", F.col("bucket").alias("customer_bucket"), "contract")
                 .agg(*label_counts("customers"), revenue)
-                .withColumn("churn_rate", F.col("churned") / F.col("customers"))
+                .groupBy(*_SUBTOTALS.primary_key)
+                .agg(F.collect_list(F.struct("contract", *_SUMS)).alias("contracts"))
+                .withColumn("batch_id", F.lit(batch_id))
             )
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return (
+            self.subtotals.read()
+            .select("extract_date", F.inline("contracts"))
+            .groupBy("extract_date", "contract")
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+            .withColumn("churn_rate", F.col("churned") / F.col("customers"))
+            .select(*CHURN_TOTALS.columns)
+        )
 
 
 class PlanChanges(_StandingMessagesJob):
     """Keeps one alert for every switch of contract, payment method or internet service.
 
-    The alerts of the customers in a batch are derived again from their months, so a late message or
-    a correction can add, alter or withdraw them. Other customers' alerts are carried over.
+    The alerts of the customers in a batch are derived again from their months, and stored as one new
+    row per customer. So a late message or a correction can add, alter or withdraw them, and nobody
+    else's alerts are written.
     """
 
     columns = WATCHED_COLUMNS
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.alerts = PublishedTable(spark, f"{root}/alerts", PLAN_ALERTS)
+        self.alerts = KeyedTable(spark, f"{root}/alerts", _CUSTOMER_ALERTS, order=["batch_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            if self.standing.upsert(batch):
-                touched = batch.select("customer_id").distinct()
-                revised = plan_switches(self.standing.read(matching=touched))
-                others = self.alerts.read().join(touched, "customer_id", "anti")
-                self.alerts.write(others.unionByName(revised))
+        if touched := self.standing.upsert(batch):
+            months = self.standing.read_related(touched)
+            self.alerts.upsert(plan_switches(months).withColumn("batch_id", F.lit(batch_id)))
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().select("customer_id", F.inline("alerts"))
 
 
 def plan_switches(months: DataFrame) -> DataFrame:
-    """``PLAN_ALERTS`` rows from one row per customer and month, across absent months."""
+    """Each customer's ``alerts``, from one row per customer and month, across absent months."""
     month = F.struct("extract_date", *WATCHED_COLUMNS)
-    changes = [
+    comparisons = [
         F.struct(
+            "extract_date",
             F.lit(name).alias("column_name"),
             F.col("previous.extract_date").alias("previous_date"),
             F.col(f"previous.{name}").alias("old_value"),
@@ -160,10 +189,11 @@ def plan_switches(months: DataFrame) -> DataFrame:
         )
         for name in WATCHED_COLUMNS
     ]
+    changes = F.filter(F.array(*comparisons), lambda pair: pair["old_value"] != pair["new_value"])
     return (
         months.withColumn("previous", F.lag(month).over(customer_history("extract_date")))
-        .select(*CUSTOMER_MONTH, F.inline(F.array(*changes)))
-        .where("old_value != new_value")
+        .groupBy("customer_id")
+        .agg(F.flatten(F.collect_list(changes)).alias("alerts"))
     )
 
 
