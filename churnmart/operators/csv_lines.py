@@ -29,8 +29,10 @@ def with_layout(headers: DataFrame) -> DataFrame:
     """Replace the text column ``header`` by the struct ``layout``.
 
     It holds the header's ``width``, the ``positions`` of the customer columns counted from 0, the
-    number of them that are ``absent``, and whether the file is ``usable``.
+    number of them that are ``absent``, and whether the file is ``usable``. A byte-order mark is no
+    part of the first name.
     """
+    header = F.regexp_replace("header", r"\A\uFEFF+", "")
     spellings = ", ".join(
         f"'{spelling}', '{name}'" for name, found in CSV_HEADER_NAMES.items() for spelling in found
     )
@@ -43,7 +45,7 @@ def with_layout(headers: DataFrame) -> DataFrame:
             sort_array(array_compact(_names)) = sort_array({wanted}) AS usable
         )"""
     return (
-        headers.withColumn("_names", F.coalesce(split_fields(F.col("header")), F.array()))
+        headers.withColumn("_names", F.coalesce(split_fields(header), F.array()))
         .withColumn("_names", F.expr(f"transform(_names, field -> map({spellings})[field])"))
         .withColumn("layout", F.expr(layout))
         .drop("header", "_names")

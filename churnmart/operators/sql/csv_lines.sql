@@ -1,5 +1,11 @@
 -- Every archived CSV line with its fields and the reading of its file's header.
-WITH split AS (
+WITH unmarked AS (
+    SELECT * REPLACE (
+        if(line_no = min(line_no) OVER (PARTITION BY file_name), ltrim(raw_line, chr(65279)), raw_line)
+            AS raw_line
+    )
+    FROM extract_lines
+), split AS (
     SELECT
         *,
         if(
@@ -10,7 +16,7 @@ WITH split AS (
             ),
             NULL
         ) AS fields
-    FROM extract_lines
+    FROM unmarked
 ), headers AS (
     SELECT
         file_name,

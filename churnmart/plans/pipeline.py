@@ -5,20 +5,24 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.functions.dates import resolve_as_of
-from churnmart.plans.load import LENIENT, full_reload
+from churnmart.plans.load import STRICT, full_reload
 from churnmart.plans.snapshots import build_snapshot
 from churnmart.progress import StepListener, log_step
 from churnmart.schema import FACT
+from churnmart.sources import catalog
 from churnmart.sources.csv_files import read_extract
 from churnmart.sources.feature_store import FeatureStore
 from churnmart.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+Stores = tuple[Warehouse, FeatureStore]
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -27,9 +31,16 @@ class RunReport:
     snapshot_rows: int
 
 
-def open_stores(spark: SparkSession, root: str) -> tuple[Warehouse, FeatureStore]:
-    """The warehouse and the feature store under one output root."""
-    return Warehouse(spark, f"{root}/dw"), FeatureStore(spark, f"{root}/fs")
+def open_stores(spark: SparkSession, root: str, named: bool = False) -> Stores:
+    """The warehouse and the feature store under one output root.
+
+    If ``named``, whatever is published through them appears in the catalog, as ``dw.*`` and ``fs.*``.
+    """
+    warehouse, store = Warehouse(spark, f"{root}/dw"), FeatureStore(spark, f"{root}/fs")
+    if named:
+        warehouse.log.followers.append(partial(catalog.show_warehouse, warehouse.files))
+        store.log.followers.append(partial(catalog.show_snapshots, store.files))
+    return warehouse, store
 
 
 def run_pipeline(
@@ -37,9 +48,10 @@ def run_pipeline(
     source: str | DataFrame,
     root: str,
     as_of: str | date | None = None,
-    tolerance: float = LENIENT,
+    tolerance: float = STRICT,
     run_id: str | None = None,
     on_step: StepListener = log_step,
+    named: bool = True,
 ) -> RunReport:
     """Reload the warehouse under ``root``, then store its snapshot for ``as_of``.
 
@@ -51,11 +63,13 @@ def run_pipeline(
         tolerance: the share of the rows that may be quarantined before the extract is refused.
         run_id: names the run across restarts. A restart skips the load if the warehouse in force is
             the one that this run published.
+        named: whether the catalog's ``dw.*`` and ``fs.*`` are to show what the run publishes.
     """
     day = resolve_as_of(spark, as_of)
-    warehouse, store = open_stores(spark, root)
+    warehouse, store = open_stores(spark, root, named)
     if run_id is not None and warehouse.notes.get("run_id") == run_id:
         logger.info("run %s has already published its load", run_id)
+        warehouse.log.announce()
         loaded_rows = warehouse.table(FACT).count()
     else:
         extract = source if isinstance(source, DataFrame) else read_extract(spark, source)

@@ -6,13 +6,16 @@ workspace and returns what a reader finds there afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager, nullcontext, suppress
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnmart.errors import RefusedInputError
 from churnmart.functions.dates import resolve_as_of
 from churnmart.functions.numbers import sum_amounts
 from churnmart.functions.text import missing_to_null
@@ -49,18 +52,23 @@ from churnmart.schema import (
 )
 from churnmart.session import checkpoint, new_workspace, run_together
 from churnmart.sources import catalog
-from churnmart.sources.csv_files import read_extract, restore_files
+from churnmart.sources.csv_files import Deliveries, NoUsableFileError, read_extract, restore_files
 from churnmart.sources.dataset import Dataset
-from churnmart.sources.feature_store import FeatureStore
+from churnmart.sources.feature_store import FeatureStore, stamp_as_of
 from churnmart.sources.jdbc import Database, embedded_database
 from churnmart.sources.quarantine import split_off_rejects
 from churnmart.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
 
-def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read CSV files with differing headers into one typed table, numbered in file order."""
-    root = new_workspace(spark, "csv_scan")
-    extract = read_extract(spark, _restored_files(spark, data_dir, root))
+
+def csv_scan(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Read CSV files with differing headers into one typed table, numbered in file order.
+
+    Malformed lines and unusable files go to ``lines/verdict=rejected`` under ``root``.
+    """
+    root = root or new_workspace(spark, "csv_scan")
+    extract = Deliveries.under(spark, _restored_files(spark, data_dir, root)).extract()
     screened = extract.withColumnRenamed("defect", "reject_reason")
     records = split_off_rejects(screened, f"{root}/lines").accepted
     return number_records(parse_fields(records)).select("file_name", "record_no", *CUSTOMER_COLUMNS)
@@ -113,11 +121,18 @@ def unmapped_rows_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the CSV extract into a new, validated star schema and return its fact."""
-    root = new_workspace(spark, "warehouse_load")
+def warehouse_load(
+    spark: SparkSession, data_dir: str, tolerance: float = load.LENIENT, root: str | None = None
+) -> DataFrame:
+    """Load the CSV extract into a new, validated star schema and return its fact.
+
+    The fact is empty if the load is refused.
+    """
+    root = root or new_workspace(spark, "warehouse_load")
     warehouse = Warehouse(spark, f"{root}/dw")
-    load.full_reload(warehouse, read_extract(spark, _restored_files(spark, data_dir, root)))
+    with _going_on_if_refused():
+        extract = read_extract(spark, _restored_files(spark, data_dir, root))
+        load.full_reload(warehouse, extract, tolerance)
     return warehouse.table(FACT)
 
 
@@ -153,7 +168,7 @@ def warehouse_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _copy_of_warehouse(data, "warehouse_full_reload")
     before = warehouse.read()
-    load.full_reload(warehouse, data.extract())
+    load.full_reload(warehouse, data.extract(), load.LENIENT)
     after = warehouse.read()
     return list_members(after, previous=before).join(key_usage(after), ["dimension", "sk"])
 
@@ -163,7 +178,7 @@ def warehouse_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _copy_of_warehouse(data, "warehouse_upsert")
     stored = warehouse.table(FACT).selectExpr("customer_id", "true AS stored")
-    merged = load.upsert(warehouse, data.extract()).accepted
+    merged = load.upsert(warehouse, data.extract(), load.LENIENT).accepted
     action = (
         F.when(F.isnull("merged"), "kept").when(F.col("stored"), "replaced").otherwise("inserted")
     )
@@ -207,8 +222,25 @@ def warehouse_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the warehouse and feature store into the catalog and describe the seven tables."""
     data = Dataset(spark, data_dir)
     frames = {**data.star(), SNAPSHOT.name: data.snapshots()}
-    catalog.bootstrap(spark, new_workspace(spark, "warehouse_bootstrap"), frames)
-    return catalog.describe_tables(spark)
+    with catalog.NAMES_LOCK:
+        catalog.bootstrap(spark, new_workspace(spark, "warehouse_bootstrap"), frames)
+        return catalog.describe_tables(spark)
+
+
+def catalog_follows_load(
+    spark: SparkSession, data_dir: str, as_of: str = "2025-02-28", root: str | None = None
+) -> DataFrame:
+    """Show what a SQL user finds in ``dw`` and ``fs`` after an import, a reload and a snapshot."""
+    data = Dataset(spark, data_dir)
+    warehouse, store = open_stores(spark, root or new_workspace(spark, "catalog"), named=True)
+    with catalog.NAMES_LOCK:
+        warehouse.import_tables(data.star())
+        store.import_snapshots(data.snapshots())
+        imported = _totals_by_name(spark, stage=1)
+        load.full_reload(warehouse, data.extract(), load.LENIENT)
+        reloaded = _totals_by_name(spark, stage=2)
+        snapshots.build_snapshot(warehouse.read(), store, as_of)
+        return union_all([imported, reloaded, _totals_by_name(spark, stage=3)])
 
 
 def feature_snapshot_build(
@@ -262,13 +294,18 @@ def snapshot_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_to_snapshot_run(
-    spark: SparkSession, data_dir: str, as_of: str | None = "2025-03-31"
+    spark: SparkSession, data_dir: str, as_of: str | None = "2025-03-31", root: str | None = None
 ) -> DataFrame:
-    """Run the whole flow, from CSV files through the warehouse, and return the stored snapshot."""
-    root = new_workspace(spark, "csv_to_snapshot_run")
-    report = run_pipeline(spark, _restored_files(spark, data_dir, root), root, as_of)
+    """Run the whole flow, from CSV files through the warehouse, and return the stored snapshot.
+
+    Without a usable file nothing is loaded, and there is no snapshot.
+    """
+    root, day = root or new_workspace(spark, "csv_to_snapshot_run"), resolve_as_of(spark, as_of)
+    files = _restored_files(spark, data_dir, root)
+    with _going_on_if_refused(NoUsableFileError):
+        run_pipeline(spark, files, root, day, load.LENIENT, named=False)
     _, store = open_stores(spark, root)
-    return store.read([report.as_of])
+    return store.read([day])
 
 
 class DrillStop(Exception):
@@ -289,11 +326,13 @@ def run_restart_after_stop(
             partial(store.import_snapshots, data.snapshots()),
         ],
     )
-    extract = data.extract()
+    drill = partial(
+        run_pipeline, spark, data.extract(), root, as_of, load.LENIENT, run_id="drill", named=False
+    )
     views = []
     for run_no, stop in enumerate([Step.DIMENSIONS_STAGED, Step.SNAPSHOT_STAGED, None], start=1):
         with suppress(DrillStop):
-            run_pipeline(spark, extract, root, as_of, run_id="drill", on_step=_stop_at(stop))
+            drill(on_step=_stop_at(stop))
         views += [
             table.select(
                 F.lit(run_no).alias("run_no"),
@@ -316,7 +355,8 @@ def snapshot_database_export(
     """
     stored = Dataset(spark, data_dir).snapshots()
     with _given_or_embedded(spark, database) as target:
-        target.create_table(exchange.SNAPSHOT_TARGET, SNAPSHOT)
+        # The target is a faithful copy, so it must also take labels that were imported unchecked.
+        target.create_table(exchange.SNAPSHOT_TARGET, replace(SNAPSHOT, domains={}))
         for latest in Timeline.of(stored).dates[-1:]:
             exchange.export_snapshot(target, stored, latest)
             exchange.export_snapshot(target, stored, latest)
@@ -338,6 +378,72 @@ def database_query_scan(
         return checkpoint(exchange.read_wide_rows(target, query))
 
 
+def database_snapshot_transaction(
+    spark: SparkSession, data_dir: str, database: Database | None = None, as_of: str = "2025-01-31"
+) -> DataFrame:
+    """A drill: export two snapshots, then offer a faulty one and interrupt another.
+
+    Returns what the database then holds, which the last two must not have changed. Without a
+    ``database`` an embedded one is used, which works in local mode only.
+    """
+    data, day = Dataset(spark, data_dir), resolve_as_of(spark, as_of)
+    stored, wide_rows = data.snapshots(), star_join(data.star())
+    writes = [(stamp_as_of(rows, day), day, None) for rows in (wide_rows, clean(data.extract()))]
+    for latest in Timeline.of(stored).dates[-1:]:
+        interrupted = stamp_as_of(wide_rows, latest), latest, Step.OLD_ROWS_DELETED
+        writes = [(stored, latest, None), *writes, interrupted]
+    with _given_or_embedded(spark, database) as target:
+        for rows, replaced, stop in writes:
+            with _going_on_if_refused(), suppress(DrillStop):
+                exchange.export_snapshot(target, rows, replaced, on_step=_stop_at(stop))
+        return checkpoint(exchange.read_snapshots(target))
+
+
+def database_warehouse_reload(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Offer a database the stored star, the extract's, and one with unchecked facts, in turn.
+
+    Returns its wide rows afterwards, with the last ``attempt`` that its constraints let through.
+    Without a ``database`` an embedded one is used, which works in local mode only.
+    """
+    data = Dataset(spark, data_dir)
+    fresh = Warehouse(spark, new_workspace(spark, "database_warehouse_reload"))
+    load.full_reload(fresh, data.extract(), load.LENIENT)
+    unchecked = {**data.star(), FACT.name: union_all([data.table(FACT), data.staged_facts()])}
+    accepted = None
+    with _given_or_embedded(spark, database) as target:
+        for attempt, star in enumerate([data.star(), fresh.read(), unchecked], start=1):
+            with _going_on_if_refused():
+                exchange.reload_star(target, star)
+                accepted = attempt
+        rows = checkpoint(exchange.read_keyed_rows(target))
+    return rows.select("customer_id", F.lit(accepted).cast("int").alias("attempt"), *rows.columns[1:])
+
+
+def _totals_by_name(spark: SparkSession, stage: int) -> DataFrame:
+    """Customers, churn and revenue as SQL on the qualified names finds them at this moment."""
+    measures = "contract, churn, monthly_charges"
+    rows = spark.sql(
+        f"SELECT 'fs' AS schema_name, as_of_date, {measures} FROM {exchange.SNAPSHOT_TARGET}"
+        f" UNION ALL SELECT 'dw', NULL, {measures} FROM ({exchange.FEATURE_QUERY})"
+    )
+    totals = rows.groupBy("schema_name", "as_of_date", "contract").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("churn") == 1).alias("churned"),
+        sum_amounts("monthly_charges").alias("monthly_revenue"),
+    )
+    return checkpoint(totals.select(F.lit(stage).alias("stage"), "*"))
+
+
+@contextmanager
+def _going_on_if_refused(refusal: type[RefusedInputError] = RefusedInputError) -> Iterator[None]:
+    try:
+        yield
+    except refusal as error:
+        logger.warning("refused: %s", error)
+
+
 def _restored_files(spark: SparkSession, data_dir: str, root: str) -> str:
     folder = f"{root}/csv"
     restore_files(Dataset(spark, data_dir).line_archive(), folder)

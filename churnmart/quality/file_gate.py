@@ -13,7 +13,7 @@ from churnmart.operators.csv_lines import is_data_line
 def gate_files(parsed: DataFrame) -> DataFrame:
     """One row per file: whether a strict load would accept it, and what stands in the way.
 
-    The ``parsed`` lines come from :func:`churnmart.sources.csv_files.parse_text` or
+    The ``parsed`` lines come from :class:`churnmart.sources.csv_files.Deliveries` or
     :func:`churnmart.operators.csv_lines.parse_archive`. They are read once: counting by file and
     customer first yields the repeated ids on the way to the file totals.
     """

@@ -41,10 +41,11 @@ def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gate_files(parse_archive(Dataset(spark, data_dir).line_archive()))
 
 
-def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the extract into an accepted table and a quarantine, and list the fields to mend."""
     screened = screen(Dataset(spark, data_dir).extract())
-    return faulty_fields(split_off_rejects(screened, new_workspace(spark, "quarantine")).rejected)
+    stored = split_off_rejects(screened, root or new_workspace(spark, "quarantine"))
+    return faulty_fields(stored.rejected)
 
 
 def total_charges_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,25 @@
-"""The warehouse and the feature store as catalog tables, for people and tools that speak SQL."""
+"""The warehouse and the feature store as catalog tables, for people and tools that speak SQL.
+
+The seven names in ``dw`` and ``fs`` are either tables of their own, which :func:`bootstrap` fills
+with a copy, or views that follow what the jobs publish.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from itertools import chain
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.operators.columns import conform, union_all
 from churnmart.operators.constraints import check_not_null
-from churnmart.schema import NAMESPACES, Table
+from churnmart.schema import NAMESPACES, SNAPSHOT, Table, ddl
 from churnmart.session import run_together
+from churnmart.sources.publishing import Manifest, TableFiles
 
 CATALOG_TABLES: Mapping[str, Table] = {
     f"{namespace}.{table.name}": table
@@ -20,6 +27,22 @@ CATALOG_TABLES: Mapping[str, Table] = {
     for table in tables
 }
 
+# The names belong to the whole application. A thread holds this while it needs them to be its own.
+NAMES_LOCK = RLock()
+
+
+def show_warehouse(tables: Mapping[str, TableFiles], manifest: Manifest) -> None:
+    """Point the six names in ``dw``, one after the other, at a published version."""
+    with NAMES_LOCK:
+        for name, files in tables.items():
+            _show(f"dw.{name}", files, manifest.parts.get(name, ()))
+
+
+def show_snapshots(files: TableFiles, manifest: Manifest) -> None:
+    """Point the feature store's name at a published version."""
+    with NAMES_LOCK:
+        _show(f"fs.{SNAPSHOT.name}", files, chain.from_iterable(manifest.parts.values()))
+
 
 def create_tables(spark: SparkSession, root: str) -> None:
     """Create the namespaces ``dw`` and ``fs`` if missing, and their seven tables anew and empty.
@@ -33,7 +56,7 @@ def create_tables(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {location}")
     for name, table in CATALOG_TABLES.items():
         location = _quoted(f"{root}/{name.replace('.', '/')}/{uuid.uuid4().hex}")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP {'VIEW' if _kind(spark, name) == 'VIEW' else 'TABLE'} IF EXISTS {name}")
         spark.sql(f"CREATE TABLE {name} ({table.ddl}) USING parquet LOCATION {location}")
 
 
@@ -66,6 +89,45 @@ def describe_tables(spark: SparkSession) -> DataFrame:
     return union_all(_describe(spark.table(name), name) for name in CATALOG_TABLES)
 
 
+def _show(name: str, files: TableFiles, folders: Iterable[str]) -> None:
+    """Make ``name`` a view of some folders of a table. No data is copied or deleted.
+
+    The folders are the partitions of a new external table, so a filter on the date prunes them. The
+    view restores the declared order of the columns, and replacing it switches all readers at once.
+    """
+    spark, table, (namespace, _) = files.spark, CATALOG_TABLES[name], name.split(".")
+    kind, hidden = _kind(spark, name), f"{namespace}_files"
+    if kind == "MANAGED":
+        raise ValueError(f"{name} is a managed table, and replacing it would delete its rows")
+    root = files.folder.create().uri.rpartition("/")[0]
+    for own in (namespace, hidden):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {own} LOCATION {_quoted(f'{root}/_{own}')}")
+    superseded = spark.sql(f"SHOW TABLES IN {hidden} LIKE '{table.name}_v*'").collect()
+
+    backing = f"{hidden}.{table.name}_v{uuid.uuid4().hex}"
+    spark.sql(
+        f"CREATE TABLE {backing} ({ddl({**table.types, 'write_id': 'string'})}) USING parquet"
+        f" PARTITIONED BY ({', '.join(filter(None, ['write_id', files.by_date]))})"
+        f" LOCATION {_quoted(files.folder.uri)}"
+    )
+    if partitions := " ".join(map(_partition, folders)):
+        spark.sql(f"ALTER TABLE {backing} ADD {partitions}")
+    if kind == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(table.columns)} FROM {backing}")
+    for row in superseded:
+        spark.sql(f"DROP TABLE {hidden}.{row.tableName}")
+
+
+def _partition(folder: str) -> str:
+    pairs = (part.split("=") for part in folder.split("/"))
+    return f"PARTITION ({', '.join(f'{key} = {_quoted(value)}' for key, value in pairs)})"
+
+
+def _kind(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
 def _describe(table: DataFrame, name: str) -> DataFrame:
     columns, types = map(list, zip(*table.dtypes))
     ordinal = F.array_position(F.lit(columns), F.col("column_name")).cast("int")

@@ -1,42 +1,125 @@
 """Reading CSV deliveries in file order, and restoring archived lines to files.
 
 A delivery is either a plain file or, so that no task has to write a huge one alone, a folder
-``file_name=<name>/`` whose numbered ``part-`` files are its consecutive pieces. Deliveries are
-taken in order of their names. Large files are read in parallel splits.
+``file_name=<name>/`` whose numbered ``part-`` files are its consecutive pieces. It is known by its
+path below the input folder, without any ``key=value`` folders, and deliveries are taken in order of
+these names. Large files are read in parallel splits, and the text is read once.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import (
+    Column,
+    DataFrame,
+    DataFrameReader,
+    Observation,
+    SparkSession,
+    Window,
+    WindowSpec,
+)
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from churnmart.errors import RefusedInputError
 from churnmart.operators.cleaning import normalize_columns
 from churnmart.operators.csv_lines import extract_from_lines, parse_lines, with_layout
-from churnmart.operators.dedup import keep_first
 from churnmart.operators.joins import lookup
 from churnmart.operators.ranking import number_rows, running_total
 from churnmart.operators.sizing import Measured, checkpoint_measured
 from churnmart.schema import CUSTOMER_COLUMNS
-from churnmart.session import checkpoint, spread
+from churnmart.session import local_frame, spread, store
+from churnmart.sources.files import Folder
 
 _LINES_PER_RUN = 1000
 _SPLIT = ("file_no", "split_start")
 _PIECE_PATH = r"(/file_name=([^/]+))/part-([0-9]+)[^/]*\z"
+_GLOB_CHARACTER = r"[{}\[\]*?\\]"
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+# With both sizes at a terabyte, Spark neither splits files nor packs them together.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.adaptive.enabled": "false",
+}
 
 # What Spark calls the partition folder of an empty value.
 _NAMELESS_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+class NoUsableFileError(RefusedInputError):
+    """No delivered file has a header with all required columns."""
+
+
+@dataclass(frozen=True)
+class Deliveries:
+    """CSV files whose headers have been read.
+
+    ``files`` has a row per ``path``: a ``file_no``, and its delivery's ``file_name`` and ``layout``.
+    """
+
+    text: DataFrame
+    files: Measured
+
+    @classmethod
+    def under(cls, spark: SparkSession, path: str, only: Sequence[str] = ()) -> Deliveries:
+        """Open a file, or all under a folder or glob, or ``only`` some paths below a folder."""
+        paths = list(only or [str(path)])
+        files = _first_line_layouts(spark, paths).select(
+            "path",
+            _delivery_name(spark, path).alias("file_name"),
+            F.first("layout").over(_through_delivery()).alias("layout"),
+        )
+        numbered = files.withColumn("file_no", F.monotonically_increasing_id())
+        return cls(_read_text(spark, paths), checkpoint_measured(numbered))
+
+    def any_usable(self) -> bool:
+        return not self.files.frame.where("layout.usable").isEmpty()
+
+    def parsed_lines(self) -> DataFrame:
+        """Parse all lines, each by its file's header, and add their ``src_pos``.
+
+        The scan counts lines within each split; a summary with one row per split turns those counts
+        into positions, so the lines are never sorted. The counts depend on how Spark happened to
+        pack splits into tasks. The lines are therefore stored, as Parquet, from which every later
+        step reads only its columns.
+        """
+        counted = self.text.withColumn("serial", F.monotonically_increasing_id())
+        # Spark packs the largest files together. Only many waves of tasks would even that out.
+        lines = spread(counted, F.expr(f"serial DIV {_LINES_PER_RUN}"), waves=3)
+        described = lookup(lines, self.files, ["path"], "split_start", keys_from=self.text)
+        parsed = store(parse_lines(described.drop("path")), "lines")
+        offsets = _split_offsets(parsed, self.files)
+        return lookup(parsed, offsets, _SPLIT, spread_by="serial").selectExpr(
+            "serial + to_src_pos AS src_pos",
+            "serial + to_line_no AS line_no",
+            "serial + to_line_no = 1 AS is_header",
+            *parsed.drop(*_SPLIT, "serial").columns,
+        )
+
+    def extract(self) -> DataFrame:
+        """``src_pos, file_name, line_no, raw_line, defect`` and the 21 raw columns.
+
+        See :func:`churnmart.operators.csv_lines.extract_from_lines`.
+        """
+        return extract_from_lines(self.parsed_lines())
+
+
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or all under a folder or glob, as one extract.
+    """Read a CSV file, or all under a folder or glob, as one extract that is meant for loading.
 
-    Returns ``src_pos, file_name, line_no, raw_line, defect`` and the 21 raw columns. See
-    :func:`churnmart.operators.csv_lines.extract_from_lines`.
+    Raises:
+        NoUsableFileError: all files are empty or lack columns. Only their headers have been read.
     """
-    return extract_from_lines(parse_text(read_text(spark.read, path)))
+    deliveries = Deliveries.under(spark, path)
+    if not deliveries.any_usable():
+        raise NoUsableFileError(f"no file in {path} has a header with all required columns")
+    return deliveries.extract()
 
 
 def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
@@ -44,45 +127,43 @@ def read_multiline_extract(spark: SparkSession, path: str) -> DataFrame:
 
     Such a file cannot be split, so one task reads it, and a broken quote cannot be confined to a
     line. The read therefore fails on a malformed record, or if the files' headers differ.
+
+    Raises:
+        NoUsableFileError, MissingColumnsError: the files are empty, or lack columns.
     """
+    if _read_text(spark, [str(path)]).isEmpty():
+        raise NoUsableFileError(f"no file in {path} has a header")
     reader = spark.read.options(recursiveFileLookup=True, enforceSchema=False, mode="FAILFAST")
     records = reader.csv(str(path), header=True, multiLine=True, escape='"').withColumns(
-        {"_path": F.col("_metadata.file_path"), "_serial": F.monotonically_increasing_id()}
+        {"path": F.col("_metadata.file_path"), "serial": F.monotonically_increasing_id()}
     )
-    # All columns are checkpointed, because Spark does not count the fields of a pruned read.
-    counted = checkpoint(normalize_columns(records)).select("_path", "_serial", *CUSTOMER_COLUMNS)
-    return number_rows(counted, [], ["_path", "_serial"], "src_pos").drop("_path", "_serial")
+    # All columns are stored, because Spark does not count the fields of a pruned read.
+    counted = store(normalize_columns(records), "records").select(
+        _delivery_name(spark, path).alias("file_name"), "path", "serial", *CUSTOMER_COLUMNS
+    )
+    order = ["file_name", "path", "serial"]
+    return number_rows(counted, [], order, "src_pos").drop(*order)
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Read lines, in batch or as a stream, with the file and split that each came from."""
-    text = reader.option("recursiveFileLookup", True).text(str(path))
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("raw_line"),
-    )
+def list_paths(reader: DataFrameReader | DataStreamReader, under: str | list[str]) -> DataFrame:
+    """The ``path`` of every file, in batch or as a stream. No file is opened."""
+    listing = reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
+    return listing.load(under).select(F.col("_metadata.file_path").alias("path"))
 
 
-def parse_text(text: DataFrame) -> DataFrame:
-    """Parse the lines of :func:`read_text`, each by its file's header, and add their ``src_pos``.
+def deliveries_begun_by(files: DataFrame) -> list[str]:
+    """The deliveries whose first or only piece is among some files of :func:`list_paths`.
 
-    The scan counts lines within each split; a summary with one row per split turns those counts
-    into positions, so the lines are never sorted. The counts depend on how Spark happened to pack
-    splits into tasks. They are therefore checkpointed, which also has each line parsed only once.
+    However the files of a folder are divided, each delivery is thus found exactly once. The list is
+    no longer than the one that Spark keeps of those files.
     """
-    counted = text.withColumn("serial", F.monotonically_increasing_id())
-    files = _list_files(counted)
-    # Spark packs the largest files together. Only many waves of tasks would even that out.
-    lines = spread(counted, F.expr(f"serial DIV {_LINES_PER_RUN}"), waves=3)
-    described = lookup(lines, files, ["path"], spread_by="split_start").drop("path")
-    parsed = checkpoint(parse_lines(described))
-    return lookup(parsed, _split_offsets(parsed, files), _SPLIT, spread_by="serial").selectExpr(
-        "serial + to_src_pos AS src_pos",
-        "serial + to_line_no AS line_no",
-        "serial + to_line_no = 1 AS is_header",
-        *parsed.drop(*_SPLIT, "serial").columns,
-    )
+    is_piece = _piece().isNotNull()
+    begun = files.where(~is_piece)
+    if folders := _exact_paths(files.where(is_piece).select(_delivery_path()).distinct()):
+        pieces = list_paths(files.sparkSession.read, folders).groupBy(_delivery_path())
+        first = pieces.agg(F.min(F.struct(_piece(), "path"))["path"].alias("path"))
+        begun = begun.union(files.join(first, "path", "semi"))
+    return _exact_paths(begun.select(_delivery_path()))
 
 
 def restore_files(archive: DataFrame, path: str, group_by: Sequence[str] = ()) -> None:
@@ -101,15 +182,33 @@ def restore_files(archive: DataFrame, path: str, group_by: Sequence[str] = ()) -
     )
 
 
-def _list_files(counted: DataFrame) -> Measured:
-    """Per ``path``: a ``file_no``, and its delivery's ``file_name`` and header ``layout``."""
-    files = keep_first(counted.where("split_start = 0"), ["path"], ["serial"]).select(
-        "path",
-        _delivery_name().alias("file_name"),
-        F.first("raw_line").over(_through_delivery()).alias("header"),
+def _read_text(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Lines, with the file and split that each came from."""
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("raw_line"),
     )
-    numbered = with_layout(files).withColumn("file_no", F.monotonically_increasing_id())
-    return checkpoint_measured(numbered)
+
+
+def _first_line_layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every file's first line, read as a header by a task that stops there.
+
+    Each file is a task of its own, in a session that keeps this setting from other jobs. Under a
+    limit of one, every task reads one line, and an observation below the limit sees all of those. A
+    layout is no larger than what Spark keeps of a file in any case.
+    """
+    session = spark.newSession()
+    inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    for key, value in (inherited | _TASK_PER_FILE).items():
+        session.conf.set(key, value)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = with_layout(_read_text(session, paths).withColumnRenamed("raw_line", "header"))
+    seen = Observation()
+    observed = lines.observe(seen, F.collect_set(F.struct(*lines.columns)).alias("lines"))
+    observed.limit(1).write.format("noop").mode("overwrite").save()
+    first = [line.asDict(True).values() for line in seen.get["lines"] if line.split_start == 0]
+    return local_frame(spark, first, lines.schema.toDDL())
 
 
 def _split_offsets(counted: DataFrame, files: Measured) -> Measured:
@@ -131,24 +230,30 @@ def _split_offsets(counted: DataFrame, files: Measured) -> Measured:
 
 def _through_delivery() -> WindowSpec:
     """A delivery's splits, in order."""
-    delivery = F.regexp_replace("path", _PIECE_PATH, "$1")
-    return Window.partitionBy(delivery).orderBy(_piece(), "path", "split_start")
+    return Window.partitionBy(_delivery_path()).orderBy(_piece(), "path", "split_start")
+
+
+def _delivery_path() -> Column:
+    return F.regexp_replace("path", _PIECE_PATH, "$1")
 
 
 def _piece() -> Column:
     return F.regexp_extract("path", _PIECE_PATH, 3).try_cast("bigint")
 
 
-def _delivery_name() -> Column:
-    """The name in a ``file_name=`` folder, or else the file's own name."""
-
+def _delivery_name(spark: SparkSession, input_path: str) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
+    before_glob = re.sub(rf"[^/]*{_GLOB_CHARACTER}.*", "", str(input_path)) or "."
+    depth = Folder(spark, before_glob).depth
+    input_folder = rf"^[^:]+:(?://[^/]*)?/(?:[^/]+/){{0,{depth}}}"
     path = unescape(F.col("path"))
-    folder = F.regexp_extract(path, _PIECE_PATH, 2)
-    return (
-        F.when(folder == "", F.substring_index(path, "/", -1))
-        .when(folder == _NAMELESS_FOLDER, "")
-        .otherwise(unescape(folder))
-    )
+    below = F.regexp_replace(F.regexp_replace(path, _PIECE_PATH, "/"), input_folder, "")
+    pieces_of = F.nullif(F.regexp_extract(path, _PIECE_PATH, 2), F.lit(_NAMELESS_FOLDER))
+    return F.concat_ws("", F.regexp_replace(below, "[^/]*=[^/]*/", ""), unescape(pieces_of))
+
+
+def _exact_paths(uris: DataFrame) -> list[str]:
+    """A column of URIs as paths that a reader takes literally."""
+    return [re.sub(_GLOB_CHARACTER, r"\\\g<0>", unquote(uri)) for (uri,) in uris.collect()]

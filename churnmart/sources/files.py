@@ -13,7 +13,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
+        self.path = str(path).rstrip("/") or "/"
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,6 +22,11 @@ class Folder:
         """The path with its scheme and authority, which means the same on every machine."""
         return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
 
+    @property
+    def depth(self) -> int:
+        """How many names lead here from the root of the file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).depth()
+
     def create(self) -> Folder:
         """Make the folder if it is missing."""
         self._fs.mkdirs(self._hadoop_path(self.path))

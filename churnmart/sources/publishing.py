@@ -12,7 +12,7 @@ replace its target, such as HDFS.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import cached_property
@@ -41,10 +41,14 @@ class Manifest:
 
 
 class ManifestLog:
-    """The numbered manifests under a root. The highest number is in force."""
+    """The numbered manifests under a root. The highest number is in force.
+
+    ``followers`` are told of each one that is published here.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
+        self.followers: list[Callable[[Manifest], None]] = []
         self._folder = Folder(spark, f"{root}/_manifests")
         names = self._folder.names()
         self._latest = max((int(n.removesuffix(".json")) for n in names if ".json" in n), default=0)
@@ -69,6 +73,12 @@ class ManifestLog:
         merged = {name: folders for name, folders in {**base.parts, **parts}.items() if folders}
         manifest = Manifest(base.version + 1, merged, {**base.notes, **(notes or {})})
         self._folder.write_json(_manifest_name(manifest.version), asdict(manifest))
+        self.announce()
+
+    def announce(self) -> None:
+        """Tell the followers what is in force."""
+        for follower in self.followers:
+            follower(self.current())
 
 
 def _manifest_name(version: int) -> str:
@@ -116,12 +126,7 @@ class TableFiles:
 
     def leftovers(self, in_force: Iterable[str]) -> list[str]:
         """The paths of all other folders: superseded, left by a stopped run, or being written."""
-        in_force = set(in_force)
-        used = {name.partition("/")[0] for name in in_force}
-        names = [write for write in self.folder.names() if write not in used]
-        for write in used:
-            names += set(self._parts_of(write).values()) - in_force
-        return [f"{self.folder.path}/{name}" for name in sorted(names)]
+        return _other_folders(self.folder, set(in_force))
 
     def _parts_of(self, write: str) -> dict[str, str]:
         if not self.by_date:
@@ -199,6 +204,27 @@ class PublishedTable:
         return self.read(staged.folders)
 
 
-def new_table(spark: SparkSession, table: Table, by_date: str | None = None) -> PublishedTable:
-    """An empty table in a new workspace."""
-    return PublishedTable(spark, new_workspace(spark, table.name), table, by_date)
+def new_table(
+    spark: SparkSession, table: Table, by_date: str | None = None, root: str | None = None
+) -> PublishedTable:
+    """The table under ``root`` or, without one, an empty table in a new workspace."""
+    return PublishedTable(spark, root or new_workspace(spark, table.name), table, by_date)
+
+
+def leftovers_under(spark: SparkSession, root: str) -> list[str]:
+    """The data folders that are not in force, of a published table at ``root`` and those in it."""
+    folder, paths = Folder(spark, root), []
+    for table in (folder, *(Folder(spark, f"{folder.path}/{name}") for name in folder.names())):
+        if table.exists("data") and table.exists("_manifests"):
+            parts = ManifestLog(spark, table.path).current().parts
+            data = Folder(spark, f"{table.path}/data")
+            paths += _other_folders(data, set(chain.from_iterable(parts.values())))
+    return paths
+
+
+def _other_folders(data: Folder, in_force: set[str]) -> list[str]:
+    used = {name.partition("/")[0] for name in in_force}
+    names = {write for write in data.names() if write not in used}
+    for write in used - in_force:
+        names |= {f"{write}/{part}" for part in data.names(write) if "=" in part} - in_force
+    return [f"{data.path}/{name}" for name in sorted(names)]

@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from churnmart.operators.cleaning import clean_sound
-from churnmart.operators.csv_lines import extract_from_lines
 from churnmart.operators.screening import mark_unsound
 from churnmart.schema import CUSTOMER_COLUMNS, CUSTOMER_TYPES, LINE_ARCHIVE, Table
 from churnmart.session import run_together
-from churnmart.sources.csv_files import parse_text, read_text
+from churnmart.sources.csv_files import Deliveries, deliveries_begun_by, list_paths
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.job import StreamJob, append_once
 
@@ -27,20 +26,24 @@ REJECTED_LINES = Table(
 class CsvIngest(StreamJob):
     """Appends every sound record, cleaned, exactly once; bad lines and files go to a quarantine.
 
-    Files must appear in the landing folder whole. Each is read by its own header. Do not limit the
-    files per batch if deliveries come in pieces, since only the first piece has the header.
+    Deliveries must appear in the landing folder whole. Each is read by its own header, and one that
+    comes in pieces is read entirely by the batch that is given its first piece.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.records = PublishedTable(spark, f"{root}/records", RECORDS)
         self.quarantine = PublishedTable(spark, f"{root}/quarantine", REJECTED_LINES)
+        self._landing: str | None = None
 
     def open(self, reader: DataStreamReader, landing: str) -> DataFrame:
-        return read_text(reader, landing)
+        self._landing = landing
+        return list_paths(reader, landing)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        lines = mark_unsound(extract_from_lines(parse_text(batch)))
+        if not (begun := deliveries_begun_by(batch)):
+            return
+        lines = mark_unsound(Deliveries.under(self.spark, self._landing, only=begun).extract())
         is_rejected = F.isnotnull("reject_reason")
         sound, rejected = lines.where(~is_rejected), lines.where(is_rejected)
         run_together(

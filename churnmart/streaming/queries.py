@@ -1,7 +1,7 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
-Each replays a table through its job in several deliveries, with a stop and a restart after each,
-and returns the table that the job has stored by the end.
+Each replays a table through its job in several deliveries, with a stop and a restart after the
+first, and returns the table that the job has stored by the end, under ``root`` or in a new workspace.
 """
 
 from __future__ import annotations
@@ -18,39 +18,39 @@ from churnmart.streaming.feed_health import QualityWindows
 from churnmart.streaming.replay import replay_feed, replay_files
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean CSV files as they land and append their sound records to a table exactly once."""
-    job = CsvIngest(spark, new_workspace(spark, "stream_csv_ingest"))
+    job = CsvIngest(spark, root or new_workspace(spark, "stream_csv_ingest"))
     return replay_files(job, Dataset(spark, data_dir).line_archive())
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each customer's current features up to date from late, repeated and corrected rows."""
-    job = CustomerUpsert(spark, new_workspace(spark, "stream_customer_upsert"))
+    job = CustomerUpsert(spark, root or new_workspace(spark, "stream_customer_upsert"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
 
 
-def stream_churn_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_churn_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Maintain customer, churn and revenue totals per month and contract, net of corrections."""
-    job = ChurnTotals(spark, new_workspace(spark, "stream_churn_totals"))
+    job = ChurnTotals(spark, root or new_workspace(spark, "stream_churn_totals"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch the feed day by day for copies, unloadable rows, late rows and unparseable totals."""
-    job = QualityWindows(spark, new_workspace(spark, "stream_quality_windows"))
+    job = QualityWindows(spark, root or new_workspace(spark, "stream_quality_windows"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
 
 
-def stream_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plan_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alert on switches of contract, payment method or internet service, revising for late rows."""
-    job = PlanChanges(spark, new_workspace(spark, "stream_plan_changes"))
+    job = PlanChanges(spark, root or new_workspace(spark, "stream_plan_changes"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
 
 
-def stream_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every incoming customer row with the current scorecard."""
     data = Dataset(spark, data_dir)
     card = current_scorecard(data.scorecard_rules())
-    job = RiskScoring(spark, new_workspace(spark, "stream_risk_scoring"), card)
+    job = RiskScoring(spark, root or new_workspace(spark, "stream_risk_scoring"), card)
     return replay_feed(job, data.table(FEED))

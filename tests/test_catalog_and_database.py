@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 import math
+import re
+import sys
 from datetime import date
 
 import pytest
 
 from churnmart.plans import database as exchange
+from churnmart.plans.pipeline import run_pipeline
 from churnmart.plans.queries import warehouse_bootstrap
-from churnmart.schema import DIM_CUSTOMER, SNAPSHOT
+from churnmart.progress import Step
+from churnmart.schema import DIM_CUSTOMER, FACT, SNAPSHOT, STAR_TABLES, SURROGATE_KEYS
 from churnmart.sources import catalog
-from churnmart.sources.jdbc import Database, embedded_database
-from tests.support import assert_matches_sql, assert_same_rows, duck, frame, rows_of, wide_row
+from churnmart.sources.jdbc import Database, DatabaseRefusedError, embedded_database
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    duck,
+    extract_of,
+    frame,
+    plan_of,
+    raw_customer,
+    rows_of,
+    stop_at,
+    wide_row,
+)
 
 JANUARY, FEBRUARY = date(2025, 1, 31), date(2025, 2, 28)
 
@@ -49,6 +65,19 @@ def test_catalog_tables_are_appended_to_by_column_name(spark, tmp_path):
     assert rows_of(spark.table("dw.dim_customer")) == [("a", "Female", 0, "Yes", "No")]
 
 
+def test_the_names_follow_each_run_in_every_session(spark, tmp_path):
+    reader = spark.newSession()
+    for day, customer in ((JANUARY, "a"), (FEBRUARY, "b")):
+        run_pipeline(spark, extract_of(spark, [raw_customer(customer)]), str(tmp_path), day)
+        assert rows_of(reader.sql(exchange.FEATURE_QUERY), "customer_id") == [(customer,)]
+    for name, table in catalog.CATALOG_TABLES.items():
+        assert reader.table(name).dtypes == list(table.types.items())
+    snapshots = reader.table(exchange.SNAPSHOT_TARGET)
+    assert rows_of(snapshots, "as_of_date", "customer_id") == [(JANUARY, "a"), (FEBRUARY, "b")]
+    one_day = plan_of(snapshots.where(f"as_of_date = '{JANUARY}'"), "formatted")
+    assert re.search(f"PartitionFilters: .*{JANUARY}", one_day)
+
+
 def test_an_export_replaces_its_own_date_and_alters_no_value(spark, database):
     odd = {"payment_method": "é😀 " * 20_000, "tenure": None, "total_charges": -math.inf}
     rows = [
@@ -73,3 +102,50 @@ def test_an_export_is_redone_if_a_task_committed_twice(spark, database, monkeypa
     stored = frame(spark, SNAPSHOT, [wide_row("a", as_of_date=JANUARY)])
     assert exchange.export_snapshot(database, stored, JANUARY) == 1
     assert database.count(exchange.SNAPSHOT_TARGET) == 1
+
+
+def test_a_failed_export_leaves_the_old_rows_of_its_date(spark, database, monkeypatch):
+    def export(*rows, **options):
+        dated = frame(spark, SNAPSHOT, [row | {"as_of_date": JANUARY} for row in rows])
+        return exchange.export_snapshot(database, dated, JANUARY, **options)
+
+    def append_and_fail(*arguments, append=Database.append):
+        append(*arguments)
+        raise Stop("connection lost")
+
+    export(wide_row("old"))
+    for row, reason in [
+        (wide_row("new"), "PRIMARY_KEY"),
+        (wide_row(None), "NULL"),
+        (wide_row("other", churn=2), "CHURN_DOMAIN"),
+        (wide_row("other", total_charges=sys.float_info.max), "reserved"),
+    ]:
+        with pytest.raises(DatabaseRefusedError, match=reason):
+            export(wide_row("new"), row)
+    with pytest.raises(Stop):
+        export(wide_row("new"), on_step=stop_at(Step.OLD_ROWS_DELETED))
+    monkeypatch.setattr(Database, "append", append_and_fail)
+    with pytest.raises(Stop):
+        export(wide_row("new"))
+    assert rows_of(exchange.read_snapshots(database), "customer_id") == [("old",)]
+    assert database.count("sys.systables WHERE tablename LIKE 'STAGING%'") == 0
+
+
+def test_the_database_refuses_a_broken_star_whole(spark, database):
+    row = wide_row("a", **dict.fromkeys(SURROGATE_KEYS, 1))
+    star = {table.name: frame(spark, table, [row]) for table in STAR_TABLES}
+    assert exchange.reload_star(database, star) == 1
+    for change, reason in [({"customer_id": "a "}, "CUSTOMER_ID"), ({"contract_sk": 2}, "CONTRACT")]:
+        with pytest.raises(DatabaseRefusedError, match=reason):
+            exchange.reload_star(database, star | {FACT.name: frame(spark, FACT, [row | change])})
+    assert rows_of(exchange.read_keyed_rows(database), "customer_id", "contract_sk") == [("a", 1)]
+
+
+def test_reads_are_split_into_even_ranges_of_the_key(spark, database):
+    ids = [f"o'{number:05}" for number in range(8000)]
+    rows = frame(spark, SNAPSHOT, [{"customer_id": name, "as_of_date": JANUARY} for name in ids])
+    exchange.export_snapshot(database, rows, JANUARY)
+    ranges = database.key_ranges(exchange.SNAPSHOT_TARGET, "customer_id")
+    sizes = [database.count(f"{exchange.SNAPSHOT_TARGET} WHERE {split}") for split in ranges]
+    assert sum(sizes) == len(ids) and max(sizes) < 1.01 * len(ids) / database.connections
+    assert rows_of(exchange.read_snapshots(database), "customer_id") == list(zip(ids))

@@ -3,14 +3,31 @@
 from __future__ import annotations
 
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from churnmart.operators.csv_lines import parse_archive
+from churnmart.quality.file_gate import gate_files
 from churnmart.schema import LINE_ARCHIVE
 from churnmart.session import local_frame
-from churnmart.sources.csv_files import read_extract, read_multiline_extract, restore_files
-from tests.support import HEADER, csv_line, csv_lines, raw_customer, rows_of, settings, write_csv
+from churnmart.sources.csv_files import (
+    Deliveries,
+    read_extract,
+    read_multiline_extract,
+    restore_files,
+)
+from tests.support import (
+    HEADER,
+    csv_line,
+    csv_lines,
+    plan_of,
+    raw_customer,
+    rows_of,
+    settings,
+    write_csv,
+)
 
 
 def customers(prefix: str, count: int) -> list[dict]:
@@ -22,8 +39,9 @@ def test_file_order_survives_many_splits(spark, tmp_path):
     write_csv(tmp_path / "1.csv", csv_lines(first))
     write_csv(tmp_path / "2.csv", csv_lines(second, dict(reversed(HEADER.items()))))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        extract = read_extract(spark, tmp_path)
-    assert extract.rdd.getNumPartitions() > 20
+        deliveries = Deliveries.under(spark, tmp_path)
+        assert deliveries.text.rdd.getNumPartitions() > 20
+        extract = deliveries.extract()
     expected = [
         (name, line_no, row["customer_id"])
         for name, rows in (("1.csv", first), ("2.csv", second))
@@ -41,6 +59,42 @@ def test_files_of_one_name_in_two_folders_each_have_their_own_header(spark, tmp_
     assert read == [(2, 2, "n"), (4, 2, "s")]
 
 
+def test_files_are_known_and_ordered_by_their_path_below_the_input(spark, tmp_path):
+    names = ["1/b.csv", "2/a.csv", "east/x.csv", "west/x.csv"]
+    for name in names:
+        write_csv(tmp_path / name, csv_lines([raw_customer("same", contract=name)]))
+    for path in (tmp_path, f"{tmp_path}/*/*.csv"):
+        verdicts = gate_files(Deliveries.under(spark, path).parsed_lines())
+        assert rows_of(verdicts, "file_name", "accepted") == [(name, True) for name in names]
+    for read in (read_extract, read_multiline_extract):
+        assert [row[1] for row in rows_of(read(spark, tmp_path), "src_pos", "contract")] == names
+    assert rows_of(read_extract(spark, tmp_path / names[0]), "file_name") == [("b.csv",)]
+
+
+def test_headers_are_found_without_reading_the_files_through(spark, tmp_path):
+    header, line = csv_lines([raw_customer("a")])
+    whole = gzip.compress("\n".join([header, *(f"{n}{line}" for n in range(50_000))]).encode(), 1)
+    (tmp_path / "cut off.csv.gz").write_bytes(whole[:-100])
+    deliveries = Deliveries.under(spark, tmp_path)
+    assert deliveries.any_usable()
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deliveries.text.count()
+
+
+def test_later_steps_read_only_their_columns_of_the_parsed_lines(spark, tmp_path):
+    extract = read_extract(spark, write_csv(tmp_path / "a.csv", csv_lines(customers("a", 3))))
+    (scanned,) = re.findall("ReadSchema: (.*)", plan_of(extract.select("tenure"), "formatted"))
+    assert "tenure" in scanned and "contract" not in scanned
+
+
+def test_a_byte_order_mark_means_the_same_in_an_archive_and_on_disk(spark, tmp_path):
+    header, line = csv_lines([raw_customer("a")])
+    archive = local_frame(spark, [("x", 1, "\ufeff" + header), ("x", 2, line)], LINE_ARCHIVE.ddl)
+    restore_files(archive, tmp_path / "csv")
+    for lines in (parse_archive(archive), Deliveries.under(spark, tmp_path / "csv").parsed_lines()):
+        assert rows_of(gate_files(lines), "file_name", "data_lines", "accepted") == [("x", 1, True)]
+
+
 def test_windows_exports_and_compressed_files_are_read(spark, tmp_path):
     header, line = csv_lines([raw_customer("007", streaming_movies="last")])
     write_csv(tmp_path / "windows.csv", ["\ufeff" + header, line], line_break="\r\n")

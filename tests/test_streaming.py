@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from datetime import date
 
@@ -11,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from churnmart.models.scorecard import current_scorecard
-from churnmart.schema import FEED, Table
+from churnmart.schema import FEED, LINE_ARCHIVE, Table
 from churnmart.session import local_frame
+from churnmart.sources.csv_files import restore_files
 from churnmart.sources.keyed_table import KeyedTable
 from churnmart.sources.publishing import ManifestLog, PublishedTable
 from churnmart.streaming.csv_ingest import CsvIngest
@@ -24,8 +26,10 @@ from tests.support import (
     assert_matches_sql,
     csv_lines,
     feed_row,
+    plan_of,
     raw_customer,
     rows_of,
+    settings,
     write_csv,
     write_parquet,
 )
@@ -98,6 +102,52 @@ def test_csv_records_and_rejects_are_stored_exactly_once(spark, tmp_path, monkey
     ]
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, None])
+def test_deliveries_in_pieces_survive_any_batching(spark, tmp_path, files_per_batch):
+    rows = [raw_customer(f"{n:02}", tenure="?" if n == 17 else "1") for n in range(20)]
+    names = ["a [1] 100%.csv", "b+{c}*.csv"]
+    archive = [(name, *line) for name in names for line in enumerate(csv_lines(rows))]
+    with settings(spark, {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.enabled": "false"}):
+        restore_files(local_frame(spark, archive, LINE_ARCHIVE.ddl), tmp_path / "landing")
+    assert len(list(tmp_path.glob("landing/*/part-*"))) >= 4
+    write_csv(tmp_path / "landing" / "plain [2].csv", csv_lines(rows))
+    names.append("plain [2].csv")
+
+    job = CsvIngest(spark, tmp_path / "job")
+    job.start(tmp_path / "landing", max_files_per_batch=files_per_batch).awaitTermination()
+    sound = [(name, f"{n:02}") for name in names for n in range(20) if n != 17]
+    assert rows_of(job.result(), "file_name", "customer_id") == sound
+    assert rows_of(job.quarantine.read(), "file_name", "line_no") == [(name, 19) for name in names]
+
+
+@pytest.mark.parametrize("kind", [ChurnTotals, PlanChanges])
+def test_one_late_row_writes_little_of_a_large_state(spark, tmp_path, kind):
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("job/**/*.parquet"))
+
+    job, landing = kind(spark, tmp_path / "job"), tmp_path / "landing"
+    history = [feed_row(n, f"{n // 2}", 1 + n % 2, contract=f"{n % 2}") for n in range(20_000)]
+    before = set(deliver(job, landing, "1", history).collect())
+    state = stored_rows()
+    after = deliver(job, landing, "2", [feed_row(-1, "7", 2, days_late=40, contract="0")]).collect()
+    assert len(before - set(after)) == 1
+    assert stored_rows() - state == 2
+
+
+def test_a_read_of_few_buckets_can_skip_the_others(spark, tmp_path):
+    layout = Table("versions", {"id": "bigint", "day": "date"}, primary_key=("id", "day"))
+    table = KeyedTable(spark, tmp_path, layout, order=["id"], by_date="day")
+    days = "date_add(DATE '2025-01-01', int(id % 2)) AS day"
+    table.upsert(spark.range(50_000).selectExpr("id", days))
+    touched = table.upsert(spark.range(1).selectExpr("id", days))
+    neighbours = table.read_buckets(touched)
+    assert 1 <= neighbours.count() < 100
+    assert re.search(r"PushedFilters: .*bucket", plan_of(neighbours, "formatted"))
+    for path in tmp_path.glob("data/**/*.parquet"):
+        buckets = pq.ParquetFile(path).read()["bucket"].to_pylist()
+        assert buckets == sorted(buckets)
+
+
 def test_a_late_month_alters_an_alert_and_a_correction_withdraws_it(spark, tmp_path):
     job, landing = PlanChanges(spark, tmp_path / "job"), tmp_path / "landing"
     months = [feed_row(1, "a", 1), feed_row(2, "a", 3, contract="One year")]
