@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.analytics import churn_rates, feature_stats, history, movements, sketches
 from churnmart.analytics.outliers import charge_outliers
+from churnmart.analytics.trends import TREND_FEATURES, trend_features
 from churnmart.functions.dates import resolve_as_of
 from churnmart.operators.dimensions import star_join
 from churnmart.schema import FACT
@@ -13,10 +14,18 @@ from churnmart.sources.dataset import Dataset
 from churnmart.sources.publishing import new_table
 
 
-def customer_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_plan_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Condense the snapshots into a stored history of each customer's plans and their validity."""
     versions = history.plan_versions(Dataset(spark, data_dir).snapshots())
-    return new_table(spark, history.PLAN_HISTORY).write(versions)
+    return new_table(spark, history.PLAN_HISTORY, root=root).write(versions)
+
+
+def customer_trend_features(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store, by date, each customer's price moves, plan changes, dropped services and departures."""
+    trends = trend_features(Dataset(spark, data_dir).snapshots())
+    return new_table(spark, TREND_FEATURES, by_date="as_of_date", root=root).write(trends)
 
 
 def features_as_of_date(spark: SparkSession, data_dir: str, day: str = "2024-09-15") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnmart.errors import RefusedInputError
 from churnmart.functions.dates import resolve_as_of
+from churnmart.models.monthly_cycle import run_monthly_cycle
 from churnmart.models.scorecard import SCORES, Scorecard, current_scorecard
 from churnmart.models.training import train_and_score
 from churnmart.operators.cleaning import normalize_columns
@@ -25,8 +26,8 @@ from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT
 from churnmart.session import build_session
 from churnmart.sources import csv_files
 from churnmart.sources.catalog import query_scan
-from churnmart.sources.jdbc import open_database
-from churnmart.sources.publishing import PublishedTable
+from churnmart.sources.jdbc import CONNECTIONS, open_database
+from churnmart.sources.publishing import PublishedTable, leftovers_under
 from churnmart.streaming.csv_ingest import CsvIngest
 from churnmart.streaming.customers import ChurnTotals, CustomerUpsert, PlanChanges, RiskScoring
 from churnmart.streaming.feed_health import QualityWindows
@@ -58,8 +59,13 @@ _ARGUMENTS = {
     "--as-of": {"help": "YYYY-MM-DD; by default AS_OF_DATE, or else today"},
     "--tolerance": {
         "type": float,
-        "default": 0.1,
-        "help": "the share of rows that may be quarantined, %(default)s by default; 0 is strict",
+        "default": load.STRICT,
+        "help": "the share of rows that may be quarantined; by default one bad row is too many",
+    },
+    "--connections": {
+        "type": int,
+        "default": CONNECTIONS,
+        "help": "how many tasks write to the database at a time, %(default)s by default",
     },
     "--multi-line": {"action": "store_true", "help": "quoted fields may contain line breaks"},
     "--merge": {"action": "store_true", "help": "keep other customers and all surrogate keys"},
@@ -76,33 +82,41 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     run_pipeline(spark, source, args.root, as_of, args.tolerance, args.run_id)
 
 
+def cycle(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load and snapshot as run does, then retrain on earlier dates and publish the new risks."""
+    as_of = _as_of(spark, args)
+    source = _extract(spark, args) if args.multi_line else args.csv
+    report = run_monthly_cycle(spark, source, args.root, as_of, args.tolerance, args.run_id)
+    logger.info("finished %s", report)
+
+
 def load_extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load CSV files into the warehouse."""
-    warehouse, _ = open_stores(spark, args.root)
+    warehouse, _ = open_stores(spark, args.root, named=True)
     job = load.upsert if args.merge else load.full_reload
     job(warehouse, _extract(spark, args), args.tolerance)
 
 
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the warehouse's wide rows as the snapshot of a date."""
-    warehouse, store = open_stores(spark, args.root)
+    warehouse, store = open_stores(spark, args.root, named=True)
     snapshots.build_snapshot(warehouse.read(), store, _as_of(spark, args))
 
 
 def gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge each CSV file without loading anything."""
-    _deliver(gate_files(csv_files.parse_text(csv_files.read_text(spark.read, args.csv))), args)
+    _deliver(gate_files(csv_files.Deliveries.under(spark, args.csv).parsed_lines()), args)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store one snapshot for each month of an archived feed."""
-    _, store = open_stores(spark, args.root)
+    _, store = open_stores(spark, args.root, named=True)
     snapshots.backfill(store, _feed(spark, args), args.run_id or spark.sparkContext.applicationId)
 
 
 def restate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a feed's late messages into the published snapshots, and report the changes."""
-    _, store = open_stores(spark, args.root)
+    _, store = open_stores(spark, args.root, named=True)
     _deliver(snapshots.restate(store, _feed(spark, args).where(is_late())), args)
 
 
@@ -112,7 +126,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     variables = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
     login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
     as_of = _as_of(spark, args)
-    export_snapshot(open_database(spark, args.url, **login), store.read([as_of]), as_of)
+    database = open_database(spark, args.url, args.connections, **login)
+    export_snapshot(database, store.read([as_of]), as_of)
 
 
 def score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,20 +168,21 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the data folders that are not in force. Nothing is deleted."""
-    warehouse, store = open_stores(spark, args.root)
-    for path in (*warehouse.leftovers(), *store.leftovers()):
+    """List the data folders not in force under a root or a job's output. Nothing is deleted."""
+    warehouse, _ = open_stores(spark, args.root)
+    for path in (*warehouse.leftovers(), *leftovers_under(spark, args.root)):
         print(path)
 
 
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "run": (run, "csv root --as-of --tolerance --multi-line --run-id"),
+    "cycle": (cycle, "csv root --as-of --tolerance --multi-line --run-id"),
     "load": (load_extract, "csv root --tolerance --multi-line --merge"),
     "snapshot": (snapshot, "root --as-of"),
     "gate": (gate, "csv --save"),
     "backfill": (backfill, "feed root --run-id"),
     "restate": (restate, "feed root --save"),
-    "export": (export, "root url --as-of"),
+    "export": (export, "root url --as-of --connections"),
     "score": (score, "root rules output --as-of"),
     "train": (train, "root output"),
     "stream": (stream, "job landing output --every"),

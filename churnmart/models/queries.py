@@ -1,34 +1,42 @@
 """The scoring and modelling jobs, ready to run on a folder of input tables.
 
-Models, scores and lists are stored in a new workspace.
+Models, scores and lists are stored under ``root`` or, without one, in a new workspace.
 """
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
+from churnmart.functions.dates import resolve_as_of
 from churnmart.models import evaluation, retention, training
+from churnmart.models.alerts import RISK_ALERTS, risk_alerts
 from churnmart.models.boosting import train_boosted_model
 from churnmart.models.explanations import EXPLANATIONS, explain
 from churnmart.models.hazards import hazard_ratios
 from churnmart.models.lifetime_value import plan_values
 from churnmart.models.logistic import TRIALS, fit_logistic, tune_penalty
+from churnmart.models.monthly_cycle import open_models, run_monthly_cycle
 from churnmart.models.scorecard import SCORES, current_scorecard, load_scorecards, reason_codes
 from churnmart.models.segments import SEGMENT_PROFILES, assign_segments, segment_profiles
 from churnmart.operators.dedup import keep_last
 from churnmart.operators.labels import labelled
 from churnmart.operators.timeline import latest_snapshot
+from churnmart.plans.load import LENIENT
+from churnmart.plans.pipeline import open_stores
 from churnmart.schema import FACT
 from churnmart.session import local_frame, new_workspace
+from churnmart.sources.csv_files import NoUsableFileError, restore_files
 from churnmart.sources.dataset import Dataset
 from churnmart.sources.publishing import PublishedTable, new_table
 
 
-def risk_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_batch_scoring(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Score every snapshot with the current scorecard into a table partitioned by date."""
     data = Dataset(spark, data_dir)
     scored = current_scorecard(data.scorecard_rules()).score(data.snapshots())
-    return new_table(spark, SCORES, by_date="as_of_date").write(scored)
+    return new_table(spark, SCORES, by_date="as_of_date", root=root).write(scored)
 
 
 def risk_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +46,13 @@ def risk_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reason_codes(latest_snapshot(data.snapshots()), card)
 
 
+def risk_alert_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the early warnings that the current scorecard would have raised, and how each ended."""
+    data = Dataset(spark, data_dir)
+    alerts = risk_alerts(current_scorecard(data.scorecard_rules()).score(data.snapshots()))
+    return new_table(spark, RISK_ALERTS, root=root).write(alerts).drop("model_version")
+
+
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare all scorecards on every date by ranking power and probability error."""
     data = Dataset(spark, data_dir)
@@ -53,20 +68,20 @@ def model_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.threshold_curve(evaluation.score_histogram(data.snapshots(), cards))
 
 
-def risk_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_recalibration(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Learn and store a monotone mapping from the current scorecard's points to observed churn."""
     data = Dataset(spark, data_dir)
     card = current_scorecard(data.scorecard_rules())
     mapping = evaluation.recalibrate(evaluation.score_histogram(data.snapshots(), [card]))
-    return new_table(spark, evaluation.CALIBRATION).write(mapping).drop("model_version")
+    return new_table(spark, evaluation.CALIBRATION, root=root).write(mapping).drop("model_version")
 
 
-def retention_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def retention_call_list(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store, for each contract type, the active customers with the most monthly revenue at risk."""
     data = Dataset(spark, data_dir)
     card = current_scorecard(data.scorecard_rules())
     calls = retention.call_list(latest_snapshot(data.snapshots()), card)
-    stored = new_table(spark, retention.CALL_LIST, by_date="as_of_date").write(calls)
+    stored = new_table(spark, retention.CALL_LIST, by_date="as_of_date", root=root).write(calls)
     return stored.drop("as_of_date", "model_version")
 
 
@@ -77,42 +92,62 @@ def retention_action_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.choose_actions(latest_snapshot(data.snapshots()), card)
 
 
-def churn_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_train_and_score(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Train a boosted-tree model on older snapshots, save it, and score the newest ones."""
-    root = new_workspace(spark, "churn_train_and_score")
+    root = root or new_workspace(spark, "churn_train_and_score")
     return training.train_and_score(Dataset(spark, data_dir).snapshots(), root)
 
 
-def churn_next_date_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_train_score_run(
+    spark: SparkSession, data_dir: str, as_of: str | None = "2025-03-31", root: str | None = None
+) -> DataFrame:
+    """Run the monthly cycle from CSV files to published risks, on a copy of the feature store."""
+    data, day = Dataset(spark, data_dir), resolve_as_of(spark, as_of)
+    root = root or new_workspace(spark, "load_train_score_run")
+    (_, store), (_, risks) = open_stores(spark, root), open_models(spark, root)
+    store.import_snapshots(data.snapshots())
+    restore_files(data.line_archive(), f"{root}/csv")
+    with suppress(NoUsableFileError):
+        run_monthly_cycle(spark, f"{root}/csv", root, day, LENIENT, named=False)
+    return risks.read([day]).drop("model_version")
+
+
+def churn_next_date_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Predict one snapshot ahead which active customers will churn."""
-    root = new_workspace(spark, "churn_next_date_forecast")
+    root = root or new_workspace(spark, "churn_next_date_forecast")
     return training.forecast_next_date(Dataset(spark, data_dir).snapshots(), root)
 
 
-def churn_tree_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_tree_explanations(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Attribute the boosted-tree score of every customer's most recent row to its features."""
     snapshots = Dataset(spark, data_dir).snapshots()
-    path = new_workspace(spark, "churn_tree_explanations")
+    path = root or new_workspace(spark, "churn_tree_explanations")
     model = train_boosted_model(*training.split_by_time(snapshots), path)
     if model is None:
         return local_frame(spark, [], EXPLANATIONS.ddl)
     return explain(keep_last(snapshots, ["customer_id"], ["as_of_date"]), model)
 
 
-def churn_logistic_fit(spark: SparkSession, data_dir: str, penalty: float = 0.001) -> DataFrame:
+def churn_logistic_fit(
+    spark: SparkSession, data_dir: str, penalty: float = 0.001, root: str | None = None
+) -> DataFrame:
     """Fit and save an interpretable logistic model, and report its effects as odds ratios."""
     effects = []
     for model in fit_logistic(labelled(Dataset(spark, data_dir).snapshots()), [penalty]):
-        model.save(spark, new_workspace(spark, "churn_logistic_fit"))
+        model.save(spark, root or new_workspace(spark, "churn_logistic_fit"))
         effects = model.odds_ratios()
     return local_frame(spark, effects, "feature string, feature_value string, odds_ratio double")
 
 
-def churn_model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_model_tuning(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Choose the logistic model's penalty on the newest snapshots; keep the trials and winner."""
     older, newest = training.split_by_time(Dataset(spark, data_dir).snapshots())
     trials, chosen = tune_penalty(labelled(older), labelled(newest))
-    root = new_workspace(spark, "churn_model_tuning")
+    root = root or new_workspace(spark, "churn_model_tuning")
     if chosen:
         chosen.save(spark, f"{root}/model")
     return PublishedTable(spark, f"{root}/trials", TRIALS).write(trials)
@@ -129,8 +164,8 @@ def plan_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_values(Dataset(spark, data_dir).snapshots())
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Group customers into six segments by tenure and spending, and store their profiles."""
     segmented = assign_segments(Dataset(spark, data_dir).table(FACT))
-    new_table(spark, SEGMENT_PROFILES).write(segment_profiles(segmented))
+    new_table(spark, SEGMENT_PROFILES, root=root).write(segment_profiles(segmented))
     return segmented.select("customer_id", "segment")

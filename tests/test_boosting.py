@@ -19,7 +19,8 @@ from churnmart.models.explanations import explain
 from churnmart.models.training import split_by_time
 from churnmart.operators.timeline import latest_snapshot
 from churnmart.schema import FEATURES, SNAPSHOT
-from tests.support import frame, rows_of, stored_rows, wide_row
+from churnmart.specs import spec_sql
+from tests.support import assert_same_rows, duck, frame, rows_of, stored_rows, wide_row
 
 KEY = ["as_of_date", "customer_id"]
 
@@ -73,6 +74,17 @@ def test_forecasts_beat_the_baselines_on_held_out_dates(spark, sample_dir, snaps
     assert_useful(forecasts, active.merge(outcomes, "left", KEY), "next_churn")
 
 
+def test_the_monthly_cycle_beats_the_baselines_on_the_new_extract(spark, sample_dir, snapshots):
+    scores = queries.load_train_score_run(spark, sample_dir)
+    context = scores.drop("risk")
+    loaded = duck(sample_dir).sql(spec_sql("csv_to_snapshot_run")).select(*context.columns)
+    assert_same_rows(context.collect(), loaded.fetchall())
+    scored, overall = scores.toPandas(), snapshots.churn.mean()
+    by_contract = scored.contract.map(snapshots.groupby("contract").churn.mean()).fillna(overall)
+    assert auc(scored.churn, scored.risk) >= auc(scored.churn, by_contract) + 0.03
+    assert log_loss(scored.churn, scored.risk) < log_loss(scored.churn, overall)
+
+
 def test_risk_depends_on_the_features_alone(spark, model):
     strange = {"contract": "Never seen", "tenure": None, "monthly_charges": math.inf}
     rows = [wide_row("a", churn=0, **strange), wide_row("b", churn=1, **strange), {}]
@@ -88,6 +100,15 @@ def test_one_split_can_single_out_any_set_of_categories(spark, tmp_path):
     assert stump.card["held_out_metrics"]["auc"] == 1
 
 
+def test_values_beyond_the_commonest_are_learned_from(spark, tmp_path):
+    common = [wide_row("", contract=f"common {n % 35}") for n in range(35 * 20)]
+    rare = [wide_row("", contract=f"rare {n % 10}", churn=n % 2) for n in range(10 * 12)]
+    rows = frame(spark, SNAPSHOT, common + rare)
+    stump = train_boosted_model(rows, rows, str(tmp_path), BoostingSettings(trees=1, depth=1))
+    assert not any(value.startswith("rare") for value in stump.encoding.categories["contract"])
+    assert stump.card["held_out_metrics"]["auc"] == 1
+
+
 def test_two_rows_are_enough_to_train(spark, tmp_path):
     rows = frame(spark, SNAPSHOT, [wide_row("a"), wide_row("b", contract="One year", churn=1)])
     stump = train_boosted_model(rows, rows, str(tmp_path), BoostingSettings(trees=1, depth=1))
@@ -142,8 +163,12 @@ def test_shapley_values_are_the_mean_gain_over_all_orders_of_the_features(awkwar
         assert value == pytest.approx(expected[customer, feature], abs=1e-9)
 
 
-def test_shapley_values_add_up_to_the_score(awkward, model):
+@pytest.mark.parametrize("depth", [3, 6])
+def test_shapley_values_add_up_to_the_score(awkward, tmp_path, depth):
     rows = awkward.snapshots()
+    settings = BoostingSettings(trees=2, depth=depth, min_leaf_share=0.0)
+    model = train_boosted_model(rows, None, str(tmp_path), settings)
+    assert model.ensemble.trees[0].depth == depth
     log_odds = (F.first("base_log_odds") + F.sum("shapley_value")).alias("log_odds")
     added_up = explain(rows, model).groupBy(KEY).agg(log_odds, F.first("risk").alias("explained"))
     compared = added_up.join(model.score(rows), KEY).toPandas()

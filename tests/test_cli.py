@@ -9,12 +9,16 @@ from pathlib import Path
 import pytest
 
 from churnmart.cli import main
+from churnmart.errors import RefusedInputError
+from churnmart.models.monthly_cycle import open_models
 from churnmart.models.scorecard import SCORES
 from churnmart.models.training import PREDICTIONS
 from churnmart.plans.database import read_snapshots
-from churnmart.plans.pipeline import open_stores
+from churnmart.plans.load import LENIENT
+from churnmart.plans.pipeline import open_stores, run_pipeline
 from churnmart.registry import QUERIES
-from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT, STAR_TABLES
+from churnmart.schema import FACT, FEED, SCORECARD_RULES, SNAPSHOT, STAR_TABLES
+from churnmart.sources.csv_files import NoUsableFileError
 from churnmart.sources.jdbc import embedded_database
 from churnmart.sources.publishing import PublishedTable
 from churnmart.streaming.customers import MESSAGE_SCORES, ChurnTotals
@@ -67,11 +71,42 @@ def test_a_refused_load_ends_with_an_error_and_no_snapshot(tmp_path, caplog):
     assert not (tmp_path / "root").exists()
 
 
-def test_a_delivery_of_unusable_files_does_not_empty_the_warehouse(spark, tmp_path, caplog):
-    lines = [line.replace("TotalCharges", "Total") for line in csv_lines([raw_customer("a")])]
-    assert cli("run", write_csv(tmp_path / "renamed.csv", lines), tmp_path / "root") == 1
-    assert "2 of 2 rows cannot be loaded" in caplog.text
-    assert all(store.log.current().version == 0 for store in open_stores(spark, tmp_path / "root"))
+def test_a_bad_delivery_does_not_empty_the_stores(spark, tmp_path, caplog):
+    root, day = tmp_path / "root", "2025-01-31"
+    run_pipeline(spark, delivery(tmp_path, "a", "b"), str(root), day)
+    renamed = [line.replace("TotalCharges", "Total") for line in csv_lines([raw_customer("a")])]
+    for lines in ([], [""], renamed[:1], renamed):
+        path = write_csv(tmp_path / "bad" / "renamed.csv", lines)
+        for tolerance in ({}, {"tolerance": LENIENT}):
+            with pytest.raises(NoUsableFileError):
+                run_pipeline(spark, path, str(root), day, **tolerance)
+        assert cli("run", path, root, "--as-of", day) == 1
+        assert cli("load", path, root, "--multi-line") == 1
+
+    delivery(tmp_path / "bad", "c")
+    with pytest.raises(RefusedInputError):
+        run_pipeline(spark, str(tmp_path / "bad"), str(root), day)
+    assert cli("load", tmp_path / "bad", root, "--tolerance", 0.1) == 1
+    assert "1 of 2 rows cannot be loaded" in caplog.text
+    warehouse, store = open_stores(spark, root)
+    for table in (warehouse.table(FACT), store.read(), spark.table(f"dw.{FACT.name}")):
+        assert rows_of(table, "customer_id") == [("a",), ("b",)]
+
+
+def test_each_monthly_cycle_registers_a_model_and_replaces_its_own_risks(spark, awkward, tmp_path):
+    root = tmp_path / "root"
+    history = open_stores(spark, root)[1].import_snapshots(awkward.snapshots()).dates()
+    january, february = date(2025, 1, 31), date(2025, 2, 28)
+    assert cli("cycle", delivery(tmp_path, "a", "b"), root, "--as-of", january) == 0
+    assert cli("cycle", delivery(tmp_path, "c", churn="Yes"), root, "--as-of", february) == 0
+    registry, risks = open_models(spark, root)
+    assert rows_of(risks.read(), "as_of_date", "customer_id", "model_version") == [
+        (january, "a", "v0001"),
+        (january, "b", "v0001"),
+        (february, "c", "v0002"),
+    ]
+    assert registry.training_dates("v0002") == [*history, january]
+    assert registry.load("v0002").card["held_out_metrics"]["churned"] == 1
 
 
 def test_a_malformed_date_fails_before_anything_changes(tmp_path):
@@ -87,7 +122,7 @@ def test_the_gate_judges_files_on_disk(spark, tmp_path):
     assert rows_of(verdicts, "file_name", "accepted") == [("a-a.csv", False), ("b.csv", True)]
 
 
-def test_a_feed_is_backfilled_scored_streamed_and_restated(spark, tmp_path):
+def test_a_feed_is_backfilled_scored_streamed_and_restated(spark, tmp_path, capsys):
     feed, rules, root = tmp_path / "feed", tmp_path / "rules.parquet", tmp_path / "root"
     write_parquet(feed / "1.parquet", FEED, [feed_row(1, "a", 4), feed_row(2, "a", 5)])
     write_parquet(rules, SCORECARD_RULES, [{"model_version": "v1", "feature": "base", "points": 0}])
@@ -110,6 +145,15 @@ def test_a_feed_is_backfilled_scored_streamed_and_restated(spark, tmp_path):
     restated = spark.read.parquet(str(tmp_path / "restated"))
     assert rows_of(restated, "message_id", "old_churn", "new_churn") == [(3, 0, 1)]
 
+    assert cli("stream", "totals", feed, tmp_path / "totals") == 0
+    assert cli("leftovers", tmp_path / "totals") == 0
+    leftovers = capsys.readouterr().out.splitlines()
+    tables = {Path(path).relative_to(tmp_path / "totals").parts[0] for path in leftovers}
+    assert tables == {"standing", "totals"}
+    job = ChurnTotals(spark, tmp_path / "totals")
+    in_use = [*job.result().inputFiles(), *job.standing.read().inputFiles()]
+    assert not any(folder in path for folder in leftovers for path in in_use)
+
 
 def test_stored_snapshots_are_exported_and_learned_from(spark, awkward, tmp_path):
     _, store = open_stores(spark, tmp_path / "root")

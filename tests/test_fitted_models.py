@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
+from datetime import date
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +25,8 @@ from churnmart.schema import (
     REQUIRED_CATEGORIES,
     SNAPSHOT,
 )
-from tests.support import assert_same_rows, frame, rows_of, stored_rows, wide_row
+from churnmart.sources.dataset import Dataset
+from tests.support import assert_same_rows, frame, rows_of, stored_rows, wide_row, write_tables
 
 
 @pytest.fixture(params=["awkward_dir", "sample_dir"])
@@ -66,10 +69,11 @@ def test_logistic_odds_ratios(spark, data_dir):
     assert fitted == pytest.approx(expected, rel=1e-7)
 
 
-def test_the_solver_for_many_terms_finds_the_same_weights(awkward):
+@pytest.mark.parametrize(("penalty", "precision"), [(0.1, 1e-5), (min(PENALTIES), 1e-3)])
+def test_the_solver_for_many_terms_finds_the_same_weights(awkward, penalty, precision):
     training = labelled(awkward.snapshots())
-    (few,), (many,) = fit_logistic(training, [0.1]), fit_logistic(training, [0.1], 0)
-    assert many.weights == pytest.approx(few.weights, abs=1e-5)
+    (few,), (many,) = fit_logistic(training, [penalty]), fit_logistic(training, [penalty], 0)
+    assert many.weights == pytest.approx(few.weights, abs=precision)
 
 
 def test_a_feature_with_very_many_values_is_encoded_like_any_other(spark):
@@ -172,9 +176,24 @@ def test_plan_values_solve_their_equations(spark, data_dir):
     assert_same_rows(values.collect(), solved_plan_values(data_dir, 0.99))
 
 
-def test_plan_values_are_the_same_when_solved_by_joins(awkward, nothing_is_small):
-    values = plan_values(awkward.snapshots(), discount=0.2)
-    assert_same_rows(values.collect(), solved_plan_values(awkward.folder, 0.2))
+def test_plan_values_are_the_same_without_broadcasts(awkward, nothing_is_small):
+    values = plan_values(awkward.snapshots())
+    assert_same_rows(values.collect(), solved_plan_values(awkward.folder, 0.99))
+
+
+def test_plans_in_many_blocks_take_few_steps_though_nobody_leaves(spark, tmp_path, caplog):
+    choose = random.Random(1)
+    rows = [
+        wide_row(f"{n}", as_of_date=date(2024, month, 1), contract=f"{plan}", monthly_charges=plan)
+        for n in range(30)
+        for month, plan in enumerate(choose.choices(range(9), k=4), start=1)
+    ]
+    data = Dataset(spark, write_tables(tmp_path, {SNAPSHOT.name: rows}))
+    with caplog.at_level("INFO", "churnmart"):
+        values = plan_values(data.snapshots(), rows_per_block=20)
+    assert_same_rows(values.collect(), solved_plan_values(data.folder, 0.99))
+    n_blocks, n_steps = caplog.records[-1].args
+    assert n_blocks > 2 and n_steps <= 10
 
 
 def scatter(points: np.ndarray, groups: np.ndarray) -> float:
@@ -217,6 +236,7 @@ def test_few_distinct_points_each_form_a_segment(spark):
         queries.churn_train_and_score,
         queries.churn_tree_explanations,
         queries.customer_segments,
+        queries.load_train_score_run,
         queries.plan_lifetime_value,
         queries.retention_action_choice,
     ],
