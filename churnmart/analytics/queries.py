@@ -23,7 +23,7 @@ def customer_plan_history(spark: SparkSession, data_dir: str, root: str | None =
 def customer_trend_features(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store, by date, each customer's price moves, plan changes, dropped services and departures."""
+    """Store each date's price moves, plan changes, dropped services and earlier departures."""
     trends = trend_features(Dataset(spark, data_dir).snapshots())
     return new_table(spark, TREND_FEATURES, by_date="as_of_date", root=root).write(trends)
 

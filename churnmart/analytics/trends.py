@@ -40,7 +40,8 @@ def trend_features(snapshots: DataFrame, window_days: int = 180) -> DataFrame:
     dropped = [(previous[name] == "Yes") & (F.col(name) != "Yes") for name in SERVICE_FLAGS]
     last_change = F.max(F.when(F.col("changed"), F.col("day"))).over(history)
     features = (
-        snapshots.withColumns({"day": F.unix_date("as_of_date"), "charge": finite("monthly_charges")})
+        snapshots.withColumn("day", F.unix_date("as_of_date"))
+        .withColumn("charge", finite("monthly_charges"))
         .withColumn("previous", F.lag(F.struct("charge", *REQUIRED_CATEGORIES)).over(history))
         .withColumn("changed", changed)
         .withColumn("charge_change", F.col("charge") - previous["charge"])

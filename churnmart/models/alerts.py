@@ -30,11 +30,11 @@ RISK_ALERTS = Table(
 def risk_alerts(
     scored: DataFrame, opening_risk: float = OPENING_RISK, clearing_risk: float = CLEARING_RISK
 ) -> DataFrame:
-    """``RISK_ALERTS`` from scored snapshots. The gap between the two risks keeps alerts from flapping.
+    """``RISK_ALERTS`` from scored snapshots. The gap between the risks stops them flapping.
 
-    Leaving, or a risk below ``clearing_risk``, ends a stretch of a customer's history whether or not
-    an alert is open. Each stretch has at most one alert, from its first high risk to its end, so no
-    state has to be carried from row to row, and the rows are shuffled once.
+    Leaving, or a risk below ``clearing_risk``, ends a stretch of a customer's history whether or
+    not an alert is open. Each stretch has at most one alert, from its first high risk to its end,
+    so no state has to be carried from row to row, and the rows are shuffled once.
     """
     if clearing_risk > opening_risk:
         raise ValueError("an alert cannot clear above the risk that opens it")

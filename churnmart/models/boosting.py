@@ -82,9 +82,10 @@ def train_boosted_model(
 ) -> BoostedModel | None:
     """Learn ``churn`` from the labelled ``training`` rows, save the model, and return it reloaded.
 
-    ``held_out`` rows only supply the model's metrics. A caller that stores their scores anyway passes
-    None, and those scores to :meth:`BoostedModel.with_metrics`. The card is written after the trees,
-    so a folder that has one holds a whole model. Returns None unless training has both labels.
+    ``held_out`` rows only supply the model's metrics. A caller that stores their scores anyway
+    passes None, and those scores to :meth:`BoostedModel.with_metrics`. The card is written after
+    the trees, so a folder that has one holds a whole model. Returns None unless training has both
+    labels.
     """
     spark = training.sparkSession
     training = labelled(training)

@@ -1,9 +1,9 @@
 """Exact Shapley values of a boosted-tree model's log odds.
 
 A coalition of features is worth the tree's mean prediction when splits on those features follow the
-customer and all other splits follow the training rows. That worth is a sum over the leaves, and each
-leaf's part is a product with one factor for each feature on its path. So leaves are explained one by
-one, at a cost that grows with the square of the depth.
+customer and all other splits follow the training rows. That worth is a sum over the leaves, and
+each leaf's part is a product with one factor for each feature on its path. So leaves are explained
+one by one, at a cost that grows with the square of the depth.
 """
 
 from __future__ import annotations
@@ -119,9 +119,10 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
 def _attribution(leaves: Sequence[Leaf]) -> Callable[[Column], Column]:
     """A function from the struct of encoded features to the struct of their Shapley values.
 
-    A feature's factor is the training share if it is unknown, and 1 or 0 if it is known. Its Shapley
-    value is the mean gain from knowing it while each other feature is known with a chance that runs
-    from 0 to 1. That is a polynomial in the chance, which Gaussian quadrature averages exactly.
+    A feature's factor is the training share if it is unknown, and 1 or 0 if it is known. Its
+    Shapley value is the mean gain from knowing it while each other feature is known with a chance
+    that runs from 0 to 1. That is a polynomial in the chance, which Gaussian quadrature averages
+    exactly.
     """
     # Plain tuples, so that the executors need not import this library.
     paths = [(leaf.log_odds, list(map(tuple, leaf.path))) for leaf in leaves if leaf.path]

@@ -1,10 +1,10 @@
 """Solving ``value = own + sum(weight * successor's value)`` on a graph of any size.
 
-Plain iteration gains only the discount factor per pass, which at 0.99 means thousands of joins. Here
-the nodes are dealt into blocks of bounded size. In each step, tasks solve their own blocks exactly
-for what is still missing, one join applies the whole graph to that correction, and the correction is
-combined with the earlier ones so that the least remains: the generalized conjugate residual method,
-with a block preconditioner. A graph of one block takes one step.
+Plain iteration gains only the discount factor per pass, which at 0.99 means thousands of joins.
+Here the nodes are dealt into blocks of bounded size. In each step, tasks solve their own blocks
+exactly for what is still missing, one join applies the whole graph to that correction, and the
+correction is combined with the earlier ones so that the least remains: the generalized conjugate
+residual method, with a block preconditioner. A graph of one block takes one step.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from churnmart.operators.columns import literal_array
@@ -34,7 +34,7 @@ _MAX_STEPS = 2000
 def solve_values(
     nodes: DataFrame, edges: DataFrame, contraction: float, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
-    """The ``value`` of each ``node``, from stored ``(node, own)`` and ``(node, successor, weight)``.
+    """Each node's ``value``, from stored ``(node, own)`` and ``(node, successor, weight)``.
 
     The weights of a node must add up to at most ``contraction``, which is below 1.
     """
@@ -58,7 +58,9 @@ def solve_values(
     raise ArithmeticError(f"no convergence after {_MAX_STEPS} steps")
 
 
-def _solve_blocks(nodes: DataFrame, edges: DataFrame, n_blocks: int, contraction: float) -> DataFrame:
+def _solve_blocks(
+    nodes: DataFrame, edges: DataFrame, n_blocks: int, contraction: float
+) -> DataFrame:
     """Each node's ``correction``: its value if the edges between blocks did not exist."""
     sweeps = math.ceil(math.log(2**-60, max(contraction, 0.5)))
 
@@ -67,18 +69,20 @@ def _solve_blocks(nodes: DataFrame, edges: DataFrame, n_blocks: int, contraction
 
     def solve(members: pa.Table, moves: pa.Table) -> pa.Table:
         members = members.sort_by("node")
-        ids, own, weight = members["node"].to_numpy(), members["own"].to_numpy(), moves["weight"]
+        ids, own = members["node"].to_numpy(), members["own"].to_numpy()
         origin, target = (np.searchsorted(ids, moves[end]) for end in ("node", "successor"))
-        value, weight = own, weight.to_numpy()
+        value, weight = own, moves["weight"].to_numpy()
         for _ in range(sweeps):
             value, before = own + np.bincount(origin, weight * value[target], len(ids)), value
             if np.array_equal(value, before):
                 break
         return pa.table({"node": ids, "correction": value})
 
-    inner = edges.where(block("node") == block("successor"))
-    sides = (side.withColumn("block", block("node")).groupBy("block") for side in (nodes, inner))
-    return next(sides).cogroup(next(sides)).applyInArrow(solve, "node long, correction double")
+    def in_blocks(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("block", block("node")).groupBy("block")
+
+    inner = in_blocks(edges.where(block("node") == block("successor")))
+    return in_blocks(nodes).cogroup(inner).applyInArrow(solve, "node long, correction double")
 
 
 def _with_effect(correction: DataFrame, edges: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from churnmart.sources.publishing import ManifestLog, PublishedTable
 _CONTEXT = ("as_of_date", "customer_id", "contract", "monthly_charges", "churn")
 PUBLISHED_RISKS = Table(
     "published_risks",
-    {name: SNAPSHOT.types[name] for name in _CONTEXT} | {"risk": "double", "model_version": "string"},
+    {name: SNAPSHOT.types[name] for name in _CONTEXT}
+    | {"risk": "double", "model_version": "string"},
 )
 
 

@@ -133,7 +133,8 @@ def _points_by_number(bands: DataFrame, numbers: DataFrame) -> DataFrame:
         bands.select(high.alias("number"), (-F.col("points").cast("bigint")).alias("change")),
     ]
     steps = union_all(changes).groupBy("number").agg(F.zeroifnull(F.sum("change")).alias("change"))
-    return running_total(steps, [], ["number"], F.col("change"), "points").select("number", "points")
+    totals = running_total(steps, [], ["number"], F.col("change"), "points")
+    return totals.select("number", "points")
 
 
 def _is_text(feature: str) -> bool:

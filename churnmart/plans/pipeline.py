@@ -34,7 +34,8 @@ class RunReport:
 def open_stores(spark: SparkSession, root: str, named: bool = False) -> Stores:
     """The warehouse and the feature store under one output root.
 
-    If ``named``, whatever is published through them appears in the catalog, as ``dw.*`` and ``fs.*``.
+    If ``named``, whatever is published through them appears in the catalog, as ``dw.*`` and
+    ``fs.*``.
     """
     warehouse, store = Warehouse(spark, f"{root}/dw"), FeatureStore(spark, f"{root}/fs")
     if named:

@@ -418,7 +418,8 @@ def database_warehouse_reload(
                 exchange.reload_star(target, star)
                 accepted = attempt
         rows = checkpoint(exchange.read_keyed_rows(target))
-    return rows.select("customer_id", F.lit(accepted).cast("int").alias("attempt"), *rows.columns[1:])
+    last_accepted = F.lit(accepted).cast("int").alias("attempt")
+    return rows.select("customer_id", last_accepted, *rows.columns[1:])
 
 
 def _totals_by_name(spark: SparkSession, stage: int) -> DataFrame:

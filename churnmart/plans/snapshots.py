@@ -96,8 +96,8 @@ def backfill(
 def restate(store: FeatureStore, late_feed: DataFrame) -> DataFrame:
     """Merge messages that arrived after their snapshots were published, and report the effect.
 
-    A message that arrived before the stored row's own is ignored, so late feeds may be merged in any
-    order, and again. Only dates with a sound and newer message are rewritten.
+    A message that arrived before the stored row's own is ignored, so late feeds may be merged in
+    any order, and again. Only dates with a sound and newer message are rewritten.
 
     Returns one row per date and customer that was added or changed, with the winning
     ``message_id`` and the label and charge before and after.

@@ -60,7 +60,8 @@ class NoUsableFileError(RefusedInputError):
 class Deliveries:
     """CSV files whose headers have been read.
 
-    ``files`` has a row per ``path``: a ``file_no``, and its delivery's ``file_name`` and ``layout``.
+    ``files`` has a row per ``path``: a ``file_no``, and its delivery's ``file_name`` and
+    ``layout``.
     """
 
     text: DataFrame

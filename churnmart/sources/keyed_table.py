@@ -40,11 +40,12 @@ class KeyedTable:
 
     Rewriting a large table for every small batch would cost far more than the batch. Changes are
     therefore merged into the stored rows once they amount to ``MERGE_AT_SHARE`` of them, and with
-    each other after ``MAX_PENDING_WRITES`` batches. Until then they lie beside those rows, and reads
-    apply them. In a table partitioned by date, which must be part of the key, this holds per date.
+    each other after ``MAX_PENDING_WRITES`` batches. Until then they lie beside those rows, and
+    reads apply them. In a table partitioned by date, which must be part of the key, this holds per
+    date.
 
-    Files are sorted by ``bucket``, a hash of the first key column, so that Parquet's statistics let a
-    read of a few buckets skip the rest.
+    Files are sorted by ``bucket``, a hash of the first key column, so that Parquet's statistics let
+    a read of a few buckets skip the rest.
     """
 
     def __init__(

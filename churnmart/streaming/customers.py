@@ -156,9 +156,9 @@ class ChurnTotals(_StandingMessagesJob):
 class PlanChanges(_StandingMessagesJob):
     """Keeps one alert for every switch of contract, payment method or internet service.
 
-    The alerts of the customers in a batch are derived again from their months, and stored as one new
-    row per customer. So a late message or a correction can add, alter or withdraw them, and nobody
-    else's alerts are written.
+    The alerts of the customers in a batch are derived again from their months, and stored as one
+    new row per customer. So a late message or a correction can add, alter or withdraw them, and
+    nobody else's alerts are written.
     """
 
     columns = WATCHED_COLUMNS

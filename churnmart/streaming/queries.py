@@ -1,7 +1,8 @@
 """The streaming jobs, ready to run on a folder of input tables.
 
 Each replays a table through its job in several deliveries, with a stop and a restart after the
-first, and returns the table that the job has stored by the end, under ``root`` or in a new workspace.
+first, and returns the table that the job has stored by the end, under ``root`` or in a new
+workspace.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, root: str | None = Non
     return replay_files(job, Dataset(spark, data_dir).line_archive())
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Keep each customer's current features up to date from late, repeated and corrected rows."""
     job = CustomerUpsert(spark, root or new_workspace(spark, "stream_customer_upsert"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
@@ -36,7 +39,9 @@ def stream_churn_totals(spark: SparkSession, data_dir: str, root: str | None = N
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))
 
 
-def stream_quality_windows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_quality_windows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Watch the feed day by day for copies, unloadable rows, late rows and unparseable totals."""
     job = QualityWindows(spark, root or new_workspace(spark, "stream_quality_windows"))
     return replay_feed(job, Dataset(spark, data_dir).table(FEED))

@@ -135,7 +135,8 @@ def test_the_database_refuses_a_broken_star_whole(spark, database):
     row = wide_row("a", **dict.fromkeys(SURROGATE_KEYS, 1))
     star = {table.name: frame(spark, table, [row]) for table in STAR_TABLES}
     assert exchange.reload_star(database, star) == 1
-    for change, reason in [({"customer_id": "a "}, "CUSTOMER_ID"), ({"contract_sk": 2}, "CONTRACT")]:
+    orphans = {"CUSTOMER_ID_PARENT": {"customer_id": "a "}, "CONTRACT_SK": {"contract_sk": 2}}
+    for reason, change in orphans.items():
         with pytest.raises(DatabaseRefusedError, match=reason):
             exchange.reload_star(database, star | {FACT.name: frame(spark, FACT, [row | change])})
     assert rows_of(exchange.read_keyed_rows(database), "customer_id", "contract_sk") == [("a", 1)]

@@ -99,4 +99,5 @@ def test_a_models_metrics_are_those_of_its_stored_scores(spark, awkward_dir, tmp
 def test_segment_profiles_count_the_returned_customers(spark, awkward_dir, tmp_path):
     segmented = models.customer_segments(spark, awkward_dir, str(tmp_path)).dropna()
     profiles = PublishedTable(spark, tmp_path, SEGMENT_PROFILES).read()
-    assert rows_of(profiles, "segment", "customers") == rows_of(segmented.groupBy("segment").count())
+    sizes = segmented.groupBy("segment").count()
+    assert rows_of(profiles, "segment", "customers") == rows_of(sizes)

@@ -107,7 +107,8 @@ def test_deliveries_in_pieces_survive_any_batching(spark, tmp_path, files_per_ba
     rows = [raw_customer(f"{n:02}", tenure="?" if n == 17 else "1") for n in range(20)]
     names = ["a [1] 100%.csv", "b+{c}*.csv"]
     archive = [(name, *line) for name in names for line in enumerate(csv_lines(rows))]
-    with settings(spark, {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.enabled": "false"}):
+    four_tasks = {"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, four_tasks):
         restore_files(local_frame(spark, archive, LINE_ARCHIVE.ddl), tmp_path / "landing")
     assert len(list(tmp_path.glob("landing/*/part-*"))) >= 4
     write_csv(tmp_path / "landing" / "plain [2].csv", csv_lines(rows))
