@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import scramble
-from churnmart.llm.runtime import ship_library
+from churnmart.llm.runtime import prepare_workers
 from churnmart.operators.joins import salted_join
 from churnmart.session import store
 
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
     ``edges`` is read twice, so it should be a stored table.
     """
-    ship_library()
+    prepare_workers(edges.sparkSession)
     return _contract(edges.select("a", "b"), edges_per_task, depth=0)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import Ragged, ranges, row_numbers
 from churnmart.llm.components import connected_components, local_roots, smallest_ids
-from churnmart.llm.runtime import ship_library
+from churnmart.llm.runtime import prepare_workers
 from churnmart.operators.joins import salted_join
 from churnmart.session import store
 
@@ -66,7 +66,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    ship_library()
+    prepare_workers(vectors.sparkSession)
     rows = _with_nodes(vectors)
     nodes = rows.where("node IS NOT NULL").groupBy("node", "space")
     nodes = nodes.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))

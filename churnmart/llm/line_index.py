@@ -22,7 +22,7 @@ from xxhash import xxh3_128_digest
 
 from churnmart.llm.arrays import Ragged, list_offsets, run_offsets, text_slices
 from churnmart.llm.perfect_hash import PerfectHash
-from churnmart.llm.runtime import SharedFile, named, row_key, ship_library
+from churnmart.llm.runtime import SharedFile, named, prepare_workers, row_key
 from churnmart.llm.text import SPACES, or_empty
 from churnmart.session import new_workspace, store
 from churnmart.sources.files import Folder
@@ -110,7 +110,7 @@ def build_line_index(
 
 def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each row's distinct keys: the row key, the hash, and the ``line_numbers`` that have it."""
-    ship_library()
+    prepare_workers(docs.sparkSession)
     return docs.select(*named(row_key()), or_empty("text").alias("text")).mapInArrow(
         partial(_hash_lines, min_chars=min_chars),
         "row_id long, text_hash long, high long, low long, line_numbers array<long>",

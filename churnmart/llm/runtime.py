@@ -14,16 +14,29 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnmart.llm.arrays import SLICE_BYTES
 from churnmart.operators.columns import private_name
 from churnmart.operators.joins import lookup
 from churnmart.operators.sizing import Measured
 from churnmart.session import built_once, new_workspace
 from churnmart.sources.files import Folder
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, and keep their batches small.
+
+    Spark's default batch of texts swells to hundreds of megabytes when it is tokenized, so a session
+    that has not chosen a size is given a smaller one.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    _ship_library()
+
 
 @built_once
-def ship_library() -> None:
-    """Make this library importable in the executors' Python workers."""
+def _ship_library() -> None:
     spark = SparkSession.active()
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from churnmart.llm.arrays import Ragged, changes, run_offsets, scramble, text_slices
-from churnmart.llm.runtime import named, row_key, ship_library
+from churnmart.llm.runtime import named, prepare_workers, row_key
 from churnmart.llm.shingles import set_digests, shingle_sets
 from churnmart.session import store
 
@@ -72,7 +72,7 @@ def order_sets(
     is empty. A node has its ``n_shingles``, its ``n_shared`` ``shared`` shingles and, for each
     order, those in its prefix. Similar sets have a prefix shingle in common under every order.
     """
-    ship_library()
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), *named(row_key()), "text")
     look = partial(_survey, shingle_words=similarity.shingle_words)
     survey = store(texts.mapInArrow(look, from_arrow_schema(_SURVEY)), "shingle-survey")

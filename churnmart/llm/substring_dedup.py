@@ -31,7 +31,7 @@ from xxhash import xxh3_64_intdigest
 from churnmart.llm.anchors import cut_segments
 from churnmart.llm.arrays import Ragged, offsets_of, ranges, run_offsets, text_slices
 from churnmart.llm.collection_bwt import build_transform, longest_repeats
-from churnmart.llm.runtime import attach, named, row_key, ship_library
+from churnmart.llm.runtime import attach, named, prepare_workers, row_key
 from churnmart.llm.text import let, or_empty
 from churnmart.operators.joins import salted_join
 from churnmart.session import new_workspace, store
@@ -73,7 +73,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("the window must have at least one byte")
-    ship_library()
+    prepare_workers(docs.sparkSession)
     spans = _repeated_spans(docs, _Lengths(window), segments_per_shard)
     marked = attach(docs, row_key(), _maximal_runs(spans))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array()))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import Ragged, bounded_slices, text_slices
 from churnmart.llm.byte_bpe import byte_level_encoder
-from churnmart.llm.runtime import SharedFile, ship_library
+from churnmart.llm.runtime import SharedFile, prepare_workers
 from churnmart.llm.text import valid_text
 from churnmart.llm.word_cache import broadcast_vocabulary
 from churnmart.session import store
@@ -73,7 +73,7 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     ``start`` counts the tokens of all earlier documents. The ids are an array or, if ``packed``, a
     binary of little-endian unsigned 32-bit integers, which is much cheaper to move.
     """
-    ship_library()
+    prepare_workers(spark)
     uri = Folder(spark, folder).uri
     manifest = spark.read.schema(f"{_SHARD}, base long").parquet(f"{uri}/manifest")
     ids_type = "binary" if packed else "array<int>"

@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from churnmart.llm.arrays import Ragged
-from churnmart.llm.runtime import ship_library
+from churnmart.llm.arrays import Ragged, offsets_of, text_slices
+from churnmart.llm.runtime import prepare_workers
 
 CACHED_WORDS = 1_000_000
 
+_NEW_BYTES_PER_CALL = 256 * 1024
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary in the folder that the variable ``TOKENIZER_DIR`` names."""
@@ -29,7 +31,7 @@ def tokenizer_file(name: str) -> str:
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send a tokenizer's file, whose size is independent of the corpus, to the executors."""
-    ship_library()
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
@@ -69,12 +71,12 @@ class WordCache:
         return slots
 
     def _add(self, words: pa.Array) -> None:
-        known, new = self._ids, self._encode_words(words)
+        new = [self._encode_words(words[some]) for some in text_slices(words, _NEW_BYTES_PER_CALL)]
         self._words = pa.concat_arrays([self._words, words])
         self._age = np.concatenate([self._age, np.zeros(len(words), np.int32)])
         self._ids = Ragged(
-            np.concatenate([known.values, new.values], dtype=np.int32),
-            np.concatenate([known.offsets, known.offsets[-1] + new.offsets[1:]]),
+            np.concatenate([part.values for part in (self._ids, *new)], dtype=np.int32),
+            offsets_of(np.concatenate([part.lengths for part in (self._ids, *new)])),
         )
 
     def _forget_older_half(self) -> None:
