@@ -10,8 +10,9 @@ weight is the encoding that the ``sentencepiece`` library gives.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from churnmart.llm.arrays import Ragged, offsets_of, ranges, run_offsets
+from churnmart.llm.arrays import Ragged, bounded_slices, offsets_of, ranges, run_offsets
 from churnmart.llm.word_cache import WordCache
 
 SPACE = "▁"
@@ -29,6 +30,7 @@ NO_PIECE = -1
 _CODE_BITS = 21
 _SEPARATOR = 2**_CODE_BITS - 1
 _PAIR_SLOT_BITS = 22
+_CODES_PER_SWEEP = 128 * 1024
 
 
 class Edge(NamedTuple):
@@ -39,6 +41,34 @@ class Edge(NamedTuple):
     piece: int
 
 
+class Chunk(NamedTuple):
+    """``text[start:end]`` of a normalized document, with room around it for crossing pieces."""
+
+    text: str
+    start: int
+    end: int
+
+
+class _Stretches(NamedTuple):
+    """Texts that are swept together: their separated code points, and the piece before each."""
+
+    codes: np.ndarray
+    offsets: np.ndarray
+    before: np.ndarray | int
+
+    @classmethod
+    def of(cls, joined: str, lengths: np.ndarray, before: np.ndarray | int) -> _Stretches:
+        codes = np.insert(_code_points(joined), np.cumsum(lengths), _SEPARATOR)
+        return cls(codes, offsets_of(lengths + 1), before)
+
+    @classmethod
+    def in_groups(cls, texts: Sequence[str], entries: Sequence[Edge]) -> Iterator[_Stretches]:
+        lengths = np.array([len(text) for text in texts], np.int64)
+        before = np.array([entry.piece for entry in entries])
+        for some in bounded_slices(lengths, _CODES_PER_SWEEP):
+            yield cls.of("".join(texts[some]), lengths[some], before[some])
+
+
 class _Sweep(NamedTuple):
     """For each position: the best path from the cut before it, and that path's last edge.
 
@@ -94,10 +124,39 @@ class PieceLattice:
         texts = Ragged(surfaces.values, surfaces.offsets[ids.offsets]).to_binary()
         if not self.normalize("a").startswith(SPACE):
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
+
+    def transfer_matrices(self, chunks: Sequence[Chunk]) -> list[np.ndarray]:
+        """For each chunk, the best weight from after each entry up to and including each exit.
 
-    def states(self, text: str, boundary: int) -> list[Edge]:
-        """The edges by which a path can reach or cross a position of normalized text."""
+        A long run of one character has many states, but its chunks are equal and computed once.
+        """
+        states = {chunk: self._boundary_states(chunk) for chunk in set(chunks)}
+        ways_in = [(chunk, entry) for chunk, (entries, _) in states.items() for entry in entries]
+        texts = [chunk.text[entry.end : chunk.end] for chunk, entry in ways_in]
+        sweeps = self._sweep_each(texts, [entry for _, entry in ways_in])
+        rows = {chunk: [] for chunk in states}
+        for (chunk, entry), sweep in zip(ways_in, sweeps):
+            starts, _, pieces = np.array(states[chunk][1]).T
+            rows[chunk].append(self._exit_weights(sweep, starts - entry.end, pieces))
+        return [np.array(rows[chunk]) for chunk in chunks]
+
+    def backtrace(self, choices: Sequence[tuple[Chunk, int, int]]) -> list[np.ndarray]:
+        """The ids of chunks, each between the numbers of its entry state and its exit state."""
+        texts, chosen = [], []
+        for chunk, entry, exit in choices:
+            entries, exits = self._boundary_states(chunk)
+            texts.append(chunk.text[entries[entry].end : exits[exit].end])
+            chosen.append(entries[entry])
+        groups = _Stretches.in_groups(texts, chosen)
+        return [ids for stretches in groups for ids in self._best_paths(stretches).rows()]
+
+    def _boundary_states(self, chunk: Chunk) -> tuple[list[Edge], list[Edge]]:
+        return self._states(chunk.text, chunk.start), self._states(chunk.text, chunk.end)
+
+    def _states(self, text: str, boundary: int) -> list[Edge]:
+        """The edges by which a path can reach or cross a position."""
         if boundary in (0, len(text)):
             return [Edge(boundary, boundary, NO_PIECE)]
         origin = max(boundary - self.longest, 0)
@@ -105,35 +164,27 @@ class PieceLattice:
         edges = map(Edge, (starts + origin).tolist(), (ends + origin).tolist(), pieces.tolist())
         return sorted(edge for edge in edges if edge.start < boundary <= edge.end)
 
-    def transfer_matrix(
-        self, text: str, entries: Sequence[Edge], exits: Sequence[Edge]
-    ) -> np.ndarray:
-        """The weight of the best path from after each entry up to and including each exit."""
-        starts, _, pieces = np.array(exits).T
-        matrix = np.empty((len(entries), len(exits)))
-        for row, entry in zip(matrix, entries):
-            sweep = self._sweep(_code_points(text[entry.end : starts.max()]), entry.piece)
-            at = starts - entry.end
-            to_last_cut = np.cumsum(np.where(sweep.is_cut, sweep.score, 0))
-            row[:] = to_last_cut[at] + np.where(sweep.is_cut[at], 0, sweep.score[at])
-            row += np.where(pieces == NO_PIECE, 0, self._scores[pieces])
-            row[~self._may_follow(sweep.piece[at], pieces)] = -np.inf
-        return matrix
-
-    def backtrace(self, text: str, entry: Edge, exit: Edge) -> np.ndarray:
-        """The ids on the best path from after ``entry`` up to and including ``exit``."""
-        codes = _code_points(text[entry.end : exit.end])
-        return self._best_path(codes, entry.piece, np.array([0, len(codes)])).values
+    def _exit_weights(self, sweep: _Sweep, starts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        weights = np.cumsum(np.where(sweep.is_cut, sweep.score, 0))[starts]
+        weights += np.where(sweep.is_cut[starts], 0, sweep.score[starts])
+        weights += np.where(pieces == NO_PIECE, 0, self._scores[pieces])
+        return np.where(self._may_follow(sweep.piece[starts], pieces), weights, -np.inf)
+
+    def _sweep_each(self, texts: Sequence[str], entries: Sequence[Edge]) -> Iterator[_Sweep]:
+        for stretches in _Stretches.in_groups(texts, entries):
+            sweep, origins = self._sweep(stretches), stretches.offsets[:-1]
+            sweep.score[origins], sweep.piece[origins] = 0, stretches.before
+            for start, end in pairwise(stretches.offsets):
+                yield _Sweep(*(array[start:end] for array in sweep))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        bounds = offsets_of(pc.utf8_length(words.cast(pa.string())).to_numpy())
-        codes = _code_points(Ragged.of_bytes(words).values.tobytes().decode())
-        separated = np.insert(codes, bounds[1:], _SEPARATOR)
-        return self._best_path(separated, NO_PIECE, bounds + np.arange(len(bounds)))
-
-    def _best_path(self, codes: np.ndarray, before: int, bounds: np.ndarray) -> Ragged:
-        """The ids between each two bounds. All stretches between cuts are traced back at once."""
-        sweep = self._sweep(codes, before)
+        lengths = pc.utf8_length(words.cast(pa.string())).to_numpy()
+        joined = Ragged.of_bytes(words).values.tobytes().decode()
+        return self._best_paths(_Stretches.of(joined, lengths, NO_PIECE))
+
+    def _best_paths(self, stretches: _Stretches) -> Ragged:
+        """The ids of each stretch. The parts between cuts are all traced back at once."""
+        sweep, (codes, bounds, _) = self._sweep(stretches), stretches
         chosen = np.full(len(codes), NO_PIECE, np.int32)
         at = np.flatnonzero(sweep.is_cut)[1:]
         while len(at):
@@ -144,10 +195,10 @@ class PieceLattice:
         ids = self._with_byte_fallback(chosen[starts], codes[starts])
         return Ragged(ids.values, ids.offsets[np.searchsorted(starts, bounds)])
 
-    def _sweep(self, codes: np.ndarray, before: int) -> _Sweep:
-        """The forward pass. Step ``n`` extends every path that ends ``n`` characters after a cut."""
-        starts, ends, pieces = self._edges(codes)
-        positions = np.arange(len(codes) + 1)
+    def _sweep(self, stretches: _Stretches) -> _Sweep:
+        """The forward pass. Step ``n`` finds every path that ends ``n`` characters after a cut."""
+        starts, ends, pieces = self._edges(stretches.codes)
+        positions = np.arange(len(stretches.codes) + 1)
         reach = np.zeros(len(positions), np.int64)
         np.maximum.at(reach, starts + 1, ends)
         is_cut = np.maximum.accumulate(reach) <= positions
@@ -156,11 +207,11 @@ class PieceLattice:
         order = np.argsort(depth, kind="stable")
 
         score, last = np.full(len(positions), -np.inf), np.full(len(positions), NO_PIECE, np.int32)
-        score[0], last[0] = 0, before
-        back = np.zeros(len(positions), np.int64)
+        back, entering = np.zeros(len(positions), np.int64), last.copy()
+        entering[stretches.offsets[:-1]] = stretches.before
         for step in Ragged(order, run_offsets(depth[order])).rows():
             start, piece = starts[step], pieces[step]
-            previous = np.where(is_cut[start] & (start > 0), NO_PIECE, last[start])
+            previous = np.where(is_cut[start], entering[start], last[start])
             allowed = np.flatnonzero(self._may_follow(previous, piece))
             start, end, piece = start[allowed], ends[step[allowed]], piece[allowed]
             weight = np.where(is_cut[start], 0, score[start]) + self._scores[piece]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,24 +26,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import SLICE_BYTES, Ragged, bounded_slices, list_offsets, text_slices
-from churnmart.llm.piece_lattice import piece_lattice
+from churnmart.llm.piece_lattice import Chunk, piece_lattice
 from churnmart.llm.runtime import attach, named, row_key, with_fields
 from churnmart.llm.text import valid_text
 from churnmart.llm.word_cache import broadcast_vocabulary
 from churnmart.session import store
 
-CHUNK_CHARS = 32_768
+GIANT_CHARS = 65_536
+CHUNK_CHARS = 4096
 
+_CHUNK_BYTES_AT_ONCE = 256 * 1024
+_CHUNK = ["row_id", "text_hash", "chunk"]
 _CHUNK_KEY = "row_id long, text_hash long, chunk long"
 
 
-def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, giant_chars: int = GIANT_CHARS, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
     """Add ``token_ids``, equal to the library's, their number ``n_tokens``, and ``round_trip``.
 
     ``round_trip`` says whether the ids decode to the text. They do not if the model's normalizer
     changes it, or if it holds U+2581, which SentencePiece takes for a space.
 
-    A text of at least twice ``chunk_chars`` characters is split; the ids do not depend on that.
+    A text of at least ``giant_chars`` characters is split into chunks; the ids do not depend on that.
     A null text is empty and has no ids. Rows that are repeated, or whose ids are null or repeated,
     each get their own result.
     """
@@ -55,7 +60,7 @@ def encode(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) ->
 
     text = valid_text("text")
     # Counting bytes is free, and rules out nearly every text before its characters are counted.
-    is_giant = (F.octet_length("text") >= 2 * chunk_chars) & (F.length("text") >= 2 * chunk_chars)
+    is_giant = (F.octet_length("text") >= giant_chars) & (F.length("text") >= giant_chars)
     ordinary = with_fields(docs.where(~is_giant.eqNullSafe(True)), encode_whole(text))
     giants = docs.where(is_giant)
     giants = attach(giants, row_key(), _encode_in_chunks(giants, model, chunk_chars))
@@ -115,66 +120,61 @@ def _decoded(token_ids: Column, model: Broadcast[bytes]) -> Column:
 
 def _encode_in_chunks(docs: DataFrame, model: Broadcast[bytes], chunk_chars: int) -> DataFrame:
     """The ``token_ids`` for each row key."""
-    document, chunk = list(row_key()), [*row_key(), "chunk"]
     # Chunks are small but slow, so their tasks must not be merged by size.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = docs.select(*named(row_key()), valid_text("text").alias("text")).mapInArrow(
         partial(_split, model=model, chunk_chars=chunk_chars),
         f"{_CHUNK_KEY}, text string, start long, end long",
     )
-    chunks = store(chunks.distinct(), "chunks").repartition(tasks, *chunk)
+    chunks = store(chunks.distinct(), "chunks").repartition(tasks, *_CHUNK)
     matrices = chunks.mapInArrow(
         partial(_matrices, model=model), f"{_CHUNK_KEY}, matrix array<array<double>>"
     )
-    states = matrices.groupBy(*document).applyInArrow(_scan, f"{_CHUNK_KEY}, entry long, exit long")
-    paths = chunks.join(states, chunk).mapInArrow(
+    by_document = matrices.groupBy(*row_key())
+    states = by_document.applyInArrow(_scan, f"{_CHUNK_KEY}, entry long, exit long")
+    paths = chunks.join(states, _CHUNK).mapInArrow(
         partial(_backtrace, model=model), f"{_CHUNK_KEY}, ids array<int>"
     )
     in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))
-    return paths.groupBy(*document).agg(F.flatten(in_order["ids"]).alias("token_ids"))
+    return paths.groupBy(*row_key()).agg(F.flatten(in_order["ids"]).alias("token_ids"))
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    slices = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
-    return chain.from_iterable(rows.to_pylist() for rows in slices)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch[rows] for rows in text_slices(batch["text"], _CHUNK_BYTES_AT_ONCE))
 
 
-def _result(row: dict, **fields: pa.Array | list) -> pa.RecordBatch:
-    key = {name: [row[name]] for name in ("row_id", "text_hash", "chunk")}
-    return pa.record_batch(key | fields)
+def _chunks_of(rows: pa.RecordBatch) -> list[Chunk]:
+    return list(map(Chunk, *(rows[name].to_pylist() for name in Chunk._fields)))
 
 
 def _split(
     batches: Iterator[pa.RecordBatch], model: Broadcast[bytes], chunk_chars: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each chunk is ``text[start:end]``, with enough around it to see every crossing piece."""
-    for row in _rows(batches):
+    """The last chunk takes the remainder, so that no piece can cross two boundaries."""
+    for row in (row for rows in _slices(batches) for row in rows.to_pylist()):
         lattice = piece_lattice(model.value)
-        text = lattice.normalize(row["text"])
-        count = max(len(text) // max(chunk_chars, 2 * lattice.longest), 1)
-        for chunk in range(count):
-            start, end = len(text) * chunk // count, len(text) * (chunk + 1) // count
+        text, size = lattice.normalize(row["text"]), max(chunk_chars, 2 * lattice.longest)
+        chunks = []
+        for start, end in pairwise([0, *range(size, len(text) - size, size), len(text)]):
             origin = max(start - lattice.longest, 0)
-            yield _result(
-                row | {"chunk": chunk},
-                text=[text[origin : end + lattice.longest]],
-                start=[start - origin],
-                end=[end - origin],
-            )
+            chunk = Chunk(text[origin : end + lattice.longest], start - origin, end - origin)
+            chunks.append(row | chunk._asdict() | {"chunk": len(chunks)})
+        yield pa.RecordBatch.from_pylist(chunks).select([*_CHUNK, *Chunk._fields])
 
 
 def _matrices(
     batches: Iterator[pa.RecordBatch], model: Broadcast[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        lattice, text = piece_lattice(model.value), row["text"]
-        entries, exits = lattice.states(text, row["start"]), lattice.states(text, row["end"])
-        yield _result(row, matrix=[lattice.transfer_matrix(text, entries, exits).tolist()])
+    for rows in _slices(batches):
+        matrices = piece_lattice(model.value).transfer_matrices(_chunks_of(rows))
+        yield rows.select(_CHUNK).append_column("matrix", [matrix.tolist() for matrix in matrices])
 
 
 def _scan(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("chunk")
-    states = best_states([np.array(matrix) for matrix in chunks["matrix"].to_pylist()])
+    matrices = (matrix.values for matrix in chunks["matrix"])
+    states = best_states([rows.flatten().to_numpy().reshape(len(rows), -1) for rows in matrices])
     keys = chunks.drop_columns("matrix")
     return keys.append_column("entry", [states[:-1]]).append_column("exit", [states[1:]])
 
@@ -182,8 +182,7 @@ def _scan(chunks: pa.Table) -> pa.Table:
 def _backtrace(
     batches: Iterator[pa.RecordBatch], model: Broadcast[bytes]
 ) -> Iterator[pa.RecordBatch]:
-    for row in _rows(batches):
-        lattice, text = piece_lattice(model.value), row["text"]
-        entry = lattice.states(text, row["start"])[row["entry"]]
-        exit = lattice.states(text, row["end"])[row["exit"]]
-        yield _result(row, ids=pa.array([lattice.backtrace(text, entry, exit)], pa.list_(pa.int32())))
+    for rows in _slices(batches):
+        choices = zip(_chunks_of(rows), rows["entry"].to_pylist(), rows["exit"].to_pylist())
+        ids = piece_lattice(model.value).backtrace(list(choices))
+        yield rows.select(_CHUNK).append_column("ids", pa.array(ids, pa.list_(pa.int32())))

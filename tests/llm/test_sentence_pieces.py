@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from churnmart.llm.piece_lattice import piece_lattice
+from churnmart.llm.piece_lattice import Chunk, piece_lattice
 from churnmart.llm.queries import PIECE_MODEL
 from churnmart.llm.sentence_pieces import best_states, decode, encode, max_plus
 from churnmart.llm.word_cache import tokenizer_file
@@ -50,10 +50,9 @@ def test_the_best_path_is_the_librarys_encoding(lattice, library, batch):
 def test_chunks_cut_anywhere_give_the_same_ids(lattice, library, text, chunk_chars):
     normalized = lattice.normalize(text)
     bounds = [0, *range(chunk_chars, len(normalized) - chunk_chars, chunk_chars), len(normalized)]
-    states = [lattice.states(normalized, bound) for bound in bounds]
-    chosen = best_states([lattice.transfer_matrix(normalized, *ends) for ends in pairwise(states)])
-    edges = [options[number] for options, number in zip(states, chosen, strict=True)]
-    parts = [lattice.backtrace(normalized, *ends) for ends in pairwise(edges)]
+    chunks = [Chunk(normalized, start, end) for start, end in pairwise(bounds)]
+    states = best_states(lattice.transfer_matrices(chunks))
+    parts = lattice.backtrace(list(zip(chunks, states, states[1:])))
     assert np.concatenate(parts).tolist() == library.encode(text)
 
 
@@ -74,12 +73,10 @@ def test_the_product_is_associative():
     assert np.array_equal(max_plus(max_plus(a, b), c), max_plus(a, max_plus(b, c)))
 
 
-@pytest.mark.parametrize("chunk_chars", [300, 32_768, 10**6])
-def test_odd_rows_are_encoded_alike_at_any_chunk_size(spark, model, library, chunk_chars):
+@pytest.mark.parametrize("sizes", [(1, 300), (), (10**6, 300)])
+def test_odd_rows_are_encoded_alike_at_any_chunk_size(spark, model, library, sizes):
     rows = [*odd_documents(), (1, "a▁b"), (2, "a▁b" * 400)]
-    if chunk_chars < 1000:
-        rows = [row for row in rows if len(row[1] or "") < 10_000]
-    encoded = encode(with_clashes(documents(spark, rows)), model, chunk_chars).collect()
+    encoded = encode(with_clashes(documents(spark, rows)), model, *sizes).collect()
     expected = []
     for doc_id, text in rows:
         ids = library.encode(text or "")
@@ -89,6 +86,12 @@ def test_odd_rows_are_encoded_alike_at_any_chunk_size(spark, model, library, chu
     assert_clashes_pass_through(encoded, "token_ids", "n_tokens")
 
 
+def test_a_giant_word_is_encoded_in_chunks(spark, model, library):
+    texts = ["a" * 500_000, "".join(np.random.default_rng(0).choice([*"ACGT"], 70_000))]
+    encoded = rows_of(encode(documents(spark, enumerate(texts)), model), "doc_id", "token_ids")
+    assert encoded == list(enumerate(library.encode(texts)))
+
+
 def test_decoding_restores_the_texts(spark, model, library):
     rows = [(doc_id, text or "") for doc_id, text in odd_documents()]
     encoded = [(doc_id, library.encode(text)) for doc_id, text in rows]
