@@ -81,13 +81,14 @@ def _probe_by_shard(docs: DataFrame, index: LineIndex) -> DataFrame:
     def is_dropped(high: pa.Array, low: pa.Array, ids: pa.Array) -> pa.Array:
         return pa.array(_is_dropped(index, high.to_numpy(), low.to_numpy(), ids.to_numpy()))
 
-    # Ranges of shard and document give the shard of a very common line to many tasks.
+    # Ranges of shard and document give the shard of a very common line to many tasks. The probe is
+    # marked so that Spark does not move it ahead of that routing.
     hashes = store(line_hashes(docs, index.min_chars), "line-hashes")
     shard, numbers = index.shard_of(F.col("high")), private_name("dropped")
     dropped = (
         hashes.repartitionByRange(shard, *row_key())
         .sortWithinPartitions(shard)
-        .where(is_dropped("high", "low", "row_id"))
+        .where(is_dropped.asNondeterministic()("high", "low", "row_id"))
         .groupBy(*row_key())
         .agg(F.flatten(F.collect_set("line_numbers")).alias(numbers))
     )

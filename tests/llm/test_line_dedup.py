@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -69,8 +70,10 @@ def test_the_hash_function_is_minimal_perfect_and_small(n_keys):
 )
 def test_any_sharding_drops_the_same_lines(spark, lines_per_shard, min_documents, moves_rows):
     docs = with_clashes(documents(spark, ROWS))
-    cleaned = drop_repeated_lines(docs, min_documents=min_documents, lines_per_shard=lines_per_shard)
-    assert ("Exchange" in plan_of(cleaned)) == moves_rows
+    cleaned = drop_repeated_lines(docs, 10, min_documents, lines_per_shard)
+    plan = plan_of(cleaned)
+    assert ("Exchange" in plan) == moves_rows
+    assert bool(re.search("ArrowEvalPython.*\n.*Sort.*\n.*rangepartitioning", plan)) == moves_rows
     rows = cleaned.collect()
     found = [(row.doc_id, row.text, row.n_lines, row.n_dropped) for row in rows]
     assert_same_rows(found, without_repeats(ROWS, min_documents))
