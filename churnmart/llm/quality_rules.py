@@ -11,6 +11,7 @@ import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,45 +41,65 @@ class Rule:
         return F.coalesce(self.condition, F.lit(False))
 
 
-def base_rules() -> list[Rule]:
+class BaseSignals(NamedTuple):
+    """The counts that several rules use, and that an audit reports."""
+
+    n_words: Column
+    word_chars: Column
+    n_symbols: Column
+    n_dup_lines: Column
+    n_repeat_words: Column
+
+    @classmethod
+    def on_demand(cls) -> BaseSignals:
+        """Counts that are taken from ``text`` only if a rule gets as far as needing them."""
+        text = F.col("text")
+        return cls(
+            word_count(text),
+            signals.word_chars(text),
+            signals.symbol_count(text),
+            signals.duplicate_line_count(text),
+            signals.repeated_word_count(text),
+        )
+
+    @classmethod
+    def from_columns(cls) -> BaseSignals:
+        """The counts that :func:`with_base_signals` has added."""
+        return cls(*map(F.col, cls._fields))
+
+
+def base_rules(base: BaseSignals) -> list[Rule]:
     """Too few words, and too many of them in repeated runs."""
-    text = F.col("text")
-    return _base_rules(word_count(text), signals.repeated_word_count(text))
+    return [
+        Rule("too_short", base.n_words < MIN_WORDS),
+        Rule("repetitive", 100 * base.n_repeat_words > MAX_REPEATED_PERCENT * base.n_words),
+    ]
 
 
-def style_rules() -> list[Rule]:
-    """Marks of text that is not prose. They assume no language, only spaces between words."""
-    text = or_empty("text")
-    length = F.length(text)
+def standard_rules(base: BaseSignals | None = None) -> list[Rule]:
+    """The base rules and other marks of junk. They assume no language, only spaces between words."""
+    base, text = base or BaseSignals.on_demand(), or_empty("text")
 
     def share_of(character_class: str) -> Column:
-        return F.try_divide(signals.characters_in(text, character_class), length)
+        return F.try_divide(signals.characters_in(text, character_class), F.length(text))
 
-    word_length = F.try_divide(signals.word_chars(text), word_count(text))
     n_lines = F.size(signals.worded_lines(text))
     return [
-        Rule("symbols", F.try_divide(signals.symbol_count(text), length) > 0.04),
+        *base_rules(base),
+        Rule("symbols", F.try_divide(base.n_symbols, F.length(text)) > 0.04),
         Rule("capitals", share_of(r"\p{Lu}") > 0.3),
         Rule("exclamations", share_of("!") > 0.08),
         Rule("few_letters", share_of(r"\p{L}\p{M}") < 0.4),
-        Rule("word_length", ~word_length.between(2, 20)),
-        Rule("duplicate_lines", F.try_divide(signals.duplicate_line_count(text), n_lines) > 0.6),
+        Rule("word_length", ~F.try_divide(base.word_chars, base.n_words).between(2, 20)),
+        Rule("duplicate_lines", F.try_divide(base.n_dup_lines, n_lines) > 0.6),
+        Rule("stutter", F.try_divide(signals.stutter_count(text), base.n_words) > 0.5),
     ]
 
 
 def with_base_signals(docs: DataFrame) -> DataFrame:
-    """Add the counts that an audit reports, and ``base_failed``: whether a base rule rejects."""
-    text = F.col("text")
-    measured = docs.withColumns(
-        {
-            "n_words": word_count(text),
-            "word_chars": signals.word_chars(text),
-            "n_symbols": signals.symbol_count(text),
-            "n_dup_lines": signals.duplicate_line_count(text),
-            "n_repeat_words": signals.repeated_word_count(text),
-        }
-    )
-    too_short, repetitive = _base_rules(F.col("n_words"), F.col("n_repeat_words"))
+    """Add the :class:`BaseSignals`, and ``base_failed``: whether a base rule rejects."""
+    too_short, repetitive = base_rules(BaseSignals.from_columns())
+    measured = docs.withColumns(BaseSignals.on_demand()._asdict())
     return measured.withColumn("base_failed", too_short.rejects | repetitive.rejects)
 
 
@@ -87,7 +108,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS
 
     ``kept`` depends on the row alone, so repeated rows get the same verdict and ids play no part.
     Where several rules apply, ``rejected_by`` follows the timings and may differ between runs. A
-    null text counts as empty; the base rules reject it and the style rules do not.
+    null text counts as empty, which the standard rules find too short.
     """
     judged = docs.withColumn("rejected_by", first_rejection(plan_cascade(docs, rules, sample_rows)))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
@@ -118,9 +139,10 @@ def plan_cascade(
     sample = _sample(docs, sample_rows)
     verdicts = F.array_compact(F.array(*(F.when(rule.rejects, rule.name) for rule in rules)))
     patterns = sample.groupBy(verdicts).count().collect()
-    scan = _seconds(sample, F.col("text").isNull())
+    reads_text = F.col("text").isNull()
+    scan = _seconds(sample, reads_text)
     costs = {
-        rule.name: max(_seconds(sample, F.col("text").isNull() | rule.rejects) - scan, _LEAST_SECONDS)
+        rule.name: max(_seconds(sample, reads_text | rule.rejects) - scan, _LEAST_SECONDS)
         for rule in rules
     }
     order = order_rules(costs, {frozenset(names): count for names, count in patterns})
@@ -145,13 +167,6 @@ def order_rules(costs: Mapping[str, float], patterns: Mapping[frozenset[str], in
     return order
 
 
-def _base_rules(n_words: Column, n_repeat_words: Column) -> list[Rule]:
-    return [
-        Rule("too_short", n_words < MIN_WORDS),
-        Rule("repetitive", 100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words),
-    ]
-
-
 def _sample(docs: DataFrame, rows: int) -> DataFrame:
     """A stored sample. It is drawn by a filter, which Spark applies before any derived column."""
     share = rows / max(docs.count(), 1)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from churnmart.llm.text import WORD, let, or_empty, words
+from churnmart.llm.text import let, or_empty, words
 
 REPEAT_WINDOW_WORDS = 8
 
@@ -17,7 +20,7 @@ def characters_in(text: Column, character_class: str) -> Column:
 
 def word_chars(text: Column) -> Column:
     """The code points in words."""
-    return F.length(or_empty(text)) - characters_in(text, r"\x20\x09-\x0D")
+    return F.length(or_empty(text)) - characters_in(text, r"\s")
 
 
 def symbol_count(text: Column) -> Column:
@@ -25,9 +28,14 @@ def symbol_count(text: Column) -> Column:
     return characters_in(text, r"#*$%\&|<>")
 
 
+def stutter_count(text: Column) -> Column:
+    """The words that the same word follows."""
+    return F.regexp_count(or_empty(text), F.lit(r"(?:^|\s)(\S++)(?=\s++\1(?!\S))")).cast("long")
+
+
 def worded_lines(text: Column) -> Column:
     """The array of the lines that have a word."""
-    return F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+    return F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(r"\S"))
 
 
 def duplicate_line_count(text: Column) -> Column:
@@ -36,23 +44,38 @@ def duplicate_line_count(text: Column) -> Column:
 
 
 def repeated_word_count(text: Column, window: int = REPEAT_WINDOW_WORDS) -> Column:
-    """The words inside any ``window`` consecutive words that occur twice in the text."""
+    """The words inside any ``window`` consecutive words that occur twice in the text.
 
-    def covered(starts: Column) -> Column:
-        steps = F.transform(starts, lambda start, n: start - F.get(starts, n - 1))
-        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(window)))
+    Most texts have no two windows with the same hash. Only the others are compared as strings.
+    """
 
-    def in_repeats(windows: Column) -> Column:
-        return F.when(_surplus(windows) > 0, let(_repeated_places(windows), covered)).otherwise(0)
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(window)))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
     def count(all_words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(all_words) - window + 1)
-        windows = F.transform(starts, lambda n: F.concat_ws(" ", F.slice(all_words, n, window)))
-        return F.when(F.size(all_words) > window, let(windows, in_repeats)).otherwise(0)
+        hashes = _windows(all_words, window, F.xxhash64)
+        strings = _windows(all_words, window, partial(F.concat_ws, " "))
+        exact = let(_repeated_places(strings), covered)
+        return F.when(let(hashes, _surplus) > 0, exact).otherwise(0)
 
     return let(words(text), count).cast("long")
 
 
+def _windows(items: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """A value for each run of ``width`` items, made from two shorter runs that together cover it."""
+    if width == 1:
+        return items
+    shift = width // 2
+
+    def widen(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - shift, F.lit(0))
+        halves = F.slice(runs, 1, count), F.slice(runs, 1 + shift, count)
+        return F.zip_with(*halves, lambda left, right: combine(left, right))
+
+    return let(_windows(items, width - shift, combine), widen)
+
+
 def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 

@@ -108,9 +108,9 @@ def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, and whether it passes all quality rules."""
     measured = quality_rules.with_base_signals(_table(spark, sf_dir, "documents"))
-    rules = [quality_rules.Rule("base", F.col("base_failed")), *quality_rules.style_rules()]
-    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return quality_rules.judge(measured, rules).select("doc_id", *counts, "base_failed", "kept")
+    counts = quality_rules.BaseSignals.from_columns()
+    judged = quality_rules.judge(measured, quality_rules.standard_rules(counts))
+    return judged.select("doc_id", *counts, "base_failed", "kept")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,5 +35,6 @@ SELECT
         OR length(regexp_replace(body, '[^\p{L}\p{M}]', '', 'g')) / length(body) < 0.4
         OR word_chars / n_words NOT BETWEEN 2 AND 20
         OR n_dup_lines / len(lines) > 0.6
+        OR len(list_filter(range(1, len(words)), lambda n: words[n] = words[n + 1])) / n_words > 0.5
     ) AS kept
 FROM split LEFT JOIN repeats USING (doc_id)

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ASCII white space, which is also what \s means in Spark's regular expressions.
 SPACES = " \t\n\v\f\r"
-WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -22,7 +22,7 @@ def valid_text(text: Column | str) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space. A null text has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(or_empty(text), r"\s+"), "")
 
 
 def word_count(text: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from churnmart.llm.jaccard_join import drop_near_duplicates
 from churnmart.llm.line_dedup import drop_repeated_lines
 from churnmart.llm.mixing import repeat_copies
-from churnmart.llm.quality_rules import base_rules, keep_passing, style_rules
+from churnmart.llm.quality_rules import keep_passing, standard_rules
 from churnmart.llm.queries import draw_mix, encode_documents
 from churnmart.llm.text import word_count
 from churnmart.session import new_workspace
@@ -23,7 +23,7 @@ from churnmart.session import new_workspace
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality rule rejects. Null and empty texts are too short."""
-    return keep_passing(docs, [*base_rules(), *style_rules()])
+    return keep_passing(docs, standard_rules())
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

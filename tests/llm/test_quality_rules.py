@@ -9,7 +9,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from churnmart.llm import quality_rules as quality
-from churnmart.llm.quality_rules import Rule
+from churnmart.llm.quality_rules import Rule, standard_rules
 from tests.llm.corpus import (
     assert_clashes_pass_through,
     documents,
@@ -37,10 +37,6 @@ def signals_of(text: str | None) -> tuple:
     )
 
 
-def all_rules() -> list[Rule]:
-    return [*quality.base_rules(), *quality.style_rules()]
-
-
 def test_signals_are_counted_exactly(spark):
     choose = random.Random(1)
     texts = [
@@ -66,16 +62,18 @@ def test_each_kind_of_junk_is_caught_by_its_rule(spark):
         "few_letters": " ".join(map(str, range(100, 200))),
         "word_length": " ".join(word * 9 for word in words),
         "duplicate_lines": "".join(f"{word}\nshare\nlike\n" for word in words),
+        "stutter": " ".join(f"{word} {word} {word}" for word in words),
         None: prose(1, 100),
     }
     docs = documents(spark, enumerate(junk.values()))
-    judged = rows_of(quality.judge(docs, all_rules()), "doc_id", "rejected_by", "kept")
+    judged = rows_of(quality.judge(docs, standard_rules()), "doc_id", "rejected_by", "kept")
     assert judged == [(n, name, name is None) for n, name in enumerate(junk)]
 
 
 def test_odd_rows_get_verdicts_without_python_or_a_shuffle(spark, tmp_path):
     with_clashes(documents(spark, odd_documents())).write.parquet(str(tmp_path / "docs"))
-    judged = quality.judge(spark.read.parquet(str(tmp_path / "docs")), all_rules(), sample_rows=5)
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    judged = quality.judge(docs, standard_rules(), sample_rows=5)
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(judged))
     rows = judged.collect()
     expected = [(doc_id, len(words_of(text)) >= 20) for doc_id, text in odd_documents()]
@@ -109,4 +107,4 @@ def test_rules_after_a_rejection_are_not_evaluated(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert quality.keep_passing(documents(spark, []), all_rules()).collect() == []
+    assert quality.keep_passing(documents(spark, []), standard_rules()).collect() == []
