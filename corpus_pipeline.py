@@ -29,13 +29,14 @@ def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that an earlier document has, and bring ``n_chars`` up to date.
 
-    Every row stays, with an empty text if it loses all its lines.
+    A document that thereby loses its last word goes too.
     """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(row.alias("row")).select("row.*")
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~emptied).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id`` and ``token_ids``, their number, and whether they decode to its text."""
+    """Each row's ``doc_id``, its ``token_ids``, their number, and whether they restore its text."""
     return encode_documents(docs)
 
 

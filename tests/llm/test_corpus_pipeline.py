@@ -34,13 +34,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
         (3, one_line, "web"),
         (4, f"{one_line} more", "web"),
         (5, prose(5, 50).upper(), "web"),
+        (6, one_line, "web"),
         *((100 + n, prose(100 + n, 300), "web") for n in range(40)),
         *((doc_id, text, None) for doc_id, text in odd_documents()),
     ]
     passing, cleaned, distinct, mixed, encoded = run(spark, tmp_path, rows)
 
-    assert rows_of(passing.where("doc_id BETWEEN 1 AND 9"), "doc_id") == [(1,), (2,), (3,), (4,)]
-    assert rows_of(cleaned.where("doc_id IN (1, 2)"), "doc_id", "text", "n_chars") == [
+    assert rows_of(passing.where("doc_id BETWEEN 3 AND 9"), "doc_id") == [(3,), (4,), (6,)]
+    assert rows_of(cleaned.where("doc_id IN (1, 2, 6)"), "doc_id", "text", "n_chars") == [
         (1, rows[0][1], len(rows[0][1])),
         (2, prose(2, 50), len(prose(2, 50))),
     ]
