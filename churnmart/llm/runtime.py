@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import SLICE_BYTES
-from churnmart.operators.columns import private_name
+from churnmart.operators.columns import pinned, private_name
 from churnmart.operators.joins import lookup
 from churnmart.operators.sizing import Measured
 from churnmart.session import built_once, new_workspace
@@ -89,9 +89,9 @@ def attach(
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add each field of a struct as a column, replacing namesakes."""
+    """Add each field of a struct, which is computed only once, as a column. Namesakes go."""
     name = private_name("result")
-    rows = rows.withColumn(name, result)
+    rows = rows.withColumn(name, pinned(result))
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
