@@ -1,10 +1,10 @@
 """The Burrows-Wheeler transform and common prefixes of many strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone, with the common prefixes of Cox, Garofalo, Rosone
-and Sciortino. Think of all suffixes of all strings as sorted rows. For each row, the transform holds
-the symbol before the suffix, and the LCP array the length that it shares with the row above. Step
-``n`` inserts every string's suffix of length ``n``: one symbol per string. Both arrays live in a
-file that a step reads block by block, once to find the new rows and once to merge them into the
+and Sciortino. Think of all suffixes of all strings as sorted rows. For each row, the transform
+holds the symbol before the suffix, and the LCP array the length that it shares with the row above.
+Step ``n`` inserts every string's suffix of length ``n``: one symbol per string. Both arrays live in
+a file that a step reads block by block, once to find the new rows and once to merge them into the
 next file, so the steps keep only one block and a few numbers per string in memory.
 """
 

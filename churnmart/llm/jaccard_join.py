@@ -139,9 +139,9 @@ def _pairs_between_classes(
         F.struct("node", "n_shingles", "rest", "root").alias("other"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
     )
-    pairs = undecided.withColumn("salt", F.pmod("node", "salts")).join(outsiders, ["shingle", "salt"])
-    pairs = pairs.where("root != other.root").where(_may_match(F.col("other"), similarity))
-    return _distinct_pairs(pairs, F.col("other"))
+    holders = undecided.withColumn("salt", F.pmod("node", "salts"))
+    pairs = holders.join(outsiders, ["shingle", "salt"]).where("root != other.root")
+    return _distinct_pairs(pairs.where(_may_match(F.col("other"), similarity)), F.col("other"))
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:

@@ -37,8 +37,8 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Replace ``text`` by its remaining lines, and add ``n_lines`` and ``n_dropped``.
 
-    A line's key is the line without ASCII white space at its ends and with A to Z in lower case.
-    A key of at least ``min_chars`` code points that ``min_documents`` rows hold loses all its lines,
+    A line's key is the line without ASCII white space at its ends and with A to Z in lower case. A
+    key of at least ``min_chars`` code points that ``min_documents`` rows hold loses all its lines,
     except in the document with the least id. Repeats inside one document do not count.
 
     A null or empty text is one empty line, and a text that loses every line becomes empty. Rows

@@ -32,7 +32,7 @@ OPEN_SHARDS = 32
 
 
 class HashedLines(NamedTuple):
-    """The ``lines`` of each text; which of them, counted through all texts, have a key; its hash."""
+    """Each text's lines, the running numbers of those that have a key, and the keys' hashes."""
 
     lines: pa.ListArray
     keyed: np.ndarray

@@ -77,7 +77,7 @@ def base_rules(base: BaseSignals) -> list[Rule]:
 
 
 def standard_rules(base: BaseSignals | None = None) -> list[Rule]:
-    """The base rules and other marks of junk. They assume no language, only spaces between words."""
+    """The base rules and other marks of junk. They suit any language that spaces its words."""
     base, text = base or BaseSignals.on_demand(), or_empty("text")
 
     def share_of(character_class: str) -> Column:

@@ -63,7 +63,7 @@ def repeated_word_count(text: Column, window: int = REPEAT_WINDOW_WORDS) -> Colu
 
 
 def _windows(items: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
-    """A value for each run of ``width`` items, made from two shorter runs that together cover it."""
+    """A value for each run of ``width`` items, made from two shorter runs that cover it."""
     if width == 1:
         return items
     shift = width // 2
@@ -81,7 +81,7 @@ def _surplus(items: Column) -> Column:
 
 
 def _repeated_places(items: Column) -> Column:
-    """The ascending positions of the items that occur more than once. Sorted, they are neighbours."""
+    """The ascending positions of the repeated items. Sorting makes them neighbours."""
     numbered = F.transform(items, lambda item, n: F.struct(item.alias("item"), n.alias("place")))
 
     def places(in_order: Column) -> Column:

@@ -48,7 +48,8 @@ def sentence_piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document loses to earlier documents, and a digest of what it keeps."""
     cleaned = drop_repeated_lines(_table(spark, sf_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
 def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

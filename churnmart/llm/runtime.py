@@ -27,8 +27,8 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, and keep their batches small.
 
-    Spark's default batch of texts swells to hundreds of megabytes when it is tokenized, so a session
-    that has not chosen a size is given a smaller one.
+    Spark's default batch of texts swells to hundreds of megabytes when it is tokenized, so a
+    session that has not chosen a size is given a smaller one.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)

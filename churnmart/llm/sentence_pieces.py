@@ -48,9 +48,9 @@ def encode(
     ``round_trip`` says whether the ids decode to the text. They do not if the model's normalizer
     changes it, or if it holds U+2581, which SentencePiece takes for a space.
 
-    A text of at least ``giant_chars`` characters is split into chunks; the ids do not depend on that.
-    A null text is empty and has no ids. Rows that are repeated, or whose ids are null or repeated,
-    each get their own result.
+    A text of at least ``giant_chars`` characters is split into chunks; the ids do not depend on
+    that. A null text is empty and has no ids. Rows that are repeated, or whose ids are null or
+    repeated, each get their own result.
     """
     model = broadcast_vocabulary(docs.sparkSession, model_path)
 

@@ -1,15 +1,15 @@
 """Removing every long passage that occurs twice in a corpus, by sorting suffixes.
 
-A window of bytes is repeated exactly if its suffix shares that many bytes with a neighbour in sorted
-order. :mod:`churnmart.llm.collection_bwt` sorts the suffixes of many strings column by column, at a
-cost that grows with the square of their length. So it is not given whole documents:
+A window of bytes is repeated exactly if its suffix shares that many bytes with a neighbour in
+sorted order. :mod:`churnmart.llm.collection_bwt` sorts the suffixes of many strings column by
+column, at a cost that grows with the square of their length. So it is not given whole documents:
 
 1. Texts are cut into short segments around anchors; see :mod:`churnmart.llm.anchors`. Equal windows
    have equal anchors, so the collection can be sharded by anchor without losing a match, and a
    segment whose anchor occurs once has no match.
 2. Equal segments enter the collection once, with their number. Two copies are repeated throughout.
-3. Each shard builds the transform of its segments, in which a few symbols name the anchor, and reads
-   the repeated windows off the common prefixes.
+3. Each shard builds the transform of its segments, in which a few symbols name the anchor, and
+   reads the repeated windows off the common prefixes.
 4. An anchor with more different segments than a shard should hold, as at the edge of a very common
    passage, is split all the way into single windows, which only need counting.
 
@@ -241,6 +241,6 @@ def _without(utf8: Column, spans: Column) -> Column:
     def gaps(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
         ends = F.array_append(spans["start"], F.length(data).cast("long"))
-        return F.zip_with(starts, ends, lambda start, end: _between(data, start, end).cast("string"))
+        return F.zip_with(starts, ends, lambda start, end: _between(data, start, end))
 
-    return F.array_join(let(utf8, gaps), "").cast("binary")
+    return F.array_join(let(utf8, gaps).cast("array<string>"), "").cast("binary")

@@ -4,7 +4,8 @@ The corpus is a sequence of shards, each of three little-endian arrays without h
 
 * ``<name>.bin``: the token ids of its documents, as unsigned integers of 16 or 32 bits;
 * ``<name>.idx``: where each document starts in them, and the total, as unsigned 64-bit integers;
-* ``<name>.ids``: each document's id, as signed 64-bit integers. Null ids come last and are left out.
+* ``<name>.ids``: each document's id, as signed 64-bit integers. Null ids come last and are left
+  out.
 
 The Parquet table ``manifest`` lists the shards in order, each with its ``base``: the sum of the
 tokens of all shards before it. Every task attempt writes files under a name of its own, and only a

@@ -59,9 +59,12 @@ def entropy(text: Column) -> Column:
         def ends_run(n: Column) -> Column:
             return ~F.get(characters, n).eqNullSafe(characters[n - 1])
 
+        def bits_of(count: Column) -> Column:
+            return count / size * F.log2(size / count)
+
         def of_runs(ends: Column) -> Column:
-            counts = F.transform(ends, lambda end, n: end - F.coalesce(F.get(ends, n - 1), F.lit(0)))
-            return F.aggregate(counts, F.lit(0.0), lambda bits, n: bits + n / size * F.log2(size / n))
+            counts = F.transform(ends, lambda end, n: end - F.zeroifnull(F.get(ends, n - 1)))
+            return F.aggregate(counts, F.lit(0.0), lambda bits, count: bits + bits_of(count))
 
         ends = F.filter(F.sequence(F.lit(1), size), ends_run)
         return F.when(size > 0, let(ends, of_runs)).otherwise(0.0)

@@ -131,7 +131,8 @@ def train_url_classifier(
     )
     with cached(training.sortWithinPartitions(draw)) as training:
         trees = learner.fit(training)
-    trees.setProbabilityCol(private_name("probability")).setRawPredictionCol("").setPredictionCol("")
+    trees.setProbabilityCol(private_name("probability"))
+    trees.setRawPredictionCol("").setPredictionCol("")
     return UrlClassifier(trees, statistics, block_rate)
 
 
@@ -156,6 +157,7 @@ def _with_features(pages: DataFrame, statistics: Mapping[str, Measured], name: s
     for kind, suffix in url_features.suffixes(url).items():
         table = statistics[kind].derive(lambda frame: frame.toDF("suffix", found[kind]))
         pages = attach(pages, {"suffix": suffix}, table, spread_by="url")
-    lexical = F.array(*(value.cast("double") for value in url_features.lexical_features(url).values()))
+    lexical = F.array(*url_features.lexical_features(url).values())
     learned = (F.coalesce(column, F.lit([0.0, 0.0])) for column in found.values())
-    return pages.withColumn(name, array_to_vector(F.concat(lexical, *learned))).drop(*found.values())
+    vector = array_to_vector(F.concat(lexical, *learned))
+    return pages.withColumn(name, vector).drop(*found.values())

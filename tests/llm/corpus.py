@@ -21,7 +21,8 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     "  Leading and trailing \t\r\n\v\f",
-    "no\u00a0break\u2003em\u2028line\u0085next \u3000 é\u0301 İ ß \U0001f600\U0001f600 梦 \0 \x1c end",
+    "no\u00a0break\u2003em\u2028line\u0085next \u3000 end",
+    "é\u0301 İ ß \U0001f600\U0001f600 梦 \0 \x1c end",
     "<s> </s> <unk> <0x41> <|endoftext|>  <|endoftext|>it's",
     "a" * 900,
     " " * 70 + "x" + "=-" * 60 + "\r\n" * 9,
@@ -81,7 +82,9 @@ def fold(text: str) -> str:
     return text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
 
 
-def least_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+def least_reachable(
+    ids: Sequence[int | None], links: Iterable[tuple[int, int]]
+) -> list[int | None]:
     """For each position, the least id among the positions that links connect it with."""
     groups = [{position} for position in range(len(ids))]
     for a, b in links:

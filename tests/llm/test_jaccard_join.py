@@ -68,7 +68,9 @@ def test_classes_are_those_of_all_pairs(spark, nothing_is_small):
     assert_same_rows(classes.collect(), all_pairs_classes(rows))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(1, 60, n_orders=4), Similarity(2, 35, n_orders=1)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(1, 60, n_orders=4), Similarity(2, 35, n_orders=1)]
+)
 def test_no_link_is_lost_among_many_close_calls(spark, similarity):
     choose = random.Random(3)
     letters = "abcdefghijklmnopqrst"[: 20 // similarity.shingle_words]

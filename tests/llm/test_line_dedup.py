@@ -27,7 +27,7 @@ ROWS = [
     (6, " \tALL RIGHTS RESERVED\r\n123456789\néééééééééé\nÉÉÉÉÉÉÉÉÉÉ\n\u00a0all rights reserved"),
     (7, "all rights reserved"),
     (8, "twice in one text\ntwice in one text\n"),
-    *((100 + n, f"{prose(n // 3, 60)}\nall rights reserved\n{prose(500 + n, 9)}") for n in range(60)),
+    *((n, f"{prose(n // 3, 60)}\nall rights reserved\n{prose(n, 9)}") for n in range(120, 180)),
 ]
 
 

@@ -18,7 +18,7 @@ from churnmart.llm.word_cache import tokenizer_file
 from churnmart.specs import spec_sql
 from tests.llm.corpus import words_of
 from tests.llm.test_substring_dedup import without_repeats
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,12 +54,14 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
 
 def test_sentence_piece_ids(spark, sample_dir, texts):
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
-    expected = [(n, len(ids), True, ids) for n, ids in zip(texts, library.encode([*texts.values()]))]
+    encoded = library.encode(list(texts.values()))
+    expected = [(doc_id, len(ids), True, ids) for doc_id, ids in zip(texts, encoded)]
     assert rows_of(queries.sentence_piece_ids(spark, sample_dir)) == expected
 
 
 def test_section_token_counts(spark, sample_dir, texts, byte_level_ids):
     sections = queries.section_token_counts(spark, sample_dir)
+    assert plan_of(sections).count("ArrowEvalPython") == 1
     totals = rows_of(sections.groupBy("doc_id", "document_tokens").sum("n_tokens"))
     assert totals == [(doc_id, len(ids), len(ids)) for doc_id, ids in zip(texts, byte_level_ids)]
 
@@ -76,8 +78,8 @@ def test_deduplicated_substrings(spark, tiny_dir):
     rows = [(row["doc_id"], row["text"]) for row in table.to_pylist()]
     expected = []
     for doc_id, spans, kept in without_repeats(rows, 400):
-        removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        removed, digest = sum(end - start for start, end in spans), sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     assert rows_of(queries.deduplicated_substrings(spark, tiny_dir)) == expected
 
 

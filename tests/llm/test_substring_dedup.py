@@ -26,6 +26,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows
 
+STRINGS = st.lists(st.sampled_from([1, 2, 300]), min_size=1, max_size=9)
+
 
 def without_repeats(rows, window: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
@@ -47,7 +49,7 @@ def outcome(rows) -> list[tuple]:
 
 @settings(deadline=None, max_examples=60)
 @given(
-    st.lists(st.lists(st.sampled_from([1, 2, 300]), min_size=1, max_size=9), min_size=1, max_size=6),
+    st.lists(STRINGS, min_size=1, max_size=6),
     st.integers(1, 9),
     st.sampled_from([1, 4, 1000]),
 )
@@ -72,7 +74,8 @@ def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, strings,
 def test_every_window_is_in_one_segment_and_equal_windows_share_their_anchor():
     texts = [prose(1, 9000).encode(), b"short", b"", prose(1, 9000).encode()[777:], b"ab" * 90]
     anchors, places = {}, []
-    for text, start, end, at, anchor in zip(*cut_segments(Ragged.of_bytes(pa.array(texts)), 40, 21)):
+    segments = cut_segments(Ragged.of_bytes(pa.array(texts)), window=40, anchor_bytes=21)
+    for text, start, end, at, anchor in zip(*segments):
         for n in range(start, end - 39):
             places.append((text, n))
             assert anchors.setdefault(texts[text][n : n + 40], (at - n, anchor)) == (at - n, anchor)

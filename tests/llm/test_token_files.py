@@ -23,6 +23,7 @@ from tests.support import rows_of, settings
 
 WHITE_SPACE = "\t\n\v\f\r \x1c\x85\xa0\u1680\u180e\u2000\u200a\u2028\u2029\u202f\u205f\u3000"
 FRAGMENTS = [*WHITE_SPACE, *"    \n\né©à梦😀1!", "'s", "word", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 MANY_SHARDS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -43,7 +44,7 @@ def encoder(path) -> ByteLevelEncoder:
 
 
 @examples(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoder, ids_of, texts):
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts)).rows()] == [*map(ids_of, texts)]
 

@@ -64,7 +64,7 @@ def test_the_longest_fitting_rule_decides(spark, classifier):
         ("https://A.com/x?y#z", "a.com", "/x", "com/", "allow"),
         ("http://com/", "com", "/", "com/", "allow"),
         ("http://m.Example.com/en/1", "m.example.com", "/en/1", "example.com/en/", "block"),
-        ("//x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("?://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         *[("http://É.net/es/\n?u=http://a.com/", "É.net", "/es/\n", "net/es/", "block")] * 2,
@@ -85,7 +85,8 @@ def test_the_longest_fitting_rule_decides(spark, classifier):
 def test_a_block_wins_a_tie(spark):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "test", "/x/")]
     pages = local_frame(spark, [("http://a.test/x/",)], "url string")
-    assert rows_of(filter_urls(pages, rules, UrlClassifier(None, {}, 0.0)), "verdict") == [("block",)]
+    judged = filter_urls(pages, rules, UrlClassifier(None, {}, 0.0))
+    assert rows_of(judged, "verdict") == [("block",)]
 
 
 def test_lexical_features_of_one_url(spark):
@@ -111,7 +112,9 @@ def test_only_whole_words_of_the_host_label_a_url(spark):
     assert rows_of(labelled) == [(urls[0], False), (urls[1], True)]
 
 
-@pytest.mark.parametrize(("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")])
+@pytest.mark.parametrize(
+    ("labels", "verdict"), [([], "allow"), ([False], "allow"), ([True], "block")]
+)
 def test_labels_of_one_class_give_one_verdict(spark, labels, verdict):
     labelled = local_frame(spark, [("http://a.test/", label) for label in labels], LABELLED)
     pages = local_frame(spark, [("http://b.test/",)], "url string")
