@@ -1,6 +1,6 @@
 """Near-duplicate vectors, found through a pivot-permutation index.
 
-A vector's signature lists its nearest reference points, the pivots, in order. Close vectors see
+A vector's signature lists the nearest of some fixed points, the pivots, in order. Close vectors see
 nearly the same pivots. Each pivot has an inverted list of the vectors whose signature names it; two
 vectors on a list are candidates if they share enough pivots, and a candidate pair is linked if its
 exact cosine is high enough. So no link is false, and a few may be missed.
@@ -108,14 +108,19 @@ def _with_nodes(vectors: DataFrame) -> DataFrame:
 
 
 def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
-    """Unit vectors from a bounded sample, no two of them close. There is always at least one."""
-    count, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+    """Unit vectors from a bounded sample, no two of them close. There is always at least one.
+
+    They have the commonest length, so that one stray giant vector cannot inflate them all.
+    """
+    count, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
     if not count:
         return np.ones((1, 1))
     wanted = min(max(4 * isqrt(count), _MIN_PIVOTS), index.max_pivots)
     sample_rows = max(min(_SAMPLE_PER_PIVOT * wanted, index.max_sample_values // width), 1)
-    sample = nodes.orderBy(F.xxhash64("node", F.lit(index.seed))).limit(sample_rows)
-    candidates = _unit_rows(sample.select("vector").toArrow()["vector"].combine_chunks(), width)
+    typical = nodes.where(F.size("vector") == width)
+    sample = typical.orderBy(F.xxhash64("node", F.lit(index.seed))).limit(sample_rows)
+    candidates = _scaled_rows(sample.select("vector").toArrow()["vector"].combine_chunks(), width)
+    candidates /= np.linalg.norm(candidates, axis=1, keepdims=True)
     pivots, chosen = np.empty_like(candidates[:wanted]), 0
     for candidate in candidates:
         if chosen < len(pivots) and np.all(pivots[:chosen] @ candidate <= _MAX_PIVOT_COSINE):
@@ -138,7 +143,7 @@ def _with_signatures(nodes: DataFrame, index: PivotIndex) -> DataFrame:
 
 def _nearest(vectors: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
     count = min(count, len(pivots))
-    distance = -(_unit_rows(vectors, pivots.shape[1]) @ pivots.T)
+    distance = -(_scaled_rows(vectors, pivots.shape[1]) @ pivots.T)
     nearest = np.argpartition(distance, count - 1)[:, :count]
     order = np.argsort(np.take_along_axis(distance, nearest, axis=1))
     nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
@@ -201,12 +206,8 @@ def _candidates(tile: pa.Table, min_shared_pivots: int) -> tuple[np.ndarray, np.
 
 
 def _scaled_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors, padded with zeros and scaled by powers of two so that no square overflows."""
-    ragged, matrix = Ragged.of_lists(vectors), np.zeros((len(vectors), width))
-    matrix[row_numbers(ragged.offsets), ranges(0, ragged.lengths)] = ragged.values
+    """The vectors, padded or folded to a width, and scaled exactly so that no square overflows."""
+    ragged = Ragged.of_lists(vectors)
+    cells = row_numbers(ragged.offsets) * width + ranges(0, ragged.lengths) % width
+    matrix = np.bincount(cells, ragged.values, len(vectors) * width).reshape(-1, width)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
-def _unit_rows(vectors: pa.Array, width: int) -> np.ndarray:
-    matrix = _scaled_rows(vectors, width)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

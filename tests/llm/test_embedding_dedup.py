@@ -63,7 +63,7 @@ def test_odd_vectors_have_defined_results(spark):
         ((None, v, 9), (0, None, True)),
     ]
     loners = [
-        *[(v, 1), (v, None), (v, None), ([-x for x in v], 0), ([*v, 0.0], 0), ([1.0] * 5000, 0)],
+        *[(v, 1), (v, None), (v, None), ([-x for x in v], 0), ([*v, 0.0], 0), ([1.0] * 10**5, 0)],
         *[(None, 0), ([], 0), ([0.0] * 3, 0), ([1.0, None, 3.0], 0)] * 2,
         *[([1.0, math.nan, 3.0], 0), ([math.inf, 2.0, 3.0], 0)] * 2,
     ]
