@@ -30,6 +30,7 @@ NO_PIECE = -1
 _CODE_BITS = 21
 _SEPARATOR = 2**_CODE_BITS - 1
 _PAIR_SLOT_BITS = 22
+_CACHED_WORDS = 250_000
 _CODES_PER_SWEEP = 128 * 1024
 
 
@@ -99,7 +100,7 @@ class PieceLattice:
         self._joins_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._pieces)
         self._surfaces = pa.array(map(self._surface, ids), pa.large_binary())
         self._pair_verdicts = np.zeros(2**_PAIR_SLOT_BITS, np.min_scalar_type(2 * len(ids) ** 2))
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _CACHED_WORDS)
 
     def normalize(self, text: str) -> str:
         """The text as the model sees it, with ``SPACE`` for spaces and before the first word."""

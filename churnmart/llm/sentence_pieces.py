@@ -35,6 +35,7 @@ from churnmart.session import store
 GIANT_CHARS = 65_536
 CHUNK_CHARS = 4096
 
+_TEXT_BYTES_AT_ONCE = 1024 * 1024
 _CHUNK_BYTES_AT_ONCE = 256 * 1024
 _CHUNK = ["row_id", "text_hash", "chunk"]
 _CHUNK_KEY = "row_id long, text_hash long, chunk long"
@@ -56,7 +57,8 @@ def encode(
 
     @F.arrow_udf("struct<token_ids: array<int>, round_trip: boolean>")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_encode_whole(model, texts[rows]) for rows in text_slices(texts)])
+        slices = text_slices(texts, _TEXT_BYTES_AT_ONCE)
+        return pa.concat_arrays([_encode_whole(model, texts[rows]) for rows in slices])
 
     text = valid_text("text")
     # Counting bytes is free, and rules out nearly every text before its characters are counted.
@@ -100,6 +102,7 @@ def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
 
 
 def _encode_whole(model: Broadcast[bytes], texts: pa.Array) -> pa.Array:
+    pa.default_memory_pool().release_unused()
     lattice = piece_lattice(model.value)
     ids = lattice.encode(texts)
     round_trip = pc.equal(lattice.decode(ids), texts.cast(pa.binary()))

@@ -21,7 +21,7 @@ from churnmart.llm.runtime import prepare_workers
 
 CACHED_WORDS = 1_000_000
 
-_NEW_BYTES_PER_CALL = 256 * 1024
+_NEW_BYTES_PER_CALL = 128 * 1024
 
 
 def tokenizer_file(name: str) -> str:
