@@ -18,8 +18,6 @@ from churnmart.operators.ranking import number_rows, running_total_by_slice
 from churnmart.operators.sizing import checkpoint_measured
 from churnmart.session import store
 
-_SLICE_BITS = 14
-
 
 def source_sizes(docs: DataFrame) -> DataFrame:
     """The total ``size`` of each ``source``, as ``source_size``. Null is a source like any other."""
@@ -99,8 +97,12 @@ def _size() -> Column:
 
 
 def _cuts(lots: DataFrame, remainders: DataFrame) -> DataFrame:
-    """Each source's last draw that has more than half its size within the remainder."""
-    slice_no = F.shiftright("draw", 64 - _SLICE_BITS)
+    """Each source's last draw that has more than half its size within the remainder.
+
+    Draws are uniform, so their leading bits cut even the largest source into a slice per task.
+    """
+    partitions = int(lots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_no = F.shiftright("draw", 64 - partitions.bit_length())
     totals = running_total_by_slice(lots, ["key"], slice_no, ["draw"], F.col("size"), "through")
     totals = attach(totals, {"key": F.col("key")}, checkpoint_measured(remainders), "draw")
     inside = totals.where(F.col("through") - F.col("size") / 2 < F.col("remainder"))
