@@ -20,7 +20,7 @@ from churnmart.session import store
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
-    """The total ``size`` of each ``source``, as ``source_size``. Null is a source like any other."""
+    """The total ``size`` of each ``source``, as ``source_size``. Null is a source too."""
     return docs.groupBy("source").agg(F.sum(_size()).alias("source_size"))
 
 
@@ -62,9 +62,9 @@ def draw_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     """Add how many ``copies`` of each document to take, and its ``source_size`` and ``target``.
 
     ``docs`` has ``doc_id``, ``source`` and ``size``. Every document is taken once for each whole
-    epoch in its source's target. For the fraction, the source is put in a seeded order and cut where
-    that comes nearest, so it misses its target by at most half a document. The result depends on
-    neither partitioning nor row order.
+    epoch in its source's target. For the fraction, the source is put in a seeded order and cut
+    where that comes nearest, so it misses its target by at most half a document. The result depends
+    on neither partitioning nor row order.
 
     A null or negative size is 0. A source without size or target gets no copies. Rows with the same
     id, source and size are taken equally often, as if they were one long document.
