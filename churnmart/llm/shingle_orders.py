@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,7 +47,7 @@ _ORDERED = pa.schema(
         "prefixes": pa.list_(pa.list_(pa.int64())),
     }
 )
-_BLOCK = "shard long, nodes binary, run_lengths binary, shingles binary"
+_BLOCK = "shard int, nodes binary, run_lengths binary, shingles binary"
 
 
 @dataclass(frozen=True)
@@ -86,12 +86,15 @@ def order_sets(
     def order(blocks: pa.Table, sizes: pa.Table) -> pa.Table:
         return _order(blocks, sizes, similarity)
 
+    def by_shard(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_shards, "shard").groupBy("shard")
+
     deal = partial(_deal, shingle_words=similarity.shingle_words, common=common, n_shards=n_shards)
     blocks = texts.select("text").mapInArrow(deal, _BLOCK)
-    shared = blocks.groupBy("shard").applyInArrow(count, f"{_BLOCK}, holders binary")
+    shared = by_shard(blocks).applyInArrow(count, f"{_BLOCK}, holders binary")
     sizes = members.where("node IS NOT NULL").select("node", "n_shingles").distinct()
-    sizes = sizes.withColumn("shard", F.pmod("node", F.lit(n_shards)))
-    nodes = shared.groupBy("shard").cogroup(sizes.groupBy("shard"))
+    sizes = sizes.withColumn("shard", F.pmod("node", F.lit(n_shards)).cast("int"))
+    nodes = by_shard(shared).cogroup(by_shard(sizes))
     return members, store(nodes.applyInArrow(order, from_arrow_schema(_ORDERED)), "shingle-sets")
 
 
@@ -130,11 +133,15 @@ def _deal(
     common: Broadcast[pd.Series],
     n_shards: int,
 ) -> Iterator[pa.RecordBatch]:
+    """Blocks of shingles. A task sends each node once, however many copies it reads."""
+    sent: set[int] = set()
     for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
         sets = shingle_sets(texts, shingle_words)
         digests, first = np.unique(set_digests(sets), return_index=True)
-        sets = sets.take(first)
-        nodes = np.repeat(digests, sets.lengths)
+        is_new = np.array([node not in sent for node in digests.tolist()])
+        sent.update(digests.tolist())
+        sets = sets.take(first[is_new])
+        nodes = np.repeat(digests[is_new], sets.lengths)
         is_common = common.value.index.get_indexer(sets.values) >= 0
         yield _pack(np.where(is_common, nodes, sets.values), n_shards, nodes, shingles=sets.values)
 
@@ -194,7 +201,7 @@ def _pack(
     block_runs = np.searchsorted(runs, blocks)
     return pa.record_batch(
         {
-            "shard": shards[blocks[:-1]].astype(np.int64),
+            "shard": shards[blocks[:-1]].astype(np.int32),
             "nodes": Ragged(nodes[runs[:-1]], block_runs).to_binary(),
             "run_lengths": Ragged(np.diff(runs).astype(np.int32), block_runs).to_binary(),
             **{name: Ragged(values[order], blocks).to_binary() for name, values in columns.items()},
