@@ -33,7 +33,7 @@ SHINGLES_PER_SHARD = 1_500_000
 _MAX_COMMON_SHINGLES = 250_000
 _COMMON_IN_SLICE = 4
 
-_SURVEY = pa.schema(
+_CENSUS = pa.schema(
     dict.fromkeys(
         ["doc_id", "row_id", "text_hash", "node", "n_shingles", "shingle", "holders"], pa.int64()
     )
@@ -74,11 +74,11 @@ def order_sets(
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), *named(row_key()), "text")
-    look = partial(_survey, shingle_words=similarity.shingle_words)
-    survey = store(texts.mapInArrow(look, from_arrow_schema(_SURVEY)), "shingle-survey")
-    members = survey.where("row_id IS NOT NULL").drop("shingle", "holders")
+    look = partial(_census, shingle_words=similarity.shingle_words)
+    census = store(texts.mapInArrow(look, from_arrow_schema(_CENSUS)), "shingle-census")
+    members = census.where("row_id IS NOT NULL").drop("shingle", "holders")
     n_shards = max(1, -(-(members.agg(F.sum("n_shingles")).first()[0] or 0) // shingles_per_shard))
-    common = _common_shingles(survey)
+    common = _common_shingles(census)
 
     def count(blocks: pa.Table) -> pa.Table:
         return _keep_shared(blocks, common.value, n_shards)
@@ -98,12 +98,12 @@ def order_sets(
     return members, store(nodes.applyInArrow(order, from_arrow_schema(_ORDERED)), "shingle-sets")
 
 
-def _survey(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that several nodes of a slice hold."""
     for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
         sets = shingle_sets(docs["text"], shingle_words)
         nodes = set_digests(sets)
-        yield _survey_rows(
+        yield _census_rows(
             **{name: docs[name] for name in ("doc_id", "row_id", "text_hash")},
             node=pa.array(nodes, mask=sets.lengths == 0),
             n_shingles=sets.lengths,
@@ -111,20 +111,20 @@ def _survey(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[p
         shingles = np.sort(sets.take(np.unique(nodes, return_index=True)[1]).values)
         runs = Ragged(shingles, run_offsets(shingles))
         common = np.flatnonzero(runs.lengths >= _COMMON_IN_SLICE)
-        yield _survey_rows(shingle=shingles[runs.offsets[common]], holders=runs.lengths[common])
+        yield _census_rows(shingle=shingles[runs.offsets[common]], holders=runs.lengths[common])
 
 
-def _survey_rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+def _census_rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
     nulls = pa.nulls(len(next(iter(columns.values()))), pa.int64())
-    return pa.record_batch([columns.get(name, nulls) for name in _SURVEY.names], _SURVEY)
+    return pa.record_batch([columns.get(name, nulls) for name in _CENSUS.names], _CENSUS)
 
 
-def _common_shingles(survey: DataFrame) -> Broadcast[pd.Series]:
+def _common_shingles(census: DataFrame) -> Broadcast[pd.Series]:
     """The commonest shingles, each with a lower bound of its holders that stands for its count."""
-    totals = survey.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("holders").alias("n"))
+    totals = census.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("holders").alias("n"))
     top = totals.orderBy(F.desc("n"), "shingle").limit(_MAX_COMMON_SHINGLES).toArrow()
     common = pd.Series(top["n"].to_numpy(), index=top["shingle"].to_numpy())
-    return survey.sparkSession.sparkContext.broadcast(common)
+    return census.sparkSession.sparkContext.broadcast(common)
 
 
 def _deal(
