@@ -8,6 +8,9 @@ exact cosine is high enough. So no link is false, and a few may be missed.
 Pairs are never emitted. A list is examined in tiles of bounded size, and a tile reports only how
 many links each of its vectors has and which of them are connected. Equal vectors count as one, with
 a weight.
+
+A vector is on as many lists as its signature is long, so the lists hold only its small code. The
+whole vector goes just to the lists on which the codes leave it a possible partner.
 """
 
 from __future__ import annotations
@@ -17,12 +20,13 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.llm.arrays import Ragged, ranges, row_numbers
 from churnmart.llm.components import connected_components, local_roots, smallest_ids
 from churnmart.llm.runtime import prepare_workers
+from churnmart.llm.vector_codes import CODE_TYPE, may_reach, quantize
 from churnmart.operators.joins import salted_join
 from churnmart.session import store
 
@@ -32,6 +36,9 @@ _MIN_PIVOTS = 64
 _SAMPLE_PER_PIVOT = 2
 _VECTORS_PER_PRODUCT = 512
 
+_TILE = ("space", "pivot", "first_block", "last_block")
+_POSTING = "node long, space long, pivot int, signature array<int>"
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -71,13 +78,7 @@ def near_duplicate_vectors(
     nodes = rows.where("node IS NOT NULL").groupBy("node", "space")
     nodes = nodes.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = store(nodes, "vectors")
-
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, min_cosine, index.min_shared_pivots)
-
-    tiles = _tiles(store(_with_signatures(nodes, index), "signatures"), index.block_rows)
-    tiles = tiles.groupBy("space", "pivot", "first_block", "last_block")
-    found = store(tiles.applyInArrow(link, "a long, b long, n_links long"), "vector-links")
+    found = _links(nodes, min_cosine, index)
     link_counts = (
         found.select(F.col("a").alias("node"), "n_links")
         .union(nodes.where("copies > 1").select("node", F.col("copies") - 1))
@@ -94,6 +95,24 @@ def near_duplicate_vectors(
     )
 
 
+def _links(nodes: DataFrame, min_cosine: float, index: PivotIndex) -> DataFrame:
+    """Thin the inverted lists out by the codes, and verify what is left by the vectors."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, min_cosine, index.min_shared_pivots)
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, min_cosine, index.min_shared_pivots)
+
+    code = F.arrow_udf(quantize, CODE_TYPE)("vector").alias("code")
+    coded = nodes.select("node", "space", _signature(nodes, index).alias("signature"), code)
+    postings = store(coded, "signatures").withColumn("pivot", F.explode("signature"))
+    promising = _tiles(postings, index.block_rows).groupBy(*_TILE).applyInArrow(screen, _POSTING)
+    tiles = _tiles(store(promising.distinct(), "postings"), index.block_rows)
+    tiles = tiles.join(nodes.drop("space"), "node").groupBy(*_TILE)
+    return store(tiles.applyInArrow(link, "a long, b long, n_links long"), "vector-links")
+
+
 def _with_nodes(vectors: DataFrame) -> DataFrame:
     """Rows with the same ``space`` are comparable, and those with the same ``node`` are equal."""
     vector = F.col("embedding").cast("array<double>")
@@ -129,7 +148,8 @@ def _choose_pivots(nodes: DataFrame, index: PivotIndex) -> np.ndarray:
     return pivots[:chosen]
 
 
-def _with_signatures(nodes: DataFrame, index: PivotIndex) -> DataFrame:
+def _signature(nodes: DataFrame, index: PivotIndex) -> Column:
+    """The pivots nearest to ``vector``, in order. They are chosen among ``nodes``."""
     pivots = nodes.sparkSession.sparkContext.broadcast(_choose_pivots(nodes, index))
 
     @F.arrow_udf("array<int>")
@@ -138,7 +158,7 @@ def _with_signatures(nodes: DataFrame, index: PivotIndex) -> DataFrame:
         parts = (vectors.slice(start, _VECTORS_PER_PRODUCT) for start in starts)
         return pa.concat_arrays([_nearest(p, pivots.value, index.signature_length) for p in parts])
 
-    return nodes.withColumn("signature", signature("vector"))
+    return signature("vector")
 
 
 def _nearest(vectors: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
@@ -150,9 +170,8 @@ def _nearest(vectors: pa.Array, pivots: np.ndarray, count: int) -> pa.Array:
     return Ragged(nearest.ravel(), np.arange(0, nearest.size + 1, count)).to_lists()
 
 
-def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(postings: DataFrame, block_rows: int) -> DataFrame:
     """The inverted lists, cut into blocks. A vector appears in every tile that has its block."""
-    postings = nodes.withColumn("pivot", F.explode("signature"))
     lists = postings.groupBy("space", "pivot").count().where("count > 1")
     lists = lists.select("space", "pivot", F.ceil(F.col("count") / block_rows).alias("blocks"))
     return (
@@ -165,6 +184,14 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
+def _screen_tile(tile: pa.Table, min_cosine: float, min_shared_pivots: int) -> pa.Table:
+    """The postings that have a candidate here which the codes cannot rule out."""
+    left, right = _candidates(tile, min_shared_pivots)
+    possible = may_reach(tile["code"].combine_chunks(), left, right, min_cosine)
+    postings = tile.select(["node", "space", "pivot", "signature"])
+    return postings.take(np.union1d(left[possible], right[possible]))
+
+
 def _link_tile(tile: pa.Table, min_cosine: float, min_shared_pivots: int) -> pa.Table:
     """For each vector ``a`` with links here, their number and one ``b`` that it is connected to."""
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnmart.llm.embedding_dedup import PivotIndex, near_duplicate_vectors
+from churnmart.llm.vector_codes import may_reach, quantize
 from churnmart.session import local_frame
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import assert_same_rows, rows_of
@@ -31,6 +33,21 @@ def table(spark, vectors: np.ndarray):
     return local_frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
 
 
+@pytest.mark.parametrize("width", [2, 3, 64, 301])
+@pytest.mark.parametrize("cosine", [-0.5, 0.0, MIN_COSINE, 1.0])
+def test_codes_never_rule_out_a_pair_at_the_threshold(width, cosine):
+    originals = unit(np.random.default_rng(6).standard_t(2, size=(300, width)))
+    vectors = np.vstack([originals * 1e300, turned(originals, cosine, 7) * 1e-300])
+    pairs = np.arange(600).reshape(2, -1)
+    assert may_reach(quantize(pa.array(vectors.tolist())), *pairs, cosine).all()
+
+
+def test_codes_are_small_and_rule_out_unrelated_vectors():
+    codes = quantize(pa.array(np.random.default_rng(8).normal(size=(300, 64)).tolist()))
+    assert {len(code["levels"]) for code in codes.to_pylist()} == {32}
+    assert not may_reach(codes, *np.triu_indices(300, 1), MIN_COSINE).any()
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     originals = unit(np.random.default_rng(1).normal(size=(3000, 64)))
     above, below = turned(originals[:1000], 0.9301, 2), turned(originals[1000:2000], 0.9299, 3)
