@@ -16,7 +16,7 @@ from churnmart.models.encoding import CODES, Encoding
 from churnmart.models.evaluation import quality_metrics
 from churnmart.models.scorecard import POINTS_PER_LOG_ODDS
 from churnmart.operators.labels import label_counts, labelled
-from churnmart.session import cached, shared_folder, spread
+from churnmart.session import cached, shared_folder, small_tasks, spread_thinly
 from churnmart.sources.files import Folder
 
 # MLlib's trees add up to half the log odds.
@@ -106,8 +106,9 @@ def train_boosted_model(
         stepSize=min(settings.learning_rate / curvature, 1.0),
         seed=settings.seed,
     )
-    examples = spread(_with_vectors(training, encoding).select("churn", "features"))
-    with cached(examples):
+    vectors = _with_vectors(training, encoding).select("churn", "features")
+    # MLlib keeps each partition as blocks of objects, which one task reads again on every pass.
+    with small_tasks(spark), cached(spread_thinly(vectors, encoding.rows)) as examples:
         ensemble = learner.fit(examples)
 
     ensemble.save(f"{path}/ensemble")
