@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from churnmart import session
 from churnmart.registry import QUERIES
 from churnmart.schema import FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
+from churnmart.sources.dataset import Dataset
+from churnmart.sources.feature_store import FeatureStore
 from tests import support
 from tests.awkward_data import awkward_tables
 
@@ -88,3 +91,23 @@ def test_trees_are_fitted_on_all_rows_in_small_tasks(spark, data_dir, training_t
     assert QUERIES["churn_train_and_score"](spark, data_dir).count() == 3 * CUSTOMERS
     assert sum(training_tasks) == (MONTHS - 3) * CUSTOMERS
     assert max(training_tasks) <= TASK_ROWS
+
+
+def test_the_monthly_cycle_retrains_on_all_rows_in_small_tasks(spark, data_dir, training_tasks):
+    risks = QUERIES["load_train_score_run"](spark, data_dir)
+    assert support.rows_of(risks, "customer_id") == [("a",), ("b",)]
+    assert sum(training_tasks) == MONTHS * CUSTOMERS
+    assert max(training_tasks) <= TASK_ROWS
+
+
+def file_rows(store: FeatureStore) -> list[int]:
+    return [pq.read_metadata(path).num_rows for path in store.read().inputFiles()]
+
+
+def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large, tmp_path):
+    rows = pq.read_table(f"{data_dir}/{SNAPSHOT.name}.parquet")
+    pq.write_table(rows, tmp_path / f"{SNAPSHOT.name}.parquet", row_group_size=TASK_ROWS)
+    store = FeatureStore(spark, tmp_path / "store")
+    sizes = file_rows(store.import_snapshots(Dataset(spark, tmp_path).snapshots()))
+    assert sum(sizes) == MONTHS * CUSTOMERS
+    assert max(sizes) <= TASK_ROWS
