@@ -23,7 +23,7 @@ from churnmart.plans.pipeline import open_stores, run_pipeline
 from churnmart.quality.file_gate import gate_files
 from churnmart.registry import QUERIES
 from churnmart.schema import FEED, SCORECARD_RULES, SNAPSHOT
-from churnmart.session import build_session
+from churnmart.session import build_session, small_tasks
 from churnmart.sources import csv_files
 from churnmart.sources.catalog import query_scan
 from churnmart.sources.jdbc import CONNECTIONS, open_database
@@ -146,13 +146,15 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from a landing folder, resuming from saved progress."""
-    STREAM_JOBS[args.job](spark, args.output).start(args.landing, args.every).awaitTermination()
+    with small_tasks(spark):
+        STREAM_JOBS[args.job](spark, args.output).start(args.landing, args.every).awaitTermination()
 
 
 def stream_scores(spark: SparkSession, args: argparse.Namespace) -> None:
     """Score feed rows as they land, resuming from saved progress."""
     job = RiskScoring(spark, args.output, _scorecard(spark, args))
-    job.start(args.landing, args.every).awaitTermination()
+    with small_tasks(spark):
+        job.start(args.landing, args.every).awaitTermination()
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:

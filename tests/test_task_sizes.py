@@ -14,6 +14,7 @@ from churnmart.registry import QUERIES
 from churnmart.schema import FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
 from churnmart.sources.dataset import Dataset
 from churnmart.sources.feature_store import FeatureStore
+from churnmart.streaming import customers
 from tests import support
 from tests.awkward_data import awkward_tables
 
@@ -111,3 +112,26 @@ def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large,
     sizes = file_rows(store.import_snapshots(Dataset(spark, tmp_path).snapshots()))
     assert sum(sizes) == MONTHS * CUSTOMERS
     assert max(sizes) <= TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "name, job",
+    [
+        ("stream_churn_totals", customers.ChurnTotals),
+    ],
+)
+def test_a_feed_is_replayed_in_small_tasks(
+    spark, data_dir, tables_are_large, monkeypatch, name, job
+):
+    apply, batches = job.apply, []
+
+    def measure_and_apply(self, batch, batch_id):
+        batches.append(task_rows(batch))
+        apply(self, batch, batch_id)
+
+    monkeypatch.setattr(job, "apply", measure_and_apply)
+    monkeypatch.setattr("churnmart.streaming.replay.ROWS_PER_TASK", TASK_ROWS, raising=False)
+    support.assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    assert len(batches) == 3
+    assert sum(map(sum, batches)) == MONTHS * CUSTOMERS
+    assert max(map(max, batches)) <= 2 * TASK_ROWS
