@@ -118,6 +118,7 @@ def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large,
     "name, job",
     [
         ("stream_churn_totals", customers.ChurnTotals),
+        ("stream_customer_upsert", customers.CustomerUpsert),
     ],
 )
 def test_a_feed_is_replayed_in_small_tasks(
