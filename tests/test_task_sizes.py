@@ -15,6 +15,7 @@ from churnmart.schema import FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
 from churnmart.sources.dataset import Dataset
 from churnmart.sources.feature_store import FeatureStore
 from churnmart.streaming import customers
+from churnmart.streaming.feed_health import QualityWindows
 from tests import support
 from tests.awkward_data import awkward_tables
 
@@ -119,6 +120,7 @@ def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large,
     [
         ("stream_churn_totals", customers.ChurnTotals),
         ("stream_customer_upsert", customers.CustomerUpsert),
+        ("stream_quality_windows", QualityWindows),
     ],
 )
 def test_a_feed_is_replayed_in_small_tasks(
