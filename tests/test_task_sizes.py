@@ -121,6 +121,7 @@ def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large,
         ("stream_churn_totals", customers.ChurnTotals),
         ("stream_customer_upsert", customers.CustomerUpsert),
         ("stream_quality_windows", QualityWindows),
+        ("stream_risk_scoring", customers.RiskScoring),
     ],
 )
 def test_a_feed_is_replayed_in_small_tasks(
