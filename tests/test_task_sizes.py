@@ -122,6 +122,7 @@ def test_snapshots_are_stored_by_small_tasks(spark, data_dir, tables_are_large,
         ("stream_customer_upsert", customers.CustomerUpsert),
         ("stream_quality_windows", QualityWindows),
         ("stream_risk_scoring", customers.RiskScoring),
+        ("stream_plan_changes", customers.PlanChanges),
     ],
 )
 def test_a_feed_is_replayed_in_small_tasks(
