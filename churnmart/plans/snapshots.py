@@ -17,7 +17,7 @@ from churnmart.operators.feed import ARRIVAL_ORDER, one_copy, standing_messages,
 from churnmart.operators.timeline import Timeline
 from churnmart.progress import StepListener, log_step
 from churnmart.schema import FEED_QUARANTINE, SNAPSHOT
-from churnmart.session import checkpoint, run_together
+from churnmart.session import checkpoint, run_together, small_tasks
 from churnmart.sources.feature_store import FeatureStore
 from churnmart.sources.publishing import PublishedTable
 
@@ -80,13 +80,14 @@ def backfill(
     for start in range(0, len(pending), dates_per_step)[:max_steps]:
         dates = pending[start : start + dates_per_step]
         rows = feed.where(F.col("extract_date").isin(dates))
-        staged, _ = run_together(
-            store.spark,
-            [
-                partial(store.stage_checked, snapshots_from_feed(rows)),
-                partial(quarantine.write, one_copy(unsound_rows(rows)), clear=dates),
-            ],
-        )
+        with small_tasks(store.spark, rows.count()):
+            staged, _ = run_together(
+                store.spark,
+                [
+                    partial(store.stage_checked, snapshots_from_feed(rows)),
+                    partial(quarantine.write, one_copy(unsound_rows(rows)), clear=dates),
+                ],
+            )
         finished.update(dates)
         store.replace(staged, clear=dates, notes={note: sorted(map(str, finished))})
         logger.info("backfilled %d rows from %s to %s", staged.rows, dates[0], dates[-1])

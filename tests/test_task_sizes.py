@@ -10,6 +10,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from churnmart import session
+from churnmart.plans.snapshots import backfill
 from churnmart.registry import QUERIES
 from churnmart.schema import FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
 from churnmart.sources.dataset import Dataset
@@ -140,3 +141,11 @@ def test_a_feed_is_replayed_in_small_tasks(
     assert len(batches) == 3
     assert sum(map(sum, batches)) == MONTHS * CUSTOMERS
     assert max(map(max, batches)) <= 2 * TASK_ROWS
+
+
+def test_a_backfill_runs_in_small_tasks(spark, data_dir, tables_are_large, tmp_path):
+    store = FeatureStore(spark, tmp_path)
+    backfill(store, Dataset(spark, data_dir).feed(), "archive")
+    support.assert_matches_sql(store.read(), "snapshot_backfill", data_dir)
+    tasks = store.read().groupBy(F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)).count()
+    assert max(count for _, count in tasks.collect()) <= 2 * TASK_ROWS
