@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.operators.feed import received_day
-from churnmart.session import ROWS_PER_TASK, configured, small_tasks, spread
+from churnmart.session import ROWS_PER_TASK, small_tasks, spread
 from churnmart.sources.csv_files import restore_files
 from churnmart.sources.files import Folder
 from churnmart.streaming.job import StreamJob
 
 DELIVERIES = 3
 
-_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-
 
 def replay_feed(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver archived feed rows in equal spans of arrival days, and return the job's result."""
@@ -27,9 +25,7 @@ def replay_feed(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES
     with small_tasks(job.spark, rows):
         grouped = spread(archive).withColumn("delivery", delivery)
         writer = grouped.write.option("maxRecordsPerFile", ROWS_PER_TASK)
-        # A task that may keep a file open for every delivery need not sort its rows by delivery.
-        with configured(job.spark, {_OPEN_FILES: deliveries + 1}):
-            writer.parquet(f"{job.root}/pending", partitionBy="delivery")
+        writer.parquet(f"{job.root}/pending", partitionBy="delivery")
         return _deliver(job)
 
 
