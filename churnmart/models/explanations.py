@@ -23,7 +23,7 @@ from churnmart.models.boosting import LOG_ODDS_PER_MARGIN, BoostedModel
 from churnmart.models.encoding import CODES
 from churnmart.operators.columns import add_up
 from churnmart.schema import FEATURES, Table, ddl
-from churnmart.session import checkpoint
+from churnmart.session import checkpoint, small_tasks, spread_thinly, store
 
 EXPLANATIONS = Table(
     "churn_explanations",
@@ -95,7 +95,10 @@ def explain(rows: DataFrame, model: BoostedModel) -> DataFrame:
     base = sum(leaf.log_odds * prod(turn.share for turn in leaf.path) for leaf in leaves)
     codes = F.struct(*(F.col(code).alias(name) for name, code in CODES.items()))
     shapley = _attribution(leaves)(codes).alias("shapley")
-    attributed = checkpoint(model.encoding.encode(rows).select(*rows.columns, shapley))
+    with small_tasks(rows.sparkSession):
+        stored = store(rows.select("customer_id", "as_of_date", *FEATURES), "explained-rows")
+        encoded = model.encoding.encode(spread_thinly(stored, stored.count()))
+        attributed = checkpoint(encoded.select(*stored.columns, shapley))
     values = {name: F.col(f"shapley.{name}") for name in FEATURES}
 
     means = attributed.agg(*(F.avg(F.abs(value)) for value in values.values())).first()

@@ -10,9 +10,10 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from churnmart import session
+from churnmart.models import explanations
 from churnmart.plans.snapshots import backfill
 from churnmart.registry import QUERIES
-from churnmart.schema import FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
+from churnmart.schema import FEATURES, FEED, LINE_ARCHIVE, SCORECARD_RULES, SNAPSHOT
 from churnmart.sources.dataset import Dataset
 from churnmart.sources.feature_store import FeatureStore
 from churnmart.streaming import customers
@@ -96,6 +97,22 @@ def test_trees_are_fitted_on_all_rows_in_small_tasks(spark, data_dir, training_t
     assert max(training_tasks) <= TASK_ROWS
 
 
+def test_explanations_are_learned_and_made_in_small_tasks(
+    spark, data_dir, training_tasks, monkeypatch
+):
+    explained = []
+
+    def checkpoint_and_measure(rows):
+        stored = session.checkpoint(rows)
+        explained.extend(task_rows(stored))
+        return stored
+
+    monkeypatch.setattr(explanations, "checkpoint", checkpoint_and_measure)
+    assert QUERIES["churn_tree_explanations"](spark, data_dir).count() == CUSTOMERS * len(FEATURES)
+    assert max(explained) <= TASK_ROWS
+    assert max(training_tasks) <= TASK_ROWS
+
+
 def test_the_monthly_cycle_retrains_on_all_rows_in_small_tasks(spark, data_dir, training_tasks):
     risks = QUERIES["load_train_score_run"](spark, data_dir)
     assert support.rows_of(risks, "customer_id") == [("a",), ("b",)]
