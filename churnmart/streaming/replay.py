@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnmart.operators.feed import received_day
-from churnmart.session import ROWS_PER_TASK, small_tasks, spread
+from churnmart.session import ROWS_PER_TASK, run_together, small_tasks
 from churnmart.sources.csv_files import restore_files
 from churnmart.sources.files import Folder
 from churnmart.streaming.job import StreamJob
@@ -23,9 +24,7 @@ def replay_feed(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES
     first, last = (bound or 0 for bound in bounds)
     delivery = F.floor((day - first) * deliveries / (last - first + 1))
     with small_tasks(job.spark, rows):
-        grouped = spread(archive).withColumn("delivery", delivery)
-        writer = grouped.write.option("maxRecordsPerFile", ROWS_PER_TASK)
-        writer.parquet(f"{job.root}/pending", partitionBy="delivery")
+        _write_deliveries(archive, delivery, f"{job.root}/pending")
         return _deliver(job)
 
 
@@ -36,6 +35,24 @@ def replay_files(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIE
     return _deliver(job)
 
 
+def _write_deliveries(archive: DataFrame, delivery: Column, folder: str) -> None:
+    """Copy each delivery's rows to a folder of its own, in small files that all cores can share.
+
+    A partitioned write would sort all rows of a task, and a task reads at least one Parquet row
+    group, which may hold millions. With one filtered write per delivery, rows only pass through.
+    """
+    spark = archive.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+
+    def write(number: int | None, rows: int) -> None:
+        writer = archive.where(delivery.eqNullSafe(number)).write
+        writer = writer.option("maxRecordsPerFile", min(ROWS_PER_TASK, -(-rows // cores)))
+        writer.parquet(f"{folder}/delivery={number}")
+
+    sizes = archive.groupBy(delivery).count().collect()
+    run_together(spark, [partial(write, number, rows) for number, rows in sizes])
+
+
 def _deliver(job: StreamJob) -> DataFrame:
     """The job is stopped after the first delivery, and resumes from its saved progress."""
     folder = Folder(job.spark, job.root)

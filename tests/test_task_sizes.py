@@ -7,6 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from churnmart import session
@@ -160,6 +161,28 @@ def test_a_feed_is_replayed_in_small_tasks(
     assert max(map(max, batches)) <= 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_customer_upsert",
+    ],
+)
+def test_a_row_group_is_split_into_deliveries_without_a_sort(spark, data_dir, monkeypatch, name):
+    assert pq.read_metadata(f"{data_dir}/{FEED.name}.parquet").num_row_groups == 1
+    parquet, sorts = DataFrameWriter.parquet, []
+
+    def inspect_and_write(writer, path, **options):
+        if "/pending" in path:
+            plan = support.plan_of(writer._df)
+            # Spark adds a sort of its own to a partitioned write and to an even repartition.
+            sorts.append("partitionBy" in options or "Exchange" in plan or "Sort" in plan)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+    support.assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    assert set(sorts) == {False}
+
+
 def test_a_backfill_runs_in_small_tasks(spark, data_dir, tables_are_large, tmp_path):
     store = FeatureStore(spark, tmp_path)
     backfill(store, Dataset(spark, data_dir).feed(), "archive")
