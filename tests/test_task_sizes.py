@@ -167,6 +167,7 @@ def test_a_feed_is_replayed_in_small_tasks(
         "stream_customer_upsert",
         "stream_quality_windows",
         "stream_risk_scoring",
+        "stream_plan_changes",
     ],
 )
 def test_a_row_group_is_split_into_deliveries_without_a_sort(spark, data_dir, monkeypatch, name):
