@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -186,6 +187,26 @@ def test_a_row_group_is_split_into_deliveries_without_a_sort(spark, data_dir, mo
     assert set(sorts) == {False}
 
 
+@pytest.mark.parametrize(
+    "switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
+)
+@pytest.mark.parametrize("name", ["stream_quality_windows"])
+def test_batches_are_sorted_in_small_tasks_without_adaptive_partitions(
+    spark, data_dir, monkeypatch, tmp_path, name, switch
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", TASK_ROWS)
+    with support.settings(spark, {switch: "false", "spark.sql.shuffle.partitions": "1"}):
+        before = spark.conf.getAll
+        support.assert_matches_sql(QUERIES[name](spark, data_dir, str(tmp_path)), name, data_dir)
+        assert spark.conf.getAll == before
+    written = Counter()
+    for write in tmp_path.glob("*/data/write_id=*"):
+        for path in write.rglob("part-*.parquet"):
+            task = path.name.split("-")[1]
+            written[write, task] += pq.read_metadata(path).num_rows
+    assert max(written.values()) <= 2 * TASK_ROWS
+
+
 def test_a_backfill_runs_in_small_tasks(spark, data_dir, tables_are_large, tmp_path):
     store = FeatureStore(spark, tmp_path)
     backfill(store, Dataset(spark, data_dir).feed(), "archive")
