@@ -190,7 +190,9 @@ def test_a_row_group_is_split_into_deliveries_without_a_sort(spark, data_dir, mo
 @pytest.mark.parametrize(
     "switch", ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
 )
-@pytest.mark.parametrize("name", ["stream_quality_windows", "stream_risk_scoring"])
+@pytest.mark.parametrize(
+    "name", ["stream_quality_windows", "stream_risk_scoring", "stream_plan_changes"]
+)
 def test_batches_are_sorted_in_small_tasks_without_adaptive_partitions(
     spark, data_dir, monkeypatch, tmp_path, name, switch
 ):
