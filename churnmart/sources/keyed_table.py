@@ -71,12 +71,15 @@ class KeyedTable:
             return None
         self._stored.append(staged)
         in_force = self._stored.log.current().parts
-        if due := [part for part in staged.folders if self._is_due(in_force[part])]:
-            merged = self._in_buckets(self._latest(self._stored.read(due)))
-            self._stored.replace(self._stored.stage(merged))
+        self._merge([part for part in staged.folders if self._is_due(in_force[part])])
         self._stored.compact(MAX_PENDING_WRITES)
         return Touched(list(staged.folders), sorted(buckets.get["all"]), staged.frame)
 
+    def merge_pending(self) -> None:
+        """Merge all changes into the stored rows now, so that a read has nothing to sort."""
+        in_force = self._stored.log.current().parts
+        self._merge([part for part, folders in in_force.items() if len(folders) > 1])
+
     def read(self) -> DataFrame:
         """One row per key."""
         rows, is_merged = self._versions()
@@ -102,6 +105,11 @@ class KeyedTable:
         rows = self._stored.files.read(folder for folders in writes for folder in folders)
         return rows, all(len(folders) == 1 for folders in writes)
 
+    def _merge(self, parts: Sequence[str]) -> None:
+        if parts:
+            merged = self._in_buckets(self._latest(self._stored.read(parts)))
+            self._stored.replace(self._stored.stage(merged))
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self._table.primary_key, self._order)
 

@@ -98,6 +98,9 @@ class CustomerUpsert(StreamJob):
     def result(self) -> DataFrame:
         return self.customers.read().drop("received_at")
 
+    def keyed_outputs(self) -> list[KeyedTable]:
+        return [self.customers]
+
 
 class _StandingMessagesJob(StreamJob):
     """A job whose output derives from some ``columns`` of the standing messages."""
@@ -175,6 +178,9 @@ class PlanChanges(_StandingMessagesJob):
     def result(self) -> DataFrame:
         return self.alerts.read().select("customer_id", F.inline("alerts"))
 
+    def keyed_outputs(self) -> list[KeyedTable]:
+        return [self.alerts]
+
 
 def plan_switches(months: DataFrame) -> DataFrame:
     """Each customer's ``alerts``, from one row per customer and month, across absent months."""

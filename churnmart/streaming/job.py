@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from churnmart.operators.cleaning import normalize_columns
 from churnmart.schema import FEED
+from churnmart.sources.keyed_table import KeyedTable
 from churnmart.sources.publishing import PublishedTable
 
 
@@ -61,6 +62,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output table as it stands."""
 
+    def keyed_outputs(self) -> list[KeyedTable]:
+        """The keyed tables behind :meth:`result` that grow with the input."""
+        return []
+
 
 def has_applied(table: PublishedTable, batch_id: int) -> bool:
     """Whether a change to ``table`` was already published with this batch's note."""

@@ -60,6 +60,9 @@ def _deliver(job: StreamJob) -> DataFrame:
     for sitting in (pending[:1], pending[1:]):
         if sitting:
             _run_through(job, folder, sitting)
+    # Left pending, changes would make the caller sort the whole result, in tasks of any size.
+    for table in job.keyed_outputs():
+        table.merge_pending()
     return job.result()
 
 

@@ -209,6 +209,18 @@ def test_batches_are_sorted_in_small_tasks_without_adaptive_partitions(
     assert max(written.values()) <= 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize("name", ["stream_plan_changes", "stream_customer_upsert"])
+def test_a_small_last_delivery_leaves_no_sort_to_the_reader(spark, tmp_path, name):
+    feed = [
+        support.feed_row(n, f"{n // 2}", 1 + n % 2, contract=f"{n}") for n in range(6 * CUSTOMERS)
+    ]
+    feed.append(support.feed_row(len(feed), "0", MONTHS, contract="last"))
+    folder = support.write_tables(tmp_path, {FEED.name: feed})
+    result = QUERIES[name](spark, folder)
+    support.assert_matches_sql(result, name, folder)
+    assert "Sort" not in support.plan_of(result)
+
+
 def test_a_backfill_runs_in_small_tasks(spark, data_dir, tables_are_large, tmp_path):
     store = FeatureStore(spark, tmp_path)
     backfill(store, Dataset(spark, data_dir).feed(), "archive")
